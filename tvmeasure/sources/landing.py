@@ -1,0 +1,71 @@
+"""The feeds, stored in one folder per load date and country."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tvmeasure.operators.feeds import landing_place, unusable_reason
+from tvmeasure.session import shuffle_partitions
+from tvmeasure.sources.storage import Output
+
+_FOLDERS = ("state", "load_date", "load_country")
+
+
+class LandedFeed:
+    """One feed without repeats, its usable rows apart from its quarantined ones.
+
+    A load replaces, all at once, the dates that it holds and leaves the others as they are.
+    """
+
+    def __init__(self, output: Output, name: str) -> None:
+        self._name = name
+        self._table = output.table(name)
+
+    def load(self, feed: DataFrame) -> DataFrame:
+        """Store raw rows and return, per date and country, what became of them."""
+        place, usable = landing_place(self._name), F.isnull("reason")
+        rows = (
+            feed.distinct()
+            .withColumn("reason", unusable_reason(self._name))
+            .withColumn("state", F.when(usable, "usable").otherwise("quarantined"))
+            .withColumns(place)
+            # Quarantined rows are too few to be worth a file per country.
+            .withColumn("load_country", F.when(usable, F.col("load_country")).otherwise("all"))
+        )
+        # Rebalancing gives a small folder one file and splits a large one over many tasks.
+        spread = rows.hint("rebalance", shuffle_partitions(feed.sparkSession), *_FOLDERS)
+        self._table.write(spread, partition_by=_FOLDERS)
+
+        keys = [column.alias(name) for name, column in place.items()]
+        stored = self._table.read().groupBy(*keys).agg(
+            F.count_if(F.col("state") == "quarantined").alias("quarantined"),
+            F.count_if(F.col("state") == "usable").alias("written"),
+        )
+        repeats = F.col("rows_read") - F.col("quarantined") - F.col("written")
+        return (
+            feed.groupBy(*keys)
+            .agg(F.count("*").alias("rows_read"))
+            .join(stored, list(place))
+            .select(
+                F.lit(self._name).alias("feed"),
+                "load_date",
+                F.col("load_country").alias("country"),
+                "rows_read",
+                repeats.alias("repeats"),
+                "quarantined",
+                "written",
+            )
+        )
+
+    def rows(self) -> DataFrame:
+        """The usable rows of all dates. Reports read only the ``load_date`` folders they need."""
+        return self._in_state("usable").drop("reason")
+
+    def quarantined(self) -> DataFrame:
+        """The unusable rows of all dates, each with its ``reason``."""
+        return self._in_state("quarantined").drop("load_country")
+
+    def _in_state(self, state: str) -> DataFrame:
+        current = self._table.read_partitions("state=*/load_date=*")
+        return current.where(F.col("state") == state).drop("state")

@@ -1,0 +1,74 @@
+"""The log of a job with several stages, which also lets a stopped job pick up where it was."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame
+
+from tvmeasure.operators.alerts import FAILED_STATUS, SUCCESS
+from tvmeasure.sources import files
+from tvmeasure.sources.schemas import SCHEMAS
+from tvmeasure.sources.storage import Output
+
+RUNNING = "RUNNING"
+
+# The code logged for an error that brings none of its own.
+UNSPECIFIED_ERROR = 1
+
+
+def read_run_log(output: Output) -> DataFrame:
+    """Every step logged in a folder, as ``run_event`` rows with the run's ``status`` at the time."""
+    schema = f"{SCHEMAS['run_event']}, status string"
+    return output.spark.read.schema(schema).json(output.path("run_log"))
+
+
+class Run:
+    """One attempt at a job.
+
+    The tables of one complete pass form an edition. A run continues the last edition if that
+    is unfinished and had the same ``parameters``, and starts a new one otherwise.
+    """
+
+    def __init__(self, output: Output, task_name: str, parameters: str) -> None:
+        self._output = output
+        self._step = 0
+        entries = files.glob(output.spark, output.path("run_log/*.json"))
+        last = json.loads(files.read_text(output.spark, entries[-1])) if entries else {}
+        self.run_id = last.get("run_id", 0) + 1
+        resumes = last.get("parameters") == parameters and last["status"] != SUCCESS
+        self._edition = last["edition"] if resumes else self.run_id
+        self._heading = {
+            "run_id": self.run_id,
+            "task_name": task_name,
+            "parameters": parameters,
+            "edition": self._edition,
+        }
+
+    def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The named table of this edition, computed and written unless it already has been."""
+        table = self._output.table(name)
+        if table.notes().get("edition") == self._edition:
+            self._log(RUNNING, message=f"Stage {name} was already finished.")
+        else:
+            self._log(RUNNING, message=f"Stage {name} started.")
+            table.write(compute(), notes={"edition": self._edition})
+        return table.read()
+
+    def succeed(self) -> None:
+        """Record that the run finished."""
+        self._log(SUCCESS, message="All stages finished.")
+
+    def fail(self, error: Exception) -> None:
+        """Record the error that ended the run."""
+        code, text = getattr(error, "errno", None) or UNSPECIFIED_ERROR, str(error)
+        self._log(FAILED_STATUS % (code, text), error_code=code, error_message=text)
+
+    def _log(self, status: str, **details: str | int) -> None:
+        self._step += 1
+        now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="milliseconds")
+        entry = {**self._heading, "step": self._step, "logged_at": now, "status": status, **details}
+        path = self._output.path(f"run_log/{self.run_id:09d}-{self._step:04d}.json")
+        files.create_text(self._output.spark, path, json.dumps(entry))

@@ -1,0 +1,35 @@
+"""Watermarks for feeds that arrive in load order."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tvmeasure.functions.times import as_zoned, tick, tick_start
+
+# An event loaded more than this long after it happened is very late.
+MAX_LATENESS = timedelta(hours=48)
+
+
+def is_very_late() -> Column:
+    """Whether a row was loaded more than :data:`MAX_LATENESS` after its event."""
+    return F.col("partition_ts") - MAX_LATENESS > F.col("event_ts")
+
+
+def in_slots(events: DataFrame, length: timedelta) -> DataFrame:
+    """The events that are not very late, with their ``slot_start`` and a watermarked ``slot``.
+
+    State keyed by ``slot`` is dropped once no timely event can fall in it any more. Events from
+    a clock that runs ahead bypass the watermark, which they would otherwise push past events
+    that are still to come.
+    """
+    slotted = (
+        events.where(~is_very_late())
+        .withColumn("slot_start", tick_start(tick("event_ts", length), length))
+        .withColumn("slot", as_zoned("slot_start"))
+    )
+    ahead = F.col("slot_start") > F.col("partition_ts")
+    delay = f"{(MAX_LATENESS + length).total_seconds():.0f} seconds"
+    return slotted.where(~ahead).withWatermark("slot", delay).unionByName(slotted.where(ahead))
