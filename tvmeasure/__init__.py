@@ -1,7 +1,15 @@
 """Connected-TV advertising measurement on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from tvmeasure.scope import Period, Scope
 from tvmeasure.sources.storage import Output
 from tvmeasure.sources.tables import Tables
 
 __all__ = ["Output", "Period", "Scope", "Tables"]
+
+# The few functions that run in Python workers travel with their tasks, so the package need not
+# be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tvmeasure.functions.measures import sum_where
 from tvmeasure.functions.times import day_of
 from tvmeasure.operators.feeds import impressions, union_all
+from tvmeasure.operators.identity import device_links
 from tvmeasure.sources.scratch import stage
 from tvmeasure.sources.tables import Tables
 
@@ -52,7 +53,7 @@ def _active_days(tables: Tables) -> DataFrame:
         )
         for feed, clock in clocks.items()
     )
-    linked = days.distinct().join(tables["identity_map"], "device_key")
+    linked = days.distinct().join(device_links(tables["identity_map"]), "device_key")
     return linked.select("audience_id", "day", F.lit(True).alias("active")).distinct()
 
 

@@ -40,7 +40,7 @@ def forecast_reach(delivery: DataFrame) -> DataFrame:
     """
     hot = HotKeys.find(delivery, "campaign_id")
     served = identified(impressions(delivery, *VIEWING, "event_ts"))
-    sized = skew_join(served, served.groupBy("campaign_id").count(), ["campaign_id"], hot)
+    sized = skew_join(served, served.groupBy("campaign_id").count(), hot)
     ranked = running(sized, ["campaign_id"], ["event_ts", "event_id"], hot, before=total(F.lit(1)))
     curves = stage(
         ranked.groupBy(*VIEWING)

@@ -58,7 +58,7 @@ def recommend(users: DataFrame, picks: int = 5) -> DataFrame:
     )
     best_first = Window.partitionBy("audience_id").orderBy(F.desc("score"), "candidate")
     return (
-        skew_join(cues, _evidence(users), ["cue"], HotKeys.find(cues, "cue"))
+        skew_join(cues, _evidence(users), HotKeys.find(cues, "cue"))
         .groupBy("audience_id", "candidate")
         .agg(F.sum("weight").alias("score"), F.bool_or(F.isnull("weight")).alias("used"))
         .where(~F.col("used"))

@@ -44,7 +44,7 @@ def run_outcomes(log: DataFrame) -> DataFrame:
     )
     messages = log.where(F.isnotnull("message")).select("run_id", "step", "message").distinct()
     trails = (
-        skew_join(messages, failed_steps, ["run_id"], HotKeys.find(log, "run_id"))
+        skew_join(messages, failed_steps, HotKeys.find(log, "run_id"))
         .where(F.col("step") < F.col("failed_step"))
         .groupBy("run_id", F.call_function("div", "step", F.lit(_TRAIL_STRETCH)).alias("stretch"))
         .agg(_joined_in_order("step"))

@@ -30,7 +30,7 @@ def _of_converters(touches: DataFrame, conversions: DataFrame) -> tuple[DataFram
     """The touches of ids that converted, once per event, and the ids with the longest timelines."""
     hot = HotKeys.find(union_all([touches, conversions]), "audience_id")
     converters = conversions.select("audience_id").distinct()
-    return skew_join(touches.distinct(), converters, ["audience_id"], hot, "left_semi"), hot
+    return skew_join(touches.distinct(), converters, hot, "left_semi"), hot
 
 
 def _marks(touches: DataFrame, conversions: DataFrame, horizon: timedelta) -> DataFrame:
@@ -138,7 +138,7 @@ def journey_steps(touches: DataFrame, outcomes: DataFrame) -> DataFrame:
     """
     hot = HotKeys.find(touches, "audience_id")
     journeys = (
-        skew_join(touches.distinct(), outcomes, ["audience_id"], hot)
+        skew_join(touches.distinct(), outcomes, hot)
         .withColumn("converted", F.isnotnull("converted_at"))
         .where(~F.col("converted") | (F.col("event_ts") <= F.col("converted_at")))
     )

@@ -23,6 +23,9 @@ DEAL_VALUES = ("crm_campaign_id", "sales_order_id", "sales_order_name")
 ORDER_VALUES = ("sales_order_name", "order_start_date", "order_end_date", "time_zone")
 PLACEMENT_IDS = ("campaign_id", "flight_id", "creative_id")
 
+# Up to this many campaign ids are pushed into the feed scan; beyond it the joins filter alone.
+_MAX_SCAN_FILTER = 2000
+
 
 def deal_number() -> Column:
     """The number in ``deal_ref``, null if that is malformed."""
@@ -110,6 +113,11 @@ def counted_campaigns(deals: DataFrame, tables: Tables) -> DataFrame:
     return deals.join(bookings, "sales_order_id").select("deal_id", "campaign_id")
 
 
+def join_on_campaign(rows: DataFrame, lookup: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Join rows derived from ``delivery`` to a lookup, splitting the campaigns that dominate it."""
+    return skew_join(rows, lookup, HotKeys.find(delivery, "campaign_id"))
+
+
 class DealBook:
     """The deals of a scope and what belongs to them, each part computed once when first used."""
 
@@ -133,26 +141,20 @@ class DealBook:
         """See :func:`counted_campaigns`."""
         return stage(counted_campaigns(self.deals, self.tables))
 
-    @cached_property
-    def hot_campaigns(self) -> HotKeys:
-        """The campaigns with too much delivery for one task."""
-        return HotKeys.find(self.tables["ad_delivery"], "campaign_id")
-
     @cached_property
     def delivery(self) -> DataFrame:
-        """The delivery feed; for a choice of deals, only their campaigns' part of it."""
+        """The delivery feed. For a few chosen deals, its scan is limited to their campaigns."""
         delivery = self.tables["ad_delivery"]
         if self.scope.deals is None:
             return delivery
-        return self.join_on_campaign(delivery, self.bookings.select("campaign_id"), "left_semi")
-
-    def join_on_campaign(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows derived from delivery to a lookup by campaign, splitting the largest ones."""
-        return skew_join(rows, lookup, ["campaign_id"], self.hot_campaigns, how)
+        booked = self.bookings.select("campaign_id").distinct().take(_MAX_SCAN_FILTER + 1)
+        if len(booked) > _MAX_SCAN_FILTER:
+            return delivery
+        return delivery.where(F.col("campaign_id").isin([row.campaign_id for row in booked]))
 
     def per_deal(self, rows: DataFrame) -> DataFrame:
         """Repeat rows derived from delivery for each ``deal_id`` that their campaign counts for."""
-        return self.join_on_campaign(rows, self.campaigns)
+        return join_on_campaign(rows, self.campaigns, self.delivery)
 
     def orders(self) -> DataFrame:
         """Each deal's order dates and time zone as first booked."""
@@ -214,7 +216,7 @@ class DealBook:
         events = loaded_in(self.delivery, self._overall_span())
         loads = events.select(*PLACEMENT_IDS, "partition_ts").distinct()
         return (
-            self.join_on_campaign(loads, lookup)
+            join_on_campaign(loads, lookup, events)
             .where(F.col("partition_ts").between(F.col("deal_start"), F.col("deal_end")))
             .select(*booked, *PLACEMENT_IDS)
             .distinct()

@@ -26,7 +26,7 @@ def flight_audit(delivery: DataFrame, ad_object: DataFrame) -> DataFrame:
         "wrong_campaign": F.col("campaign_id") != F.col("scheduled_campaign"),
     }
     delivered = (
-        skew_join(served, flights, ["flight_id"], HotKeys.find(with_flight, "flight_id"), "left")
+        skew_join(served, flights, HotKeys.find(with_flight, "flight_id"), "left")
         .groupBy("flight_id")
         .agg(*[F.count_if(test).alias(name) for name, test in tests.items()])
     )

@@ -19,7 +19,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _with_lowest_neighbour(edges: DataFrame, hot: HotKeys) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("neighbour").alias("lowest"))
-    return skew_join(edges, lowest, ["node"], hot)
+    return skew_join(edges, lowest, hot)
 
 
 def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:

@@ -18,7 +18,6 @@ from tvmeasure.functions.times import day_of
 from tvmeasure.operators.feeds import impression_rows, impressions, union_all
 from tvmeasure.operators.graph import connected_components
 from tvmeasure.operators.skew import HotKeys, skew_join
-from tvmeasure.sources.scratch import stage
 
 # Of the links of one advertising id, the greatest in this order is the canonical one.
 _LINK = ("device_id", "device_key", "audience_id")
@@ -33,6 +32,11 @@ def canonical_links(identity: DataFrame) -> DataFrame:
     )
 
 
+def device_links(identity: DataFrame) -> DataFrame:
+    """The raw map's distinct ``device_key`` and ``audience_id`` pairs."""
+    return identity.select("device_key", "audience_id").distinct()
+
+
 def batch_links(identity: DataFrame, batch_no: int) -> DataFrame:
     """One batch's canonical links in the form that :func:`combine_links` merges."""
     batch = F.lit(batch_no)
@@ -125,7 +129,7 @@ def id_agreement(delivery: DataFrame, canonical: DataFrame) -> DataFrame:
         "unidentified": direct.isNull() & fallback.isNull(),
     }
     return (
-        skew_join(served, lookup, ["ad_id"], hot, "left")
+        skew_join(served, lookup, hot, "left")
         .groupBy("seller_id")
         .agg(
             F.sum("count").alias("impressions"),
@@ -144,11 +148,11 @@ def clusters(identity: DataFrame) -> DataFrame:
         .agg(F.min("tv_id").alias("hub"), F.max("tv_id").alias("last_tv"))
         .where(F.col("hub") != F.col("last_tv"))
     )
-    spokes = skew_join(linking, hubs, ["ad_id"], HotKeys.find(linking, "ad_id"))
+    spokes = skew_join(linking, hubs, HotKeys.find(linking, "ad_id"))
     members = connected_components(spokes, "tv_id", "hub").toDF("tv_id", "cluster_id")
 
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    sized = skew_join(members, sizes, ["cluster_id"], HotKeys.find(members, "cluster_id"))
+    sized = skew_join(members, sizes, HotKeys.find(members, "cluster_id"))
     clustered = sized.unionByName(sizes.withColumn("tv_id", F.col("cluster_id")))
     return (
         links.select("tv_id")
@@ -191,7 +195,7 @@ def audience_hardware(hardware: DataFrame, identity: DataFrame) -> DataFrame:
     return (
         hardware.groupBy("device_key")
         .agg(*greatest)
-        .join(identity.select("device_key", "audience_id"), "device_key")
+        .join(device_links(identity), "device_key")
         .groupBy("audience_id")
         .agg(*greatest)
     )

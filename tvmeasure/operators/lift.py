@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvmeasure.functions.measures import relative_lift, sum_where
-from tvmeasure.operators.deals import PLACEMENT_IDS, DealBook
+from tvmeasure.operators.deals import PLACEMENT_IDS, DealBook, join_on_campaign
 from tvmeasure.operators.feeds import impressions, loaded_in, union_all
 from tvmeasure.operators.reach import VIEWING, identified
 from tvmeasure.operators.sessions import AppUse
@@ -96,7 +96,7 @@ class LiftStudy:
         )
         deals = self.book.campaigns.join(self.qualifiers, "deal_id")
         return (
-            self.book.join_on_campaign(per_viewer, deals)
+            join_on_campaign(per_viewer, deals, delivery)
             .join(panel, "audience_id")
             .where(F.col("last_seen") >= F.col("effective_start"))
         )

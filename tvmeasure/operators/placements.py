@@ -79,7 +79,7 @@ def weekly_line_items(mapping: DataFrame, delivery: DataFrame) -> DataFrame:
     served = impressions(delivery, *PLACEMENT_IDS, "audience_id", "event_ts")
     at = F.col("event_ts")
     matched = (
-        skew_join(served, mapping, PLACEMENT_IDS, HotKeys.find(delivery, *PLACEMENT_IDS))
+        skew_join(served, mapping, HotKeys.find(delivery, *PLACEMENT_IDS))
         .where(at.between(F.coalesce("campaign_start", at), F.coalesce("campaign_end", at)))
         .withColumn("week_start", week_of(at))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tvmeasure.functions.delivery import is_owned
 from tvmeasure.functions.measures import sum_where
 from tvmeasure.functions.times import DAY, day_of, zone_or_utc
-from tvmeasure.operators.deals import PLACEMENT_IDS, DealBook
+from tvmeasure.operators.deals import PLACEMENT_IDS, DealBook, join_on_campaign
 from tvmeasure.operators.feeds import impression_rows, impressions
 from tvmeasure.operators.overlap import shared_members
 from tvmeasure.operators.skew import HotKeys, fan_out_join
@@ -175,7 +175,7 @@ def local_dayparts(book: DealBook) -> DataFrame:
     served = impressions(book.delivery, *VIEWING, "event_ts")
     local = F.convert_timezone(F.lit("UTC"), F.col("time_zone"), "event_ts")
     dayparts = {"local_weekday": F.weekday(local) + 1, "local_hour": F.hour(local)}
-    zoned = book.join_on_campaign(served, book.campaigns.join(zones, "deal_id"))
+    zoned = join_on_campaign(served, book.campaigns.join(zones, "deal_id"), book.delivery)
     return impressions_and_reach(zoned.withColumns(dayparts), "deal_id", "time_zone", *dayparts)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +52,6 @@ class AppUse:
         links = canonical_links(tables["identity_map"]) if canonical is None else canonical
         self._links = links.select("device_key", "audience_id")
 
-    @cached_property
-    def _hot_devices(self) -> HotKeys:
-        return HotKeys.find(self._sessions, "device_key")
-
     def everywhere(self, *columns: str, period: Period = ALL_TIME) -> DataFrame:
         """The distinct ``columns`` of the identified sessions of all countries."""
         return self._resolve(loaded_in(self._sessions, period), self._products, columns, "inner")
@@ -93,9 +87,9 @@ class AppUse:
             # These columns leave even the busiest device few distinct rows to join.
             linked = rows.distinct().join(self._links, "device_key", how)
         else:
+            hot = HotKeys.find(sessions, "device_key")
             # Copies of one row would share a salt, so they go before a hot device is split.
-            rows = rows.distinct() if self._hot_devices else rows
-            linked = skew_join(rows, self._links, ["device_key"], self._hot_devices, how)
+            linked = skew_join(rows.distinct() if hot else rows, self._links, hot, how)
         if how == "inner":
             linked = linked.where(F.isnotnull("audience_id"))
         return linked.select(*columns).distinct()

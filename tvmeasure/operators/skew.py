@@ -67,18 +67,16 @@ def _salted(rows: DataFrame, other: DataFrame, pieces: Column) -> tuple[DataFram
     )
 
 
-def skew_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys, how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join in which the hot keys of ``rows`` are salted.
+def skew_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join on ``hot.keys`` that salts the hot ones in ``rows``.
 
     Only the lookup rows of hot keys are copied. Spark still broadcasts a lookup that it
     measures to be small, and shuffles one that is not.
     """
     if not hot:
-        return rows.join(lookup, list(on), how)
+        return rows.join(lookup, list(hot.keys), how)
     rows, copies = _salted(rows, lookup, hot.pieces())
-    return rows.join(copies, [*on, "_salt"], how).drop("_salt")
+    return rows.join(copies, [*hot.keys, "_salt"], how).drop("_salt")
 
 
 def fan_out_join(

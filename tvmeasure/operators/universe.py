@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tvmeasure.functions.delivery import is_owned
 from tvmeasure.functions.times import day_of, instant
 from tvmeasure.operators.feeds import impression_rows, loaded_in, union_all
+from tvmeasure.operators.identity import device_links
 from tvmeasure.scope import ALL_TIME, Period, Scope
 from tvmeasure.sources.tables import Tables
 
@@ -57,7 +58,7 @@ def sightings(signal_rows: DataFrame, identity: DataFrame, *by: str) -> DataFram
         signal_rows.where(~is_delivery)
         .groupBy("device_key", *by)
         .agg(F.min("partition_ts").alias("first_seen"), F.max("partition_ts").alias("last_seen"))
-        .join(identity.select("device_key", "audience_id"), "device_key")
+        .join(device_links(identity), "device_key")
         .select("audience_id", *by, "first_seen", "last_seen")
     )
     loaded = F.col("partition_ts")
@@ -123,7 +124,8 @@ def legacy_sightings(signal_rows: DataFrame, identity: DataFrame, canonical: Dat
         .join(canonical.select("ad_id", F.col("audience_id").alias("fallback")), "ad_id", "left")
         .select("source", F.coalesce("audience_id", "fallback").alias("audience_id"))
     )
-    return union_all([devices("hardware", canonical), viewers, devices("app_open", identity)])
+    launches = devices("app_open", device_links(identity))
+    return union_all([devices("hardware", canonical), viewers, launches])
 
 
 def legacy_universe(tables: Tables, scope: Scope, canonical: DataFrame) -> DataFrame:

@@ -159,7 +159,7 @@ def launch_follow_through(
     def per_tv(feed: DataFrame, time: str) -> DataFrame:
         rows = feed.select("device_key", "app_id", F.col(time).alias("at")).dropna()
         hot = HotKeys.find(feed, "device_key")
-        linked = skew_join(rows.distinct() if hot else rows, tv_of_key, ["device_key"], hot)
+        linked = skew_join(rows.distinct() if hot else rows, tv_of_key, hot)
         return linked.select("tv_id", "app_id", "at", tick("at", patience).alias("slot"))
 
     slot = ["tv_id", "app_id", "slot"]

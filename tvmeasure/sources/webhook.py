@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tvmeasure.session import shuffle_partitions
 from tvmeasure.sources import files
 
 IDEMPOTENCY_HEADER = "Idempotency-Key"
@@ -50,10 +51,14 @@ def rehearsal_transport(post: Post) -> int:
 
 @dataclass(frozen=True)
 class Webhook:
-    """Where and how to post. The address is a secret and is never stored or printed."""
+    """Where and how to post. The address is a secret and is never stored or printed.
+
+    ``senders`` is the number of tasks that post, by default that of any other shuffle.
+    """
 
     url: str = field(repr=False)
     transport: Transport = http_transport
+    senders: int | None = None
 
     def answer(self, headers: str, body: str, idempotency_key: str) -> str | None:
         """The status of one post as text, or ``None`` if it could not be made."""
@@ -70,7 +75,7 @@ REHEARSAL = Webhook("https://webhook.invalid/rehearsal", rehearsal_transport)
 def deliver(requests: DataFrame, keys: Sequence[str], webhook: Webhook, log_path: str) -> DataFrame:
     """Post the ``headers`` and ``body`` of each request that the log holds no answer for.
 
-    Returns the logged posts of all requests with their ``status_code``. Any answer, also a
+    Returns all logged posts with their ``status_code``. Any answer, also a
     refusal, is final. A post that got none has a null status and is tried again by the next
     call. A task that is lost before its part of the log is committed posts again, under the
     same idempotency keys.
@@ -92,6 +97,13 @@ def deliver(requests: DataFrame, keys: Sequence[str], webhook: Webhook, log_path
 
     if files.glob(spark, log_path):
         requests = requests.join(logged().where(F.isnotnull("status_code")), keys, "left_anti")
-    requests.mapInArrow(post_all, log_schema).write.mode("append").parquet(log_path)
+    (
+        requests.repartition(webhook.senders or shuffle_partitions(spark), *keys)
+        .mapInArrow(post_all, log_schema)
+        .write.mode("append")
+        # Each task's answers enter the log as it finishes, even if the job as a whole does not.
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        .parquet(log_path)
+    )
     attempt = F.max(F.struct("status_code", "headers", "body")).alias("attempt")
     return logged().groupBy(*keys).agg(attempt).select(*keys, "attempt.*")
