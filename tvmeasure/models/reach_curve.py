@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tvmeasure.operators.feeds import impressions
+from tvmeasure.operators.feeds import impression_rows
 from tvmeasure.operators.reach import VIEWING, identified
-from tvmeasure.operators.skew import HotKeys, skew_join
-from tvmeasure.operators.timeline import running, total
+from tvmeasure.operators.skew import HotKeys
+from tvmeasure.operators.timeline import Running, along_timelines, total
 from tvmeasure.sources.scratch import stage
 
 
@@ -26,6 +26,24 @@ def _curve_point(name: str) -> list[Column]:
     ]
 
 
+def _curves(served: DataFrame, running: Running) -> DataFrame:
+    """Per campaign, its curve after a quarter, a half and all of its impressions."""
+    timeline, one = (["campaign_id"], ["event_ts", "event_id"]), F.lit(1)
+    ranked = running(served.distinct(), *timeline, before=total(one))
+    before, after = F.col("before"), F.col("after")
+    return (
+        running(ranked, *timeline, backwards=True, after=total(one))
+        .groupBy(*VIEWING)
+        .agg(
+            F.count_if(3 * before <= after).alias("early"),
+            F.count_if(before <= after).alias("known"),
+            F.count("*").alias("actual"),
+        )
+        .groupBy("campaign_id")
+        .agg(*_curve_point("early"), *_curve_point("known"), *_curve_point("actual"))
+    )
+
+
 def _log_growth(start: str, end: str) -> Column:
     """The logarithm of the growth in reach that the power law predicts between two points."""
     exponent = F.col(f"{start}_seen_once") / F.col(f"{start}_reach")
@@ -38,20 +56,8 @@ def forecast_reach(delivery: DataFrame) -> DataFrame:
     One correction, shared by all campaigns, is learned by forecasting the known half from its
     own first half.
     """
-    hot = HotKeys.find(delivery, "campaign_id")
-    served = identified(impressions(delivery, *VIEWING, "event_ts"))
-    sized = skew_join(served, served.groupBy("campaign_id").count(), hot)
-    ranked = running(sized, ["campaign_id"], ["event_ts", "event_id"], hot, before=total(F.lit(1)))
-    curves = stage(
-        ranked.groupBy(*VIEWING)
-        .agg(
-            F.count_if(F.col("before") * 4 < F.col("count")).alias("early"),
-            F.count_if(F.col("before") * 2 < F.col("count")).alias("known"),
-            F.count("*").alias("actual"),
-        )
-        .groupBy("campaign_id")
-        .agg(*_curve_point("early"), *_curve_point("known"), *_curve_point("actual"))
-    )
+    served = identified(impression_rows(delivery)).select("event_id", "event_ts", *VIEWING)
+    curves = stage(along_timelines(served, HotKeys.find(delivery, "campaign_id"), _curves))
     weight = F.sqrt("early_reach")
     observed = F.sum(weight * F.log(F.col("known_reach") / F.col("early_reach")))
     predicted = F.sum(weight * _log_growth("early", "known"))

@@ -1,13 +1,21 @@
-"""Apps that a TV is likely to take up, from what the users of its present apps also use."""
+"""Apps that a TV is likely to take up, from what the users of its present apps also use.
+
+A product's score for a TV is its general popularity plus, for every product that the TV uses,
+the share of that product's users who use it too, less part of what chance would explain.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tvmeasure.operators.overlap import shared_members
+from tvmeasure.operators.feeds import union_all
+from tvmeasure.operators.overlap import incidence_matrix, shared_members
 from tvmeasure.operators.skew import HotKeys, skew_join
-from tvmeasure.session import shuffle_partitions
 from tvmeasure.sources.scratch import stage
 
 # Imaginary users added to every product, so that one with few users says little about others.
@@ -16,53 +24,96 @@ SHRINKAGE_USERS = 10
 # How much of a product's general popularity is discounted when another product points to it.
 POPULARITY_DISCOUNT = 0.5
 
+# Up to this many products the weights go to every task as one matrix (8 MB of doubles).
+MAX_DENSE_PRODUCTS = 1000
 
-def _evidence(users: DataFrame) -> DataFrame:
-    """The ``weight`` that using one product, the ``cue``, lends to each ``candidate``.
+_PICKS_SCHEMA = "audience_id string, pick_no int, product_name string, score double"
 
-    The empty cue applies to everybody and gives each product its popularity. A product's own
-    cue rules it out, with a null weight.
-    """
-    sizes = users.groupBy("product_name").count()
-    everyone = users.agg(F.count_distinct("audience_id")).scalar()
-    sizes = stage(sizes.withColumn("popularity", F.col("count") / everyone))
+
+def _weights(users: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``weight`` that having ``used`` one product lends to another ``product_name``."""
     directions = F.array(
         F.struct(F.col("a").alias("used"), F.col("b").alias("product_name")),
         F.struct(F.col("b").alias("used"), F.col("a").alias("product_name")),
     )
-    expected = POPULARITY_DISCOUNT * F.col("popularity") * F.col("users")
-    excess = F.greatest(F.col("shared") - expected, F.lit(0.0))
-    related = (
+    by_chance = F.col("popularity") * F.col("its_users")
+    excess = F.greatest(F.col("shared") - POPULARITY_DISCOUNT * by_chance, F.lit(0.0))
+    return (
         shared_members(users, "product_name", "audience_id")
         .select(F.inline(directions), "shared")
-        .join(sizes.select(F.col("product_name").alias("used"), F.col("count").alias("users")), "used")
-        .join(sizes, "product_name")
-        .select(F.array("used"), "product_name", excess / (F.col("users") + SHRINKAGE_USERS))
+        .join(products.select("product_name", "users").toDF("used", "its_users"), "used")
+        .join(products, "product_name")
+        .withColumn("weight", excess / (F.col("its_users") + SHRINKAGE_USERS))
+        .select("used", "product_name", "weight")
     )
-    popular = sizes.select(F.array().cast("array<string>"), "product_name", "popularity")
-    ruled_out = sizes.select(F.array("product_name"), "product_name", F.lit(None))
-    return stage(related.union(popular).union(ruled_out).toDF("cue", "candidate", "weight"))
 
 
-def recommend(users: DataFrame, picks: int = 5) -> DataFrame:
-    """Each id's ``picks`` best products among those that only other ids use.
+def _pick_by_matrix(users: DataFrame, products: DataFrame, picks: int) -> DataFrame:
+    popularity = products.toArrow().to_pandas().set_index("product_name")["popularity"].sort_index()
+    names = popularity.index
+    entries = _weights(users, products).toArrow().to_pandas()
+    weights = np.zeros((len(names), len(names)))
+    cells = names.get_indexer(entries["used"]), names.get_indexer(entries["product_name"])
+    weights[cells] = entries["weight"]
 
-    ``users`` holds the distinct ``product_name`` and ``audience_id`` pairs. Every product is
-    scored for every id, so the work per id is set by the catalog and not by the audience.
-    """
-    users = stage(users)
-    cues = (
-        users.repartition(shuffle_partitions(users.sparkSession), "audience_id")
-        .select("audience_id", F.explode(F.array(F.array("product_name"), F.array())).alias("cue"))
-        .distinct()
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            items, incidence = incidence_matrix(batch["used"].to_numpy())
+            used = names.get_indexer(items)
+            scores = popularity.to_numpy() + incidence.T @ weights[used]
+            item, user = np.nonzero(incidence)
+            scores[user, used[item]] = -np.inf
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :picks]
+            user, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+            yield pd.DataFrame(
+                {
+                    "audience_id": batch["audience_id"].to_numpy()[user],
+                    "pick_no": place + 1,
+                    "product_name": names[best[user, place]],
+                    "score": scores[user, best[user, place]],
+                }
+            )
+
+    baskets = users.groupBy("audience_id").agg(F.collect_set("product_name").alias("used"))
+    return baskets.mapInPandas(pick, _PICKS_SCHEMA)
+
+
+def _pick_by_joins(users: DataFrame, products: DataFrame, picks: int) -> DataFrame:
+    # The empty cue applies to everybody, and a product's own cue rules it out by a null weight.
+    own_cue, no_cue = F.array("product_name"), F.array().cast("array<string>")
+    evidence = union_all(
+        [
+            _weights(users, products).withColumn("cue", F.array("used")),
+            products.withColumns({"cue": no_cue, "weight": F.col("popularity")}),
+            products.withColumn("cue", own_cue),
+        ]
     )
-    best_first = Window.partitionBy("audience_id").orderBy(F.desc("score"), "candidate")
+    cues = users.select("audience_id", F.explode(F.array(own_cue, no_cue)).alias("cue"))
+    best_first = Window.partitionBy("audience_id").orderBy(F.desc("score"), "product_name")
     return (
-        skew_join(cues, _evidence(users), HotKeys.find(cues, "cue"))
-        .groupBy("audience_id", "candidate")
-        .agg(F.sum("weight").alias("score"), F.bool_or(F.isnull("weight")).alias("used"))
-        .where(~F.col("used"))
+        skew_join(cues.distinct(), evidence, HotKeys.find(cues, "cue"))
+        .groupBy("audience_id", "product_name")
+        .agg(F.sum("weight").alias("score"), F.bool_or(F.isnull("weight")).alias("ruled_out"))
+        .where(~F.col("ruled_out"))
         .withColumn("pick_no", F.row_number().over(best_first))
         .where(F.col("pick_no") <= picks)
-        .select("audience_id", "pick_no", F.col("candidate").alias("product_name"), "score")
+        .select("audience_id", "pick_no", "product_name", "score")
+    )
+
+
+def recommend(
+    users: DataFrame, picks: int = 5, max_dense_products: int = MAX_DENSE_PRODUCTS
+) -> DataFrame:
+    """Each id's ``picks`` best products among those that only other ids use.
+
+    ``users`` holds the distinct ``product_name`` and ``audience_id`` pairs.
+    """
+    users = stage(users)
+    everyone = users.agg(F.count_distinct("audience_id")).scalar()
+    products = stage(
+        users.groupBy("product_name")
+        .agg(F.count("*").alias("users"))
+        .withColumn("popularity", F.col("users") / everyone)
     )
+    pick = _pick_by_matrix if products.count() <= max_dense_products else _pick_by_joins
+    return pick(users, products, picks)

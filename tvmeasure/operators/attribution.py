@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvmeasure.functions.times import MICROSECOND, SECOND, elapsed, tick, tick_start
 from tvmeasure.operators.feeds import union_all
 from tvmeasure.operators.skew import HotKeys, skew_join
-from tvmeasure.operators.timeline import highest, running, total
+from tvmeasure.operators.timeline import Running, along_timelines, highest, total
 
 HORIZON = timedelta(hours=168)
 HALF_LIFE = timedelta(hours=48)
@@ -26,41 +26,54 @@ _OPENS, _CONVERTS, _CLOSES = -1, 0, 1
 _MARK_ORDER = ("at", "kind", "event_id")
 
 
-def _of_converters(touches: DataFrame, conversions: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """The touches of ids that converted, once per event, and the ids with the longest timelines."""
+def _events(
+    touches: DataFrame, conversions: DataFrame, horizon: timedelta
+) -> tuple[DataFrame, HotKeys]:
+    """The conversions and the touches that may count for one, and the ids with the most of them.
+
+    A conversion has its time in ``event_ts`` and no ``event_id``.
+    """
+    conversions = conversions.withColumnRenamed("use_time", "event_ts")
     hot = HotKeys.find(union_all([touches, conversions]), "audience_id")
-    converters = conversions.select("audience_id").distinct()
-    return skew_join(touches.distinct(), converters, hot, "left_semi"), hot
+    spans = conversions.groupBy("audience_id").agg(
+        (F.min("event_ts") - horizon).alias("earliest"), F.max("event_ts").alias("latest")
+    )
+    in_span = F.col("event_ts").between(F.col("earliest"), F.col("latest"))
+    relevant = skew_join(touches, spans, hot).where(in_span).select(*touches.columns)
+    return union_all([relevant, conversions]), hot
 
 
-def _marks(touches: DataFrame, conversions: DataFrame, horizon: timedelta) -> DataFrame:
-    ends = F.array(
-        F.struct(F.col("event_ts").alias("at"), F.lit(_OPENS).alias("kind")),
-        F.struct((F.col("event_ts") + horizon).alias("at"), F.lit(_CLOSES).alias("kind")),
-    )
-    converts = conversions.withColumnRenamed("use_time", "at").withColumn("kind", F.lit(_CONVERTS))
-    return union_all([touches.select("*", F.inline(ends)), converts])
+def _marks(events: DataFrame, horizon: timedelta) -> DataFrame:
+    def mark(kind: int, at: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(kind).alias("kind"))
 
+    time = F.col("event_ts")
+    of_touch = F.array(mark(_OPENS, time), mark(_CLOSES, time + horizon))
+    marks = F.when(F.isnull("event_id"), F.array(mark(_CONVERTS, time))).otherwise(of_touch)
+    return events.distinct().select("*", F.inline(marks))
 
-def last_touch(touches: DataFrame, conversions: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+
+def last_touch(
+    touches: DataFrame, conversions: DataFrame, horizon: timedelta = HORIZON
+) -> DataFrame:
     """Each conversion with its number of ``touches`` and the columns of the latest one.
 
     ``touches`` has ``audience_id``, ``event_ts``, ``event_id`` and any columns to report, and
-    may repeat rows. ``conversions`` has distinct ``audience_id`` and ``use_time``.
+    may repeat rows. ``conversions`` has ``audience_id`` and ``use_time``.
     """
-    reported = [name for name in touches.columns if name not in ("audience_id", "event_ts")]
-    touch = F.struct("event_ts", "event_id", *[name for name in reported if name != "event_id"])
-    touches, hot = _of_converters(touches, conversions)
-    swept = running(
-        _marks(touches, conversions, horizon),
-        ["audience_id"],
-        _MARK_ORDER,
-        hot,
-        touches=total(-F.col("kind")),
-        latest=highest(F.when(F.col("kind") == _OPENS, touch)),
-    )
+    reported = ["event_id", *touches.drop("audience_id", "event_ts", "event_id").columns]
+    kind = F.col("kind")
+    folds = {
+        "touches": total(-kind),
+        "latest": highest(F.when(kind == _OPENS, F.struct("event_ts", *reported))),
+    }
+
+    def at_conversions(events: DataFrame, running: Running) -> DataFrame:
+        marks = running(_marks(events, horizon), ["audience_id"], _MARK_ORDER, **folds)
+        return marks.where(kind == _CONVERTS)
+
     latest = F.when(F.col("touches") > 0, F.col("latest"))
-    return swept.where(F.col("kind") == _CONVERTS).select(
+    return along_timelines(*_events(touches, conversions, horizon), at_conversions).select(
         "audience_id",
         F.col("at").alias("use_time"),
         "touches",
@@ -69,39 +82,19 @@ def last_touch(touches: DataFrame, conversions: DataFrame, horizon: timedelta =
     )
 
 
-def shared_credit(
-    touches: DataFrame,
-    conversions: DataFrame,
-    horizon: timedelta = HORIZON,
-    half_life: timedelta = HALF_LIFE,
-) -> DataFrame:
-    """Per campaign, the conversions it touched and its first-touch, linear and decay credit.
+def _credit_parts(marks: DataFrame, running: Running) -> DataFrame:
+    """Amounts per touch mark that add up to its campaign's credit under each rule.
 
-    What a touch earns is the growth of a running total between its two marks. Timelines are cut
-    into blocks one horizon long, with each touch in its own block and the next, so that decay
-    weights measured from the block's start stay within a small range.
+    What a touch earns is the growth of a running total between its two marks, so the total
+    counts negatively where the touch opens and positively where it closes.
     """
-    touches, hot = _of_converters(touches, conversions)
-    own_block = tick("event_ts", horizon)
-    into_block = elapsed(tick_start("block", horizon), "event_ts", MICROSECOND)
-    marks = _marks(
-        touches.withColumn("block", F.explode(F.array(own_block, own_block + 1))).withColumn(
-            "weight", F.pow(2.0, into_block / (half_life // MICROSECOND))
-        ),
-        conversions.withColumn("block", tick("use_time", horizon)),
-        horizon,
-    )
-    block, kind = ["audience_id", "block"], F.col("kind")
-
-    marks = running(
-        marks, block, _MARK_ORDER, hot, open=total(-kind), open_weight=total(-kind * F.col("weight"))
-    )
+    block, kind, weight = ["audience_id", "block"], F.col("kind"), F.col("weight")
+    marks = running(marks, block, _MARK_ORDER, open=total(-kind), open_weight=total(-kind * weight))
     credited = (kind == _CONVERTS) & (F.col("open") > 0)
     marks = running(
         marks,
         block,
         _MARK_ORDER,
-        hot,
         conversions=total(credited.cast("int")),
         per_touch=total(F.when(credited, 1 / F.col("open"))),
         per_weight=total(F.when(credited, 1 / F.col("open_weight"))),
@@ -110,25 +103,61 @@ def shared_credit(
     # Touches close in the order in which they opened, so one is the first of every conversion
     # since the close before its own.
     closes, so_far = kind == _CLOSES, F.col("conversions")
-    marks = running(marks, block, _MARK_ORDER, hot, at_last_close=highest(F.when(closes, so_far)))
+    marks = running(marks, block, _MARK_ORDER, at_last_close=highest(F.when(closes, so_far)))
     as_first = F.when(closes, so_far - F.coalesce("at_last_close", F.lit(0)))
 
     # A campaign assists from when its first touch opens until none of its touches is open.
-    marks = running(marks, [*block, "campaign_id"], _MARK_ORDER, hot, own_open=total(-kind))
+    marks = running(marks, [*block, "campaign_id"], _MARK_ORDER, own_open=total(-kind))
     bounds_assist = F.col("own_open") == closes.cast("int")
 
+    return marks.select(
+        "campaign_id",
+        F.when(bounds_assist, kind * so_far).alias("assisted_conversions"),
+        as_first.alias("first_touch_credit"),
+        (kind * F.col("per_touch")).alias("linear_credit"),
+        (kind * weight * F.col("per_weight")).alias("decay_credit"),
+    )
+
+
+def shared_credit(
+    touches: DataFrame,
+    conversions: DataFrame,
+    horizon: timedelta = HORIZON,
+    half_life: timedelta = HALF_LIFE,
+) -> DataFrame:
+    """Per campaign, the conversions it touched and its first-touch, linear and decay credit.
+
+    Timelines are cut into blocks one horizon long, with each touch in its own block and the
+    next, so that decay weights measured from the block's start stay within a small range.
+    """
+    own = tick("event_ts", horizon)
+    blocks = F.when(F.isnull("event_id"), F.array(own)).otherwise(F.array(own, own + 1))
+    into_block = elapsed(tick_start("block", horizon), "event_ts", MICROSECOND)
+    weight = F.pow(2.0, into_block / (half_life // MICROSECOND))
+
+    def parts_of(events: DataFrame, running: Running) -> DataFrame:
+        marks = _marks(events, horizon).withColumn("block", F.explode(blocks))
+        return _credit_parts(marks.withColumn("weight", weight).drop("event_ts"), running)
+
+    parts = along_timelines(*_events(touches, conversions, horizon), parts_of)
     return (
-        marks.groupBy("campaign_id")
-        .agg(
-            F.sum(F.when(bounds_assist, kind * so_far)).alias("assisted_conversions"),
-            F.sum(as_first).alias("first_touch_credit"),
-            F.sum(kind * F.col("per_touch")).alias("linear_credit"),
-            F.sum(kind * F.col("weight") * F.col("per_weight")).alias("decay_credit"),
-        )
+        parts.groupBy("campaign_id")
+        .agg(*[F.sum(name).alias(name) for name in parts.drop("campaign_id").columns])
         .where(F.col("assisted_conversions") > 0)
     )
 
 
+def _steps(journeys: DataFrame, running: Running) -> DataFrame:
+    order = ("event_ts", "event_id")
+    previous = highest(F.struct(*order, "seller_id"))
+    return (
+        running(journeys.distinct(), ["audience_id"], order, previous=previous)
+        .withColumn("origin", F.col("previous.seller_id"))
+        .groupBy("audience_id", "converted", "origin", "seller_id")
+        .agg(F.count("*").alias("steps"))
+    )
+
+
 def journey_steps(touches: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Count the steps from seller to seller on the ids' ad journeys up to their conversion.
 
@@ -138,14 +167,9 @@ def journey_steps(touches: DataFrame, outcomes: DataFrame) -> DataFrame:
     """
     hot = HotKeys.find(touches, "audience_id")
     journeys = (
-        skew_join(touches.distinct(), outcomes, hot)
+        skew_join(touches, outcomes, hot)
         .withColumn("converted", F.isnotnull("converted_at"))
         .where(~F.col("converted") | (F.col("event_ts") <= F.col("converted_at")))
+        .drop("converted_at")
     )
-    order = ("event_ts", "event_id")
-    previous = highest(F.struct(*order, "seller_id"))
-    return (
-        running(journeys, ["audience_id"], order, hot, previous=previous)
-        .groupBy("audience_id", "converted", F.col("previous.seller_id").alias("origin"), "seller_id")
-        .agg(F.count("*").alias("steps"))
-    )
+    return along_timelines(journeys, hot, _steps)

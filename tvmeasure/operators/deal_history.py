@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tvmeasure.functions.measures import fields_of, nulls_greatest
 from tvmeasure.operators.deals import DEAL_VALUES, deal_number
 from tvmeasure.operators.skew import HotKeys
-from tvmeasure.operators.timeline import highest, lowest, running
+from tvmeasure.operators.timeline import Running, along_timelines, highest, lowest
 from tvmeasure.sources.storage import KeyedTable
 
 VERSION_KEY = ("deal_id", "valid_from")
@@ -20,13 +20,12 @@ def unusable_reason() -> Column:
     return malformed.when(F.isnull("modified_at"), "missing_modified_at")
 
 
-def _with_periods(versions: DataFrame) -> DataFrame:
+def _with_periods(versions: DataFrame, running: Running) -> DataFrame:
     """One version per deal and time, telling whether it ``opens_period`` and until when."""
-    hot = HotKeys.find(versions, "deal_id")
     preferred = versions.groupBy(*VERSION_KEY).agg(
         F.max(nulls_greatest(*DEAL_VALUES)).alias("content")
     )
-    timeline = (["deal_id"], ["valid_from"], hot)
+    timeline = (["deal_id"], ["valid_from"])
     compared = (
         running(preferred, *timeline, previous=highest(F.struct("valid_from", "content")))
         .withColumn("opens_period", ~F.col("previous.content").eqNullSafe(F.col("content")))
@@ -50,7 +49,7 @@ def merge_versions(history: KeyedTable, opportunity: DataFrame) -> None:
     if history.exists():
         stored = history.read(matching=versions.select("deal_id").distinct())
         versions = versions.unionByName(stored.select(*versions.columns))
-    history.upsert(_with_periods(versions))
+    history.upsert(along_timelines(versions, HotKeys.find(versions, "deal_id"), _with_periods))
 
 
 def periods(history: KeyedTable) -> DataFrame:

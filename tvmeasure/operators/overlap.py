@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 _STRIP = 512
 
 
-def _shared_counts(baskets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The smaller item, the greater item and the number of baskets holding both, if any does."""
+def incidence_matrix(baskets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted items of a batch of baskets, and a 0/1 matrix of those items by the baskets."""
     codes, items = pd.factorize(np.concatenate(baskets), sort=True)
     incidence = np.zeros((len(items), len(baskets)), dtype=np.float32)
     incidence[codes, np.repeat(np.arange(len(baskets)), [len(b) for b in baskets])] = 1
+    return items, incidence
+
+
+def _shared_counts(baskets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The smaller item, the greater item and the number of baskets holding both, if any does."""
+    items, incidence = incidence_matrix(baskets)
     for first in range(0, len(items), _STRIP):
         shared = np.triu(incidence[first : first + _STRIP] @ incidence[first:].T, k=1)
         a, b = np.nonzero(shared)

@@ -18,7 +18,7 @@ from tvmeasure.operators.deals import PLACEMENT_IDS, DealBook, join_on_campaign
 from tvmeasure.operators.feeds import impression_rows, impressions
 from tvmeasure.operators.overlap import shared_members
 from tvmeasure.operators.skew import HotKeys, fan_out_join
-from tvmeasure.operators.timeline import running, total
+from tvmeasure.operators.timeline import Running, along_timelines, total
 from tvmeasure.sources.scratch import stage
 
 REPORT_LEVELS = ("deal", "campaign", "flight", "creative")
@@ -94,24 +94,29 @@ def cumulative_reach(delivery: DataFrame) -> DataFrame:
 
 def cap_breaches(delivery: DataFrame, cap: int = 3, period: timedelta = DAY) -> DataFrame:
     """Per campaign, the impressions beyond ``cap`` per viewer within any ``period``."""
-    hot = HotKeys.find(identified(impression_rows(delivery)), *VIEWING)
     # An impression raises the tally and lowers it one period later; at equal times it falls first.
     changes = F.array(
         F.struct(F.col("event_ts").alias("at"), F.lit(1).alias("change")),
         F.struct((F.col("event_ts") + period).alias("at"), F.lit(-1).alias("change")),
     )
-    served = identified(impressions(delivery, *VIEWING, "event_ts"))
-    marks = served.select(*VIEWING, F.inline(changes))
-    tally = F.col("earlier") + 1
-    return (
-        running(marks, VIEWING, ["at", "change"], hot, earlier=total(F.col("change")))
-        .where(F.col("change") == 1)
-        .groupBy(*VIEWING)
-        .agg(
-            F.count("*").alias("impressions"),
-            F.count_if(tally > cap).alias("over_cap"),
-            F.max(tally).alias("peak"),
+
+    def per_viewer(served: DataFrame, running: Running) -> DataFrame:
+        marks = served.distinct().select(*VIEWING, F.inline(changes))
+        tally = F.col("earlier") + 1
+        return (
+            running(marks, VIEWING, ["at", "change"], earlier=total(F.col("change")))
+            .where(F.col("change") == 1)
+            .groupBy(*VIEWING)
+            .agg(
+                F.count("*").alias("impressions"),
+                F.count_if(tally > cap).alias("over_cap"),
+                F.max(tally).alias("peak"),
+            )
         )
+
+    rows = identified(impression_rows(delivery)).select("event_id", "event_ts", *VIEWING)
+    return (
+        along_timelines(rows, HotKeys.find(rows, *VIEWING), per_viewer)
         .groupBy("campaign_id")
         .agg(
             F.sum("impressions").alias("impressions"),

@@ -17,7 +17,7 @@ from tvmeasure.functions.times import HOUR, tick
 from tvmeasure.operators.skew import HotKeys
 from tvmeasure.sources.scratch import stage
 
-_UNSLICED = -1
+Running = Callable[..., DataFrame]
 
 
 class Fold(NamedTuple):
@@ -27,6 +27,10 @@ class Fold(NamedTuple):
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec) -> Column:
+        """The aggregate over a window's rows."""
+        return self.aggregate(self.value).over(window)
+
 
 def total(value: Column) -> Fold:
     """The sum, 0 over no rows."""
@@ -49,51 +53,48 @@ def _rows_before(keys: Sequence[str], order: Sequence[str], backwards: bool) ->
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    hot: HotKeys,
-    backwards: bool = False,
-    **folds: Fold,
+def _running_whole(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], backwards: bool = False, **folds: Fold
 ) -> DataFrame:
-    """Add one column per fold, taken over the key's rows before this one (or after it).
+    before = _rows_before(keys, order, backwards)
+    return rows.withColumns(
+        {name: fold.combine(fold.over(before), F.lit(None)) for name, fold in folds.items()}
+    )
 
-    ``order`` starts with a timestamp; neither it nor the keys may be null, and ``hot`` is
-    measured on all or some of the keys. A hot key is cut into hours that are sorted
-    independently, and each hour then takes over the result of the hours before it.
-    """
-    if not hot:
-        before = _rows_before(keys, order, backwards)
-        return rows.withColumns(
-            {
-                name: fold.combine(fold.aggregate(fold.value).over(before), F.lit(None))
-                for name, fold in folds.items()
-            }
-        )
 
+def _running_by_hour(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], backwards: bool = False, **folds: Fold
+) -> DataFrame:
+    """Sort each hour of a key on its own, and let it take over the result of the hours before."""
     piece = [*keys, "_hour"]
-    hour = F.when(hot.matches(), tick(order[0], HOUR)).otherwise(_UNSLICED)
-    sliced = stage(rows.withColumn("_hour", hour))
+    sliced = stage(rows.withColumn("_hour", tick(order[0], HOUR)))
     hours_before = _rows_before(keys, ["_hour"], backwards)
-    carried = (
-        sliced.where(F.col("_hour") != _UNSLICED)
-        .groupBy(*piece)
-        .agg(
-            *[
-                fold.aggregate(fold.aggregate(fold.value)).over(hours_before).alias(f"_{name}")
-                for name, fold in folds.items()
-            ]
-        )
+    carried = sliced.groupBy(*piece).agg(
+        *[
+            fold.aggregate(fold.aggregate(fold.value)).over(hours_before).alias(f"_{name}")
+            for name, fold in folds.items()
+        ]
     )
     before = _rows_before(piece, order, backwards)
-    return (
-        sliced.join(carried, piece, "left")
-        .withColumns(
-            {
-                name: fold.combine(fold.aggregate(fold.value).over(before), F.col(f"_{name}"))
-                for name, fold in folds.items()
-            }
-        )
-        .select(*rows.columns, *folds)
-    )
+    results = {
+        name: fold.combine(fold.over(before), F.col(f"_{name}")) for name, fold in folds.items()
+    }
+    return sliced.join(carried, piece).withColumns(results).select(*rows.columns, *folds)
+
+
+def along_timelines(
+    rows: DataFrame, hot: HotKeys, steps: Callable[[DataFrame, Running], DataFrame]
+) -> DataFrame:
+    """Apply ``steps`` to the rows of ordinary keys and to those of hot keys, and unite the results.
+
+    ``steps(rows, running)`` must treat each value of ``hot.keys`` independently. Within it,
+    ``running(rows, keys, order, backwards=False, **folds)`` adds one column per fold, taken
+    over the rows before each row, or after it, that have the same ``keys``. Those include
+    ``hot.keys``, ``order`` starts with a timestamp, and neither that nor the keys may be null.
+
+    Ordinary keys are shuffled once for all steps. Only hot keys pay for being cut into hours.
+    """
+    if not hot:
+        return steps(rows.repartition(*hot.keys), _running_whole)
+    ordinary = steps(rows.where(~hot.matches()).repartition(*hot.keys), _running_whole)
+    return ordinary.unionByName(steps(rows.where(hot.matches()), _running_by_hour))

@@ -11,7 +11,7 @@ from tvmeasure.functions.times import DAY, MICROSECOND, SECOND, day_of, elapsed,
 from tvmeasure.operators.overlap import shared_members
 from tvmeasure.operators.sessions import app_products, product_genres
 from tvmeasure.operators.skew import HotKeys, skew_join
-from tvmeasure.operators.timeline import highest, running, total
+from tvmeasure.operators.timeline import Running, along_timelines, highest, total
 from tvmeasure.sources.scratch import stage
 
 # A session longer than this is a TV that never reported its end.
@@ -55,53 +55,56 @@ def _daily_pieces(sessions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _without_overlap(pieces: DataFrame, hot: HotKeys) -> DataFrame:
+def _without_overlap(pieces: DataFrame, running: Running) -> DataFrame:
     """Trim pieces to the time that no earlier one covers, flagging those after a gap."""
     keys = [name for name in pieces.columns if name not in ("begins", "ends")]
-    if hot:
-        # Resent sessions share a start, so cutting the timeline into hours would not part them.
-        pieces = pieces.groupBy(*keys, "begins").agg(F.max("ends").alias("ends"))
+    longest = pieces.groupBy(*keys, "begins").agg(F.max("ends").alias("ends"))
     covered = F.col("covered_until")
     return (
-        running(pieces, keys, ["begins"], hot, covered_until=highest(F.col("ends")))
+        running(longest, keys, ["begins"], covered_until=highest(F.col("ends")))
         .withColumn("after_gap", covered.isNull() | (F.col("begins") > covered))
         .withColumn("begins", F.greatest("begins", covered))
         .where(F.col("begins") < F.col("ends"))
     )
 
 
-def watch_time(sessions: DataFrame) -> DataFrame:
-    """Per device and date, the time covered by any session and the unbroken stretches of it."""
-    hot = HotKeys.find(sessions, "device_key")
+def _daily_watch_time(pieces: DataFrame, running: Running) -> DataFrame:
     watched = F.sum(elapsed("begins", "ends", MICROSECOND)) / (SECOND // MICROSECOND)
     return (
-        _without_overlap(_daily_pieces(sessions, "device_key"), hot)
+        _without_overlap(pieces, running)
         .groupBy("device_key", F.col("day").alias("watch_date"))
         .agg(watched.alias("watched_seconds"), F.count_if("after_gap").alias("stretches"))
     )
 
 
+def watch_time(sessions: DataFrame) -> DataFrame:
+    """Per device and date, the time covered by any session and the unbroken stretches of it."""
+    pieces = _daily_pieces(sessions, "device_key")
+    return along_timelines(pieces, HotKeys.find(sessions, "device_key"), _daily_watch_time)
+
+
+def _daily_peaks(edges: DataFrame, running: Running) -> DataFrame:
+    product_day = ["product_name", "day"]
+    changes = edges.groupBy(*product_day, "at").agg(F.sum("change").alias("change"))
+    devices = F.col("before") + F.col("change")
+    peak = F.min(F.struct(-devices, "at", devices.alias("devices")))
+    return (
+        running(changes, product_day, ["at"], before=total(F.col("change")))
+        .groupBy("product_name", F.col("day").alias("use_date"))
+        .agg(peak["devices"].alias("peak_devices"), peak["at"].alias("peak_at"))
+    )
+
+
 def peak_concurrency(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per product and date, the most devices using it at one instant and when that first was."""
-    of_products = sessions.join(app_products(catalog), "app_id")
-    pieces = _daily_pieces(of_products, "product_name", "device_key")
-    edges = F.array(
+    pieces = _daily_pieces(sessions.join(app_products(catalog), "app_id"), "product_name", "device_key")
+    covered = along_timelines(pieces, HotKeys.find(sessions, "device_key"), _without_overlap)
+    ends = F.array(
         F.struct(F.col("begins").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("ends").alias("at"), F.lit(-1).alias("change")),
     )
-    changes = (
-        _without_overlap(pieces, HotKeys.find(sessions, "device_key"))
-        .select("product_name", "day", F.inline(edges))
-        .groupBy("product_name", "day", "at")
-        .agg(F.sum("change").alias("change"))
-    )
-    hot = HotKeys.find(of_products, "product_name")
-    levels = running(changes, ["product_name", "day"], ["at"], hot, before=total(F.col("change")))
-    devices = F.col("before") + F.col("change")
-    peak = F.min(F.struct(-devices, "at", devices.alias("devices")))
-    return levels.groupBy("product_name", F.col("day").alias("use_date")).agg(
-        peak["devices"].alias("peak_devices"), peak["at"].alias("peak_at")
-    )
+    edges = covered.select("product_name", "day", F.inline(ends))
+    return along_timelines(edges, HotKeys.find(pieces, "product_name", "day"), _daily_peaks)
 
 
 def retention_cohorts(active_weeks: DataFrame) -> DataFrame:

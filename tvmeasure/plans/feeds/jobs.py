@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tvmeasure.operators.feeds import load_health, union_all
-from tvmeasure.sources.landing import LandedFeed
+from tvmeasure.plans.feeds.landing import LandedFeed
 from tvmeasure.sources.schemas import FEEDS
 from tvmeasure.sources.storage import Output
 from tvmeasure.sources.tables import Source, Tables

@@ -38,9 +38,11 @@ class LandedFeed:
         self._table.write(spread, partition_by=_FOLDERS)
 
         keys = [column.alias(name) for name, column in place.items()]
-        stored = self._table.read().groupBy(*keys).agg(
-            F.count_if(F.col("state") == "quarantined").alias("quarantined"),
-            F.count_if(F.col("state") == "usable").alias("written"),
+        written = F.col("state") == "usable"
+        stored = (
+            self._table.read()
+            .groupBy(*keys)
+            .agg(F.count_if(~written).alias("quarantined"), F.count_if(written).alias("written"))
         )
         repeats = F.col("rows_read") - F.col("quarantined") - F.col("written")
         return (

@@ -11,7 +11,7 @@ from tvmeasure.operators.deals import DealBook
 from tvmeasure.operators.lift import LiftStudy, lift_metrics
 from tvmeasure.operators.universe import deal_universes
 from tvmeasure.scope import Scope
-from tvmeasure.sources.run_log import Run, read_run_log
+from tvmeasure.plans.run_log import Run, read_run_log
 from tvmeasure.sources.schemas import FEEDS
 from tvmeasure.sources.storage import Output
 from tvmeasure.sources.tables import Tables

@@ -35,7 +35,7 @@ class Run:
     def __init__(self, output: Output, task_name: str, parameters: str) -> None:
         self._output = output
         self._step = 0
-        entries = files.glob(output.spark, output.path("run_log/*.json"))
+        entries = files.glob(output.spark, output.path("run_log/*.json"), last=1)
         last = json.loads(files.read_text(output.spark, entries[-1])) if entries else {}
         self.run_id = last.get("run_id", 0) + 1
         resumes = last.get("parameters") == parameters and last["status"] != SUCCESS

@@ -15,10 +15,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
+def glob(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
+    """The paths that match a pattern in order of name, or only the ``last`` few of them."""
     file_system, location = locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+    found = file_system.globStatus(location) or ()
+    first = 0 if last is None else max(len(found) - last, 0)
+    return [found[index].getPath().toString() for index in range(first, len(found))]
 
 
 def read_folders(

@@ -1,8 +1,8 @@
 """Result tables that readers never see half-written.
 
 Each write goes to a new ``version=<n>`` folder and counts only once its commit file exists, so
-a stopped job leaves the earlier version in force. Superseded versions are not deleted; expire
-them with the storage's retention rules. One job at a time may write to a table.
+a stopped job leaves the earlier version in force. Nothing is overwritten or deleted, which also
+keeps the DataFrames of earlier reads valid. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -39,20 +39,16 @@ class Table:
         self._format = file_format
         self._options = options
 
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return sorted(map(_version_of, files.glob(self.spark, f"{self.path}/version=*/{_COMMIT}")))
-
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self.versions())
+        return bool(self._committed(last=1))
 
     def folder(self) -> str:
         """The folder of the newest committed version, for readers outside this library."""
-        versions = self.versions()
-        if not versions:
+        newest = self._committed(last=1)
+        if not newest:
             raise FileNotFoundError(f"no committed table in {self.path}")
-        return f"{self.path}/version={versions[-1]}"
+        return newest[0]
 
     def notes(self) -> Notes:
         """What the newest write recorded about its progress; empty before the first."""
@@ -62,8 +58,8 @@ class Table:
         self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None
     ) -> None:
         """Commit the rows as a new version, together with ``notes``."""
-        used = map(_version_of, files.glob(self.spark, f"{self.path}/version=*"))
-        folder = f"{self.path}/version={max(used, default=0) + 1}"
+        used = map(_version_of, files.glob(self.spark, f"{self.path}/version=*", last=1))
+        folder = f"{self.path}/version={max(used, default=0) + 1:08d}"
         rows.write.save(folder, self._format, partitionBy=list(partition_by), **self._options)
         commit = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
         files.create_text(self.spark, f"{folder}/{_COMMIT}", json.dumps(commit))
@@ -79,7 +75,7 @@ class Table:
 
         ``pattern`` matches the partition folders within a version, such as ``event_date=*``.
         """
-        committed = set(self.versions())
+        committed = set(map(_version_of, self._committed()))
         copies = [
             (folder.rpartition("/")[2], _version_of(folder), folder)
             for folder in files.glob(self.spark, f"{self.path}/version=*/{pattern}")
@@ -91,8 +87,11 @@ class Table:
 
     def read_last(self, count: int) -> DataFrame:
         """The rows of the newest ``count`` versions, with a ``version`` column."""
-        folders = [f"{self.path}/version={version}" for version in self.versions()[-count:]]
-        return self._load(folders, self._schema().add("version", "integer"))
+        return self._load(self._committed(last=count), self._schema().add("version", "integer"))
+
+    def _committed(self, last: int | None = None) -> list[str]:
+        commits = files.glob(self.spark, f"{self.path}/version=*/{_COMMIT}", last)
+        return [commit.removesuffix(f"/{_COMMIT}") for commit in commits]
 
     def _commit(self) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, f"{self.folder()}/{_COMMIT}"))

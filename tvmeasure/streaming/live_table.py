@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tvmeasure.functions.times import within
 from tvmeasure.scope import DEFAULT_SCOPE, Scope
+from tvmeasure.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from tvmeasure.sources.batches import pending_batches
 from tvmeasure.sources.schemas import SCHEMAS
 from tvmeasure.sources.scratch import temporary_stages
@@ -53,28 +54,44 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last batch."""
 
-    def start(self, inbox: str, **trigger: str | bool) -> StreamingQuery:
-        """Follow the files in an inbox; without a ``trigger``, stop once they are all taken in."""
-        streams = {feed: read_arrivals(self.tables.spark, inbox, feed) for feed in self.feeds}
-        return (
+    def start(
+        self, inbox: str, partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Follow the files in an inbox; without a ``trigger``, stop once they are all taken in.
+
+        ``partitions`` is the number of tasks that share the stream's state, by default that of
+        any other shuffle. The first start fixes it for good.
+        """
+        spark = self.tables.spark
+        streams = {feed: read_arrivals(spark, inbox, feed) for feed in self.feeds}
+        writer = (
             self.changes(self.tables.using(**streams))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._store_and_tidy)
             .option("checkpointLocation", self.output.path("checkpoint"))
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        with setting(spark, SHUFFLE_PARTITIONS, partitions or shuffle_partitions(spark)):
+            return writer.start()
 
     def replay(self, cuts: Sequence[datetime]) -> DataFrame:
-        """Run the stored feeds through the stream in load order, one batch between any two cuts."""
+        """Run the stored feeds through the stream in load order, in the batches between cuts."""
         inboxes = {feed: self.output.table(f"inbox/{feed}") for feed in self.feeds}
+        partitions = self._replay_partitions()
         for batch in pending_batches(inboxes[self.feeds[-1]].notes(), cuts):
             for feed, inbox in inboxes.items():
-                arrived = within("logged_at" if feed == "run_event" else "partition_ts", batch.period)
-                inbox.write(self.tables.declared(feed).where(arrived), notes=batch.notes)
-            self.start(self.output.path("inbox")).awaitTermination()
+                arrival = "logged_at" if feed == "run_event" else "partition_ts"
+                rows = self.tables.declared(feed).where(within(arrival, batch.period))
+                inbox.write(rows, notes=batch.notes)
+            self.start(self.output.path("inbox"), partitions).awaitTermination()
         return self.read()
 
+    def _replay_partitions(self) -> int:
+        """Spark never merges small state partitions, so take no more than the feeds can fill."""
+        spark = self.tables.spark
+        splits = sum(self.tables[feed].rdd.getNumPartitions() for feed in self.feeds)
+        return min(shuffle_partitions(spark), max(splits, spark.sparkContext.defaultParallelism))
+
     def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_stages(self.tables.spark):
             self.store(batch, batch_id)
