@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tvmeasure import Tables
 from tvmeasure.plans import catalog
+from tvmeasure.sources import files
 from tvmeasure.sources.schemas import SCHEMAS
 
 at = datetime.fromisoformat
@@ -41,6 +46,24 @@ def tables_of(spark: SparkSession, **rows: list[dict]) -> Tables:
     return Tables(spark, read, lambda name: read(name).schema)
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job early."""
+
+
+@contextmanager
+def stop_before_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` writes of a table pass, and stop the next once its files are written."""
+    create_text, commits = files.create_text, count()
+
+    def stopping(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{table}/version=" in path and next(commits) >= after:
+            raise Stopped("stopped")
+        create_text(spark, path, text)
+
+    with patch.object(files, "create_text", stopping):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is None, value) for value in row if not isinstance(value, float))
 
@@ -51,6 +74,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def close_to(rows: Iterable[tuple], rel: float = 1e-9) -> list[tuple]:
+    """Rows that equal any others which differ from them only by rounding."""
+    return [
+        tuple(pytest.approx(value, rel=rel) if isinstance(value, float) else value for value in row)
+        for row in rows
+    ]
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()

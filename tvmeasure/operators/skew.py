@@ -22,7 +22,7 @@ _BUCKETS = 1 << 16
 _PIECE_SHARE = 1 / 4000
 
 
-def key_bucket(*keys: str) -> Column:
+def key_bucket(*keys: Column | str) -> Column:
     """The hash bucket in which a key is counted."""
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
 
@@ -35,7 +35,8 @@ class HotKeys:
     measured on any cheap stand-in for the rows, typically the key columns of the raw feed.
     """
 
-    keys: tuple[str, ...]
+    keys: Sequence[str]
+    key_types: Sequence[str]
     pieces_by_bucket: Mapping[int, int]
 
     @classmethod
@@ -44,19 +45,25 @@ class HotKeys:
         floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         sizes = rows.groupBy(key_bucket(*keys)).count().where(F.col("count") > floor).collect()
         piece = max(floor, _PIECE_SHARE * sum(size for _, size in sizes), 1)
-        return cls(keys, {bucket: math.ceil(size / piece) for bucket, size in sizes if size > piece})
+        pieces = {bucket: math.ceil(size / piece) for bucket, size in sizes if size > piece}
+        return cls(keys, [kind for _, kind in rows.select(*keys).dtypes], pieces)
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_bucket)
 
     def matches(self) -> Column:
         """Whether a row's key is hot, or shares a bucket with a hot one."""
-        return key_bucket(*self.keys).isin(list(self.pieces_by_bucket))
+        return self._bucket().isin(list(self.pieces_by_bucket))
 
     def pieces(self) -> Column:
         """Into how many pieces a row's key is cut."""
         sizes = F.create_map(*[F.lit(n) for entry in self.pieces_by_bucket.items() for n in entry])
-        return F.when(self.matches(), sizes[key_bucket(*self.keys)]).otherwise(1)
+        return F.when(self.matches(), sizes[self._bucket()]).otherwise(1)
+
+    def _bucket(self) -> Column:
+        # Equal values of different types hash differently, and both sides of a join must agree.
+        typed = (F.col(key).try_cast(kind) for key, kind in zip(self.keys, self.key_types))
+        return key_bucket(*typed)
 
 
 def _salted(rows: DataFrame, other: DataFrame, pieces: Column) -> tuple[DataFrame, DataFrame]:
