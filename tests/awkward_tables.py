@@ -172,7 +172,7 @@ class _Maker:
 
     def placement_upload(self, number: int) -> dict[str, Any]:
         def identifier(value: int) -> str:
-            fine = [f"{value}"] * 40 + [f'"{value}"', f"+0{value}", "", '""', "-9223372036854775808"]
+            fine = [f"{value}"] * 40 + [f'"{value}"', f"+0{value}", "", '""', str(-(2**63))]
             return self.pick(fine * 3 + [f" {value}", "1.0", "1e3", "９", "9223372036854775808"], 0)
 
         def moment(day: str) -> str:
@@ -180,7 +180,8 @@ class _Maker:
             return self.pick([day, f"{day} 10:30:00", f'"{day}"', ""] * 20 + wrong, 0)
 
         def name() -> str:
-            fine = ["plain", " padded ", '"a, ""b"""', '""""', '"x\r\ny"', "\\", '"\\"', "#", "", '""']
+            fine = ["plain", " padded ", '"a, ""b"""', '""""', '"x\r\ny"']
+            fine += ["\\", '"\\"', "#", "", '""']
             odd = ["📺" * 556, "📺" * 557, 'mid"quote', '"open', '"shut" ', "a,b", "bare\nbreak"]
             return self.pick(fine * 12 + odd, 0)
 
@@ -197,8 +198,10 @@ class _Maker:
         }
 
     def run_event(self, number: int) -> dict[str, Any]:
-        headers = ["{}", '{"a": "1", "a": "2", "A": "3"}', '{"a": 1}', "[]", "{'a': 'b'}", "", "{} x"]
-        bodies = ["null", " 1e400 ", '"\\ud83d"', '{"a": [1, 2.50]}', "NaN", "", "01", "[1,]", "1 2"]
+        headers = ["{}", '{"a": "1", "a": "2", "A": "3"}']
+        headers += ['{"a": 1}', "[]", "{'a': 'b'}", "", "{} x"]
+        bodies = ["null", " 1e400 ", '"\\ud83d"', '{"a": [1, 2.50]}']
+        bodies += ["NaN", "", "01", "[1,]", "1 2"]
         return {
             "run_id": self.skewed(40) * 5 - 10,
             "step": number * 7919 % 10007 - 5000,

@@ -20,8 +20,8 @@ ADDRESS = "https://hooks.example.invalid/made-up-secret"
 
 
 def step(run_id, number, message=None, **details):
-    when = at("2024-01-10 23:00")
-    return dict(run_id=run_id, step=number, task_name="load", logged_at=when, message=message, **details)
+    usual = {"task_name": "load", "logged_at": at("2024-01-10 23:00")}
+    return {"run_id": run_id, "step": number, "message": message, **usual, **details}
 
 
 def recording(folder: Path, unreachable=()):
@@ -55,7 +55,9 @@ def test_alert_quotes_the_first_failure_and_only_the_steps_before_it(spark, out)
     statuses = alerts.failure_alerts(spark, tables_of(spark, run_event=log), output=out.folder)
     failed, fine = statuses.orderBy("run_id").collect()
     assert failed.status == 'FAILED WITH ERROR(0, no "rows")'
-    assert failed.short_message == 'Procedure load failed. (Error Code: 0, Error message: no "rows")'
+    assert failed.short_message == (
+        'Procedure load failed. (Error Code: 0, Error message: no "rows")'
+    )
     assert json.loads(failed.payload) == {
         "date": "2024-01-10",
         "process_name": "Task Monitor",
@@ -87,7 +89,8 @@ def test_restart_posts_only_what_was_never_answered(spark, out, tmp_path):
 
 
 def test_custom_requests_are_held_to_strict_json(spark, out, tmp_path):
-    bad_headers = [None, "", "[]", "null", '{"a": 1}', '{"a": null}', "{'a': 'b'}", "{} x", '{"a": {}}']
+    bad_headers = [None, "", "[]", "null", "{'a': 'b'}", "{} x"]
+    bad_headers += ['{"a": 1}', '{"a": null}', '{"a": {}}']
     bad_bodies = [None, "", " ", "NaN", "-Infinity", "01", "[1,]", "1 2", '"\t"', "\ufeff1", "٣"]
     good_bodies = ["null", " 1e400 ", '"text"', '{"a": 1, "a": 2}', "9" * 5000, "[2.50]"]
     cases = [(headers, "1", "bad_headers") for headers in bad_headers]
@@ -102,7 +105,9 @@ def test_custom_requests_are_held_to_strict_json(spark, out, tmp_path):
 
     inbox = tmp_path / "received"
     for _ in range(2):
-        outcomes = alerts.custom_alert_delivery(spark, tables, webhook=recording(inbox), output=out.folder)
+        outcomes = alerts.custom_alert_delivery(
+            spark, tables, webhook=recording(inbox), output=out.folder
+        )
         assert rows_of(outcomes) == expected
     assert [post[2:] for post in received(inbox)] == [[{"a": "2", "A": ""}, b] for b in good_bodies]
     assert out.table("custom_alert_quarantine").read().count() == len(bad_headers + bad_bodies)

@@ -21,7 +21,7 @@ def booking(campaign, **changes):
 
 def objects(number, start="2024-01-05", end="2024-01-20"):
     """A campaign with a flight and a creative, all with the same id."""
-    schedule = {"object_id": number, "campaign_id": number, "start_ts": at(start), "end_ts": at(end)}
+    schedule = dict(object_id=number, campaign_id=number, start_ts=at(start), end_ts=at(end))
     return [{**schedule, "object_kind": kind} for kind in ("campaign", "flight", "creative")]
 
 
@@ -104,7 +104,7 @@ def test_universe_looks_back_unless_a_listed_seller_served(spark, events, seller
 def test_listed_sellers_and_lookback_are_parameters(spark):
     tables = one_deal(spark, ad_delivery=[event(1, seller_id="86")])
     found = deals.lookback_qualifier(spark, tables, scope=Scope(listed_sellers=(), lookback_days=7))
-    assert rows_of(found, "qualifier", "effective_start") == [("Superset +7 days", at("2023-12-25"))]
+    assert rows_of(found) == [(7, '"86"', "Superset +7 days", at("2023-12-25"))]
 
 
 def test_spend_keeps_the_smallest_fraction(spark):

@@ -40,7 +40,8 @@ def test_deal_reach_is_within_five_percent(spark, folder):
 def test_rolling_universe_is_within_five_percent(spark, folder):
     exact = database(folder).sql(f"""
         WITH seen AS (
-            SELECT DISTINCT unnest([country, NULL]) AS country, partition_ts::DATE AS day, audience_id
+            SELECT DISTINCT unnest([country, NULL]) AS country, partition_ts::DATE AS day,
+                   audience_id
             FROM ({definition("known_sightings")})
         )
         SELECT line.country, line.day, count(DISTINCT audience_id)
@@ -69,9 +70,11 @@ def test_overlap_of_small_audiences_is_exact(spark, folder):
 
 def test_summaries_of_large_audiences_stay_small_and_close(spark):
     def audience(first, last, key):
-        return spark.range(first, last).select(F.col("id").cast("string"), F.lit("x")).toDF("audience_id", key)
+        audience_id = F.col("id").cast("string").alias("audience_id")
+        return spark.range(first, last).select(audience_id, F.lit("x").alias(key))
 
-    seller, product = audience(0, 2_000_000, "seller_id"), audience(1_900_000, 2_300_000, "product_name")
+    seller = audience(0, 2_000_000, "seller_id")
+    product = audience(1_900_000, 2_300_000, "product_name")
     sellers = sketches.set_summaries(seller, "seller_id")
     grid = sketches.overlap_grid(sellers, sketches.set_summaries(product, "product_name"))
     assert grid.first().approx_shared == pytest.approx(100_000, rel=0.1)
@@ -92,7 +95,8 @@ def test_percentiles_are_real_lengths_of_nearly_the_right_rank(spark, folder):
         GROUP BY ALL
     """)
     groups = by_key(exact.fetchall())
-    for product, country, size, *values in rows_of(estimates.approx_session_percentiles(spark, folder)):
+    found = rows_of(estimates.approx_session_percentiles(spark, folder))
+    for product, country, size, *values in found:
         lengths = groups.pop((product, country))
         assert size == len(lengths)
         for share, value in zip((0.5, 0.9, 0.99), values):

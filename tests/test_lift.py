@@ -19,7 +19,8 @@ COUNTS = (
 
 
 def test_report_from_a_table_of_counts(spark):
-    counts = frame(spark, COUNTS, [("national", 51_125_242, 161_802, 22_041_267, 9_315_124, 19_020)])
+    row = ("national", 51_125_242, 161_802, 22_041_267, 9_315_124, 19_020)
+    counts = frame(spark, COUNTS, [row])
     assert lift.lift_report(spark, counts).first().asDict() == {
         "report": "national",
         "impressions": 22_041_267,
@@ -46,7 +47,8 @@ def raked(exposed, unexposed):
         wanted, found = Counter(tv[trait] for tv in exposed), Counter()
         for tv, weight in zip(unexposed, weights):
             found[tv[trait]] += weight
-        weights = [w and w * wanted[tv[trait]] / found[tv[trait]] for tv, w in zip(unexposed, weights)]
+        scale = {value: total and wanted[value] / total for value, total in found.items()}
+        weights = [weight * scale[tv[trait]] for tv, weight in zip(unexposed, weights)]
     return dict(zip(unexposed, weights))
 
 

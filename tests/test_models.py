@@ -201,7 +201,8 @@ def test_uplift_finds_the_tvs_that_ads_persuade(spark, out):
         app_session=sessions,
         ad_delivery=impressions(ads),
     )
-    scores = dict(rows_of(audiences.uplift_scores(spark, tables, output=out.folder), "audience_id", "uplift"))
+    scored = audiences.uplift_scores(spark, tables, output=out.folder)
+    scores = dict(rows_of(scored, "audience_id", "uplift"))
     assert scores == pytest.approx({f"A{tv}": 0 if tv % 2 else 0.5 for tv in tvs}, abs=0.07)
     for band in out.table("uplift_check").read().collect():
         assert band.observed_uplift == pytest.approx(band.predicted_uplift, abs=0.12)

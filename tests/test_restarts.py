@@ -66,7 +66,8 @@ def test_mapping_takes_uploads_in_any_order(spark, awkward, out):
 
 
 def test_restatement_rewrites_only_the_dates_that_a_batch_touches(spark, out):
-    times = [("2024-01-02", "2024-01-02"), ("2024-01-03", "2024-01-03"), ("2024-01-02", "2024-01-20")]
+    second, third = "2024-01-02", "2024-01-03"
+    times = [(second, second), (third, third), (second, "2024-01-20")]
     events = [
         {"event_id": n, "event_kind": 1, "event_ts": at(happened), "partition_ts": at(loaded)}
         for n, (happened, loaded) in enumerate(times)
@@ -118,7 +119,8 @@ def test_client_report_alerts_on_failure_and_resumes(spark, awkward, out):
     assert spark.read.parquet(out.path("run_alert_deliveries")).first().status_code == "200"
 
     finished = out.table("campaign_metadata").folder()
-    assert_as_defined(deal_report_run(spark, awkward, output=out.folder), awkward, "deal_report_run")
+    resumed = deal_report_run(spark, awkward, output=out.folder)
+    assert_as_defined(resumed, awkward, "deal_report_run")
     assert out.table("campaign_metadata").folder() == finished
     assert messages(2)[0] == ("RUNNING", "Stage campaign_metadata was already finished.")
     assert messages(2)[-1] == ("SUCCESS", "All stages finished.")
@@ -129,7 +131,8 @@ def test_client_report_alerts_on_failure_and_resumes(spark, awkward, out):
 def test_client_report_does_not_resume_from_other_parameters(spark, awkward, out):
     with stop_before_commit("deal_qualifiers"), pytest.raises(Stopped):
         deal_report_run(spark, awkward, scope=Scope(deals=(1,)), output=out.folder)
-    assert_as_defined(deal_report_run(spark, awkward, output=out.folder), awkward, "deal_report_run")
+    all_deals = deal_report_run(spark, awkward, output=out.folder)
+    assert_as_defined(all_deals, awkward, "deal_report_run")
 
 
 def test_client_report_writes_nothing_when_an_input_is_wrong(spark, awkward, out):

@@ -24,8 +24,9 @@ def test_failed_write_leaves_the_earlier_version_in_force(spark, out):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.write(spark.range(2), notes={"done": 1})
+    failing = spark.range(8).where(F.assert_true(F.col("id") < 7).isNull())
     with pytest.raises(PySparkException):
-        table.write(spark.range(8).where(F.assert_true(F.col("id") < 7).isNull()), notes={"done": 2})
+        table.write(failing, notes={"done": 2})
     assert (rows_of(table.read()), table.notes()) == ([(0,), (1,)], {"done": 1})
     table.write(spark.range(1))
     assert rows_of(table.read()) == [(0,)]
@@ -34,7 +35,8 @@ def test_failed_write_leaves_the_earlier_version_in_force(spark, out):
 def test_files_without_a_commit_are_never_read(spark, out):
     table = out.table("pairs")
     table.write(frame(spark, PAIRS, [(1, "old"), (2, "old")]), partition_by=["key"])
-    frame(spark, PAIRS, [(1, "lost")]).write.parquet(f"{table.path}/version=00000002", partitionBy="key")
+    lost = frame(spark, PAIRS, [(1, "lost")])
+    lost.write.parquet(f"{table.path}/version=00000002", partitionBy="key")
     assert rows_of(table.read()) == [(1, "old"), (2, "old")]
     table.write(frame(spark, PAIRS, [(2, "new")]), partition_by=["key"])
     assert rows_of(table.read_partitions("key=*")) == [(1, "old"), (2, "new")]
@@ -88,11 +90,13 @@ def test_tables_can_come_from_the_catalog(spark, awkward):
     session.read.parquet(f"{awkward}/identity_map.parquet").createTempView("identity_map")
     tables = Tables.from_catalog(session)
     tables.validate(["identity_map"])
-    assert rows_of(canonical_identity(session, tables)) == rows_of(canonical_identity(spark, awkward))
+    from_files = rows_of(canonical_identity(spark, awkward))
+    assert rows_of(canonical_identity(session, tables)) == from_files
 
 
 def test_validation_names_every_wrong_column(spark, awkward, tmp_path):
     catalog = spark.read.parquet(f"{awkward}/app_catalog.parquet")
-    catalog.drop("genre").withColumn("app_id", F.lit(1)).write.parquet(f"{tmp_path}/app_catalog.parquet")
+    wrong = catalog.drop("genre").withColumn("app_id", F.lit(1))
+    wrong.write.parquet(f"{tmp_path}/app_catalog.parquet")
     with pytest.raises(ValueError, match="app_id should be string but is int.*genre .* is missing"):
         Tables.open(spark, str(tmp_path)).validate(["app_catalog"])

@@ -43,7 +43,8 @@ def current_ids(tables):
 
 
 def legacy_ids(tables):
-    return [audience_id for (audience_id,) in rows_of(universe.universe_legacy(tables.spark, tables))]
+    legacy = universe.universe_legacy(tables.spark, tables)
+    return [audience_id for (audience_id,) in rows_of(legacy)]
 
 
 def test_lower_case_twin_is_canonical_and_launches_still_resolve(spark):
@@ -54,7 +55,8 @@ def test_lower_case_twin_is_canonical_and_launches_still_resolve(spark):
 
 
 def test_null_device_id_beats_every_other(spark):
-    tables = tables_of(spark, identity_map=[link("z", "L1", "ad", "A"), link(None, "L2", "ad", "B")])
+    links = [link("z", "L1", "ad", "A"), link(None, "L2", "ad", "B")]
+    tables = tables_of(spark, identity_map=links)
     assert rows_of(identity.canonical_identity(spark, tables)) == [(None, "L2", "ad", "B")]
 
 
@@ -75,9 +77,8 @@ def test_unmapped_devices_leave_one_null_only_under_the_legacy_rule(spark):
 
 
 def test_only_the_legacy_rule_falls_back_on_the_advertising_id(spark):
-    tables = tables_of(
-        spark, identity_map=[link("dev1", "L1", "ad1", "A1")], ad_delivery=[ad(ad_ids_csv="ad1,ad2")]
-    )
+    links = [link("dev1", "L1", "ad1", "A1")]
+    tables = tables_of(spark, identity_map=links, ad_delivery=[ad(ad_ids_csv="ad1,ad2")])
     assert (legacy_ids(tables), current_ids(tables)) == (["A1"], [None])
 
 
@@ -101,7 +102,8 @@ def test_window_includes_both_ends_and_nothing_beyond(spark):
 
 def test_wider_window_never_loses_an_id(spark, small):
     narrow = Scope(start=at("2024-01-10"), end=at("2024-01-12"))
-    ids = [set(rows_of(last_seen(Tables.open(spark, small), s), "audience_id")) for s in (narrow, Scope())]
+    tables = Tables.open(spark, small)
+    ids = [set(rows_of(last_seen(tables, scope), "audience_id")) for scope in (narrow, Scope())]
     assert set() < ids[0] < ids[1]
 
 

@@ -26,15 +26,13 @@ _NEWTON_TOLERANCE = 1e-11
 _MAX_NEWTON_STEPS = 200
 
 
-def _fit_each_deal(
-    cells: DataFrame, fit: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
+def _fit_each_deal(cells: DataFrame, fit: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``fit`` to the cells of every deal that has both exposed and unexposed ids."""
-    deal = Window.partitionBy("deal_id")
+    sizes = [F.sum(group).over(Window.partitionBy("deal_id")) for group in ("reach", "unexposed")]
     return (
         cells.withColumn("unexposed", unexposed())
         .repartition(shuffle_partitions(cells.sparkSession), "deal_id")
-        .withColumn("smaller_group", F.least(F.sum("reach").over(deal), F.sum("unexposed").over(deal)))
+        .withColumn("smaller_group", F.least(*sizes))
         .where(F.col("smaller_group") > 0)
         .groupBy("deal_id")
         .applyInArrow(fit, schema)
@@ -52,8 +50,8 @@ def _rake(cells: pa.Table) -> pa.Table:
         for category, wanted in margins:
             found = np.bincount(category, control * weight)
             weight *= np.divide(wanted, found, out=np.zeros_like(found), where=found > 0)[category]
-    weighted = cells.select(["deal_id", *RAKING_TRAITS, "unexposed"]).append_column("weight", [weight])
-    return weighted.filter(control > 0)
+    reported = cells.select(["deal_id", *RAKING_TRAITS, "unexposed"])
+    return reported.append_column("weight", [weight]).filter(control > 0)
 
 
 def raking_weights(study: LiftStudy) -> DataFrame:

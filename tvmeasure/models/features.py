@@ -47,7 +47,11 @@ def activity(tables: Tables, scope: Scope) -> DataFrame:
     seen = sightings(in_country, tables["identity_map"]).withColumn(
         "partition_ts", F.explode(F.array("first_seen", "last_seen"))
     )
-    parts = [sessions, ads.withColumn("kind", F.lit(IMPRESSION)), seen.withColumn("kind", F.lit(SIGHTING))]
+    parts = [
+        sessions,
+        ads.withColumn("kind", F.lit(IMPRESSION)),
+        seen.withColumn("kind", F.lit(SIGHTING)),
+    ]
     rows = union_all(part.select("audience_id", "kind", "partition_ts") for part in parts)
     return rows.where(F.isnotnull("audience_id"))
 
@@ -64,7 +68,7 @@ def features_at(moment: datetime, kinds: tuple[str, ...] = COUNTED_KINDS) -> Col
 
 
 def per_id(tables: Tables, scope: Scope, **aggregates: Column) -> DataFrame:
-    """One row per id with the given aggregates of its activity and whether it is ``in_universe``."""
+    """Per id, the given aggregates of its activity and whether it is ``in_universe``."""
     aggregates["in_universe"] = count_of(SIGHTING, scope.window) > 0
     columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return stage(activity(tables, scope).groupBy("audience_id").agg(*columns))

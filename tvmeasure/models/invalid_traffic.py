@@ -59,6 +59,8 @@ def _active_days(tables: Tables) -> DataFrame:
 
 def _id_signs(hourly: DataFrame, tables: Tables) -> DataFrame:
     angle, ads = F.col("hour") * (2 * math.pi / 24), F.col("impressions")
+    # The mean direction on a 24-hour dial has length 1 for a fixed hour and 0 for an even spread.
+    rhythm = F.hypot(F.sum(ads * F.cos(angle)), F.sum(ads * F.sin(angle))) / F.sum(ads)
     ids = stage(
         hourly.groupBy("audience_id", "day", "hour")
         .agg(F.sum(ads).alias("impressions"))
@@ -67,7 +69,7 @@ def _id_signs(hourly: DataFrame, tables: Tables) -> DataFrame:
         .agg(
             F.sum(ads).alias("impressions"),
             F.max(ads).alias("busiest_hour"),
-            (F.hypot(F.sum(ads * F.cos(angle)), F.sum(ads * F.sin(angle))) / F.sum(ads)).alias("rhythm"),
+            rhythm.alias("rhythm"),
             (sum_where(F.isnull("active"), "impressions") / F.sum(ads)).alias("silent_share"),
         )
     )

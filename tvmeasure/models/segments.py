@@ -50,5 +50,6 @@ def describe_segments(members: DataFrame) -> DataFrame:
         .groupBy("segment", "genre")
         .agg(F.sum("share").alias("share"))
         .join(sizes, "segment")
-        .select("segment", "members", "genre", (F.col("share") / F.col("members")).alias("mean_share"))
+        .withColumn("mean_share", F.col("share") / F.col("members"))
+        .select("segment", "members", "genre", "mean_share")
     )

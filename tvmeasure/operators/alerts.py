@@ -70,7 +70,9 @@ def alert_message() -> Column:
 def run_statuses(log: DataFrame) -> DataFrame:
     """Per run, its status and, if it failed, both alert texts and the JSON payload to post."""
     failed = F.isnotnull("error_code")
-    status = F.when(failed, F.format_string(FAILED_STATUS, "error_code", "error")).otherwise(SUCCESS)
+    status = F.when(~failed, SUCCESS).otherwise(
+        F.format_string(FAILED_STATUS, "error_code", "error")
+    )
     short_message = F.format_string(SHORT_MESSAGE, "task_name", "error_code", "error")
     payload = F.struct(F.col("run_date").cast("string").alias("date"), "message", "process_name")
     return (

@@ -60,13 +60,14 @@ def rollup(book: DealBook) -> DataFrame:
 def frequency_distribution(delivery: DataFrame) -> DataFrame:
     """Per campaign and frequency, the viewers who saw it exactly and at least that often."""
     campaign = Window.partitionBy("campaign_id")
+    from_the_top = campaign.orderBy(F.desc("frequency"))
     return (
         identified(impressions(delivery, *VIEWING))
         .groupBy(*VIEWING)
         .agg(F.count("*").alias("frequency"))
         .groupBy("campaign_id", "frequency")
         .agg(F.count("*").alias("viewers"))
-        .withColumn("viewers_at_least", F.sum("viewers").over(campaign.orderBy(-F.col("frequency"))))
+        .withColumn("viewers_at_least", F.sum("viewers").over(from_the_top))
         .withColumn("reach_share", F.col("viewers_at_least") / F.sum("viewers").over(campaign))
     )
 

@@ -64,7 +64,7 @@ def trailing_audience(summaries: DataFrame, days: int = 30) -> DataFrame:
 
 
 def set_summaries(rows: DataFrame, by: str) -> DataFrame:
-    """A theta ``summary`` of each group's audience ids; unlike HyperLogLog it can be intersected."""
+    """A theta ``summary`` of each group's audience ids, which can be intersected with others."""
     known = rows.where(F.isnotnull(by) & F.isnotnull("audience_id"))
     summary = F.theta_sketch_agg(F.xxhash64("audience_id"), THETA_PRECISION)
     return known.groupBy(by).agg(summary.alias("summary"))

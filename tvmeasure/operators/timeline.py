@@ -54,7 +54,7 @@ def _rows_before(keys: Sequence[str], order: Sequence[str], backwards: bool) ->
 
 
 def _running_whole(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], backwards: bool = False, **folds: Fold
+    rows: DataFrame, keys: Names, order: Names, backwards: bool = False, **folds: Fold
 ) -> DataFrame:
     before = _rows_before(keys, order, backwards)
     return rows.withColumns(
@@ -63,7 +63,7 @@ def _running_whole(
 
 
 def _running_by_hour(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], backwards: bool = False, **folds: Fold
+    rows: DataFrame, keys: Names, order: Names, backwards: bool = False, **folds: Fold
 ) -> DataFrame:
     """Sort each hour of a key on its own, and let it take over the result of the hours before."""
     piece = [*keys, "_hour"]

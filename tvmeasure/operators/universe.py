@@ -105,7 +105,9 @@ def deal_universes(tables: Tables, scope: Scope, qualifiers: DataFrame) -> DataF
     return per_qualifier(seen, starts).select("qualifier", "effective_start", "audience_id")
 
 
-def legacy_sightings(signal_rows: DataFrame, identity: DataFrame, canonical: DataFrame) -> DataFrame:
+def legacy_sightings(
+    signal_rows: DataFrame, identity: DataFrame, canonical: DataFrame
+) -> DataFrame:
     """``source`` and ``audience_id`` under the older rule, only partly reduced.
 
     Hardware goes through the canonical map, an impression without a viewer falls back on its

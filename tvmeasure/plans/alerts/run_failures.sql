@@ -1,7 +1,8 @@
 -- Per run, its opening step, its first failure and the alert text.
 WITH steps AS (SELECT DISTINCT * FROM run_event),
 runs AS (
-    SELECT run_id, arg_min(task_name, step) AS task_name, arg_min(logged_at, step)::DATE AS run_date,
+    SELECT run_id, arg_min(task_name, step) AS task_name,
+           arg_min(logged_at, step)::DATE AS run_date,
            min(step) FILTER (error_code IS NOT NULL) AS failed_step
     FROM steps
     GROUP BY run_id

@@ -45,9 +45,8 @@ def audience_segment_export(
     ``audience_segment_manifest`` their counts per product and segment.
     """
     tables, out = Tables.open(spark, source), Output(spark, output)
-    sessions = AppUse(tables).in_scope(
-        scope, "product_name", "audience_id", "use_time", "partition_ts", period=Period(end=scope.end)
-    )
+    columns = ("product_name", "audience_id", "use_time", "partition_ts")
+    sessions = AppUse(tables).in_scope(scope, *columns, period=Period(end=scope.end))
     members = audiences.lifecycle_segments(sessions, window_universe(tables, scope), scope.window)
     export = Table(spark, out.path("audience_segments"), "csv", **EXPORT_FORMAT)
     export.write(members, partition_by=["segment"])
@@ -127,7 +126,8 @@ def lookalike_audience(
 ) -> DataFrame:
     """Store in ``lookalike_audience`` the ``share`` of non-users most like the app's users."""
     candidates = targeting.likeness_to_users(Tables.open(spark, source), scope, as_of)
-    best = audiences.top_share(candidates, Fraction(str(share)), F.desc("score"), F.asc("audience_id"))
+    closest_first = (F.desc("score"), F.asc("audience_id"))
+    best = audiences.top_share(candidates, Fraction(str(share)), *closest_first)
     return Output(spark, output).publish("lookalike_audience", best)
 
 
@@ -152,7 +152,8 @@ def viewer_segments(spark: SparkSession, source: Source, *, output: str | None =
     tables = Tables.open(spark, source)
     profiles = segments.genre_profiles(AppUse(tables).everywhere(), tables["app_catalog"])
     members = segments.assign_segments(profiles)
-    Output(spark, output).table("viewer_segment_profiles").write(segments.describe_segments(members))
+    described = segments.describe_segments(members)
+    Output(spark, output).table("viewer_segment_profiles").write(described)
     return members.select("audience_id", "segment", "top_genre", "total_minutes")
 
 

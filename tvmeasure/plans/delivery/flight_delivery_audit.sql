@@ -8,5 +8,6 @@ SELECT coalesce(f.object_id, i.flight_id) AS flight_id,
        count(*) FILTER (event_ts > end_ts) AS after_end,
        count(*) FILTER (i.campaign_id <> f.campaign_id) AS wrong_campaign
 FROM (SELECT * FROM ad_object WHERE object_kind = 'flight') f
-FULL JOIN (SELECT * FROM impression_events WHERE flight_id IS NOT NULL) i ON i.flight_id = f.object_id
+FULL JOIN (SELECT * FROM impression_events WHERE flight_id IS NOT NULL) i
+       ON i.flight_id = f.object_id
 GROUP BY 1

@@ -26,7 +26,7 @@ RESTATEMENT_CUTS = (datetime(2024, 1, 1), datetime(2024, 1, 17))
 def reach_frequency_rollup(
     spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Report impressions, deduplicated reach and frequency by deal, campaign, flight and creative."""
+    """Report impressions, distinct reach and frequency by deal, campaign, flight and creative."""
     return reach.rollup(DealBook(Tables.open(spark, source), scope))
 
 
@@ -93,7 +93,8 @@ def delivery_late_restatement(
         if table.exists():
             loads = stage(loads)
             touched = [row.event_date for row in loads.select("event_date").distinct().collect()]
-            published = table.read_partitions("event_date=*").where(F.col("event_date").isin(touched))
+            stored = table.read_partitions("event_date=*")
+            published = stored.where(F.col("event_date").isin(touched))
         restated = delivery_audit.restate(loads, published)
         spread = restated.hint("rebalance", shuffle_partitions(spark), "event_date")
         table.write(spread, partition_by=["event_date"], notes=batch.notes)

@@ -11,7 +11,8 @@ WITH zones AS (
     SELECT deal_id, time_zone, viewer, timezone(time_zone, timezone('UTC', event_ts)) AS local_ts
     FROM zones JOIN deal_campaign_ids USING (deal_id) JOIN impression_events USING (campaign_id)
 )
-SELECT deal_id, time_zone, isodow(local_ts)::INT AS local_weekday, hour(local_ts)::INT AS local_hour,
+SELECT deal_id, time_zone,
+       isodow(local_ts)::INT AS local_weekday, hour(local_ts)::INT AS local_hour,
        count(*) AS impressions, count(DISTINCT viewer) AS reach
 FROM local_times
 GROUP BY ALL

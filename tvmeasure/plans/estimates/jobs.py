@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tvmeasure.functions.times import day_of
 from tvmeasure.operators import sketches, universe
-from tvmeasure.operators.feeds import impression_rows
 from tvmeasure.operators.deals import DealBook
+from tvmeasure.operators.feeds import impression_rows
 from tvmeasure.operators.reach import identified
 from tvmeasure.operators.sessions import AppUse
 from tvmeasure.scope import DEFAULT_SCOPE, Scope
@@ -26,7 +26,8 @@ def approx_reach_summaries(
     """
     book = DealBook(Tables.open(spark, source), scope)
     served = identified(impression_rows(book.delivery))
-    daily = sketches.distinct_summaries(served, "campaign_id", day_of("event_ts").alias("event_date"))
+    event_date = day_of("event_ts").alias("event_date")
+    daily = sketches.distinct_summaries(served, "campaign_id", event_date)
     stored = Output(spark, output).publish("daily_reach_summaries", daily)
     return sketches.deal_reach(stored, book.campaigns)
 
@@ -43,7 +44,8 @@ def approx_rolling_universe(
         universe.signals(tables, scope), tables["identity_map"], seen_date=day_of("partition_ts")
     )
     daily = sketches.distinct_summaries(seen, "country", "seen_date")
-    return sketches.trailing_audience(Output(spark, output).publish("daily_universe_summaries", daily))
+    stored = Output(spark, output).publish("daily_universe_summaries", daily)
+    return sketches.trailing_audience(stored)
 
 
 def approx_seller_app_overlap(

@@ -22,4 +22,6 @@ SELECT *,
        CASE WHEN feed_rows = 0 THEN 'missing' WHEN feed_rows < baseline / 2 THEN 'low'
             WHEN feed_rows > baseline * 1.5 THEN 'high' ELSE 'ok' END AS status
 FROM days
-WINDOW week_before AS (PARTITION BY feed ORDER BY load_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+WINDOW week_before AS (
+    PARTITION BY feed ORDER BY load_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+)

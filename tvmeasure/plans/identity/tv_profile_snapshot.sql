@@ -1,7 +1,8 @@
 -- Per device key, each attribute from the latest report that gives it.
 SELECT device_key,
        first(partition_country
-             ORDER BY partition_ts DESC, event_ts DESC NULLS LAST, partition_country DESC) AS country,
+             ORDER BY partition_ts DESC, event_ts DESC NULLS LAST, partition_country DESC)
+           AS country,
        first(model_year ORDER BY partition_ts DESC, event_ts DESC NULLS LAST, model_year DESC)
            FILTER (model_year IS NOT NULL) AS model_year,
        first(screen_inches ORDER BY partition_ts DESC, event_ts DESC NULLS LAST, screen_inches DESC)

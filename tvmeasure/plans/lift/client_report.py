@@ -10,8 +10,8 @@ from tvmeasure.operators.deal_reports import order_metadata
 from tvmeasure.operators.deals import DealBook
 from tvmeasure.operators.lift import LiftStudy, lift_metrics
 from tvmeasure.operators.universe import deal_universes
-from tvmeasure.scope import Scope
 from tvmeasure.plans.run_log import Run, read_run_log
+from tvmeasure.scope import Scope
 from tvmeasure.sources.schemas import FEEDS
 from tvmeasure.sources.storage import Output
 from tvmeasure.sources.tables import Tables
@@ -47,7 +47,9 @@ def run(tables: Tables, scope: Scope, output: Output, webhook: Webhook | None) -
 def _write_tables(attempt: Run, book: DealBook) -> DataFrame:
     metadata = attempt.stage("campaign_metadata", lambda: order_metadata(book))
     qualifiers = attempt.stage("deal_qualifiers", book.qualifiers)
-    universe = attempt.stage("universe", lambda: deal_universes(book.tables, book.scope, qualifiers))
+    universe = attempt.stage(
+        "universe", lambda: deal_universes(book.tables, book.scope, qualifiers)
+    )
     # An id was seen no earlier than the latest start under which it is listed.
     seen = universe.groupBy("audience_id").agg(F.max("effective_start").alias("last_seen"))
     study = LiftStudy(book, qualifiers, seen)

@@ -56,7 +56,7 @@ def lift_significance(
 def lift_breakdown(
     spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Report the lift of each campaign, flight and creative against TVs that saw none of the deal."""
+    """Report each campaign's, flight's and creative's lift over TVs that saw none of the deal."""
     return lift.by_placement(_study(spark, source, scope))
 
 
@@ -89,7 +89,7 @@ def lift_matched_control(
 def propensity_weighted_lift(
     spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Correct each deal's lift for targeting by learning who gets exposed and reweighting the rest."""
+    """Correct each deal's lift for targeting: learn who gets exposed and reweight the rest."""
     return control_weights.propensity_weighted_rates(_study(spark, source, scope))
 
 

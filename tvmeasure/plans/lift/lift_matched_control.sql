@@ -1,7 +1,8 @@
 -- Each deal's lift within the strata that hold both exposed and unexposed ids.
 -- uses: deal_members
 WITH strata AS (
-    SELECT deal_id, count(*) FILTER (exposed) AS ids, count(*) FILTER (exposed AND converted) AS hits,
+    SELECT deal_id, count(*) FILTER (exposed) AS ids,
+           count(*) FILTER (exposed AND converted) AS hits,
            avg(converted::INT) FILTER (NOT exposed) AS control_rate
     FROM deal_members
     GROUP BY deal_id, prior_user,

@@ -32,7 +32,7 @@ REPLAY_CUTS = (datetime(2024, 1, 1),)
 def stream_delivery_ingest(
     spark: SparkSession, source: Source, *, cuts: Cuts = REPLAY_CUTS, output: str | None = None
 ) -> DataFrame:
-    """Ingest ad events continuously, storing each once and setting those over 48 hours late apart."""
+    """Ingest ad events continuously, storing each once and those over 48 hours late apart."""
     return DeliveryIngest(Tables.open(spark, source), Output(spark, output)).replay(cuts)
 
 
@@ -46,7 +46,7 @@ def stream_campaign_hourly(
 def stream_frequency_suppression(
     spark: SparkSession, source: Source, *, cuts: Cuts = REPLAY_CUTS, output: str | None = None
 ) -> DataFrame:
-    """Keep a live list of the TVs that have seen a campaign five times and need not see it again."""
+    """Keep a live list of the TVs that have seen a campaign five times, to stop targeting them."""
     return FrequencySuppression(Tables.open(spark, source), Output(spark, output)).replay(cuts)
 
 

@@ -9,4 +9,5 @@ SELECT deal_id, campaign_id, flight_id, creative_id,
        CASE WHEN upload_id IS NULL THEN 'delivered_only' WHEN ran THEN 'both' ELSE 'mapped_only' END
            AS status,
        line_item_name
-FROM placement_mapping_upsert FULL JOIN delivered USING (deal_id, campaign_id, flight_id, creative_id)
+FROM placement_mapping_upsert
+FULL JOIN delivered USING (deal_id, campaign_id, flight_id, creative_id)

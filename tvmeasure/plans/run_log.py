@@ -20,7 +20,7 @@ UNSPECIFIED_ERROR = 1
 
 
 def read_run_log(output: Output) -> DataFrame:
-    """Every step logged in a folder, as ``run_event`` rows with the run's ``status`` at the time."""
+    """Every step logged in a folder, as ``run_event`` rows with the run's ``status`` then."""
     schema = f"{SCHEMAS['run_event']}, status string"
     return output.spark.read.schema(schema).json(output.path("run_log"))
 

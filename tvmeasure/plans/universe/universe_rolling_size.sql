@@ -1,6 +1,8 @@
 -- Per country and date, the distinct ids of the last 1, 7 and 30 days.
 -- uses: known_sightings
-WITH seen AS (SELECT DISTINCT country, audience_id, partition_ts::DATE AS seen_on FROM known_sightings)
+WITH seen AS (
+    SELECT DISTINCT country, audience_id, partition_ts::DATE AS seen_on FROM known_sightings
+)
 SELECT country, seen_date,
        count(DISTINCT audience_id) FILTER (seen_on = seen_date) AS audience_1d,
        count(DISTINCT audience_id) FILTER (seen_on >= seen_date - 6) AS audience_7d,

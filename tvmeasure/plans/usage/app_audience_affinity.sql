@@ -2,7 +2,8 @@
 -- uses: long_sessions
 WITH users AS (
     SELECT *, count(*) OVER (PARTITION BY product_name) AS users
-    FROM (SELECT DISTINCT product_name, audience_id FROM long_sessions WHERE audience_id IS NOT NULL)
+    FROM (SELECT DISTINCT product_name, audience_id FROM long_sessions)
+    WHERE audience_id IS NOT NULL
 )
 SELECT a.product_name AS product_a, b.product_name AS product_b,
        a.users AS users_a, b.users AS users_b, count(*) AS shared_users,

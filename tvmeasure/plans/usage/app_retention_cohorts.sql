@@ -11,5 +11,7 @@ WITH weeks AS (
 )
 SELECT product_name, cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later, cohort_size,
        count(*) AS active_users, count(*) / cohort_size AS retention
-FROM weeks JOIN members USING (product_name, audience_id) JOIN cohorts USING (product_name, cohort_week)
+FROM weeks
+JOIN members USING (product_name, audience_id)
+JOIN cohorts USING (product_name, cohort_week)
 GROUP BY 1, 2, 3, 4

@@ -2,7 +2,10 @@
 -- uses: daily_session_pieces
 WITH changes AS (
     SELECT device_key, day, moment, sum(change) AS change
-    FROM (SELECT *, unnest([begins, ends]) AS moment, unnest([1, -1]) AS change FROM daily_session_pieces)
+    FROM (
+        SELECT *, unnest([begins, ends]) AS moment, unnest([1, -1]) AS change
+        FROM daily_session_pieces
+    )
     GROUP BY ALL
 ), levels AS (
     SELECT *, sum(change) OVER timeline AS open_sessions, lead(moment) OVER timeline AS next_moment

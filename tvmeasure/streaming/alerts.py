@@ -45,7 +45,8 @@ class FailureAlerts(LiveTable):
         )
         failed = run_outcomes(steps).where(F.isnotnull("error_code"))
         message = alert_message().alias("message")
-        self._alerts().upsert(failed.select("run_id", "task_name", "failed_step", "error_code", message))
+        alerts = failed.select("run_id", "task_name", "failed_step", "error_code", message)
+        self._alerts().upsert(alerts)
 
     def read(self) -> DataFrame:
         return self._alerts().read()

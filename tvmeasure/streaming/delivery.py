@@ -53,7 +53,7 @@ class DeliveryIngest(LiveTable):
 
 
 class CampaignHourly(LiveTable):
-    """Impressions, dropped events and reach per campaign and hour. Files must come in load order."""
+    """Impressions, drops and reach per campaign and hour. Files must come in load order."""
 
     name = "live_campaign_hourly"
     feeds = ("ad_delivery",)
@@ -103,7 +103,8 @@ class FrequencySuppression(LiveTable):
 
     def changes(self, arrivals: Tables) -> DataFrame:
         served = identified(impression_rows(arrivals["ad_delivery"]))
-        return served.select("event_id", *VIEWING, "event_ts", day_of("partition_ts").alias("load_date"))
+        load_date = day_of("partition_ts").alias("load_date")
+        return served.select("event_id", *VIEWING, "event_ts", load_date)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._tallies().notes().get("batch_id") == batch_id:

@@ -21,7 +21,12 @@ class Ledger:
     """An append-only table with one row per ``keys``, in folders of which the last is a date."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], folders: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        folders: Sequence[str],
     ) -> None:
         self._spark = spark
         self._path = path

@@ -66,7 +66,8 @@ class SlidingAppUsage(LiveTable):
 
     def changes(self, arrivals: Tables) -> DataFrame:
         sessions = long_sessions(arrivals["app_session"].dropna(subset=self._SESSION))
-        return sessions.select(*self._SESSION, "session_minutes", day_of("end_ts").alias("end_date"))
+        end_date = day_of("end_ts").alias("end_date")
+        return sessions.select(*self._SESSION, "session_minutes", end_date)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._totals().notes().get("batch_id") == batch_id:
@@ -80,7 +81,8 @@ class SlidingAppUsage(LiveTable):
         ).first_arrivals(batch, batch_id)
         added = (
             fresh.join(app_products(self.tables["app_catalog"]), "app_id")
-            .groupBy("product_name", F.window("end_ts", "24 hours", "6 hours").start.alias("period_start"))
+            .withColumn("period", F.window("end_ts", "24 hours", "6 hours"))
+            .groupBy("product_name", F.col("period.start").alias("period_start"))
             .agg(F.count("*").alias("sessions"), F.sum("session_minutes").alias("total_minutes"))
         )
         self._totals().merge(added, self._add_up, {"batch_id": batch_id})
