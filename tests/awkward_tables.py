@@ -36,6 +36,7 @@ EDGES = [
         "2024-03-10 02:30",
     )
 ]
+BROKEN_CLOCKS = [at("0001-01-02"), at("1969-12-31 23:59:30.5"), at("9999-12-01")]
 NUDGES = [timedelta(microseconds=n) for n in (0, 0, 0, 1, -1, 900_000)]
 SHIFTS = [timedelta(minutes=n) for n in (0, 0, 0, 2, -2, 30, -30, 60, -60, 1440, -1440, -10080)]
 DELAYS = [timedelta(hours=n) for n in (0, 0, 0, 0, 0, 1, 24, 48, 49, 400, -1, -900)]
@@ -64,7 +65,7 @@ class _Maker:
         return {
             "device_key": self.pick([f"{prefix}{self.skewed(TVS + 5)}"], 0.04),
             "app_id": self.pick([*APPS, "app0", "app0", "app1"]),
-            "event_ts": self.pick([happened] * 12 + [at("1969-12-31 23:59:30.5")], 0.04),
+            "event_ts": self.pick([happened] * 40 + BROKEN_CLOCKS, 0.04),
             "partition_ts": happened + self.pick(DELAYS, 0) + self.pick(NUDGES, 0),
             "partition_country": self.pick(["US"] * 6 + ["CA", "us", "US\n"], 0),
         }
@@ -74,7 +75,7 @@ class _Maker:
         viewers = [[f"A{tv}"]] * 8 + [[f"A{tv}", "A900"], [], [None, "A901"], [""]]
         return {
             "event_id": number * 7919 % 10007,
-            "event_ts": happened,
+            "event_ts": self.pick([happened] * 200 + BROKEN_CLOCKS, 0),
             "partition_ts": happened + self.pick(DELAYS, 0) + self.pick(NUDGES, 0),
             "event_kind": self.pick([1] * 8 + [2]),
             "dropped": self.pick([False] * 5 + [True], 0.3),

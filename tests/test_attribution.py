@@ -16,7 +16,7 @@ from tvmeasure.models.markov import removal_effects
 from tvmeasure.operators.attribution import shared_credit
 from tvmeasure.operators.skew import HOT_KEY_ROWS
 from tvmeasure.plans.attribution import jobs as attribution
-from tvmeasure.session import setting
+from tvmeasure.session import using_settings
 
 STEPS = "audience_id int, converted boolean, origin string, seller_id string, steps bigint"
 
@@ -54,7 +54,7 @@ def steps_of(spark, journeys):
 def test_removal_effects_match_solving_the_chain_per_seller(request, spark, tables, hot_rows):
     folder = request.getfixturevalue(tables)
     journeys = [row[1:] for row in defined(folder, "ad_journeys").fetchall()]
-    with setting(spark, HOT_KEY_ROWS, hot_rows):
+    with using_settings(spark, {HOT_KEY_ROWS: hot_rows}):
         found = rows_of(attribution.markov_attribution(spark, folder))
     assert found == solved_without_each_seller(journeys)
 

@@ -66,6 +66,8 @@ def test_report_uses_the_newest_deal_but_the_oldest_order(spark):
     )
     found = rows_of(deals.campaign_metadata(spark, tables), "sales_order_id", "order_end_date")
     assert set(found) == {(500, date(2024, 1, 31))}
+    as_changed = deals.campaign_metadata(spark, tables, scope=Scope(order_version="latest"))
+    assert set(rows_of(as_changed, "order_end_date")) == {(date(2024, 2, 29),)}
 
 
 def test_metadata_multiplies_within_the_order_unless_limited_to_what_ran(spark):

@@ -74,6 +74,7 @@ def test_device_with_two_advertising_ids_gives_both(spark):
 def test_unmapped_devices_leave_one_null_only_under_the_legacy_rule(spark):
     tables = tables_of(spark, hardware_event=[report("L1"), report("L2")])
     assert (legacy_ids(tables), current_ids(tables)) == ([None], [])
+    assert universe.universe_legacy(spark, tables, drop_null=True).isEmpty()
 
 
 def test_only_the_legacy_rule_falls_back_on_the_advertising_id(spark):

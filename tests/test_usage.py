@@ -44,6 +44,7 @@ def test_sessions_with_equal_start_and_minutes_are_one_row(spark):
     start = f"{DAY} 11:00"
     tables = one_tv(spark, (start, f"{DAY} 11:05:10"), (start, f"{DAY} 11:05:50"))
     assert rows_of(usage.app_usage_report(spark, tables)) == [("A", at(start), 5)]
+    assert usage.app_usage_report(spark, tables, min_seconds=350).isEmpty()
 
 
 def test_overlapping_and_touching_sessions_count_once_and_split_at_midnight(spark):

@@ -10,7 +10,7 @@ from datetime import datetime
 from typing import Any
 
 from tvmeasure.plans import catalog
-from tvmeasure.scope import Scope
+from tvmeasure.scope import ORDER_VERSIONS, Scope
 from tvmeasure.session import build_session
 from tvmeasure.sources.scratch import temporary_stages
 from tvmeasure.sources.storage import Output
@@ -33,6 +33,9 @@ _SCOPE_OPTIONS: dict[str, dict[str, Any]] = {
     "deals": {"type": int, "nargs": "+", "help": "deal numbers; all deals if left out"},
     "listed_sellers": {"nargs": "+", "help": "sellers whose delivery makes a lookback unnecessary"},
     "lookback_days": {"type": int, "help": "how far the universe of other deals looks back"},
+    "owned_exchange": {"type": int, "help": "exchange whose slots are owned inventory"},
+    "owned_seller": {"help": "seller whose slots are owned inventory"},
+    "order_version": {"choices": ORDER_VERSIONS, "help": "which version of an order to report"},
 }
 
 # Offered for the jobs that have a parameter of the same name.
@@ -40,6 +43,8 @@ _JOB_OPTIONS: dict[str, dict[str, Any]] = {
     "cuts": {**_TIME, "nargs": "+", "help": "times at which one batch ends and the next begins"},
     "as_of": {**_TIME, "help": "models learn only from rows loaded before this time"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
+    "drop_null": {"action": "store_true", "help": "leave out the row that stands for unknown TVs"},
+    "min_seconds": {"type": int, "help": "sessions must be longer than this"},
     "share": {"type": float, "help": "share between 0 and 1"},
     "salt": {"help": "text that fixes the random draw"},
     "cap": {"type": int, "help": "impressions allowed per TV"},

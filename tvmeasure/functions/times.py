@@ -6,7 +6,8 @@ saving changes, so everything here is built from interval subtraction instead.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ def within(time: Column | str, period: Period) -> Column:
     return inside
 
 
+def on_dates(day: Column | str, dates: Iterable[date]) -> Column:
+    """Whether a date is among the given ones, which may be as absurd as a broken clock's."""
+    return _column(day).isin([F.lit(value.isoformat()).cast("date") for value in dates])
+
+
 def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     """Whole units that pass from ``start`` to ``end``."""
     return F.call_function("div", _column(end) - _column(start), F.lit(unit))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tvmeasure.functions.measures import sum_where
 from tvmeasure.functions.times import day_of
 from tvmeasure.operators.skew import HotKeys, skew_join
 
@@ -32,16 +33,19 @@ def _joined_in_order(position: str) -> Column:
     return F.array_join(ordered["message"], TRAIL_SEPARATOR).alias("message")
 
 
-def run_outcomes(log: DataFrame) -> DataFrame:
-    """Per run, its task and date, its first failure if any, and the ``trail`` leading up to it."""
+def _runs(log: DataFrame) -> DataFrame:
+    """Per run, its ``opening`` step and its first ``failure``, if any."""
     failure = F.when(F.isnotnull("error_code"), F.struct("step", "error_code", "error_message"))
-    runs = log.groupBy("run_id").agg(
+    return log.groupBy("run_id").agg(
         F.min(F.struct("step", "task_name", "logged_at")).alias("opening"),
         F.min(failure).alias("failure"),
     )
-    failed_steps = log.where(F.isnotnull("error_code")).groupBy("run_id").agg(
-        F.min("step").alias("failed_step")
-    )
+
+
+def run_outcomes(log: DataFrame) -> DataFrame:
+    """Per run, its task and date, its first failure if any, and the ``trail`` leading up to it."""
+    errors = log.where(F.isnotnull("error_code"))
+    failed_steps = errors.groupBy("run_id").agg(F.min("step").alias("failed_step"))
     messages = log.where(F.isnotnull("message")).select("run_id", "step", "message").distinct()
     trails = (
         skew_join(messages, failed_steps, HotKeys.find(log, "run_id"))
@@ -51,7 +55,8 @@ def run_outcomes(log: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(_joined_in_order("stretch"))
     )
-    return runs.join(trails, "run_id", "left").select(
+    runs = _runs(log).join(trails, "run_id", "left")
+    return runs.select(
         "run_id",
         "opening.task_name",
         day_of("opening.logged_at").alias("run_date"),
@@ -90,6 +95,26 @@ def run_statuses(log: DataFrame) -> DataFrame:
     )
 
 
+def task_reliability(log: DataFrame) -> DataFrame:
+    """Per task, how many runs failed, with which code most often, and when it last worked."""
+    failed, runs = F.isnotnull("error_code"), F.col("runs")
+    commonest = F.min(F.when(failed, F.struct(-runs, "error_code")))["error_code"]
+    return (
+        _runs(log)
+        .groupBy("opening.task_name", "failure.error_code")
+        .agg(F.count("*").alias("runs"), F.max("opening.logged_at").alias("latest"))
+        .groupBy("task_name")
+        .agg(
+            F.sum(runs).alias("runs"),
+            sum_where(failed, "runs").alias("failures"),
+            commonest.alias("commonest_error"),
+            F.max(F.when(failed, F.col("latest"))).alias("last_failure"),
+            F.max(F.when(~failed, F.col("latest"))).alias("last_success"),
+        )
+        .withColumn("failure_rate", F.col("failures") / runs)
+    )
+
+
 def failure_requests(statuses: DataFrame) -> DataFrame:
     """One webhook request per failed run of :func:`run_statuses`."""
     return statuses.where(F.isnotnull("payload")).select(

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tvmeasure.functions.measures import stable_draw
+from tvmeasure.functions.measures import stable_draw, sum_where
 from tvmeasure.functions.times import within
 from tvmeasure.scope import Period
 from tvmeasure.sources.scratch import stage
@@ -40,6 +40,24 @@ def assign_arms(universe: DataFrame, share: float, salt: str) -> DataFrame:
     return universe.withColumn("arm", F.when(held_out, "holdout").otherwise("target"))
 
 
+def holdout_leakage(served: DataFrame, arms: DataFrame) -> DataFrame:
+    """Per campaign, its impressions and reach among ids with an arm, and the held-out part."""
+    held_out = F.col("arm") == "holdout"
+    return (
+        served.groupBy("campaign_id", "audience_id")
+        .count()
+        .join(arms, "audience_id")
+        .groupBy("campaign_id")
+        .agg(
+            F.sum("count").alias("impressions"),
+            F.count("*").alias("reach"),
+            sum_where(held_out, "count").alias("holdout_impressions"),
+            F.count_if(held_out).alias("holdout_reach"),
+        )
+        .withColumn("holdout_share", F.col("holdout_reach") / F.col("reach"))
+    )
+
+
 def top_share(rows: DataFrame, share: Fraction, *order: Column) -> DataFrame:
     """Exactly the first ``share`` of the rows in a total order, rounded up.
 

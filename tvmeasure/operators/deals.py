@@ -119,7 +119,7 @@ def join_on_campaign(rows: DataFrame, lookup: DataFrame, delivery: DataFrame) ->
 
 
 class DealBook:
-    """The deals of a scope and what belongs to them, each part computed once when first used."""
+    """The deals of a scope and what belongs to them."""
 
     def __init__(self, tables: Tables, scope: Scope) -> None:
         self.tables = tables
@@ -128,18 +128,18 @@ class DealBook:
     @cached_property
     def deals(self) -> DataFrame:
         """See :func:`newest_deals`."""
-        return stage(newest_deals(self.tables["opportunity"], self.scope.deals))
+        return newest_deals(self.tables["opportunity"], self.scope.deals)
 
     @cached_property
     def bookings(self) -> DataFrame:
-        """See :func:`booked_campaigns`."""
+        """See :func:`booked_campaigns`. Staged, because reports read them several times."""
         tables = self.tables
         return stage(booked_campaigns(self.deals, tables["campaign_attr"], tables["ad_object"]))
 
     @cached_property
     def campaigns(self) -> DataFrame:
         """See :func:`counted_campaigns`."""
-        return stage(counted_campaigns(self.deals, self.tables))
+        return counted_campaigns(self.deals, self.tables)
 
     @cached_property
     def delivery(self) -> DataFrame:
@@ -157,10 +157,10 @@ class DealBook:
         return join_on_campaign(rows, self.campaigns, self.delivery)
 
     def orders(self) -> DataFrame:
-        """Each deal's order dates and time zone as first booked."""
+        """Each deal's order dates and time zone, in the version that the scope asks for."""
         return (
             order_versions(self.deals, self.tables["sales_order"])
-            .where(F.col("version") == "earliest")
+            .where(F.col("version") == self.scope.order_version)
             .select("deal_id", "order_start_date", "order_end_date", "time_zone")
         )
 

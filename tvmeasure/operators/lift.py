@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvmeasure.functions.measures import relative_lift, sum_where
+from tvmeasure.functions.times import HOUR, SECOND, elapsed
 from tvmeasure.operators.deals import PLACEMENT_IDS, DealBook, join_on_campaign
 from tvmeasure.operators.feeds import impressions, loaded_in, union_all
 from tvmeasure.operators.reach import VIEWING, identified
@@ -278,6 +279,30 @@ def by_app(study: LiftStudy) -> DataFrame:
     )
 
 
+def conversion_timing(study: LiftStudy) -> DataFrame:
+    """Per deal, its exposed converters by whether they converted before or after the first ad."""
+    uses = (
+        study.app_use.conversions(study.scope, "use_time")
+        .groupBy("audience_id")
+        .agg(F.min("use_time").alias("first_use"), F.max("use_time").alias("last_use"))
+    )
+    before = F.col("first_use") < F.col("first_exposure")
+    after = F.col("last_use") >= F.col("first_exposure")
+    wait = F.when(~before, elapsed("first_exposure", "first_use", SECOND))
+    return (
+        study.exposed_audience()
+        .join(uses, "audience_id")
+        .groupBy("deal_id")
+        .agg(
+            F.count("*").alias("exposed_converters"),
+            F.count_if(~after).alias("only_before"),
+            F.count_if(before & after).alias("before_and_after"),
+            F.count_if(~before).alias("only_after"),
+            (F.avg(wait) / HOUR.total_seconds()).alias("mean_hours_to_convert"),
+        )
+    )
+
+
 def pre_post(study: LiftStudy) -> DataFrame:
     """Per deal, both groups' use of the app before and during the window, and the net change."""
     prior = F.col("prior_user")

@@ -44,10 +44,20 @@ def in_country(sessions: DataFrame, country: str) -> DataFrame:
 
 
 class AppUse:
-    """Qualified sessions of the given tables, for whatever period and columns a report needs."""
-
-    def __init__(self, tables: Tables, canonical: DataFrame | None = None) -> None:
+    """Qualified sessions of the given tables, for whatever period and columns a report needs.
+
+    ``canonical`` replaces the canonical identity map, for instance by the part of it that lies in
+    a universe. Asking for no columns gives :data:`SESSION_COLUMNS`.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        canonical: DataFrame | None = None,
+        min_seconds: int = MIN_SESSION_SECONDS,
+    ) -> None:
         self._sessions = tables["app_session"]
+        self._min_seconds = min_seconds
         self._products = app_products(tables["app_catalog"])
         links = canonical_links(tables["identity_map"]) if canonical is None else canonical
         self._links = links.select("device_key", "audience_id")
@@ -82,7 +92,8 @@ class AppUse:
     ) -> DataFrame:
         columns = columns or SESSION_COLUMNS
         own = [name for name in columns if name != "audience_id"]
-        rows = long_sessions(sessions).join(products, "app_id").select("device_key", *own)
+        qualified = long_sessions(sessions, self._min_seconds).join(products, "app_id")
+        rows = qualified.select("device_key", *own)
         if set(own) <= {"product_name", "use_week"}:
             # These columns leave even the busiest device few distinct rows to join.
             linked = rows.distinct().join(self._links, "device_key", how)

@@ -17,6 +17,7 @@ from tvmeasure.functions.times import HOUR, tick
 from tvmeasure.operators.skew import HotKeys
 from tvmeasure.sources.scratch import stage
 
+Names = Sequence[str]
 Running = Callable[..., DataFrame]
 
 
@@ -47,7 +48,7 @@ def lowest(value: Column) -> Fold:
     return Fold(value, F.min, F.least)
 
 
-def _rows_before(keys: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
+def _rows_before(keys: Names, order: Names, backwards: bool) -> WindowSpec:
     direction = F.desc if backwards else F.asc
     window = Window.partitionBy(*keys).orderBy(*map(direction, order))
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -98,6 +98,23 @@ def weekly_churn(signal_rows: DataFrame, identity: DataFrame) -> DataFrame:
     return weekly.withColumn("lost", active_before - F.col("retained"))
 
 
+def lookback_curve(seen: DataFrame, converters: DataFrame, start: datetime) -> DataFrame:
+    """The universe and its conversion rate at each number of lookback days that adds any id."""
+    days_back = F.datediff(F.lit(start.date()), day_of("last_seen"))
+    needed = F.when(F.col("last_seen") < instant(start), days_back).alias("lookback_days")
+    # One row per day of the lookback, so this window is tiny. The window alone, null, comes first.
+    so_far = Window.orderBy("lookback_days")
+    return (
+        seen.where(F.isnotnull("audience_id"))
+        .join(converters.withColumn("converted", F.lit(True)), "audience_id", "left")
+        .groupBy(needed)
+        .agg(F.count("*").alias("added"), F.count("converted").alias("added_converters"))
+        .withColumn("universe", F.sum("added").over(so_far))
+        .withColumn("converters", F.sum("added_converters").over(so_far))
+        .withColumn("conversion_rate", F.col("converters") / F.col("universe"))
+    )
+
+
 def rule_memberships(
     legacy: DataFrame, seen: DataFrame, starts: Mapping[str, datetime]
 ) -> DataFrame:

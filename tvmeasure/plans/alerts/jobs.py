@@ -23,6 +23,14 @@ def failure_alerts(spark: SparkSession, source: Source, *, output: str | None =
     return statuses
 
 
+def task_reliability(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which scheduled tasks fail most, with what error, and whether they have recovered.
+
+    ``last_failure`` and ``last_success`` are the times at which those runs began.
+    """
+    return alerts.task_reliability(Tables.open(spark, source)["run_event"])
+
+
 def alert_delivery(
     spark: SparkSession, source: Source, *, webhook: Webhook = REHEARSAL, output: str | None = None
 ) -> DataFrame:

@@ -13,7 +13,9 @@ from tvmeasure.models.logistic import LogisticModel, quality
 from tvmeasure.models.recommendations import recommend
 from tvmeasure.operators import audiences
 from tvmeasure.operators.deals import DealBook
+from tvmeasure.operators.feeds import impressions, loaded_in
 from tvmeasure.operators.lift import LiftStudy
+from tvmeasure.operators.reach import VIEWING, identified
 from tvmeasure.operators.sessions import AppUse
 from tvmeasure.operators.universe import window_universe
 from tvmeasure.scope import DEFAULT_SCOPE, Period, Scope
@@ -24,6 +26,9 @@ from tvmeasure.sources.tables import Source, Tables
 # Models learn only from rows that were loaded before this moment.
 AS_OF = datetime(2024, 1, 17)
 
+HOLDOUT_SHARE = 0.1
+HOLDOUT_SALT = "holdout"
+
 # CSV that keeps white space, line breaks and microseconds exactly.
 EXPORT_FORMAT = {
     "header": True,
@@ -79,8 +84,8 @@ def holdout_sample(
     source: Source,
     *,
     scope: Scope = DEFAULT_SCOPE,
-    share: float = 0.1,
-    salt: str = "holdout",
+    share: float = HOLDOUT_SHARE,
+    salt: str = HOLDOUT_SALT,
     output: str | None = None,
 ) -> DataFrame:
     """Set aside a random ``share`` of the universe as a control group that must not be targeted.
@@ -93,6 +98,25 @@ def holdout_sample(
     return arms
 
 
+def holdout_leakage(
+    spark: SparkSession,
+    source: Source,
+    *,
+    scope: Scope = DEFAULT_SCOPE,
+    share: float = HOLDOUT_SHARE,
+    salt: str = HOLDOUT_SALT,
+) -> DataFrame:
+    """Find the campaigns that served ads to the control group of :func:`holdout_sample`.
+
+    Counts the window's impressions, of any country, on TVs of the universe. A campaign that
+    honours the holdout has a share of 0, and one that ignores it about ``share``.
+    """
+    tables = Tables.open(spark, source)
+    served = identified(impressions(loaded_in(tables["ad_delivery"], scope.window), *VIEWING))
+    arms = audiences.assign_arms(window_universe(tables, scope), share, salt)
+    return audiences.holdout_leakage(served, arms)
+
+
 def conversion_propensity(
     spark: SparkSession,
     source: Source,

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tvmeasure.functions.times import on_dates
 from tvmeasure.models.invalid_traffic import traffic_scores
 from tvmeasure.models.reach_curve import forecast_reach
 from tvmeasure.operators import delivery_audit, reach
@@ -93,8 +93,7 @@ def delivery_late_restatement(
         if table.exists():
             loads = stage(loads)
             touched = [row.event_date for row in loads.select("event_date").distinct().collect()]
-            stored = table.read_partitions("event_date=*")
-            published = stored.where(F.col("event_date").isin(touched))
+            published = table.read_partitions("event_date=*").where(on_dates("event_date", touched))
         restated = delivery_audit.restate(loads, published)
         spread = restated.hint("rebalance", shuffle_partitions(spark), "event_date")
         table.write(spread, partition_by=["event_date"], notes=batch.notes)

@@ -72,6 +72,17 @@ def lift_by_app(spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_S
     return lift.by_app(_study(spark, source, scope))
 
 
+def conversion_timing(
+    spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Show how many of each deal's exposed converters used the app only before their first ad.
+
+    The lift report counts those too, although the ad cannot have moved them. For TVs that
+    converted only afterwards, this gives the mean wait from the first ad to the first use.
+    """
+    return lift.conversion_timing(_study(spark, source, scope))
+
+
 def lift_pre_post(
     spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:

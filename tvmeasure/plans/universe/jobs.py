@@ -23,28 +23,42 @@ REFRESH_CUTS = (datetime(2024, 1, 1), datetime(2024, 1, 17))
 
 
 def universe_current(
-    spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    scope: Scope = DEFAULT_SCOPE,
+    drop_null: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Build the measurable audience of the deals, looking further back where their sellers require.
 
     Deals share one of two universes, so ids are stored once per qualifier in ``universe`` and
-    each deal's qualifier in ``deal_qualifiers``. A null id is kept, once per qualifier.
+    each deal's qualifier in ``deal_qualifiers``. A null id, which stands for TVs that could not
+    be identified, appears once per qualifier unless ``drop_null`` is set.
     """
     tables, out = Tables.open(spark, source), Output(spark, output)
     qualifiers = out.publish("deal_qualifiers", DealBook(tables, scope).qualifiers())
-    return out.publish("universe", universe.deal_universes(tables, scope, qualifiers))
+    ids = universe.deal_universes(tables, scope, qualifiers)
+    return out.publish("universe", ids.dropna() if drop_null else ids)
 
 
 def universe_legacy(
-    spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    scope: Scope = DEFAULT_SCOPE,
+    drop_null: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Build the measurable audience by the older rule, on which the app usage report depends.
 
-    Stores ``canonical_identity`` and ``legacy_universe``.
+    Hardware reports go through the canonical map, and impressions without a viewer fall back on
+    their advertising id. Stores ``canonical_identity`` and ``legacy_universe``.
     """
     tables, out = Tables.open(spark, source), Output(spark, output)
     canonical = out.publish("canonical_identity", canonical_links(tables["identity_map"]))
-    return out.publish("legacy_universe", universe.legacy_universe(tables, scope, canonical))
+    ids = universe.legacy_universe(tables, scope, canonical)
+    return out.publish("legacy_universe", ids.dropna() if drop_null else ids)
 
 
 def source_audiences(
@@ -94,6 +108,19 @@ def universe_version_diff(
     return universe_trends.membership_totals(memberships, converters, list(scope.universe_starts))
 
 
+def universe_lookback_curve(
+    spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Show how each further day of lookback grows the universe and dilutes its conversion rate.
+
+    Long-silent TVs swell the unexposed group and so raise lift; this tells by how much. The row
+    with null ``lookback_days`` is the report window alone.
+    """
+    tables = Tables.open(spark, source)
+    seen = universe.last_seen(tables, scope, scope.lookback_start)
+    return universe_trends.lookback_curve(seen, AppUse(tables).conversions(scope), scope.start)
+
+
 def universe_rolling_size(
     spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:

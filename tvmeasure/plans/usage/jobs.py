@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tvmeasure.operators import usage
 from tvmeasure.operators.identity import canonical_links, tv_of_device_key
-from tvmeasure.operators.sessions import AppUse
+from tvmeasure.operators.sessions import MIN_SESSION_SECONDS, AppUse
 from tvmeasure.operators.universe import legacy_universe, window_universe
 from tvmeasure.scope import DEFAULT_SCOPE, Scope
 from tvmeasure.sources.scratch import stage
@@ -15,7 +15,12 @@ from tvmeasure.sources.tables import Source, Tables
 
 
 def app_usage_report(
-    spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    scope: Scope = DEFAULT_SCOPE,
+    min_seconds: int = MIN_SESSION_SECONDS,
+    output: str | None = None,
 ) -> DataFrame:
     """List one app's sessions longer than a minute on the TVs of the legacy universe.
 
@@ -25,18 +30,24 @@ def app_usage_report(
     canonical = stage(canonical_links(tables["identity_map"]))
     # Narrowing the links to the universe spares the far more numerous sessions a second join.
     measurable = canonical.join(legacy_universe(tables, scope, canonical), "audience_id")
-    sessions = AppUse(tables, measurable).conversions(scope, "use_time", "session_minutes")
+    app_use = AppUse(tables, measurable, min_seconds)
+    sessions = app_use.conversions(scope, "use_time", "session_minutes")
     return Output(spark, output).publish("app_usage", sessions)
 
 
 def qualified_sessions(
-    spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession,
+    source: Source,
+    *,
+    scope: Scope = DEFAULT_SCOPE,
+    min_seconds: int = MIN_SESSION_SECONDS,
 ) -> DataFrame:
     """List every product's sessions longer than a minute, with a null id for unmapped devices.
 
     Lengths count the clock boundaries that a session crosses, not the time that it lasts.
     """
-    return AppUse(Tables.open(spark, source)).in_scope(scope, unmatched=True)
+    app_use = AppUse(Tables.open(spark, source), min_seconds=min_seconds)
+    return app_use.in_scope(scope, unmatched=True)
 
 
 def app_usage_ranking(

@@ -8,6 +8,8 @@ from datetime import datetime, time, timedelta
 # Sellers whose delivery makes the report window alone sufficient for a deal's universe.
 LISTED_SELLERS = ("86", "88", "1", "256027", "237147", "escg8-6k2bc", "amgyk-mxvjr")
 
+ORDER_VERSIONS = ("earliest", "latest")
+
 
 @dataclass(frozen=True)
 class Period:
@@ -30,7 +32,8 @@ class Scope:
     """What a report covers. Times are UTC without a zone and refer to when rows were loaded.
 
     ``app`` is the product whose use counts as a conversion. ``deals`` limits deal reports to
-    those deal numbers; ``None`` means every deal.
+    those deal numbers; ``None`` means every deal. ``order_version`` tells whether reports show
+    an order as first booked (``earliest``) or as last changed (``latest``).
     """
 
     start: datetime = datetime(2024, 1, 1, 10, 30)
@@ -42,6 +45,7 @@ class Scope:
     lookback_days: int = 30
     owned_exchange: int = 6
     owned_seller: str = "86"
+    order_version: str = "earliest"
 
     def __post_init__(self) -> None:
         for moment in (self.start, self.end):
@@ -57,6 +61,8 @@ class Scope:
             raise ValueError(f"deals must be whole numbers: {self.deals!r}")
         if isinstance(self.listed_sellers, str):
             raise ValueError("listed_sellers must be a sequence of seller ids, not one text")
+        if self.order_version not in ORDER_VERSIONS:
+            raise ValueError(f"order_version must be one of {ORDER_VERSIONS}")
 
     @property
     def window(self) -> Period:

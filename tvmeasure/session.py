@@ -25,17 +25,19 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Give a session setting another value for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def using_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Give session settings other values for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -57,7 +57,7 @@ class CampaignHourly(LiveTable):
 
     name = "live_campaign_hourly"
     feeds = ("ad_delivery",)
-    output_mode = "update"
+    stateful = True
 
     def _hours(self) -> KeyedTable:
         return self.output.keyed_table("campaign_hourly", ["campaign_id", "hour_start"])

@@ -12,13 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tvmeasure.functions.times import within
 from tvmeasure.scope import DEFAULT_SCOPE, Scope
-from tvmeasure.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
+from tvmeasure.session import SHUFFLE_PARTITIONS, shuffle_partitions, using_settings
 from tvmeasure.sources.batches import pending_batches
 from tvmeasure.sources.schemas import SCHEMAS
 from tvmeasure.sources.scratch import temporary_stages
 from tvmeasure.sources.storage import Output
 from tvmeasure.sources.tables import Tables
 
+# State is kept on disk, not in the heap, unless the session names a store of its own.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_arrivals(spark: SparkSession, inbox: str, feed: str) -> DataFrame:
     """The stream of Parquet files that arrive anywhere below ``<inbox>/<feed>``."""
@@ -35,7 +39,7 @@ class LiveTable(ABC):
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
-    output_mode: ClassVar[str] = "append"
+    stateful: ClassVar[bool] = False
 
     def __init__(self, tables: Tables, output: Output, scope: Scope = DEFAULT_SCOPE) -> None:
         self.tables = tables
@@ -59,38 +63,42 @@ class LiveTable(ABC):
     ) -> StreamingQuery:
         """Follow the files in an inbox; without a ``trigger``, stop once they are all taken in.
 
-        ``partitions`` is the number of tasks that share the stream's state, by default that of
-        any other shuffle. The first start fixes it for good.
+        ``partitions`` is the number of tasks that share the state of a ``stateful`` table, by
+        default one per core. The first start fixes it for good.
         """
         spark = self.tables.spark
         streams = {feed: read_arrivals(spark, inbox, feed) for feed in self.feeds}
         writer = (
             self.changes(self.tables.using(**streams))
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.stateful else "append")
             .foreachBatch(self._store_and_tidy)
             .option("checkpointLocation", self.output.path("checkpoint"))
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with setting(spark, SHUFFLE_PARTITIONS, partitions or shuffle_partitions(spark)):
+        with using_settings(spark, self._state_settings(partitions)):
             return writer.start()
 
     def replay(self, cuts: Sequence[datetime]) -> DataFrame:
         """Run the stored feeds through the stream in load order, in the batches between cuts."""
         inboxes = {feed: self.output.table(f"inbox/{feed}") for feed in self.feeds}
-        partitions = self._replay_partitions()
         for batch in pending_batches(inboxes[self.feeds[-1]].notes(), cuts):
             for feed, inbox in inboxes.items():
                 arrival = "logged_at" if feed == "run_event" else "partition_ts"
                 rows = self.tables.declared(feed).where(within(arrival, batch.period))
                 inbox.write(rows, notes=batch.notes)
-            self.start(self.output.path("inbox"), partitions).awaitTermination()
+            self.start(self.output.path("inbox")).awaitTermination()
         return self.read()
 
-    def _replay_partitions(self) -> int:
-        """Spark never merges small state partitions, so take no more than the feeds can fill."""
+    def _state_settings(self, partitions: int | None) -> dict[str, str | int]:
+        if not self.stateful:
+            return {}
         spark = self.tables.spark
-        splits = sum(self.tables[feed].rdd.getNumPartitions() for feed in self.feeds)
-        return min(shuffle_partitions(spark), max(splits, spark.sparkContext.defaultParallelism))
+        # Spark never merges small state partitions, so more than one per core only adds overhead.
+        one_per_core = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        return {
+            SHUFFLE_PARTITIONS: partitions or one_per_core,
+            _STATE_STORE: spark.conf.get(_STATE_STORE, _ON_DISK_STATE),
+        }
 
     def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_stages(self.tables.spark):

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tvmeasure.functions.times import DAY, HOUR, day_of
+from tvmeasure.functions.times import DAY, HOUR, day_of, on_dates
 from tvmeasure.operators.attribution import last_touch
 from tvmeasure.operators.feeds import impression_rows, union_all
 from tvmeasure.operators.sessions import AppUse, app_products, long_sessions
@@ -106,7 +106,7 @@ class TvVisits(LiveTable):
 
     name = "live_tv_visits"
     feeds = ("app_open",)
-    output_mode = "update"
+    stateful = True
     gap = timedelta(minutes=30)
 
     def _slots(self) -> KeyedTable:
@@ -184,10 +184,10 @@ class ExposedConversions(LiveTable):
 
         # An ad can count for a conversion after midnight, which then needs both days' ads.
         arrived = timeline.add(events, batch_id)
-        affected = arrived | {day + DAY for day in arrived}
-        nearby = timeline.read(affected | {day - DAY for day in affected})
+        affected = arrived | {day + DAY for day in arrived if day < date.max}
+        nearby = timeline.read(affected | {day - DAY for day in affected if day > date.min})
         to_match = (
-            nearby.where(~is_ad & F.col("event_date").isin(affected))
+            nearby.where(~is_ad & on_dates("event_date", affected))
             .join(events.select("audience_id").distinct(), "audience_id", "left_semi")
             .select("audience_id", F.col("event_ts").alias("use_time"))
         )
