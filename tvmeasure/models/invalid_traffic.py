@@ -24,13 +24,13 @@ from tvmeasure.operators.identity import device_links
 from tvmeasure.sources.scratch import stage
 from tvmeasure.sources.tables import Tables
 
-# How strongly each sign, at its fullest, points to invalid traffic. Only a burst is enough on
-# its own; heavy viewers, night workers and TVs that do not report each show one other sign.
-SIGN_WEIGHTS = {"volume": 0.45, "burst": 0.8, "round_the_clock": 0.45, "no_activity": 0.45}
+# How strongly each sign, at its fullest, points to invalid traffic. Extreme volume or a burst is
+# enough on its own. The other two are not, as shift workers and TVs that never report show them.
+SIGN_WEIGHTS = {"volume": 0.7, "burst": 0.8, "round_the_clock": 0.45, "no_activity": 0.45}
 FLAG_SCORE = 0.5
 
 # The values between which each sign rises from 0 to 1.
-_VOLUME_DEVIATIONS = (2.0, 4.0)
+_VOLUME_DEVIATIONS = (2.0, 5.0)
 _HOURLY_IMPRESSIONS = (30, 90)
 _DAILY_RHYTHM = (0.2, 0.05)
 _SILENT_SHARE = (0.6, 1.0)
