@@ -118,6 +118,37 @@ def join_on_campaign(rows: DataFrame, lookup: DataFrame, delivery: DataFrame) ->
     return skew_join(rows, lookup, HotKeys.find(delivery, "campaign_id"))
 
 
+def _ran_during_deal(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Each campaign row with its placements that have an event in ``deal_start`` to ``deal_end``.
+
+    A placement's first and last load nearly always settle that, which reduces the feed to one
+    row per placement. Only those that span a whole deal are looked up in the feed again.
+    """
+    start, end = F.col("deal_start"), F.col("deal_end")
+    first, last = F.col("first_load"), F.col("last_load")
+    candidates = stage(
+        events.groupBy(*PLACEMENT_IDS)
+        .agg(F.min("partition_ts").alias("first_load"), F.max("partition_ts").alias("last_load"))
+        .join(campaigns, "campaign_id")
+        .where((first <= end) & (last >= start))
+    )
+    settled = first.between(start, end) | last.between(start, end)
+    if candidates.where(~settled).isEmpty():
+        return candidates
+
+    # Inside a struct, null flights and creatives equal each other.
+    placement = F.struct("flight_id", "creative_id").alias("placement")
+    unsettled = stage(candidates.where(~settled)).select("*", placement)
+    confirmed = (
+        events.select("campaign_id", placement, "partition_ts")
+        .join(unsettled, ["campaign_id", "placement"])
+        .where(F.col("partition_ts").between(start, end))
+        .select(*candidates.columns)
+        .distinct()
+    )
+    return candidates.where(settled).unionByName(confirmed)
+
+
 class DealBook:
     """The deals of a scope and what belongs to them."""
 
@@ -214,13 +245,7 @@ class DealBook:
         booked = ("deal_id", "sales_order_id", "own_order")
         lookup = self.bookings.select(*booked, "campaign_id").distinct().join(spans, "deal_id")
         events = loaded_in(self.delivery, self._overall_span())
-        loads = events.select(*PLACEMENT_IDS, "partition_ts").distinct()
-        return (
-            join_on_campaign(loads, lookup, events)
-            .where(F.col("partition_ts").between(F.col("deal_start"), F.col("deal_end")))
-            .select(*booked, *PLACEMENT_IDS)
-            .distinct()
-        )
+        return _ran_during_deal(events, lookup).select(*booked, *PLACEMENT_IDS)
 
     def creatives(self) -> DataFrame:
         """The known creatives that ran under each deal's own order."""

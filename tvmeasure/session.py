@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_CHANGING_SETTINGS = RLock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session; ``settings`` add to and override the recommended ones."""
@@ -26,18 +29,19 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Give session settings other values for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Give session settings other values for a short block, in one thread at a time."""
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -33,6 +33,7 @@ class FailureAlerts(LiveTable):
             self.output.path("steps"),
             batch.schema.toDDL(),
             keys=["run_id", "step"],
+            clock="logged_at",
             folders=["week"],
         )
         log.add(batch, batch_id)

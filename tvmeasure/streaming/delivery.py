@@ -13,7 +13,7 @@ from tvmeasure.sources.storage import KeyedTable
 from tvmeasure.sources.tables import Tables
 from tvmeasure.streaming.ledger import Ledger
 from tvmeasure.streaming.live_table import LiveTable
-from tvmeasure.streaming.watermarks import in_slots, is_very_late
+from tvmeasure.streaming.watermarks import distinct_per_slot, is_very_late
 
 
 class DeliveryIngest(LiveTable):
@@ -27,8 +27,9 @@ class DeliveryIngest(LiveTable):
             self.tables.spark,
             self.output.path("events"),
             "event_id bigint, event_ts timestamp_ntz, event_kind int, campaign_id bigint, "
-            "audience_id string, route string, load_date date",
+            "audience_id string, partition_ts timestamp_ntz, route string, load_date date",
             keys=["event_id"],
+            clock="partition_ts",
             folders=["route", "load_date"],
         )
 
@@ -36,6 +37,7 @@ class DeliveryIngest(LiveTable):
         return arrivals["ad_delivery"].select(
             "event_id",
             "event_ts",
+            "partition_ts",
             day_of("partition_ts").alias("load_date"),
             "event_kind",
             "campaign_id",
@@ -47,7 +49,8 @@ class DeliveryIngest(LiveTable):
         self._events().add(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._events().read().select(
+        stored = self._events().read()
+        return stored.select(
             "event_id", "event_ts", "load_date", "event_kind", "campaign_id", "audience_id", "route"
         )
 
@@ -75,10 +78,8 @@ class CampaignHourly(LiveTable):
         served = arrivals["ad_delivery"].where(is_served() & F.isnotnull("campaign_id"))
         measures = ("impressions", "dropped_events", "reach")
         return (
-            in_slots(served, HOUR)
-            .select("campaign_id", "slot", "slot_start", F.inline(contributions))
+            distinct_per_slot(served, HOUR, "campaign_id", F.inline(contributions))
             .where(F.isnotnull("identity"))
-            .dropDuplicates()
             .groupBy("campaign_id", "slot", F.col("slot_start").alias("hour_start"))
             .agg(*[F.count_if(F.col("measure") == name).alias(name) for name in measures])
             .drop("slot")
@@ -104,7 +105,7 @@ class FrequencySuppression(LiveTable):
     def changes(self, arrivals: Tables) -> DataFrame:
         served = identified(impression_rows(arrivals["ad_delivery"]))
         load_date = day_of("partition_ts").alias("load_date")
-        return served.select("event_id", *VIEWING, "event_ts", load_date)
+        return served.select("event_id", *VIEWING, "event_ts", "partition_ts", load_date)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._tallies().notes().get("batch_id") == batch_id:
@@ -114,6 +115,7 @@ class FrequencySuppression(LiveTable):
             self.output.path("impressions"),
             batch.schema.toDDL(),
             keys=["event_id"],
+            clock="partition_ts",
             folders=["load_date"],
         ).first_arrivals(batch, batch_id)
         # Spark applies a limit on the rank in each task before it shuffles a viewer's rows.

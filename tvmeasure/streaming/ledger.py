@@ -8,62 +8,61 @@ few dates that it touches and not with all history.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tvmeasure.functions.times import MINUTE, tick
 from tvmeasure.session import shuffle_partitions
 from tvmeasure.sources import files
 
 
+@dataclass(frozen=True)
 class Ledger:
-    """An append-only table with one row per ``keys``, in folders of which the last is a date."""
+    """An append-only table with one row per ``keys``.
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        folders: Sequence[str],
-    ) -> None:
-        self._spark = spark
-        self._path = path
-        self._schema = f"{schema}, batch_id bigint"
-        self._keys = keys
-        self._folders = folders
+    ``clock`` is a time on which all copies of a row agree. Rows are filed by the ``folders``
+    columns, the last of which is a date taken from that time.
+    """
 
-    def dates_of(self, rows: DataFrame) -> set[date]:
-        """The date folders in which the rows belong."""
-        return {day for (day,) in rows.select(self._folders[-1]).distinct().collect()}
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    clock: str
+    folders: Sequence[str]
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of all or some dates, each with the ``batch_id`` that first brought it."""
-        *outer, by_date = self._folders
+        *outer, by_date = self.folders
         wanted = "*" if dates is None else "{" + ",".join(map(str, dates)) + "}"
-        pattern = "/".join([self._path, *(f"{name}=*" for name in outer), f"{by_date}={wanted}"])
-        folders = files.glob(self._spark, pattern)
-        return files.read_folders(self._spark, self._path, folders, self._schema)
+        pattern = "/".join([self.path, *(f"{name}=*" for name in outer), f"{by_date}={wanted}"])
+        schema = f"{self.schema}, clock_minute bigint, batch_id bigint"
+        return files.read_folders(self.spark, self.path, files.glob(self.spark, pattern), schema)
 
     def add(self, rows: DataFrame, batch_id: int) -> set[date]:
         """Store those rows that are not stored yet, and return the dates of all of them.
 
         Adding a batch again, also after a stop half-way through, only completes it.
         """
-        dates = self.dates_of(rows)
-        stored = self.read(dates)
-        same_row = [rows[key].eqNullSafe(stored[key]) for key in self._keys]
+        # As a number, the clock lets Parquet skip the files of a date's other batches.
+        minute = F.col("clock_minute")
+        rows = rows.withColumn("clock_minute", tick(self.clock, MINUTE))
+        extent = rows.agg(F.collect_set(self.folders[-1]), F.min(minute), F.max(minute))
+        dates, earliest, latest = extent.first()
+        stored = self.read(dates).where(minute.between(earliest, latest))
         (
             rows.distinct()
-            .join(stored, same_row, "left_anti")
+            .join(stored, [rows[key].eqNullSafe(stored[key]) for key in self.keys], "left_anti")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .hint("rebalance", shuffle_partitions(self._spark), *self._folders)
+            .hint("rebalance", shuffle_partitions(self.spark), *self.folders)
             .write.mode("append")
-            .partitionBy(*self._folders)
-            .parquet(self._path)
+            .partitionBy(*self.folders)
+            .parquet(self.path)
         )
-        return dates
+        return set(dates)
 
     def first_arrivals(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """:meth:`add` the rows and return those that no earlier batch had brought."""

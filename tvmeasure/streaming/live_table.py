@@ -23,6 +23,12 @@ from tvmeasure.sources.tables import Tables
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A replay has no use for counting its state rows, nor for extra batches that only expire them.
+_REPLAY_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def read_arrivals(spark: SparkSession, inbox: str, feed: str) -> DataFrame:
     """The stream of Parquet files that arrive anywhere below ``<inbox>/<feed>``."""
@@ -86,7 +92,9 @@ class LiveTable(ABC):
                 arrival = "logged_at" if feed == "run_event" else "partition_ts"
                 rows = self.tables.declared(feed).where(within(arrival, batch.period))
                 inbox.write(rows, notes=batch.notes)
-            self.start(self.output.path("inbox")).awaitTermination()
+            with using_settings(self.tables.spark, _REPLAY_SETTINGS):
+                query = self.start(self.output.path("inbox"))
+            query.awaitTermination()
         return self.read()
 
     def _state_settings(self, partitions: int | None) -> dict[str, str | int]:

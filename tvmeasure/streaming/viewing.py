@@ -17,7 +17,7 @@ from tvmeasure.sources.storage import KeyedTable
 from tvmeasure.sources.tables import Tables
 from tvmeasure.streaming.ledger import Ledger
 from tvmeasure.streaming.live_table import LiveTable
-from tvmeasure.streaming.watermarks import in_slots
+from tvmeasure.streaming.watermarks import distinct_per_slot
 
 
 class UniverseGrowth(LiveTable):
@@ -77,6 +77,7 @@ class SlidingAppUsage(LiveTable):
             self.output.path("sessions"),
             batch.schema.toDDL(),
             keys=self._SESSION,
+            clock="end_ts",
             folders=["end_date"],
         ).first_arrivals(batch, batch_id)
         added = (
@@ -113,10 +114,9 @@ class TvVisits(LiveTable):
         return self.output.keyed_table("launch_slots", ["device_key", "slot_start"])
 
     def changes(self, arrivals: Tables) -> DataFrame:
+        launches = arrivals["app_open"].where(F.isnotnull("device_key"))
         return (
-            in_slots(arrivals["app_open"].where(F.isnotnull("device_key")), self.gap)
-            .select("device_key", "slot", "slot_start", "app_id", "event_ts")
-            .dropDuplicates()
+            distinct_per_slot(launches, self.gap, "device_key", "app_id", "event_ts")
             .groupBy("device_key", "slot", "slot_start")
             .agg(
                 F.min("event_ts").alias("first_launch"),
@@ -179,6 +179,7 @@ class ExposedConversions(LiveTable):
             self.output.path("timeline"),
             events.schema.toDDL(),
             keys=["audience_id", "event_ts", "event_id"],
+            clock="event_ts",
             folders=["event_date"],
         )
 

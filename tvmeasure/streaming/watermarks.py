@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +20,29 @@ def is_very_late() -> Column:
     return F.col("partition_ts") - MAX_LATENESS > F.col("event_ts")
 
 
-def in_slots(events: DataFrame, length: timedelta) -> DataFrame:
-    """The events that are not very late, with their ``slot_start`` and a watermarked ``slot``.
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
 
-    State keyed by ``slot`` is dropped once no timely event can fall in it any more. Events from
-    a clock that runs ahead bypass the watermark, which they would otherwise push past events
-    that are still to come.
+
+def distinct_per_slot(events: DataFrame, length: timedelta, *columns: str | Column) -> DataFrame:
+    """The stream's distinct ``columns`` per ``slot_start``, also given as a watermarked ``slot``.
+
+    Very late events are left out, and state keyed by ``slot`` is dropped once no other event can
+    fall in it. Events from a clock that runs ahead bypass the watermark, which they would
+    otherwise push past events that are still to come.
     """
-    slotted = (
-        events.where(~is_very_late())
-        .withColumn("slot_start", tick_start(tick("event_ts", length), length))
-        .withColumn("slot", as_zoned("slot_start"))
-    )
-    ahead = F.col("slot_start") > F.col("partition_ts")
+    slot_start = tick_start(tick("event_ts", length), length)
+
+    def thinned(condition: Column) -> DataFrame:
+        rows = events.where(~is_very_late() & condition)
+        rows = rows.select(slot_start.alias("slot_start"), *columns)
+        # A stream's dropDuplicates combines nothing before its shuffle, so without this every
+        # repeat of a hot row would travel to the same task.
+        rows = rows.mapInArrow(_without_repeats, rows.schema)
+        return rows.withColumn("slot", as_zoned("slot_start"))
+
+    ahead = slot_start > F.col("partition_ts")
     delay = f"{(MAX_LATENESS + length).total_seconds():.0f} seconds"
-    return slotted.where(~ahead).withWatermark("slot", delay).unionByName(slotted.where(ahead))
+    return thinned(~ahead).withWatermark("slot", delay).unionByName(thinned(ahead)).dropDuplicates()
