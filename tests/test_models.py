@@ -88,7 +88,7 @@ def test_recommendations_beat_the_most_popular_apps(spark, medium, sessions):
 
 
 def test_matrix_and_joins_score_every_eligible_product_alike(spark, awkward):
-    users = AppUse(Tables.open(spark, awkward)).everywhere("product_name", "audience_id")
+    users = AppUse(Tables.open(spark, awkward)).sessions("product_name", "audience_id")
     by_matrix, by_joins = (
         rows_of(recommend(users, 99, limit).drop("pick_no")) for limit in (1000, 0)
     )

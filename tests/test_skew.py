@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
 from tvmeasure.functions.times import instant
+from tvmeasure.operators import skew
 from tvmeasure.operators.audiences import top_share
 from tvmeasure.operators.overlap import shared_members
 from tvmeasure.operators.skew import HOT_KEY_ROWS, HotKeys, fan_out_join, skew_join
@@ -65,6 +66,24 @@ def test_salted_join_spreads_the_hot_key(plain, events):
     assert largest_task_share(skew_join(events, lookup, HotKeys.find(events, "key"))) < 0.1
 
 
+def test_salted_join_spreads_exact_copies(plain):
+    copies = plain.range(0, ROWS, numPartitions=40).select(F.col("id") * 0).toDF("key")
+    joined = skew_join(copies, plain.range(3).toDF("key"), HotKeys.find(copies, "key"))
+    assert joined.count() == ROWS
+    assert largest_task_share(joined) < 0.2
+
+
+def test_lookup_is_broadcast_only_while_it_is_small(plain, events, monkeypatch, capsys):
+    lookup = plain.range(1001).toDF("key")
+    for limit, broadcast in ((skew.MAX_BROADCAST_BYTES, True), (1000, False)):
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+        joined = skew.lookup_join(events, lookup, "key")
+        joined.explain()
+        assert ("Broadcast" in capsys.readouterr().out) == broadcast
+        assert rows_of(joined) == rows_of(events)
+    assert largest_task_share(joined) < 0.1
+
+
 def test_fan_out_spreads_a_single_key(plain):
     left, right = (plain.range(200).select(F.lit(1), "id").toDF("key", name) for name in "ab")
     joined = fan_out_join(left, right, ["key"])
@@ -91,6 +110,16 @@ def test_running_aggregates_match_a_loop_and_spread_the_hot_key(events, backward
     assert largest_task_share(found.where("sum >= 0")) < 0.1
 
 
+def test_burst_at_a_single_instant_is_spread_too(plain):
+    def steps(rows, running):
+        return running(rows, ["key"], ["at", "id"], before=total(F.lit(1)))
+
+    burst = plain.range(ROWS).withColumns({"key": F.lit(0), "at": instant(at("2024-01-01"))})
+    counted = along_timelines(burst, HotKeys.find(burst, "key"), steps).where("before = id")
+    assert counted.count() == ROWS
+    assert largest_task_share(counted) < 0.2
+
+
 def test_shared_members_match_set_intersections(plain):
     audiences = {item: {m for m in range(12) if (item * m + item) % 29 < 2} for item in range(700)}
     rows = [(item, member) for item, members in audiences.items() for member in members]

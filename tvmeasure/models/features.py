@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tvmeasure.functions.times import within
 from tvmeasure.operators.feeds import impressions, loaded_in, union_all
 from tvmeasure.operators.sessions import SESSION_COLUMNS, AppUse, product_genres
+from tvmeasure.operators.skew import lookup_join
 from tvmeasure.operators.universe import signals, sightings
 from tvmeasure.scope import Period, Scope
 from tvmeasure.sources.scratch import stage
@@ -37,18 +38,14 @@ def activity(tables: Tables, scope: Scope) -> DataFrame:
         .when(F.col("genre") == app_genre, PEER_APP)
         .otherwise(OTHER_APP)
     )
-    sessions = (
-        AppUse(tables)
-        .in_scope(scope, *SESSION_COLUMNS, "partition_ts", period=history)
-        .join(genres.select("product_name", kind.alias("kind")), "product_name")
-    )
+    sessions = AppUse(tables).in_scope(scope, *SESSION_COLUMNS, "partition_ts", period=history)
     ads = impressions(loaded_in(tables["ad_delivery"], history), "audience_id", "partition_ts")
     in_country = signals(tables, scope, history).where(F.col("country") == scope.country)
     seen = sightings(in_country, tables["identity_map"]).withColumn(
         "partition_ts", F.explode(F.array("first_seen", "last_seen"))
     )
     parts = [
-        sessions,
+        lookup_join(sessions, genres.select("product_name", kind.alias("kind")), "product_name"),
         ads.withColumn("kind", F.lit(IMPRESSION)),
         seen.withColumn("kind", F.lit(SIGHTING)),
     ]

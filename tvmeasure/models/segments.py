@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tvmeasure.operators.sessions import product_genres
+from tvmeasure.operators.skew import lookup_join
 from tvmeasure.sources.scratch import stage
 
 
@@ -15,8 +16,9 @@ def genre_profiles(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per id, its ``top_genre``, ``total_minutes`` and a map of its ``shares`` by genre."""
     total = F.sum("minutes")
     minutes = F.map_from_entries(F.collect_list(F.struct("genre", "minutes")))
+    genres = product_genres(catalog).where(F.isnotnull("genre"))
     return (
-        sessions.join(product_genres(catalog).where(F.isnotnull("genre")), "product_name")
+        lookup_join(sessions, genres, "product_name")
         .groupBy("audience_id", "genre")
         .agg(F.sum("session_minutes").alias("minutes"))
         .groupBy("audience_id")

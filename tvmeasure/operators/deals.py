@@ -11,7 +11,7 @@ from tvmeasure.functions.delivery import is_served
 from tvmeasure.functions.measures import fields_of, nulls_greatest
 from tvmeasure.functions.times import instant
 from tvmeasure.operators.feeds import loaded_in
-from tvmeasure.operators.skew import HotKeys, skew_join
+from tvmeasure.operators.skew import HotKeys, lookup_join, skew_join
 from tvmeasure.scope import Period, Scope
 from tvmeasure.sources.scratch import stage
 from tvmeasure.sources.tables import Tables
@@ -139,9 +139,9 @@ def _ran_during_deal(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     # Inside a struct, null flights and creatives equal each other.
     placement = F.struct("flight_id", "creative_id").alias("placement")
     unsettled = stage(candidates.where(~settled)).select("*", placement)
+    loads = events.select("campaign_id", placement, "partition_ts")
     confirmed = (
-        events.select("campaign_id", placement, "partition_ts")
-        .join(unsettled, ["campaign_id", "placement"])
+        lookup_join(loads, unsettled, "campaign_id", "placement")
         .where(F.col("partition_ts").between(start, end))
         .select(*candidates.columns)
         .distinct()

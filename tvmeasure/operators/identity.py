@@ -191,11 +191,11 @@ def tv_profiles(hardware: DataFrame) -> DataFrame:
 
 def audience_hardware(hardware: DataFrame, identity: DataFrame) -> DataFrame:
     """Per audience id, the greatest model year and screen size that any of its devices reports."""
-    greatest = [F.max(name).alias(name) for name in ("model_year", "screen_inches")]
+    traits = ("model_year", "screen_inches")
     return (
-        hardware.groupBy("device_key")
-        .agg(*greatest)
+        hardware.select("device_key", *traits)
+        .distinct()
         .join(device_links(identity), "device_key")
         .groupBy("audience_id")
-        .agg(*greatest)
+        .agg(*[F.max(name).alias(name) for name in traits])
     )

@@ -102,10 +102,10 @@ def cap_breaches(delivery: DataFrame, cap: int = 3, period: timedelta = DAY) ->
     )
 
     def per_viewer(served: DataFrame, running: Running) -> DataFrame:
-        marks = served.distinct().select(*VIEWING, F.inline(changes))
+        marks = served.distinct().select(*VIEWING, "event_id", F.inline(changes))
         tally = F.col("earlier") + 1
         return (
-            running(marks, VIEWING, ["at", "change"], earlier=total(F.col("change")))
+            running(marks, VIEWING, ["at", "change", "event_id"], earlier=total(F.col("change")))
             .where(F.col("change") == 1)
             .groupBy(*VIEWING)
             .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tvmeasure.functions.times import MINUTE, SECOND, boundaries_crossed, week_of
 from tvmeasure.operators.feeds import loaded_in
 from tvmeasure.operators.identity import canonical_links
-from tvmeasure.operators.skew import HotKeys, skew_join
+from tvmeasure.operators.skew import HotKeys, lookup_join, skew_join
 from tvmeasure.scope import ALL_TIME, Period, Scope
 from tvmeasure.sources.tables import Tables
 
@@ -17,10 +17,10 @@ MIN_SESSION_SECONDS = 60
 SESSION_COLUMNS = ("product_name", "audience_id", "use_time", "session_minutes")
 
 
-def app_products(catalog: DataFrame) -> DataFrame:
-    """The distinct ``app_id`` and ``product_name`` pairs; an app may be under several products."""
-    named = F.isnotnull("app_id") & F.isnotnull("product_name")
-    return catalog.where(named).select("app_id", "product_name").distinct()
+def with_products(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each session once for every ``product_name`` under which the catalog lists its app."""
+    named = catalog.where(F.isnotnull("product_name")).select("app_id", "product_name")
+    return lookup_join(sessions, named.distinct(), "app_id")
 
 
 def product_genres(catalog: DataFrame) -> DataFrame:
@@ -38,11 +38,6 @@ def long_sessions(sessions: DataFrame, min_seconds: int = MIN_SESSION_SECONDS) -
     )
 
 
-def in_country(sessions: DataFrame, country: str) -> DataFrame:
-    """The sessions that either the TV or the load places in a country."""
-    return sessions.where((F.col("country") == country) | (F.col("partition_country") == country))
-
-
 class AppUse:
     """Qualified sessions of the given tables, for whatever period and columns a report needs.
 
@@ -56,51 +51,49 @@ class AppUse:
         canonical: DataFrame | None = None,
         min_seconds: int = MIN_SESSION_SECONDS,
     ) -> None:
-        self._sessions = tables["app_session"]
-        self._min_seconds = min_seconds
-        self._products = app_products(tables["app_catalog"])
         links = canonical_links(tables["identity_map"]) if canonical is None else canonical
         self._links = links.select("device_key", "audience_id")
+        self._tables = tables
+        self._min_seconds = min_seconds
 
-    def everywhere(self, *columns: str, period: Period = ALL_TIME) -> DataFrame:
-        """The distinct ``columns`` of the identified sessions of all countries."""
-        return self._resolve(loaded_in(self._sessions, period), self._products, columns, "inner")
-
-    def in_scope(
-        self, scope: Scope, *columns: str, period: Period | None = None, unmatched: bool = False
+    def sessions(
+        self,
+        *columns: str,
+        period: Period = ALL_TIME,
+        country: str | None = None,
+        app: str | None = None,
+        unmatched: bool = False,
     ) -> DataFrame:
-        """The distinct ``columns`` of the sessions of the scope's country and window or ``period``.
+        """The distinct ``columns`` of the sessions of a period, country and app, by default all.
 
-        Sessions without an audience id are left out unless ``unmatched`` is set.
+        A session is in a country if either the TV or the load places it there. Those without an
+        audience id are left out unless ``unmatched`` is set.
         """
-        sessions = in_country(loaded_in(self._sessions, period or scope.window), scope.country)
-        return self._resolve(sessions, self._products, columns, "left" if unmatched else "inner")
-
-    def conversions(self, scope: Scope, *columns: str) -> DataFrame:
-        """The distinct ``audience_id`` and ``columns`` of the scope's sessions of its app."""
-        sessions = in_country(loaded_in(self._sessions, scope.window), scope.country)
-        app = self._products.where(F.col("product_name") == scope.app)
-        return self._resolve(sessions, app, ("audience_id", *columns), "inner")
-
-    def conversions_everywhere(self, app: str) -> DataFrame:
-        """The distinct ``audience_id`` and ``use_time`` of an app, in all times and countries."""
-        product = self._products.where(F.col("product_name") == app)
-        return self._resolve(self._sessions, product, ("audience_id", "use_time"), "inner")
-
-    def _resolve(
-        self, sessions: DataFrame, products: DataFrame, columns: tuple[str, ...], how: str
-    ) -> DataFrame:
         columns = columns or SESSION_COLUMNS
-        own = [name for name in columns if name != "audience_id"]
-        qualified = long_sessions(sessions, self._min_seconds).join(products, "app_id")
-        rows = qualified.select("device_key", *own)
-        if set(own) <= {"product_name", "use_week"}:
+        feed, catalog = loaded_in(self._tables["app_session"], period), self._tables["app_catalog"]
+        if country is not None:
+            reported, loaded = F.col("country") == country, F.col("partition_country") == country
+            feed = feed.where(reported | loaded)
+        if app is not None:
+            catalog = catalog.where(F.col("product_name") == app)
+        details = [name for name in columns if name not in ("audience_id", "product_name")]
+        qualified = long_sessions(feed, self._min_seconds).select("device_key", "app_id", *details)
+        rows = with_products(qualified, catalog).drop("app_id")
+
+        links, how = (self._links, "left") if unmatched else (self._links.dropna(), "inner")
+        if set(details) <= {"use_week"}:
             # These columns leave even the busiest device few distinct rows to join.
-            linked = rows.distinct().join(self._links, "device_key", how)
+            linked = rows.distinct().join(links, "device_key", how)
         else:
-            hot = HotKeys.find(sessions, "device_key")
-            # Copies of one row would share a salt, so they go before a hot device is split.
-            linked = skew_join(rows.distinct() if hot else rows, self._links, hot, how)
-        if how == "inner":
-            linked = linked.where(F.isnotnull("audience_id"))
+            linked = skew_join(rows, links, HotKeys.find(feed, "device_key"), how)
         return linked.select(*columns).distinct()
+
+    def in_scope(self, scope: Scope, *columns: str, period: Period | None = None) -> DataFrame:
+        """The :meth:`sessions` of the scope's country, in its window or in another ``period``."""
+        return self.sessions(*columns, period=period or scope.window, country=scope.country)
+
+    def conversions(self, scope: Scope, *columns: str) -> DataFrame:
+        """The distinct ``audience_id`` and ``columns`` of the scope's sessions of its app."""
+        return self.sessions(
+            "audience_id", *columns, period=scope.window, country=scope.country, app=scope.app
+        )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvmeasure.functions.times import SECOND, boundaries_crossed, week_of
-from tvmeasure.operators.sessions import app_products
+from tvmeasure.operators.sessions import with_products
 from tvmeasure.operators.skew import fan_out_join, key_bucket
 
 # 2^14 registers: at most 16 KB per summary, with a standard error of 0.8%.
@@ -84,8 +84,7 @@ def session_percentiles(
     seconds = boundaries_crossed("start_ts", "end_ts", SECOND)
     lengths = F.percentile_approx(seconds, [percent / 100 for percent in percents], accuracy=1000)
     return (
-        sessions.where(F.col("end_ts") > F.col("start_ts"))
-        .join(app_products(catalog), "app_id")
+        with_products(sessions.where(F.col("end_ts") > F.col("start_ts")), catalog)
         .groupBy("product_name", F.col("partition_country").alias("country"))
         .agg(
             F.count("*").alias("sessions"),

@@ -21,6 +21,9 @@ _BUCKETS = 1 << 16
 # A hot key is cut into pieces of about this share of all rows.
 _PIECE_SHARE = 1 / 4000
 
+# The largest lookup that is broadcast, measured by the length of its rows as text.
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def key_bucket(*keys: Column | str) -> Column:
     """The hash bucket in which a key is counted."""
@@ -67,9 +70,11 @@ class HotKeys:
 
 
 def _salted(rows: DataFrame, other: DataFrame, pieces: Column) -> tuple[DataFrame, DataFrame]:
-    # The salt comes from the row's content, so a retried task sends it to the same place.
+    # The partition number parts exact copies of a row. Unlike a random number or a position, it
+    # is the same when a lost task runs again.
+    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
     return (
-        rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), pieces).cast("int")),
+        rows.withColumn("_salt", F.pmod(draw, pieces).cast("int")),
         other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
 
@@ -86,6 +91,17 @@ def skew_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inne
     return rows.join(copies, [*hot.keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
+    """An inner join to a lookup that is expected to be small, and is measured to make sure.
+
+    If it is, it is broadcast and ``rows`` stay where they are. If not, this is a :func:`skew_join`.
+    """
+    (size,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on))
+    return skew_join(rows, lookup, HotKeys.find(rows, *on))
+
+
 def fan_out_join(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner", pieces: int = 16
 ) -> DataFrame:

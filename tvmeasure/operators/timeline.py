@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from tvmeasure.functions.times import HOUR, tick
 from tvmeasure.operators.skew import HotKeys
+from tvmeasure.session import shuffle_partitions
 from tvmeasure.sources.scratch import stage
 
 Names = Sequence[str]
 Running = Callable[..., DataFrame]
 
+# Slices reach their tasks by hashing, which is even only when there are several per task.
+_RANGES_PER_TASK = 4
+
 
 class Fold(NamedTuple):
     """An aggregate of ``value`` whose results for two stretches of rows can be combined."""
@@ -63,16 +67,26 @@ def _running_whole(
     )
 
 
-def _running_by_hour(
+def _in_slices(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
+    """Number consecutive stretches of each timeline: hours, or equal ranges if an hour is hot."""
+    hours = stage(rows.withColumn("_slice", tick(order[0], HOUR)))
+    if not HotKeys.find(hours, *keys, "_slice"):
+        return hours
+    count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranges = hours.repartitionByRange(count, *keys, *order)
+    return stage(ranges.withColumn("_slice", F.spark_partition_id()))
+
+
+def _running_sliced(
     rows: DataFrame, keys: Names, order: Names, backwards: bool = False, **folds: Fold
 ) -> DataFrame:
-    """Sort each hour of a key on its own, and let it take over the result of the hours before."""
-    piece = [*keys, "_hour"]
-    sliced = stage(rows.withColumn("_hour", tick(order[0], HOUR)))
-    hours_before = _rows_before(keys, ["_hour"], backwards)
+    """Sort each slice of a key on its own, and let it take over the result of those before."""
+    piece = [*keys, "_slice"]
+    sliced = _in_slices(rows, keys, order)
+    slices_before = _rows_before(keys, ["_slice"], backwards)
     carried = sliced.groupBy(*piece).agg(
         *[
-            fold.aggregate(fold.aggregate(fold.value)).over(hours_before).alias(f"_{name}")
+            fold.aggregate(fold.aggregate(fold.value)).over(slices_before).alias(f"_{name}")
             for name, fold in folds.items()
         ]
     )
@@ -93,9 +107,9 @@ def along_timelines(
     over the rows before each row, or after it, that have the same ``keys``. Those include
     ``hot.keys``, ``order`` starts with a timestamp, and neither that nor the keys may be null.
 
-    Ordinary keys are shuffled once for all steps. Only hot keys pay for being cut into hours.
+    Ordinary keys are shuffled once for all steps. Only hot keys pay for being cut into slices.
     """
     if not hot:
         return steps(rows.repartition(*hot.keys), _running_whole)
     ordinary = steps(rows.where(~hot.matches()).repartition(*hot.keys), _running_whole)
-    return ordinary.unionByName(steps(rows.where(hot.matches()), _running_by_hour))
+    return ordinary.unionByName(steps(rows.where(hot.matches()), _running_sliced))

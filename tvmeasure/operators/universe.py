@@ -54,9 +54,12 @@ def sightings(signal_rows: DataFrame, identity: DataFrame, *by: str) -> DataFram
     nothing, while a null id that the feed or the map itself gives is kept.
     """
     is_delivery = F.col("source") == "delivery"
+    # Grouped by more than the join key, which leaves Spark free to split a key that is hot in
+    # the identity map.
+    grouping = dict.fromkeys(["device_key", "source", *by])
     devices = (
         signal_rows.where(~is_delivery)
-        .groupBy("device_key", *by)
+        .groupBy(*grouping)
         .agg(F.min("partition_ts").alias("first_seen"), F.max("partition_ts").alias("last_seen"))
         .join(device_links(identity), "device_key")
         .select("audience_id", *by, "first_seen", "last_seen")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tvmeasure.functions.times import DAY, MICROSECOND, SECOND, day_of, elapsed, tick
 from tvmeasure.operators.overlap import shared_members
-from tvmeasure.operators.sessions import app_products, product_genres
+from tvmeasure.operators.sessions import product_genres, with_products
 from tvmeasure.operators.skew import HotKeys, skew_join
 from tvmeasure.operators.timeline import Running, along_timelines, highest, total
 from tvmeasure.sources.scratch import stage
@@ -97,8 +97,7 @@ def _daily_peaks(edges: DataFrame, running: Running) -> DataFrame:
 
 def peak_concurrency(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per product and date, the most devices using it at one instant and when that first was."""
-    of_products = sessions.join(app_products(catalog), "app_id")
-    pieces = _daily_pieces(of_products, "product_name", "device_key")
+    pieces = _daily_pieces(with_products(sessions, catalog), "product_name", "device_key")
     covered = along_timelines(pieces, HotKeys.find(sessions, "device_key"), _without_overlap)
     ends = F.array(
         F.struct(F.col("begins").alias("at"), F.lit(1).alias("change")),
@@ -162,8 +161,7 @@ def launch_follow_through(
 
     def per_tv(feed: DataFrame, time: str) -> DataFrame:
         rows = feed.select("device_key", "app_id", F.col(time).alias("at")).dropna()
-        hot = HotKeys.find(feed, "device_key")
-        linked = skew_join(rows.distinct() if hot else rows, tv_of_key, hot)
+        linked = skew_join(rows, tv_of_key, HotKeys.find(feed, "device_key"))
         return linked.select("tv_id", "app_id", "at", tick("at", patience).alias("slot"))
 
     slot = ["tv_id", "app_id", "slot"]

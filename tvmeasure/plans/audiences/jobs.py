@@ -174,7 +174,7 @@ def viewer_segments(spark: SparkSession, source: Source, *, output: str | None =
     Each segment's size and mean profile are stored in ``viewer_segment_profiles``.
     """
     tables = Tables.open(spark, source)
-    profiles = segments.genre_profiles(AppUse(tables).everywhere(), tables["app_catalog"])
+    profiles = segments.genre_profiles(AppUse(tables).sessions(), tables["app_catalog"])
     members = segments.assign_segments(profiles)
     described = segments.describe_segments(members)
     Output(spark, output).table("viewer_segment_profiles").write(described)
@@ -186,5 +186,5 @@ def app_recommendations(
 ) -> DataFrame:
     """Pick for each TV the apps that it is most likely to take up next, to target promotions."""
     app_use = AppUse(Tables.open(spark, source))
-    users = app_use.everywhere("product_name", "audience_id", period=Period.before(as_of))
+    users = app_use.sessions("product_name", "audience_id", period=Period.before(as_of))
     return recommend(users, picks)

@@ -47,7 +47,7 @@ def qualified_sessions(
     Lengths count the clock boundaries that a session crosses, not the time that it lasts.
     """
     app_use = AppUse(Tables.open(spark, source), min_seconds=min_seconds)
-    return app_use.in_scope(scope, unmatched=True)
+    return app_use.sessions(period=scope.window, country=scope.country, unmatched=True)
 
 
 def app_usage_ranking(
@@ -73,13 +73,13 @@ def app_peak_concurrency(spark: SparkSession, source: Source) -> DataFrame:
 def app_retention_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each app's weekly cohorts of first-time users to see how many come back."""
     app_use = AppUse(Tables.open(spark, source))
-    return usage.retention_cohorts(app_use.everywhere("product_name", "audience_id", "use_week"))
+    return usage.retention_cohorts(app_use.sessions("product_name", "audience_id", "use_week"))
 
 
 def app_audience_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """Find which apps share their users more than chance suggests, for audience planning."""
     app_use = AppUse(Tables.open(spark, source))
-    return usage.audience_affinity(app_use.everywhere("product_name", "audience_id"))
+    return usage.audience_affinity(app_use.sessions("product_name", "audience_id"))
 
 
 def app_launch_follow_through(spark: SparkSession, source: Source) -> DataFrame:

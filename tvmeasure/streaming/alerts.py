@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tvmeasure.functions.times import week_of
 from tvmeasure.operators.alerts import alert_message, run_outcomes
+from tvmeasure.operators.skew import lookup_join
 from tvmeasure.sources.scratch import stage
 from tvmeasure.sources.storage import KeyedTable
 from tvmeasure.sources.tables import Tables
@@ -39,11 +40,8 @@ class FailureAlerts(LiveTable):
         log.add(batch, batch_id)
         # Run ids mostly rise with time, so their range lets the scan skip the older files.
         lowest, highest = batch.agg(F.min("run_id"), F.max("run_id")).first()
-        steps = stage(
-            log.read()
-            .where(F.col("run_id").between(lowest, highest))
-            .join(batch.select("run_id").distinct(), "run_id", "left_semi")
-        )
+        in_range = log.read().where(F.col("run_id").between(lowest, highest))
+        steps = stage(lookup_join(in_range, batch.select("run_id").distinct(), "run_id"))
         failed = run_outcomes(steps).where(F.isnotnull("error_code"))
         message = alert_message().alias("message")
         alerts = failed.select("run_id", "task_name", "failed_step", "error_code", message)

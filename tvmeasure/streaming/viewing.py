@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tvmeasure.functions.times import DAY, HOUR, day_of, on_dates
 from tvmeasure.operators.attribution import last_touch
 from tvmeasure.operators.feeds import impression_rows, union_all
-from tvmeasure.operators.sessions import AppUse, app_products, long_sessions
+from tvmeasure.operators.sessions import AppUse, long_sessions, with_products
 from tvmeasure.operators.universe import SOURCE_FEEDS, SOURCES, country_sightings, signals
 from tvmeasure.sources.scratch import stage
 from tvmeasure.sources.storage import KeyedTable
@@ -81,7 +81,7 @@ class SlidingAppUsage(LiveTable):
             folders=["end_date"],
         ).first_arrivals(batch, batch_id)
         added = (
-            fresh.join(app_products(self.tables["app_catalog"]), "app_id")
+            with_products(fresh, self.tables["app_catalog"])
             .withColumn("period", F.window("end_ts", "24 hours", "6 hours"))
             .groupBy("product_name", F.col("period.start").alias("period_start"))
             .agg(F.count("*").alias("sessions"), F.sum("session_minutes").alias("total_minutes"))
@@ -171,7 +171,8 @@ class ExposedConversions(LiveTable):
         is_ad = F.isnotnull("event_id")
         touch = ("audience_id", "event_ts", "event_id", "campaign_id")
         app_use = AppUse(self.tables.using(app_session=batch.where(~is_ad)))
-        conversions = app_use.conversions_everywhere(self.scope.app).toDF("audience_id", "event_ts")
+        uses = app_use.sessions("audience_id", "use_time", app=self.scope.app)
+        conversions = uses.withColumnRenamed("use_time", "event_ts")
         events = union_all([batch.where(is_ad).select(*touch), conversions])
         events = stage(events.withColumn("event_date", day_of("event_ts")))
         timeline = Ledger(
