@@ -13,7 +13,7 @@ import pytest
 
 from tests.support import at, rows_of, tables_of
 from tvmeasure.plans.alerts import jobs as alerts
-from tvmeasure.sources.webhook import Post, Webhook, http_transport
+from tvmeasure.sources.webhook import REHEARSAL, Post, Webhook, http_transport
 
 # This address, like the log messages and broken JSON below, is made up for the tests.
 ADDRESS = "https://hooks.example.invalid/made-up-secret"
@@ -67,7 +67,7 @@ def test_alert_quotes_the_first_failure_and_only_the_steps_before_it(spark, out)
     assert out.table("failure_alerts").read().collect() == [failed]
 
 
-def test_restart_posts_only_what_was_never_answered(spark, out, tmp_path):
+def test_restart_posts_only_what_the_webhook_never_answered(spark, out, tmp_path):
     inbox = tmp_path / "received"
     failures = [step(run, 1, error_code=1, error_message="é\n📺") for run in (1, 1, 2, 3)]
     tables = tables_of(spark, run_event=[*failures, step(4, 1, "fine")])
@@ -76,6 +76,7 @@ def test_restart_posts_only_what_was_never_answered(spark, out, tmp_path):
         posts = alerts.alert_delivery(spark, tables, webhook=webhook, output=out.folder)
         return rows_of(posts, "run_id", "status_code")
 
+    assert run(REHEARSAL) == [(1, "200"), (2, "200"), (3, "200")]
     assert run(recording(inbox, unreachable=["3"])) == [(1, "200"), (2, "500"), (3, None)]
     assert run(recording(inbox)) == run(recording(inbox)) == [(1, "200"), (2, "500"), (3, "200")]
 

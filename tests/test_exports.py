@@ -19,7 +19,7 @@ def test_segment_files_and_manifest_hold_exactly_the_audiences(spark, awkward, o
     audiences.audience_segment_export(spark, awkward, output=out.folder)
 
     exported = []
-    folder = Path(out.table("audience_segments").folder().removeprefix("file:"))
+    folder = Path(out.table("audience_segments").folders()[0])
     for file in folder.glob("segment=*/*.csv"):
         with file.open(newline="", encoding="utf-8") as text:
             header, *records = csv.reader(text)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import at, close_to, defined, rows_of, tables_of
 from tvmeasure import Scope, Tables
 from tvmeasure.models.recommendations import recommend
-from tvmeasure.operators.sessions import AppUse
+from tvmeasure.operators.sessions import SESSION_COLUMNS, AppUse
 from tvmeasure.plans.audiences import jobs as audiences
 from tvmeasure.plans.delivery import jobs as delivery
 
@@ -22,20 +22,19 @@ def to_pandas(result):
     return result.toArrow().to_pandas()
 
 
-@pytest.fixture(scope="module")
-def sessions(medium):
-    rows = defined(medium, "long_sessions").df().dropna(subset="audience_id")
+def sessions_in(folder):
+    rows = defined(folder, "long_sessions").df().dropna(subset="audience_id")
     return rows.assign(past=rows.partition_ts < audiences.AS_OF)
 
 
-@pytest.fixture(scope="module")
-def app_use(medium, sessions):
+def app_use_in(folder):
     """Per universe id, its sessions of the advertised app before and since the models' moment."""
+    sessions = sessions_in(folder)
     in_scope = sessions.in_country.eq(True) & (sessions.partition_ts <= Scope().end)
     rows = sessions[in_scope & (sessions.product_name == "VideoApp")]
     rows = rows.drop_duplicates(["audience_id", "use_time", "session_minutes", "past"])
     counts = rows.groupby("audience_id").past.agg(before="sum", later=lambda past: (~past).sum())
-    return counts.reindex(defined(medium, "window_universe").df().audience_id, fill_value=0)
+    return counts.reindex(defined(folder, "window_universe").df().audience_id, fill_value=0)
 
 
 def area_under_roc(score, outcome):
@@ -43,13 +42,18 @@ def area_under_roc(score, outcome):
     return (score.rank()[outcome].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-def test_propensity_beats_counting_past_sessions(spark, medium, app_use, out):
-    scored = to_pandas(audiences.conversion_propensity(spark, medium, output=out.folder))
+def checked_propensities(spark, folder, out):
+    app_use = app_use_in(folder)
+    scored = to_pandas(audiences.conversion_propensity(spark, folder, output=out.folder))
     assert sorted(scored.audience_id) == sorted(app_use.index)
     scored = scored.join(app_use, on="audience_id")
     assert scored.converted.equals(scored.later > 0)
     assert scored.score.between(0, 1).all()
+    return scored
 
+
+def test_propensity_beats_counting_past_sessions(spark, medium, out):
+    scored = checked_propensities(spark, medium, out)
     area = area_under_roc(scored.score, scored.converted)
     error = ((scored.score - scored.converted) ** 2).mean()
     assert area > area_under_roc(scored.before, scored.converted) + 0.01
@@ -58,19 +62,26 @@ def test_propensity_beats_counting_past_sessions(spark, medium, app_use, out):
     assert rows_of(out.table("propensity_quality").read()) == [pytest.approx(measures, rel=1e-3)]
 
 
-def test_lookalikes_take_up_the_app_more_often(spark, medium, app_use):
-    chosen = to_pandas(audiences.lookalike_audience(spark, medium))
-    candidates = app_use[app_use.before == 0]
-    assert chosen.audience_id.nunique() == len(chosen) == math.ceil(len(candidates) / 10)
+def checked_lookalikes(spark, folder):
+    chosen = to_pandas(audiences.lookalike_audience(spark, folder)).audience_id
+    candidates = app_use_in(folder).query("before == 0")
+    assert chosen.nunique() == len(chosen) == math.ceil(len(candidates) / 10)
+    assert chosen.isin(candidates.index).all()
+    return chosen, candidates
+
+
+def test_lookalikes_take_up_the_app_more_often(spark, medium):
+    chosen, candidates = checked_lookalikes(spark, medium)
     took_up = candidates.later > 0
-    assert took_up.loc[chosen.audience_id].mean() > 1.5 * took_up.mean()
+    assert took_up.loc[chosen].mean() > 1.5 * took_up.mean()
 
 
 def test_nobody_looks_like_the_users_of_an_unused_app(spark, awkward):
     assert audiences.lookalike_audience(spark, awkward, scope=Scope(app="Unused")).isEmpty()
 
 
-def test_recommendations_beat_the_most_popular_apps(spark, medium, sessions):
+def test_recommendations_beat_the_most_popular_apps(spark, medium):
+    sessions = sessions_in(medium)
     past = sessions[sessions.past].groupby("audience_id").product_name.agg(set)
     later = sessions[~sessions.past].groupby("audience_id").product_name.agg(set)
     popular = past.explode().value_counts().index
@@ -114,17 +125,20 @@ def test_scores_ignore_what_was_loaded_later(spark, small, job):
     assert found == close_to(expected, rel=1e-6)
 
 
-def test_segments_are_tight_and_stable(spark, medium, sessions, out):
-    genres = to_pandas(Tables.open(spark, medium)["app_catalog"]).dropna(subset="genre")
-    rows = sessions.drop_duplicates(["product_name", "audience_id", "use_time", "session_minutes"])
+def checked_segments(spark, folder, out):
+    genres = to_pandas(Tables.open(spark, folder)["app_catalog"]).dropna(subset="genre")
+    rows = sessions_in(folder).drop_duplicates(SESSION_COLUMNS)
     rows = rows.join(genres.groupby("product_name").genre.min(), on="product_name", how="inner")
     minutes = rows.pivot_table("session_minutes", "audience_id", "genre", "sum", fill_value=0)
-    found = to_pandas(audiences.viewer_segments(spark, medium, output=out.folder))
+    found = to_pandas(audiences.viewer_segments(spark, folder, output=out.folder))
     found = found.set_index("audience_id").sort_index()
     assert found.total_minutes.equals(minutes.sum(axis=1))
     assert found.top_genre.equals(minutes.idxmax(axis=1))
+    return found, minutes.div(found.total_minutes, axis=0)
 
-    profiles = minutes.div(found.total_minutes, axis=0)
+
+def test_segments_are_tight_and_stable(spark, medium, out):
+    found, profiles = checked_segments(spark, medium, out)
     means = profiles.groupby(found.segment).mean()
     assert list(means.index) == list(range(6))
     distances = ((profiles.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
@@ -137,20 +151,44 @@ def test_segments_are_tight_and_stable(spark, medium, sessions, out):
         assert share == pytest.approx(means.loc[segment, genre])
 
 
-def test_reach_forecast_is_close_and_within_what_is_possible(spark, medium):
-    served = defined(medium, "impression_events").df().dropna(subset=["viewer", "campaign_id"])
+def checked_forecasts(spark, folder):
+    served = defined(folder, "impression_events").df().dropna(subset=["viewer", "campaign_id"])
     viewers = served.sort_values(["event_ts", "event_id"]).groupby("campaign_id").viewer.agg(list)
-    found = to_pandas(delivery.reach_forecast(spark, medium)).sort_values("campaign_id")
+    found = to_pandas(delivery.reach_forecast(spark, folder)).sort_values("campaign_id")
     assert found.iloc[:, :4].to_numpy().tolist() == [
         [campaign, len(seen), len(set(seen[: math.ceil(len(seen) / 2)])), len(set(seen))]
         for campaign, seen in viewers.items()
     ]
     growth = found.forecast_reach - found.known_reach
     assert growth.between(0, found.impressions // 2).all()
+    return found
+
+
+def test_reach_forecast_is_close(spark, medium):
+    found = checked_forecasts(spark, medium)
     large = found[found.impressions >= 200]
     assert (large.forecast_reach / large.actual_reach - 1).abs().median() < 0.08
 
 
+def test_models_give_the_right_rows_for_awkward_tables(spark, awkward, out):
+    checked_propensities(spark, awkward, out)
+    checked_lookalikes(spark, awkward)
+    checked_segments(spark, awkward, out)
+    checked_forecasts(spark, awkward)
+
+    uplift = to_pandas(audiences.uplift_scores(spark, awkward))
+    assert sorted(uplift.audience_id) == sorted(app_use_in(awkward).index)
+    assert uplift.uplift.between(-1, 1).all()
+
+    served = defined(awkward, "impression_events").df()
+    traffic = delivery.invalid_traffic_scores(spark, awkward).where(F.col("score").between(0, 1))
+    assert rows_of(traffic, "subject_kind", "subject_id", "impressions") == sorted(
+        (kind, *counted)
+        for kind, column in (("audience", "viewer"), ("seller", "seller_id"))
+        for counted in served[column].value_counts().items()
+    )
+
+
 START = at("2023-12-01")
 
 

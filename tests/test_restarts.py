@@ -75,8 +75,10 @@ def test_restatement_rewrites_only_the_dates_that_a_batch_touches(spark, out):
     tables = tables_of(spark, ad_delivery=events)
     figures = delivery_late_restatement(spark, tables, output=out.folder)
     assert rows_of(figures, "first_reported", "impressions") == [(1, 1), (1, 2)]
-    newest = Path(out.table("daily_delivery").folder().removeprefix("file:"))
-    assert [folder.name for folder in newest.glob("event_date=*")] == ["event_date=2024-01-02"]
+    assert [Path(folder).parts[-2:] for folder in out.table("daily_delivery").folders()] == [
+        ("version=00000002", "event_date=2024-01-03"),
+        ("version=00000003", "event_date=2024-01-02"),
+    ]
     with pytest.raises(ValueError, match="midnight"):
         delivery_late_restatement(spark, tables, cuts=[at("2024-01-02 12:00")])
 
@@ -104,9 +106,10 @@ def test_landed_rows_are_unchanged(spark, awkward, out):
 
 
 def test_client_report_alerts_on_failure_and_resumes(spark, awkward, out):
-    def messages(run_id):
-        steps = read_run_log(out).where(F.col("run_id") == run_id).orderBy("step")
-        return [(step.status, step.message) for step in steps.collect()]
+    def messages(attempt):
+        steps = read_run_log(out).orderBy("step").collect()
+        run_id = sorted({step.run_id for step in steps})[attempt - 1]
+        return [(step.status, step.message) for step in steps if step.run_id == run_id]
 
     with stop_before_commit("universe"), pytest.raises(Stopped):
         deal_report_run(spark, awkward, webhook=REHEARSAL, output=out.folder)
@@ -118,10 +121,10 @@ def test_client_report_alerts_on_failure_and_resumes(spark, awkward, out):
     )
     assert spark.read.parquet(out.path("run_alert_deliveries")).first().status_code == "200"
 
-    finished = out.table("campaign_metadata").folder()
+    finished = out.table("campaign_metadata").folders()
     resumed = deal_report_run(spark, awkward, output=out.folder)
     assert_as_defined(resumed, awkward, "deal_report_run")
-    assert out.table("campaign_metadata").folder() == finished
+    assert out.table("campaign_metadata").folders() == finished
     assert messages(2)[0] == ("RUNNING", "Stage campaign_metadata was already finished.")
     assert messages(2)[-1] == ("SUCCESS", "All stages finished.")
     for table, name in (("universe", "universe_current"), ("lift_report", "lift_report")):

@@ -34,12 +34,12 @@ def test_failed_write_leaves_the_earlier_version_in_force(spark, out):
 
 def test_files_without_a_commit_are_never_read(spark, out):
     table = out.table("pairs")
-    table.write(frame(spark, PAIRS, [(1, "old"), (2, "old")]), partition_by=["key"])
+    table.replace_partitions(frame(spark, PAIRS, [(1, "old"), (2, "old")]), ["key"], by="key")
     lost = frame(spark, PAIRS, [(1, "lost")])
     lost.write.parquet(f"{table.path}/version=00000002", partitionBy="key")
     assert rows_of(table.read()) == [(1, "old"), (2, "old")]
-    table.write(frame(spark, PAIRS, [(2, "new")]), partition_by=["key"])
-    assert rows_of(table.read_partitions("key=*")) == [(1, "old"), (2, "new")]
+    table.replace_partitions(frame(spark, PAIRS, [(2, "new")]), ["key"], by="key")
+    assert rows_of(table.read()) == [(1, "old"), (2, "new")]
 
 
 def test_updates_write_only_their_rows_until_the_table_is_compacted(spark, out):
@@ -49,7 +49,7 @@ def test_updates_write_only_their_rows_until_the_table_is_compacted(spark, out):
         rows = {0: f"update {update}", update % 5 + 1: None if update % 2 else "even"}
         table.upsert(frame(spark, PAIRS, rows.items()))
         expected |= rows
-        written.append(versions.read().count())
+        written.append(spark.read.parquet(versions.folders()[-1]).count())
         assert rows_of(table.read()) == sorted(expected.items())
     assert written == [2, 2, 2, 5, 2, 2, 6, 2, 2, 6, 2]
 

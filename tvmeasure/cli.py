@@ -96,4 +96,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = Output(spark, folder).table(f"results/{name}")
     with temporary_stages(spark):
         result.write(job(spark, source, **options))
-    print(result.folder())
+    print(*result.folders())

@@ -58,7 +58,7 @@ def audience_segment_export(
     # No exported value is null; the CSV reader only reports empty text that way.
     exported = export.read().fillna("")
     manifest = exported.groupBy("product_name", "segment").agg(F.count("*").alias("audience"))
-    out.table("audience_segment_manifest").write(manifest, notes={"export": export.folder()})
+    out.table("audience_segment_manifest").write(manifest, notes={"export": export.folders()})
     return exported
 
 

@@ -93,11 +93,11 @@ def delivery_late_restatement(
         if table.exists():
             loads = stage(loads)
             touched = [row.event_date for row in loads.select("event_date").distinct().collect()]
-            published = table.read_partitions("event_date=*").where(on_dates("event_date", touched))
+            published = table.read().where(on_dates("event_date", touched))
         restated = delivery_audit.restate(loads, published)
         spread = restated.hint("rebalance", shuffle_partitions(spark), "event_date")
-        table.write(spread, partition_by=["event_date"], notes=batch.notes)
-    return table.read_partitions("event_date=*").drop("loads")
+        table.replace_partitions(spread, ["event_date"], by="event_date", notes=batch.notes)
+    return table.read().drop("loads")
 
 
 def greedy_reach_plan(spark: SparkSession, source: Source, *, picks: int = 10) -> DataFrame:

@@ -35,14 +35,12 @@ class LandedFeed:
         )
         # Rebalancing gives a small folder one file and splits a large one over many tasks.
         spread = rows.hint("rebalance", shuffle_partitions(feed.sparkSession), *_FOLDERS)
-        self._table.write(spread, partition_by=_FOLDERS)
+        landed = self._table.replace_partitions(spread, _FOLDERS, by="load_date")
 
         keys = [column.alias(name) for name, column in place.items()]
         written = F.col("state") == "usable"
-        stored = (
-            self._table.read()
-            .groupBy(*keys)
-            .agg(F.count_if(~written).alias("quarantined"), F.count_if(written).alias("written"))
+        stored = landed.groupBy(*keys).agg(
+            F.count_if(~written).alias("quarantined"), F.count_if(written).alias("written")
         )
         repeats = F.col("rows_read") - F.col("quarantined") - F.col("written")
         return (
@@ -69,5 +67,4 @@ class LandedFeed:
         return self._in_state("quarantined").drop("load_country")
 
     def _in_state(self, state: str) -> DataFrame:
-        current = self._table.read_partitions("state=*/load_date=*")
-        return current.where(F.col("state") == state).drop("state")
+        return self._table.read().where(F.col("state") == state).drop("state")

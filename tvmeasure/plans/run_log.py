@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -37,7 +38,8 @@ class Run:
         self._step = 0
         entries = files.glob(output.spark, output.path("run_log/*.json"), last=1)
         last = json.loads(files.read_text(output.spark, entries[-1])) if entries else {}
-        self.run_id = last.get("run_id", 0) + 1
+        # Taken from the clock, because alerts from different folders must not share a key.
+        self.run_id = max(time.time_ns() // 1000, last.get("run_id", 0) + 1)
         resumes = last.get("parameters") == parameters and last["status"] != SUCCESS
         self._edition = last["edition"] if resumes else self.run_id
         self._heading = {
@@ -70,5 +72,5 @@ class Run:
         self._step += 1
         now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="milliseconds")
         entry = {**self._heading, "step": self._step, "logged_at": now, "status": status, **details}
-        path = self._output.path(f"run_log/{self.run_id:09d}-{self._step:04d}.json")
+        path = self._output.path(f"run_log/{self.run_id:019d}-{self._step:04d}.json")
         files.create_text(self._output.spark, path, json.dumps(entry))

@@ -24,12 +24,16 @@ def glob(spark: SparkSession, pattern: str, last: int | None = None) -> list[str
 
 
 def read_folders(
-    spark: SparkSession, root: str, folders: list[str], schema: StructType | str
+    spark: SparkSession,
+    root: str,
+    folders: list[str],
+    schema: StructType | str,
+    **options: str | bool,
 ) -> DataFrame:
-    """Some of the partition folders below a Parquet table's root, without listing the others."""
+    """Some of the partition folders below a table's root, without listing the others."""
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    return spark.read.format("parquet").schema(schema).load(folders, basePath=root, **options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

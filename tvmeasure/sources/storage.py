@@ -1,15 +1,15 @@
 """Result tables that readers never see half-written.
 
-Each write goes to a new ``version=<n>`` folder and counts only once its commit file exists, so
-a stopped job leaves the earlier version in force. Nothing is overwritten or deleted, which also
-keeps the DataFrames of earlier reads valid. One job at a time may write to a table.
+Each write goes to a new ``version=<n>`` folder and ends with a commit file that lists the folders
+of which the table then consists. A stopped job thus leaves the earlier version in force. Nothing
+is overwritten or deleted, so earlier reads stay valid. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Mapping, Sequence
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,83 +24,87 @@ _COMMIT = "_COMMIT.json"
 Notes = Mapping[str, Any]
 
 
-def _version_of(path: str) -> int:
-    return int(re.findall(r"/version=(\d+)", path)[-1])
-
-
 class Table:
-    """A table of which every write replaces the whole, or only the partitions that it holds."""
+    """A table that a write replaces, adds to, or replaces some partitions of."""
 
     def __init__(
         self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str | bool
     ) -> None:
         self.spark = spark
         self.path = path
-        self._format = file_format
-        self._options = options
+        self._options = {"format": file_format, **options}
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._committed(last=1))
+        return bool(self._last_commit())
 
-    def folder(self) -> str:
-        """The folder of the newest committed version, for readers outside this library."""
-        newest = self._committed(last=1)
-        if not newest:
-            raise FileNotFoundError(f"no committed table in {self.path}")
-        return newest[0]
+    def folders(self) -> list[str]:
+        """The folders of which the table now consists; it needs none of the others."""
+        return [f"{self.path}/{part}" for part in self._last_commit().get("parts", [])]
 
     def notes(self) -> Notes:
-        """What the newest write recorded about its progress; empty before the first."""
-        return self._commit()["notes"] if self.exists() else {}
+        """What the last write recorded about its progress; empty before the first."""
+        return self._last_commit().get("notes", {})
+
+    def read(self, with_version: bool = False) -> DataFrame:
+        """The table's rows, on request with the ``version`` that wrote each."""
+        commit = self._last_commit()
+        if not commit:
+            raise FileNotFoundError(f"no committed table in {self.path}")
+        schema = StructType.fromJson(commit["schema"])
+        if with_version:
+            schema.add("version", "integer")
+        return self._load(commit["parts"], schema)
 
     def write(
         self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None
     ) -> None:
-        """Commit the rows as a new version, together with ``notes``."""
-        used = map(_version_of, files.glob(self.spark, f"{self.path}/version=*", last=1))
-        folder = f"{self.path}/version={max(used, default=0) + 1:08d}"
-        rows.write.save(folder, self._format, partitionBy=list(partition_by), **self._options)
-        commit = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
-        files.create_text(self.spark, f"{folder}/{_COMMIT}", json.dumps(commit))
-
-    def read(self) -> DataFrame:
-        """The rows of the newest version."""
-        schema = self._schema()
-        rows = self.spark.read.load(self.folder(), self._format, schema, **self._options)
-        return rows.select(*schema.names)
+        """Replace the whole table, recording ``notes`` in the same commit."""
+        version = self._save(rows, partition_by)
+        self._commit(version, [version], rows.schema, notes)
 
-    def read_partitions(self, pattern: str) -> DataFrame:
-        """Every partition from the newest version that holds it.
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add rows to the table."""
+        version = self._save(rows, ())
+        self._commit(version, [*self._last_commit().get("parts", []), version], rows.schema, notes)
 
-        ``pattern`` matches the partition folders within a version, such as ``event_date=*``.
-        """
-        committed = set(map(_version_of, self._committed()))
-        copies = [
-            (folder.rpartition("/")[2], _version_of(folder), folder)
-            for folder in files.glob(self.spark, f"{self.path}/version=*/{pattern}")
-            if _version_of(folder) in committed
-        ]
-        newest = {partition: version for partition, version, _ in sorted(copies)}
-        current = [folder for partition, version, folder in copies if version == newest[partition]]
-        return self._load(current, self._schema())
-
-    def read_last(self, count: int) -> DataFrame:
-        """The rows of the newest ``count`` versions, with a ``version`` column."""
-        return self._load(self._committed(last=count), self._schema().add("version", "integer"))
-
-    def _committed(self, last: int | None = None) -> list[str]:
-        commits = files.glob(self.spark, f"{self.path}/version=*/{_COMMIT}", last)
-        return [commit.removesuffix(f"/{_COMMIT}") for commit in commits]
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: Sequence[str], by: str, notes: Notes | None = None
+    ) -> DataFrame:
+        """Replace the rows of each value of the partition column ``by`` that the new rows hold.
 
-    def _commit(self) -> dict[str, Any]:
-        return json.loads(files.read_text(self.spark, f"{self.folder()}/{_COMMIT}"))
+        Returns the new rows as stored.
+        """
+        version = self._save(rows, partition_by)
+        depth = partition_by.index(by) + 1
+        pattern = "/".join([self.path, version, *(f"{name}=*" for name in partition_by[:depth])])
+        new = ["/".join(path.split("/")[-depth - 1 :]) for path in files.glob(self.spark, pattern)]
+        replaced = set(map(basename, new))
+        kept = [p for p in self._last_commit().get("parts", []) if basename(p) not in replaced]
+        self._commit(version, kept + new, rows.schema, notes)
+        return self._load(new, rows.schema)
+
+    def _save(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        used = files.glob(self.spark, f"{self.path}/version=*", last=1)
+        number = int(used[0].rpartition("=")[2]) + 1 if used else 1
+        version = f"version={number:08d}"
+        rows.write.save(f"{self.path}/{version}", partitionBy=list(partition_by), **self._options)
+        return version
+
+    def _commit(
+        self, version: str, parts: list[str], schema: StructType, notes: Notes | None
+    ) -> None:
+        commit = {"parts": parts, "schema": schema.jsonValue(), "notes": dict(notes or {})}
+        files.create_text(self.spark, f"{self.path}/{version}/{_COMMIT}", json.dumps(commit))
 
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._commit()["schema"])
+    def _last_commit(self) -> dict[str, Any]:
+        found = files.glob(self.spark, f"{self.path}/version=*/{_COMMIT}", last=1)
+        return json.loads(files.read_text(self.spark, found[0])) if found else {}
 
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        return files.read_folders(self.spark, self.path, folders, schema).select(*schema.names)
+    def _load(self, parts: list[str], schema: StructType) -> DataFrame:
+        folders = [f"{self.path}/{part}" for part in parts]
+        rows = files.read_folders(self.spark, self.path, folders, schema, **self._options)
+        return rows.select(*schema.names)
 
 
 class KeyedTable:
@@ -125,12 +129,9 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in its key columns."""
-        layers = self.notes().get("layers", 0)
-        rows = self._table.read_last(layers)
+        rows = self._table.read(with_version=True)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if layers == 1:
-            return rows.drop("version")
         columns = [name for name in rows.columns if name != "version"]
         values = F.struct(*[name for name in columns if name not in self._keys])
         newest = rows.groupBy(*self._keys).agg(F.max_by(values, "version").alias("newest"))
@@ -138,11 +139,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Insert the rows, one per non-null key, in place of stored rows with the same keys."""
-        layers = self.notes().get("layers", 0) + 1
-        if layers > self._compact_after:
+        if len(self._table.folders()) < self._compact_after:
+            self._table.append(rows, notes)
+        else:
             rows = stage(rows)
-            rows, layers = rows.unionByName(self.read().join(rows, self._keys, "left_anti")), 1
-        self._table.write(rows, notes={**(notes or {}), "layers": layers})
+            untouched = self.read().join(rows, self._keys, "left_anti")
+            self._table.write(rows.unionByName(untouched), notes=notes)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None

@@ -53,11 +53,13 @@ def rehearsal_transport(post: Post) -> int:
 class Webhook:
     """Where and how to post. The address is a secret and is never stored or printed.
 
-    ``senders`` is the number of tasks that post, by default that of any other shuffle.
+    Each ``name`` has its own delivery log, so what was posted to one webhook is still due at
+    another. ``senders`` is the number of tasks that post, by default that of any other shuffle.
     """
 
     url: str = field(repr=False)
     transport: Transport = http_transport
+    name: str = "default"
     senders: int | None = None
 
     def answer(self, headers: str, body: str, idempotency_key: str) -> str | None:
@@ -69,7 +71,7 @@ class Webhook:
             return None
 
 
-REHEARSAL = Webhook("https://webhook.invalid/rehearsal", rehearsal_transport)
+REHEARSAL = Webhook("https://webhook.invalid/rehearsal", rehearsal_transport, name="rehearsal")
 
 
 def deliver(requests: DataFrame, keys: Sequence[str], webhook: Webhook, log_path: str) -> DataFrame:
@@ -81,11 +83,12 @@ def deliver(requests: DataFrame, keys: Sequence[str], webhook: Webhook, log_path
     same idempotency keys.
     """
     spark, keys = requests.sparkSession, list(keys)
+    own_log = f"{log_path}/webhook={webhook.name}"
     requests = requests.select(*keys, "headers", "body")
     log_schema = requests.withColumn("status_code", F.lit(None).cast("string")).schema
 
     def logged() -> DataFrame:
-        return spark.read.schema(log_schema).parquet(log_path)
+        return spark.read.schema(log_schema).parquet(own_log)
 
     def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +98,7 @@ def deliver(requests: DataFrame, keys: Sequence[str], webhook: Webhook, log_path
             ]
             yield batch.append_column("status_code", pa.array(answers, pa.string()))
 
-    if files.glob(spark, log_path):
+    if files.glob(spark, own_log):
         requests = requests.join(logged().where(F.isnotnull("status_code")), keys, "left_anti")
     (
         requests.repartition(webhook.senders or shuffle_partitions(spark), *keys)
@@ -103,7 +106,7 @@ def deliver(requests: DataFrame, keys: Sequence[str], webhook: Webhook, log_path
         .write.mode("append")
         # Each task's answers enter the log as it finishes, even if the job as a whole does not.
         .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        .parquet(log_path)
+        .parquet(own_log)
     )
     attempt = F.max(F.struct("status_code", "headers", "body")).alias("attempt")
     return logged().groupBy(*keys).agg(attempt).select(*keys, "attempt.*")
