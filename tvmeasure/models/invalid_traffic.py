@@ -29,6 +29,8 @@ from tvmeasure.sources.tables import Tables
 SIGN_WEIGHTS = {"volume": 0.7, "burst": 0.8, "round_the_clock": 0.45, "no_activity": 0.45}
 FLAG_SCORE = 0.5
 
+_MEASURES = (*SIGN_WEIGHTS, "score", "flagged_share")
+
 # The values between which each sign rises from 0 to 1.
 _VOLUME_DEVIATIONS = (2.0, 5.0)
 _HOURLY_IMPRESSIONS = (30, 90)
@@ -87,40 +89,51 @@ def _id_signs(hourly: DataFrame, tables: Tables) -> DataFrame:
     ).withColumn("score", 1 - all_innocent)
 
 
+def _seller_scores(hourly: DataFrame, ids: DataFrame) -> DataFrame:
+    ads, identified = F.col("impressions"), sum_where(F.isnotnull("audience_id"), "impressions")
+
+    def mean(name: str) -> Column:
+        return F.coalesce(F.try_divide(F.sum(ads * F.col(name)), identified), F.lit(0.0))
+
+    return (
+        hourly.where(F.isnotnull("seller_id"))
+        .groupBy("audience_id", "seller_id")
+        .agg(F.sum(ads).alias("impressions"))
+        .join(ids.select("audience_id", *_MEASURES), "audience_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            F.sum(ads).alias("impressions"),
+            identified.alias("identified"),
+            *[mean(name).alias(name) for name in _MEASURES],
+        )
+    )
+
+
 def traffic_scores(tables: Tables) -> DataFrame:
     """The signs, ``score`` and ``flagged`` verdict of every id and seller with impressions.
 
-    A seller's signs and score are those of its identified viewers, averaged over impressions;
-    ``flagged_share`` is the part of a subject's impressions that went to flagged ids.
+    A seller's signs and score are those of its viewers, averaged over its ``identified``
+    impressions, and ``flagged_share`` is the part of these that went to flagged ids. A seller
+    that identifies few viewers is thus barely vouched for by a low score.
     """
     when = (day_of("event_ts").alias("day"), F.hour("event_ts").alias("hour"))
     hourly = stage(
         impressions(tables["ad_delivery"], "audience_id", "seller_id", *when)
-        .where(F.isnotnull("audience_id"))
         .groupBy("audience_id", "seller_id", "day", "hour")
         .agg(F.count("*").alias("impressions"))
     )
-    is_flagged, ads = F.col("score") >= FLAG_SCORE, F.col("impressions")
-    ids = _id_signs(hourly, tables).withColumn("flagged_share", is_flagged.cast("double"))
-    measures = (*SIGN_WEIGHTS, "score", "flagged_share")
-    sellers = (
-        hourly.where(F.isnotnull("seller_id"))
-        .groupBy("audience_id", "seller_id")
-        .agg(F.sum(ads).alias("impressions"))
-        .join(ids.drop("impressions"), "audience_id")
-        .groupBy("seller_id")
-        .agg(
-            F.sum(ads).alias("impressions"),
-            *[(F.sum(ads * F.col(name)) / F.sum(ads)).alias(name) for name in measures],
-        )
+    is_flagged = F.col("score") >= FLAG_SCORE
+    ids = _id_signs(hourly.where(F.isnotnull("audience_id")), tables).withColumns(
+        {"identified": F.col("impressions"), "flagged_share": is_flagged.cast("double")}
     )
     subjects = union_all(
         rows.select(
             F.lit(kind).alias("subject_kind"),
             F.col(f"{kind}_id").alias("subject_id"),
             "impressions",
-            *measures,
+            "identified",
+            *_MEASURES,
         )
-        for kind, rows in (("audience", ids), ("seller", sellers))
+        for kind, rows in (("audience", ids), ("seller", _seller_scores(hourly, ids)))
     )
     return subjects.withColumn("flagged", is_flagged)
