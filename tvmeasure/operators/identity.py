@@ -141,7 +141,7 @@ def id_agreement(delivery: DataFrame, canonical: DataFrame) -> DataFrame:
 def clusters(identity: DataFrame) -> DataFrame:
     """Each TV with the smallest member and the size of the group that shared ids tie it to."""
     links = identity.dropna(subset="device_id").select(F.lower("device_id").alias("tv_id"), "ad_id")
-    linking = links.where(~F.col("ad_id").isin("", OPTED_OUT_AD_ID))
+    linking = links.where(~F.col("ad_id").isin("", OPTED_OUT_AD_ID)).distinct()
     # Tying the TVs of an id to one of them connects them all without listing their pairs.
     hubs = (
         linking.groupBy("ad_id")
