@@ -91,15 +91,20 @@ def skew_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inne
     return rows.join(copies, [*hot.keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
-    """An inner join to a lookup that is expected to be small, and is measured to make sure.
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure whether the rows are few enough to be sent to every executor."""
+    (size,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, *on: str, how: str = "inner") -> DataFrame:
+    """A join to a lookup that is expected to be small, and is measured to make sure.
 
     If it is, it is broadcast and ``rows`` stay where they are. If not, this is a :func:`skew_join`.
     """
-    (size,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(on))
-    return skew_join(rows, lookup, HotKeys.find(rows, *on))
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return skew_join(rows, lookup, HotKeys.find(rows, *on), how)
 
 
 def fan_out_join(
