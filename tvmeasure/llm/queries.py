@@ -8,13 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tvmeasure.llm.archive_reader import locate_records, read_records, resolve_revisits
+from tvmeasure.llm.archive_writer import write_archives
 from tvmeasure.llm.corpus import read_table
 from tvmeasure.llm.decontamination import find_contamination
+from tvmeasure.llm.line_quality import fit_line_quality, score_quality
+from tvmeasure.llm.packing import cut_into_pieces, place_pieces
 from tvmeasure.llm.quality_rules import judge_quality
 from tvmeasure.llm.secret_scan import BASE_RULES, find_secrets
 from tvmeasure.llm.simhash import near_duplicate_groups
 from tvmeasure.llm.substring_dedup import remove_repeated_passages
 from tvmeasure.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from tvmeasure.sources.scratch import stage_folder
 
 # The crawl's policy as verdict, host and path.
 URL_RULES = (
@@ -26,12 +31,32 @@ URL_RULES = (
 )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document, having learnt from the labels of all but a held-out third."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    scores = score_quality(docs, fit_line_quality(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document its fingerprint and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents goes in sequences of 1024 tokens, with its ids' CRC-32."""
+    pieces = cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return place_pieces(pieces.drop("ids"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into as few sequences as possible."""
+    return packing_layout(read_table(spark, folder, "documents"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page by ``URL_RULES``; pages that no rule fits are allowed."""
     return judge_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
@@ -52,6 +77,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in the shared folder, and report each record as it is read back."""
+    archives = write_archives(read_table(spark, folder, "pages"), stage_folder(spark))
+    records = resolve_revisits(read_records(locate_records(archives)).drop("payload"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Count the words that each document shares with benchmark items, and digest the items' ids."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
