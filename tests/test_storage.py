@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -9,12 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, rows_of
-from tvmeasure import Period, Tables
+from tests.support import at, frame, rows_of, tables_of
+from tvmeasure import Tables
 from tvmeasure.plans.identity.jobs import canonical_identity
 from tvmeasure.sources import scratch
 from tvmeasure.sources.batches import pending_batches
-from tvmeasure.sources.storage import KeyedTable
+from tvmeasure.sources.storage import KeyedTable, MergedTable
 
 PAIRS = "key int, value string"
 
@@ -54,13 +55,38 @@ def test_updates_write_only_their_rows_until_the_table_is_compacted(spark, out):
     assert written == [2, 2, 2, 5, 2, 2, 6, 2, 2, 6, 2]
 
 
-def test_batches_resume_after_the_last_completed_cut():
-    cuts = [at("2024-01-01"), at("2024-02-01")]
-    first, second, rest = pending_batches({}, cuts)
-    assert [batch.number for batch in (first, second, rest)] == [1, 2, 3]
-    assert second.period == Period(cuts[0], at("2024-01-31 23:59:59.999999"))
-    assert list(pending_batches(first.notes, cuts)) == [second, rest]
-    assert list(pending_batches(rest.notes, cuts)) == [rest]
+def test_small_updates_neither_read_nor_rewrite_a_large_history(spark, out):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    def ones(count):
+        return spark.range(count).selectExpr("id AS key", "1L AS value")
+
+    versions = out.table("totals")
+    table = MergedTable(versions, add_up, compact_after=3)
+    table.upsert(ones(200_000))
+    (history,) = versions.folders()
+    for _ in range(6):
+        table.upsert(ones(2))
+    assert versions.folders()[0] == history and len(versions.folders()) <= 3
+    assert len(versions.superseded()) == 7 - len(versions.folders())
+    assert rows_of(table.read(where=F.col("key") < 3)) == [(0, 7), (1, 7), (2, 1)]
+
+
+def test_each_feed_resumes_at_its_last_merged_load(spark):
+    def batches(notes, **days):
+        loads = {name: [{"partition_ts": datetime(2024, 1, d)} for d in days[name]] for name in days}
+        tables, cuts = tables_of(spark, **loads), [at("2024-01-10"), at("2024-01-20")]
+        return list(pending_batches({name: tables[name] for name in days}, notes, cuts))
+
+    def days_in(batch):
+        feeds = batch.rows.values()
+        return batch.number, *([t.day for (t,) in rows_of(rows, "partition_ts")] for rows in feeds)
+
+    first = batches({}, app_open=[1, 2], app_session=[3, 21, 22])
+    assert list(map(days_in, first)) == [(1, [1, 2], [3]), (3, [], [21, 22])]
+    later = batches(first[-1].notes, app_open=[1, 2, 2, 5, 10], app_session=[3, 21, 22])
+    assert list(map(days_in, later)) == [(1, [2, 2, 5], []), (2, [10], []), (3, [], [22])]
 
 
 def test_only_the_stages_of_the_block_are_removed(spark):

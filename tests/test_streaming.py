@@ -44,11 +44,12 @@ def stopping_after_store(kind):
     ("kind", "name", "arriving"),
     [
         (DeliveryIngest, "stream_delivery_ingest", scattered),
-        (CampaignHourly, "stream_campaign_hourly", in_load_order),
+        (CampaignHourly, "stream_campaign_hourly", scattered),
         (FrequencySuppression, "stream_frequency_suppression", scattered),
         (UniverseGrowth, "stream_universe_growth", scattered),
         (SlidingAppUsage, "stream_app_usage_sliding", scattered),
         (TvVisits, "stream_tv_visits", in_load_order),
+        (TvVisits, "stream_tv_visits", scattered),
         (ExposedConversions, "stream_exposed_conversions", scattered),
         (FailureAlerts, "stream_failure_alerts", scattered),
     ],
@@ -73,7 +74,7 @@ def test_stop_between_the_ledger_and_the_totals_loses_nothing(spark, awkward, ou
     assert_as_defined(live.replay(cuts), awkward, "stream_app_usage_sliding")
 
 
-def test_running_stream_merges_visits_and_forgets_old_state(spark, out):
+def test_running_stream_merges_visits_and_leaves_old_ones_alone(spark, out):
     def arrive(loaded, *times):
         rows = [{"device_key": "U1", "event_ts": at(t), "partition_ts": at(loaded)} for t in times]
         launches = tables_of(spark, app_open=rows)["app_open"]
@@ -85,13 +86,14 @@ def test_running_stream_merges_visits_and_forgets_old_state(spark, out):
 
     arrive("2024-01-10 11:00", "2024-01-10 10:00", "2024-01-10 11:00")
     live = TvVisits(tables_of(spark), out)
-    query = live.start(out.path("inbox"), partitions=2, processingTime="0 seconds")
+    query = live.start(out.path("inbox"), batch_bytes=1 << 20, processingTime="0 seconds")
     try:
         assert launches_per_visit() == [1, 1]
         arrive("2024-01-12 10:30", "2024-01-10 10:30")
         assert launches_per_visit() == [3]
         arrive("2024-02-01 09:00", "2024-02-01 09:00")
         assert launches_per_visit() == [3, 1]
-        assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+        assert not query.lastProgress.stateOperators
+        assert spark.read.parquet(live.output.table("visits").folders()[-1]).count() == 1
     finally:
         query.stop()

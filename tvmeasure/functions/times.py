@@ -20,8 +20,6 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_UNIX_EPOCH = datetime(1970, 1, 1)
-
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -77,11 +75,6 @@ def week_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "week")
 
 
-def as_zoned(time: Column | str) -> Column:
-    """The same UTC instant as a zoned ``timestamp``, the type that watermarks require."""
-    return F.timestamp_micros(elapsed(instant(_UNIX_EPOCH), time, MICROSECOND))
-
-
 def zone_or_utc(name: Column | str) -> Column:
     """A time zone name if it is an IANA ``Area/Place`` name, otherwise ``UTC``."""
     name = _column(name)

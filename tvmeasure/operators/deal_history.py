@@ -37,6 +37,20 @@ def _with_periods(versions: DataFrame, running: Running) -> DataFrame:
     )
 
 
+def unmerged(opportunity: DataFrame, history: KeyedTable) -> DataFrame:
+    """The usable rows for whose deal and time the history has no version, or a less preferred one."""
+    content = nulls_greatest(*DEAL_VALUES)
+    stored = history.read().select(*VERSION_KEY, content.alias("stored"))
+    return (
+        opportunity.where(unusable_reason().isNull())
+        .distinct()
+        .withColumns({"deal_id": deal_number(), "valid_from": F.col("modified_at")})
+        .join(stored, list(VERSION_KEY), "left")
+        .where(F.isnull("stored") | (content > F.col("stored")))
+        .select(*opportunity.columns)
+    )
+
+
 def merge_versions(history: KeyedTable, opportunity: DataFrame) -> None:
     """Merge a batch of opportunity rows of any age into the periods of the deals that it names.
 

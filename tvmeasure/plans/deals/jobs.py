@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvmeasure.functions.times import within
 from tvmeasure.operators import deal_history, deal_reports, deals
 from tvmeasure.operators.deals import DealBook
 from tvmeasure.scope import DEFAULT_SCOPE, Scope
 from tvmeasure.sources.batches import pending_batches
+from tvmeasure.sources.scratch import stage
 from tvmeasure.sources.storage import Output
 from tvmeasure.sources.tables import Source, Tables
 
@@ -138,13 +138,15 @@ def deal_history_merge(
     """Keep a history of each deal's order link and name, so that past reports can be reproduced.
 
     Versions are merged into ``deal_history`` in batches of ``modified_at``. A version can arrive
-    long after that time, so every run merges all batches; the result does not depend on their
-    order. Rows without a deal number or time are stored in ``deal_history_quarantine``.
+    long after that time, so a later run merges whichever versions the history lacks, of any age.
+    Rows without a deal number or time are stored in ``deal_history_quarantine``.
     """
     opportunity, out = Tables.open(spark, source)["opportunity"], Output(spark, output)
     judged = opportunity.withColumn("reason", deal_history.unusable_reason())
     out.table("deal_history_quarantine").write(judged.where(F.isnotnull("reason")))
     history = out.keyed_table("deal_history", deal_history.VERSION_KEY)
-    for batch in pending_batches({}, cuts):
-        deal_history.merge_versions(history, opportunity.where(within("modified_at", batch.period)))
+    if history.exists():
+        opportunity = stage(deal_history.unmerged(opportunity, history))
+    for batch in pending_batches({"opportunity": opportunity}, {}, cuts):
+        deal_history.merge_versions(history, batch.rows["opportunity"])
     return deal_history.periods(history)

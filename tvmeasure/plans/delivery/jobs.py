@@ -12,7 +12,6 @@ from tvmeasure.models.invalid_traffic import traffic_scores
 from tvmeasure.models.reach_curve import forecast_reach
 from tvmeasure.operators import delivery_audit, reach
 from tvmeasure.operators.deals import DealBook
-from tvmeasure.operators.feeds import loaded_in
 from tvmeasure.scope import DEFAULT_SCOPE, Scope
 from tvmeasure.session import shuffle_partitions
 from tvmeasure.sources.batches import pending_batches
@@ -82,14 +81,15 @@ def delivery_late_restatement(
     """Restate daily campaign impressions as late events arrive, and show how far each figure moved.
 
     ``daily_delivery`` has one folder per event date, and a batch of whole load dates writes only
-    the folders that it touches. A later run with the same ``output`` counts nothing twice.
+    the folders that it touches. A later run with the same ``output`` starts from the last load date
+    that was merged, and counts nothing twice.
     """
     if any(cut.time() != time.min for cut in cuts):
         raise ValueError("batches hold whole load dates, so every cut must be at midnight")
-    delivery = Tables.open(spark, source)["ad_delivery"]
+    feeds = {"ad_delivery": Tables.open(spark, source)["ad_delivery"]}
     table = Output(spark, output).table("daily_delivery")
-    for batch in pending_batches(table.notes(), cuts):
-        loads, published = delivery_audit.daily_loads(loaded_in(delivery, batch.period)), None
+    for batch in pending_batches(feeds, table.notes(), cuts, whole_dates=True):
+        loads, published = delivery_audit.daily_loads(batch.rows["ad_delivery"]), None
         if table.exists():
             loads = stage(loads)
             touched = [row.event_date for row in loads.select("event_date").distinct().collect()]

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvmeasure.functions.times import within
 from tvmeasure.operators import identity
 from tvmeasure.sources.batches import pending_batches
 from tvmeasure.sources.storage import Output
@@ -36,13 +35,12 @@ def identity_map_upsert(
     """Keep the canonical identity table current by merging links in batches of ``linked_at``.
 
     Each advertising id tells the batch that inserted it and the last one that changed it. A
-    later run with the same ``output`` goes on with the first batch that was not completed.
+    later run with the same ``output`` goes on from the last link that was merged.
     """
-    links = Tables.open(spark, source)["identity_map"]
-    table = Output(spark, output).keyed_table("identity_links", ["ad_id"])
-    for batch in pending_batches(table.notes(), cuts):
-        arrived = identity.batch_links(links.where(within("linked_at", batch.period)), batch.number)
-        table.merge(arrived, identity.combine_links, batch.notes)
+    links = {"identity_map": Tables.open(spark, source)["identity_map"]}
+    table = Output(spark, output).merged_table("identity_links", identity.combine_links)
+    for batch in pending_batches(links, table.notes(), cuts):
+        table.upsert(identity.batch_links(batch.rows["identity_map"], batch.number), batch.notes)
     updated = F.when(F.col("set_batch") > F.col("inserted_batch"), F.col("set_batch"))
     return table.read().withColumn("updated_batch", updated).drop("set_batch")
 

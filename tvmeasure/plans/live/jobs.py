@@ -1,8 +1,8 @@
 """Streaming jobs, each run here by replaying the stored feeds in batches between ``cuts``.
 
 The stream is stopped and restarted from its checkpoint for every batch, and keeps its tables in
-a folder of its own below ``output``. To follow files as they arrive, call ``start`` on the live
-table instead.
+a folder of its own below ``output``, where a later run adds the rows that have come since. To
+follow files as they arrive, call ``start`` on the live table instead.
 """
 
 from __future__ import annotations

@@ -148,12 +148,12 @@ def universe_incremental_refresh(
     """Maintain when each TV was first and last seen, so that universes need no rescan of history.
 
     The feeds are merged in batches of ``partition_ts``. A later run with the same ``output``
-    reads only what was loaded since the last cut that it completed.
+    reads each feed only from the last load that was merged.
     """
     tables = Tables.open(spark, source)
-    table = Output(spark, output).keyed_table("universe_sightings", ["country", "audience_id"])
-    for batch in pending_batches(table.notes(), cuts):
-        signals = universe.signals(tables, scope, batch.period)
-        spans = universe.seen_spans(signals, tables["identity_map"])
-        table.merge(spans, universe.combine_seen_spans, batch.notes)
+    feeds = {name: tables[name] for name in universe.SOURCE_FEEDS}
+    table = Output(spark, output).merged_table("universe_sightings", universe.combine_seen_spans)
+    for batch in pending_batches(feeds, table.notes(), cuts):
+        signals = universe.signals(tables.using(**batch.rows), scope)
+        table.upsert(universe.seen_spans(signals, tables["identity_map"]), batch.notes)
     return table.read().withColumn("days_seen", F.size("dates").cast("bigint")).drop("dates")

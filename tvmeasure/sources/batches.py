@@ -1,36 +1,82 @@
-"""Cutting a table's history into batches, and remembering which of them have been applied."""
+"""Cutting growing tables into batches, and remembering how far each has been merged."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import datetime, time
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tvmeasure.functions.times import instant, within
+from tvmeasure.operators.feeds import loaded_in, union_all
 from tvmeasure.scope import Period
+from tvmeasure.sources.schemas import FEEDS
 from tvmeasure.sources.storage import Notes
 
+# The time by which each table is cut.
+_CLOCKS = {
+    **dict.fromkeys(FEEDS, "partition_ts"),
+    "identity_map": "linked_at",
+    "opportunity": "modified_at",
+    "placement_upload": "uploaded_at",
+    "run_event": "logged_at",
+}
+
 
 class Batch(NamedTuple):
-    """The rows that arrived in ``period``. Commit ``notes`` together with its result."""
+    """Each table's ``rows`` between two cuts. Commit ``notes`` together with their result."""
 
     number: int
-    period: Period
+    rows: Mapping[str, DataFrame]
     notes: Notes
 
 
-def pending_batches(notes: Notes, cuts: Sequence[datetime]) -> Iterator[Batch]:
-    """The batches between the ``cuts`` that a table with these notes has yet to take in.
+def _arrived(name: str, rows: DataFrame, period: Period) -> DataFrame:
+    return loaded_in(rows, period) if name in FEEDS else rows.where(within(_CLOCKS[name], period))
+
+
+def _latest_arrivals(
+    tables: Mapping[str, DataFrame], cuts: Sequence[datetime]
+) -> dict[int, dict[str, datetime]]:
+    """For each batch that has rows, the latest of every table that has some in it."""
+    times = union_all(
+        rows.select(F.lit(name).alias("table"), F.col(_CLOCKS[name]).alias("at")).dropna()
+        for name, rows in tables.items()
+    )
+    number = sum(((F.col("at") >= instant(cut)).cast("int") for cut in cuts), F.lit(1))
+    latest: dict[int, dict[str, datetime]] = {}
+    for row in times.groupBy(number.alias("batch"), "table").agg(F.max("at").alias("at")).collect():
+        latest.setdefault(row.batch, {})[row.table] = row.at
+    return latest
+
+
+def pending_batches(
+    tables: Mapping[str, DataFrame],
+    notes: Notes,
+    cuts: Sequence[datetime],
+    whole_dates: bool = False,
+) -> Iterator[Batch]:
+    """What a result with these ``notes`` has yet to take in, in batches between the ``cuts``.
+
+    The notes hold, per table, the latest time that was really merged, so a cut that a table has
+    not reached yet closes nothing. More rows with that very time may have come since. Each table
+    therefore resumes at it, or with ``whole_dates`` at the start of its date, and merging a row
+    twice must change nothing. Tables must grow in the order of their times.
 
-    The last batch has no end. More of its rows may have arrived since the last run, so it is
-    always pending, and merging it again must change nothing else.
+    A result without notes gets at least one batch, even if that is empty.
     """
-    closed = notes.get("closed_batches", 0)
-    start = notes.get("applied_before") and datetime.fromisoformat(notes["applied_before"])
-    for cut in sorted(cuts):
-        if start is None or cut > start:
-            closed += 1
-            progress = {"closed_batches": closed, "applied_before": cut.isoformat()}
-            yield Batch(closed, Period.before(cut, start), progress)
-            start = cut
-    progress = {"closed_batches": closed, "applied_before": start and start.isoformat()}
-    yield Batch(closed + 1, Period(start), progress)
+    cuts, merged, tails = sorted(cuts), dict(notes.get("merged_up_to", {})), dict(tables)
+    for name, mark in merged.items():
+        start = datetime.fromisoformat(mark)
+        start = datetime.combine(start, time.min) if whole_dates else start
+        tails[name] = _arrived(name, tables[name], Period(start))
+    arrivals = _latest_arrivals(tails, cuts) or ({} if notes else {1: {}})
+    for number, latest in sorted(arrivals.items()):
+        start = cuts[number - 2] if number > 1 else None
+        rows = {name: tail.limit(0) for name, tail in tails.items()}
+        for name, end in latest.items():
+            rows[name] = _arrived(name, tails[name], Period(start, end))
+            merged[name] = end.isoformat()
+        yield Batch(number, rows, {"last_batch": number, "merged_up_to": dict(merged)})

@@ -23,6 +23,12 @@ def glob(spark: SparkSession, pattern: str, last: int | None = None) -> list[str
     return [found[index].getPath().toString() for index in range(first, len(found))]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_folders(
     spark: SparkSession,
     root: str,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from posixpath import basename
+from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,11 @@ from tvmeasure.sources.scratch import new_folder, stage
 _COMMIT = "_COMMIT.json"
 
 Notes = Mapping[str, Any]
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def _version_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 class Table:
@@ -42,6 +47,13 @@ class Table:
         """The folders of which the table now consists; it needs none of the others."""
         return [f"{self.path}/{part}" for part in self._last_commit().get("parts", [])]
 
+    def superseded(self) -> list[str]:
+        """The older version folders that the table no longer needs, for a storage rule to expire."""
+        needed = {part.partition("/")[0] for part in self._last_commit().get("parts", [])}
+        current = self._last_version() or ""
+        versions = files.glob(self.spark, f"{self.path}/version=*")
+        return [folder for folder in versions if folder < current and basename(folder) not in needed]
+
     def notes(self) -> Notes:
         """What the last write recorded about its progress; empty before the first."""
         return self._last_commit().get("notes", {})
@@ -63,10 +75,10 @@ class Table:
         version = self._save(rows, partition_by)
         self._commit(version, [version], rows.schema, notes)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows to the table."""
-        version = self._save(rows, ())
-        self._commit(version, [*self._last_commit().get("parts", []), version], rows.schema, notes)
+    def append(self, rows: DataFrame, notes: Notes | None = None, replacing: int = 0) -> None:
+        """Add rows to the table, on request ``replacing`` its last few folders."""
+        version, parts = self._save(rows, ()), self._last_commit().get("parts", [])
+        self._commit(version, [*parts[: len(parts) - replacing], version], rows.schema, notes)
 
     def replace_partitions(
         self, rows: DataFrame, partition_by: Sequence[str], by: str, notes: Notes | None = None
@@ -86,7 +98,7 @@ class Table:
 
     def _save(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         used = files.glob(self.spark, f"{self.path}/version=*", last=1)
-        number = int(used[0].rpartition("=")[2]) + 1 if used else 1
+        number = _version_number(used[0]) + 1 if used else 1
         version = f"version={number:08d}"
         rows.write.save(f"{self.path}/{version}", partitionBy=list(partition_by), **self._options)
         return version
@@ -97,9 +109,17 @@ class Table:
         commit = {"parts": parts, "schema": schema.jsonValue(), "notes": dict(notes or {})}
         files.create_text(self.spark, f"{self.path}/{version}/{_COMMIT}", json.dumps(commit))
 
+    def _last_version(self) -> str | None:
+        # Only after a failed write is it necessary to look into every version's folder.
+        newest = files.glob(self.spark, f"{self.path}/version=*", last=1)
+        for folder in [*newest, f"{self.path}/version=*"]:
+            if found := files.glob(self.spark, f"{folder}/{_COMMIT}", last=1):
+                return dirname(found[0])
+        return None
+
     def _last_commit(self) -> dict[str, Any]:
-        found = files.glob(self.spark, f"{self.path}/version=*/{_COMMIT}", last=1)
-        return json.loads(files.read_text(self.spark, found[0])) if found else {}
+        version = self._last_version()
+        return json.loads(files.read_text(self.spark, f"{version}/{_COMMIT}")) if version else {}
 
     def _load(self, parts: list[str], schema: StructType) -> DataFrame:
         folders = [f"{self.path}/{part}" for part in parts]
@@ -107,16 +127,18 @@ class Table:
         return rows.select(*schema.names)
 
 
-class KeyedTable:
-    """A table with one row per key, of which an update writes only the rows that it touches.
+class MergedTable:
+    """A table with one row per key, which an update extends without reading it.
 
-    Reading takes each key's newest row. Once ``compact_after`` updates have piled up, the next
-    one writes the whole table, so a read never spans more versions than that.
+    ``combine`` reduces the rows of any consecutive updates, each with its ``version``, to one per
+    key, and is applied on reading. Once ``compact_after`` updates have piled up, the next one
+    rewrites the newest of them as one. It leaves alone older ones that are much larger than those
+    together, so a row is rewritten only a few times however long the history grows.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(self, table: Table, combine: Combine, compact_after: int = 16) -> None:
         self._table = table
-        self._keys = list(keys)
+        self._combine = combine
         self._compact_after = compact_after
 
     def notes(self) -> Notes:
@@ -127,34 +149,56 @@ class KeyedTable:
         """Whether any update has been committed."""
         return self._table.exists()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``matching`` in its key columns.
+
+        ``where`` filters the stored rows in the scan, before they are combined.
+        """
         rows = self._table.read(with_version=True)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        columns = [name for name in rows.columns if name != "version"]
-        values = F.struct(*[name for name in columns if name not in self._keys])
-        newest = rows.groupBy(*self._keys).agg(F.max_by(values, "version").alias("newest"))
-        return newest.select(*self._keys, "newest.*").select(*columns)
+        return self._combine(rows)
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Insert the rows, one per non-null key, in place of stored rows with the same keys."""
-        if len(self._table.folders()) < self._compact_after:
-            self._table.append(rows, notes)
-        else:
-            rows = stage(rows)
-            untouched = self.read().join(rows, self._keys, "left_anti")
-            self._table.write(rows.unionByName(untouched), notes=notes)
+        """Insert or update the rows' keys, recording ``notes`` in the same commit."""
+        folders = self._due_for_compaction()
+        if folders:
+            first, last = _version_number(folders[0]), _version_number(folders[-1])
+            stored = self._table.read(with_version=True).where(F.col("version") >= first)
+            rows = self._combine(rows.withColumn("version", F.lit(last + 1)).unionByName(stored))
+        self._table.append(rows, notes, replacing=len(folders))
+
+    def _due_for_compaction(self) -> list[str]:
+        folders = self._table.folders()
+        if len(folders) < self._compact_after:
+            return []
+        sizes = [files.size(self._table.spark, folder) for folder in folders]
+        small = (at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :]))
+        return folders[next(small, -1) :]
+
+
+class KeyedTable(MergedTable):
+    """A :class:`MergedTable` in which each key's newest row replaces the earlier ones."""
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None
-    ) -> None:
-        """Like :meth:`upsert`, but ``combine`` reduces a key's stored and new row to one."""
+    def __init__(self, table: Table, keys: Sequence[str], compact_after: int = 16) -> None:
+        super().__init__(table, self._newest, compact_after)
+        self._keys = list(keys)
+
+    def merge(self, rows: DataFrame, combine: Combine, notes: Notes | None = None) -> None:
+        """Like :meth:`upsert`, but ``combine`` first reduces a key's stored and new row to one."""
         if self.exists():
             rows = stage(rows)
             rows = combine(rows.unionByName(self.read(matching=rows.select(*self._keys))))
         self.upsert(rows, notes)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        columns = [name for name in rows.columns if name != "version"]
+        values = F.struct(*[name for name in columns if name not in self._keys])
+        newest = rows.groupBy(*self._keys).agg(F.max_by(values, "version").alias("newest"))
+        return newest.select(*self._keys, "newest.*").select(*columns)
+
 
 class Output:
     """The folder in which a job keeps its tables: a new one in the shared folder by default."""
@@ -175,6 +219,10 @@ class Output:
         """The named table, updated by key."""
         return KeyedTable(self.table(name), keys)
 
+    def merged_table(self, name: str, combine: Combine) -> MergedTable:
+        """The named table, whose updates ``combine`` reduces to one row per key."""
+        return MergedTable(self.table(name), combine)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table with the rows and return them as stored."""
         table = self.table(name)

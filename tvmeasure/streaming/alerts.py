@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tvmeasure.functions.times import week_of
 from tvmeasure.operators.alerts import alert_message, run_outcomes
 from tvmeasure.operators.skew import lookup_join
+from tvmeasure.sources.batches import Batch, pending_batches
 from tvmeasure.sources.scratch import stage
-from tvmeasure.sources.storage import KeyedTable
+from tvmeasure.sources.storage import KeyedTable, Notes
 from tvmeasure.sources.tables import Tables
 from tvmeasure.streaming.ledger import Ledger
 from tvmeasure.streaming.live_table import LiveTable
@@ -24,19 +28,28 @@ class FailureAlerts(LiveTable):
     def _alerts(self) -> KeyedTable:
         return self.output.keyed_table("alerts", ["run_id"])
 
-    def changes(self, arrivals: Tables) -> DataFrame:
-        steps = arrivals["run_event"].drop("alert_headers", "alert_body")
-        return steps.withColumn("week", week_of("logged_at"))
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        log = Ledger(
+    def _steps(self) -> Ledger:
+        return Ledger(
             self.tables.spark,
             self.output.path("steps"),
-            batch.schema.toDDL(),
+            self.changes(self.tables).schema.toDDL(),
             keys=["run_id", "step"],
             clock="logged_at",
             folders=["week"],
         )
+
+    def _unreplayed(self, notes: Notes, cuts: Sequence[datetime]) -> Iterator[Batch]:
+        # Steps do not arrive in the order of their times, so the new ones are found by their keys.
+        log, steps = self.tables["run_event"], self._steps()
+        unseen = log.distinct().join(steps.read(), list(steps.keys), "left_anti") if notes else log
+        return pending_batches({"run_event": unseen}, {}, cuts)
+
+    def changes(self, arrivals: Tables) -> DataFrame:
+        steps = arrivals.declared("run_event").drop("alert_headers", "alert_body")
+        return steps.withColumn("week", week_of("logged_at"))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        log = self._steps()
         log.add(batch, batch_id)
         # Run ids mostly rise with time, so their range lets the scan skip the older files.
         lowest, highest = batch.agg(F.min("run_id"), F.max("run_id")).first()

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvmeasure.functions.delivery import is_kept, is_served, viewer
-from tvmeasure.functions.times import HOUR, day_of
-from tvmeasure.operators.feeds import impression_rows, union_all
+from tvmeasure.functions.times import HOUR, day_of, tick, tick_start
+from tvmeasure.operators.feeds import impression_rows, is_very_late, union_all
 from tvmeasure.operators.reach import VIEWING, identified
-from tvmeasure.sources.storage import KeyedTable
+from tvmeasure.sources.storage import MergedTable
 from tvmeasure.sources.tables import Tables
 from tvmeasure.streaming.ledger import Ledger
 from tvmeasure.streaming.live_table import LiveTable
-from tvmeasure.streaming.watermarks import distinct_per_slot, is_very_late
 
 
 class DeliveryIngest(LiveTable):
@@ -56,37 +55,44 @@ class DeliveryIngest(LiveTable):
 
 
 class CampaignHourly(LiveTable):
-    """Impressions, drops and reach per campaign and hour. Files must come in load order."""
+    """Impressions, drops and reach per campaign and hour, without the events that are very late."""
 
     name = "live_campaign_hourly"
     feeds = ("ad_delivery",)
-    stateful = True
+    _HOUR = ("campaign_id", "hour_start")
 
-    def _hours(self) -> KeyedTable:
-        return self.output.keyed_table("campaign_hourly", ["campaign_id", "hour_start"])
+    def _hours(self) -> MergedTable:
+        return self.output.merged_table("campaign_hourly", self._add_up)
 
     def changes(self, arrivals: Tables) -> DataFrame:
-        def counted(measure: Column, identity: Column) -> Column:
-            return F.struct(measure.alias("measure"), identity.cast("string").alias("identity"))
-
-        # All three measures count distinct ids, of events or viewers, so one state serves them.
-        event_measure = F.when(is_kept(), "impressions").otherwise("dropped_events")
-        contributions = F.array(
-            counted(event_measure, F.col("event_id")),
-            counted(F.lit("reach"), F.when(is_kept(), viewer())),
-        )
-        served = arrivals["ad_delivery"].where(is_served() & F.isnotnull("campaign_id"))
-        measures = ("impressions", "dropped_events", "reach")
-        return (
-            distinct_per_slot(served, HOUR, "campaign_id", F.inline(contributions))
-            .where(F.isnotnull("identity"))
-            .groupBy("campaign_id", "slot", F.col("slot_start").alias("hour_start"))
-            .agg(*[F.count_if(F.col("measure") == name).alias(name) for name in measures])
-            .drop("slot")
+        counted = is_served() & F.isnotnull("campaign_id") & ~is_very_late()
+        served = arrivals["ad_delivery"].where(counted)
+        return served.select(
+            "event_id",
+            "partition_ts",
+            "campaign_id",
+            tick_start(tick("event_ts", HOUR), HOUR).alias("hour_start"),
+            is_kept().alias("kept"),
+            F.when(is_kept(), viewer()).alias("audience_id"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours().upsert(batch)
+        if self._hours().notes().get("batch_id") == batch_id:
+            return
+        events = self._first_arrivals("events", batch, batch_id, ["event_id"], "partition_ts")
+        viewers = events.select(*self._HOUR, "audience_id").dropna()
+        viewers = self._first_arrivals("viewers", viewers, batch_id, viewers.columns, "hour_start")
+        kept = F.col("kept").cast("int")
+        added = [
+            events.select(*self._HOUR, kept.alias("impressions"), (1 - kept).alias("dropped_events")),
+            viewers.select(*self._HOUR, F.lit(1).alias("reach")),
+        ]
+        self._hours().upsert(self._add_up(union_all(added)), {"batch_id": batch_id})
+
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        measures = ("impressions", "dropped_events", "reach")
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
+        return counts.groupBy(*self._HOUR).agg(*sums)
 
     def read(self) -> DataFrame:
         return self._hours().read()
@@ -99,25 +105,17 @@ class FrequencySuppression(LiveTable):
     feeds = ("ad_delivery",)
     cap = 5
 
-    def _tallies(self) -> KeyedTable:
-        return self.output.keyed_table("viewer_tallies", VIEWING)
+    def _tallies(self) -> MergedTable:
+        return self.output.merged_table("viewer_tallies", self._combine)
 
     def changes(self, arrivals: Tables) -> DataFrame:
         served = identified(impression_rows(arrivals["ad_delivery"]))
-        load_date = day_of("partition_ts").alias("load_date")
-        return served.select("event_id", *VIEWING, "event_ts", "partition_ts", load_date)
+        return served.select("event_id", *VIEWING, "event_ts", "partition_ts")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._tallies().notes().get("batch_id") == batch_id:
             return
-        fresh = Ledger(
-            self.tables.spark,
-            self.output.path("impressions"),
-            batch.schema.toDDL(),
-            keys=["event_id"],
-            clock="partition_ts",
-            folders=["load_date"],
-        ).first_arrivals(batch, batch_id)
+        fresh = self._first_arrivals("impressions", batch, batch_id, ["event_id"], "partition_ts")
         # Spark applies a limit on the rank in each task before it shuffles a viewer's rows.
         rank = F.row_number().over(Window.partitionBy(*VIEWING).orderBy("event_ts"))
         earliest = (
@@ -127,7 +125,7 @@ class FrequencySuppression(LiveTable):
         )
         counts = fresh.groupBy(*VIEWING).agg(F.count("*").alias("impressions"))
         tallies = self._combine(union_all([counts, earliest]))
-        self._tallies().merge(tallies, self._combine, {"batch_id": batch_id})
+        self._tallies().upsert(tallies, {"batch_id": batch_id})
 
     def _combine(self, tallies: DataFrame) -> DataFrame:
         times = F.sort_array(F.flatten(F.collect_list("earliest")))

@@ -58,6 +58,7 @@ class Ledger:
             .join(stored, [rows[key].eqNullSafe(stored[key]) for key in self.keys], "left_anti")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .hint("rebalance", shuffle_partitions(self.spark), *self.folders)
+            .sortWithinPartitions(*self.folders, "clock_minute")
             .write.mode("append")
             .partitionBy(*self.folders)
             .parquet(self.path)

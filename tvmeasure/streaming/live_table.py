@@ -3,36 +3,28 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tvmeasure.functions.times import within
+from tvmeasure.functions.times import week_of
 from tvmeasure.scope import DEFAULT_SCOPE, Scope
-from tvmeasure.session import SHUFFLE_PARTITIONS, shuffle_partitions, using_settings
-from tvmeasure.sources.batches import pending_batches
+from tvmeasure.sources.batches import Batch, pending_batches
 from tvmeasure.sources.schemas import SCHEMAS
 from tvmeasure.sources.scratch import temporary_stages
-from tvmeasure.sources.storage import Output
+from tvmeasure.sources.storage import Notes, Output
 from tvmeasure.sources.tables import Tables
+from tvmeasure.streaming.ledger import Ledger
 
-# State is kept on disk, not in the heap, unless the session names a store of its own.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A replay has no use for counting its state rows, nor for extra batches that only expire them.
-_REPLAY_SETTINGS = {
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-
-def read_arrivals(spark: SparkSession, inbox: str, feed: str) -> DataFrame:
+def read_arrivals(spark: SparkSession, inbox: str, feed: str, batch_bytes: int | None) -> DataFrame:
     """The stream of Parquet files that arrive anywhere below ``<inbox>/<feed>``."""
     reader = spark.readStream.schema(SCHEMAS[feed]).option("recursiveFileLookup", True)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{inbox}/{feed}")
 
 
@@ -45,7 +37,6 @@ class LiveTable(ABC):
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
-    stateful: ClassVar[bool] = False
 
     def __init__(self, tables: Tables, output: Output, scope: Scope = DEFAULT_SCOPE) -> None:
         self.tables = tables
@@ -65,48 +56,42 @@ class LiveTable(ABC):
         """The table as of the last batch."""
 
     def start(
-        self, inbox: str, partitions: int | None = None, **trigger: str | bool
+        self, inbox: str, batch_bytes: int | None = None, **trigger: str | bool
     ) -> StreamingQuery:
         """Follow the files in an inbox; without a ``trigger``, stop once they are all taken in.
 
-        ``partitions`` is the number of tasks that share the state of a ``stateful`` table, by
-        default one per core. The first start fixes it for good.
+        ``batch_bytes`` spreads a backlog over batches that take about so much of each feed.
         """
         spark = self.tables.spark
-        streams = {feed: read_arrivals(spark, inbox, feed) for feed in self.feeds}
-        writer = (
+        streams = {feed: read_arrivals(spark, inbox, feed, batch_bytes) for feed in self.feeds}
+        return (
             self.changes(self.tables.using(**streams))
-            .writeStream.outputMode("update" if self.stateful else "append")
-            .foreachBatch(self._store_and_tidy)
+            .writeStream.foreachBatch(self._store_and_tidy)
             .option("checkpointLocation", self.output.path("checkpoint"))
             .trigger(**(trigger or {"availableNow": True}))
+            .start()
         )
-        with using_settings(spark, self._state_settings(partitions)):
-            return writer.start()
 
     def replay(self, cuts: Sequence[datetime]) -> DataFrame:
-        """Run the stored feeds through the stream in load order, in the batches between cuts."""
+        """Run what is new in the stored feeds through the stream, in the batches between cuts."""
         inboxes = {feed: self.output.table(f"inbox/{feed}") for feed in self.feeds}
-        for batch in pending_batches(inboxes[self.feeds[-1]].notes(), cuts):
+        for batch in self._unreplayed(inboxes[self.feeds[-1]].notes(), cuts):
             for feed, inbox in inboxes.items():
-                arrival = "logged_at" if feed == "run_event" else "partition_ts"
-                rows = self.tables.declared(feed).where(within(arrival, batch.period))
-                inbox.write(rows, notes=batch.notes)
-            with using_settings(self.tables.spark, _REPLAY_SETTINGS):
-                query = self.start(self.output.path("inbox"))
-            query.awaitTermination()
+                inbox.write(batch.rows[feed], notes=batch.notes)
+            self.start(self.output.path("inbox")).awaitTermination()
         return self.read()
 
-    def _state_settings(self, partitions: int | None) -> dict[str, str | int]:
-        if not self.stateful:
-            return {}
-        spark = self.tables.spark
-        # Spark never merges small state partitions, so more than one per core only adds overhead.
-        one_per_core = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        return {
-            SHUFFLE_PARTITIONS: partitions or one_per_core,
-            _STATE_STORE: spark.conf.get(_STATE_STORE, _ON_DISK_STATE),
-        }
+    def _unreplayed(self, notes: Notes, cuts: Sequence[datetime]) -> Iterator[Batch]:
+        return pending_batches({feed: self.tables[feed] for feed in self.feeds}, notes, cuts)
+
+    def _first_arrivals(
+        self, name: str, rows: DataFrame, batch_id: int, keys: Sequence[str], clock: str
+    ) -> DataFrame:
+        """The rows that no earlier batch brought, by the named :class:`Ledger`."""
+        rows = rows.withColumn("week", week_of(clock))
+        path, schema = self.output.path(name), rows.schema.toDDL()
+        ledger = Ledger(self.tables.spark, path, schema, keys, clock, folders=["week"])
+        return ledger.first_arrivals(rows, batch_id)
 
     def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_stages(self.tables.spark):

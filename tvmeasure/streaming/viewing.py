@@ -7,17 +7,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tvmeasure.functions.times import DAY, HOUR, day_of, on_dates
+from tvmeasure.functions.times import DAY, HOUR, MINUTE, day_of, on_dates, tick
 from tvmeasure.operators.attribution import last_touch
-from tvmeasure.operators.feeds import impression_rows, union_all
+from tvmeasure.operators.feeds import impression_rows, is_very_late, union_all
 from tvmeasure.operators.sessions import AppUse, long_sessions, with_products
+from tvmeasure.operators.skew import lookup_join
 from tvmeasure.operators.universe import SOURCE_FEEDS, SOURCES, country_sightings, signals
 from tvmeasure.sources.scratch import stage
-from tvmeasure.sources.storage import KeyedTable
+from tvmeasure.sources.storage import KeyedTable, MergedTable
 from tvmeasure.sources.tables import Tables
 from tvmeasure.streaming.ledger import Ledger
 from tvmeasure.streaming.live_table import LiveTable
-from tvmeasure.streaming.watermarks import distinct_per_slot
 
 
 class UniverseGrowth(LiveTable):
@@ -26,9 +26,9 @@ class UniverseGrowth(LiveTable):
     name = "live_universe_growth"
     feeds = SOURCE_FEEDS
 
-    def members(self) -> KeyedTable:
+    def members(self) -> MergedTable:
         """Each country's ids with their ``entry_time`` and the position of its source."""
-        return self.output.keyed_table("members", ["country", "audience_id"])
+        return self.output.merged_table("members", self._earliest)
 
     def changes(self, arrivals: Tables) -> DataFrame:
         return signals(arrivals, self.scope).drop("ad_id")
@@ -37,7 +37,7 @@ class UniverseGrowth(LiveTable):
         source_no = F.array_position(F.lit(list(SOURCES)), F.col("source"))
         seen = country_sightings(batch, self.tables["identity_map"], source_no=source_no)
         entries = self._earliest(seen.withColumnRenamed("first_seen", "entry_time"))
-        self.members().merge(entries, self._earliest)
+        self.members().upsert(entries)
 
     @staticmethod
     def _earliest(entries: DataFrame) -> DataFrame:
@@ -61,32 +61,24 @@ class SlidingAppUsage(LiveTable):
     feeds = ("app_session",)
     _SESSION = ("device_key", "app_id", "start_ts", "end_ts")
 
-    def _totals(self) -> KeyedTable:
-        return self.output.keyed_table("usage_totals", ["product_name", "period_start"])
+    def _totals(self) -> MergedTable:
+        return self.output.merged_table("usage_totals", self._add_up)
 
     def changes(self, arrivals: Tables) -> DataFrame:
         sessions = long_sessions(arrivals["app_session"].dropna(subset=self._SESSION))
-        end_date = day_of("end_ts").alias("end_date")
-        return sessions.select(*self._SESSION, "session_minutes", end_date)
+        return sessions.select(*self._SESSION, "session_minutes")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._totals().notes().get("batch_id") == batch_id:
             return
-        fresh = Ledger(
-            self.tables.spark,
-            self.output.path("sessions"),
-            batch.schema.toDDL(),
-            keys=self._SESSION,
-            clock="end_ts",
-            folders=["end_date"],
-        ).first_arrivals(batch, batch_id)
+        fresh = self._first_arrivals("sessions", batch, batch_id, self._SESSION, "end_ts")
         added = (
             with_products(fresh, self.tables["app_catalog"])
             .withColumn("period", F.window("end_ts", "24 hours", "6 hours"))
             .groupBy("product_name", F.col("period.start").alias("period_start"))
             .agg(F.count("*").alias("sessions"), F.sum("session_minutes").alias("total_minutes"))
         )
-        self._totals().merge(added, self._add_up, {"batch_id": batch_id})
+        self._totals().upsert(added, {"batch_id": batch_id})
 
     @staticmethod
     def _add_up(totals: DataFrame) -> DataFrame:
@@ -98,56 +90,81 @@ class SlidingAppUsage(LiveTable):
 
 
 class TvVisits(LiveTable):
-    """Each device's launches grouped into visits. Files must come in load order.
+    """Each device's launches grouped into visits, without the launches that are very late.
 
-    The stream keeps one row per device and slot. A slot is as long as the gap that ends a
-    visit, so it lies within one visit, and reading joins neighbouring slots. A late launch thus
-    merges two visits without taking anything back, and visits still under way are included.
+    A batch rewrites only the visits of its own devices near its own launches. When a late launch
+    joins a visit to an earlier start, the row under the old start is kept with no launches.
     """
 
     name = "live_tv_visits"
     feeds = ("app_open",)
-    stateful = True
     gap = timedelta(minutes=30)
 
-    def _slots(self) -> KeyedTable:
-        return self.output.keyed_table("launch_slots", ["device_key", "slot_start"])
+    def _visits(self) -> KeyedTable:
+        return self.output.keyed_table("visits", ["device_key", "visit_start"])
 
     def changes(self, arrivals: Tables) -> DataFrame:
-        launches = arrivals["app_open"].where(F.isnotnull("device_key"))
-        return (
-            distinct_per_slot(launches, self.gap, "device_key", "app_id", "event_ts")
-            .groupBy("device_key", "slot", "slot_start")
+        launches = arrivals["app_open"].where(F.isnotnull("device_key") & ~is_very_late())
+        return launches.select("device_key", "app_id", "event_ts")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        visits = self._visits()
+        if visits.notes().get("batch_id") == batch_id:
+            return
+        # A slot as long as the gap lies within one visit, which leaves even a busy device few rows.
+        slots = (
+            self._first_arrivals("launches", batch, batch_id, batch.columns, "event_ts")
+            .groupBy("device_key", tick("event_ts", self.gap).alias("slot"))
             .agg(
-                F.min("event_ts").alias("first_launch"),
+                F.min("event_ts").alias("visit_start"),
                 F.max("event_ts").alias("last_launch"),
                 F.count("*").alias("launches"),
                 F.collect_set("app_id").alias("app_ids"),
             )
             .drop("slot")
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._slots().upsert(batch)
-
-    def read(self) -> DataFrame:
-        of_device = Window.partitionBy("device_key").orderBy("slot_start")
-        goes_on = F.col("first_launch") <= F.lag("last_launch").over(of_device) + self.gap
-        once_per_slot = F.coalesce("position", F.lit(0)) == 0
+        if visits.exists():
+            slots = stage(slots)
+            stored = self._near(slots)
+            joined = stage(self._joined(slots.unionByName(stored)))
+            absorbed = stored.join(joined, ["device_key", "visit_start"], "left_anti")
+            changed = joined.unionByName(absorbed.withColumn("launches", F.lit(0)))
+        else:
+            changed = self._joined(slots)
+        changed = changed.withColumn("last_minute", tick("last_launch", MINUTE))
+        visits.upsert(changed.sortWithinPartitions("last_minute"), {"batch_id": batch_id})
+
+    def _near(self, slots: DataFrame) -> DataFrame:
+        """The stored visits that the slots may extend. A visit's end only ever moves on."""
+        reach = slots.groupBy("device_key").agg(
+            (F.min("visit_start") - self.gap).alias("earliest"),
+            (F.max("last_launch") + self.gap).alias("latest"),
+        )
+        (first_minute,) = slots.agg(tick(F.min("visit_start") - self.gap, MINUTE)).first()
+        recent = self._visits().read(where=F.col("last_minute") >= F.lit(first_minute))
+        near = recent.join(reach, "device_key")
+        return near.where("last_launch >= earliest AND visit_start <= latest").select(slots.columns)
+
+    def _joined(self, parts: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("device_key").orderBy("visit_start")
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        goes_on = F.col("visit_start") <= F.max("last_launch").over(before) + self.gap
         return (
-            self._slots()
-            .read()
-            .withColumn("opens_visit", F.when(goes_on, None).otherwise(F.col("first_launch")))
-            .withColumn("visit_start", F.max("opens_visit").over(of_device))
-            .select("*", F.posexplode_outer("app_ids").alias("position", "app_id"))
+            parts.withColumn("opening", F.when(goes_on, None).otherwise(F.col("visit_start")))
+            .withColumn("visit_start", F.max("opening").over(in_order))
             .groupBy("device_key", "visit_start")
             .agg(
                 F.max("last_launch").alias("last_launch"),
-                F.sum(F.when(once_per_slot, F.col("launches"))).alias("launches"),
-                F.count_distinct("app_id").alias("apps"),
+                F.sum("launches").alias("launches"),
+                F.array_distinct(F.flatten(F.collect_list("app_ids"))).alias("app_ids"),
             )
         )
 
+    def read(self) -> DataFrame:
+        visits = self._visits().read().where(F.col("launches") > 0)
+        apps = F.size("app_ids").cast("bigint").alias("apps")
+        return visits.select("device_key", "visit_start", "last_launch", "launches", apps)
+
 
 class ExposedConversions(LiveTable):
     """The conversions within an hour of an impression, whichever of the two arrived first."""
@@ -187,13 +204,16 @@ class ExposedConversions(LiveTable):
         # An ad can count for a conversion after midnight, which then needs both days' ads.
         arrived = timeline.add(events, batch_id)
         affected = arrived | {day + DAY for day in arrived if day < date.max}
-        nearby = timeline.read(affected | {day - DAY for day in affected if day > date.min})
-        to_match = (
-            nearby.where(~is_ad & on_dates("event_date", affected))
-            .join(events.select("audience_id").distinct(), "audience_id", "left_semi")
-            .select("audience_id", F.col("event_ts").alias("use_time"))
-        )
-        matched = last_touch(nearby.where(is_ad).select(*touch), stage(to_match), HOUR)
+        dates = affected | {day - DAY for day in affected if day > date.min}
+        at, earliest, latest = F.col("event_ts"), F.col("earliest"), F.col("latest")
+        extent = (F.min(at).alias("earliest"), (F.max(at) + HOUR).alias("latest"))
+        minutes = events.agg(*extent).select(tick(earliest - HOUR, MINUTE), tick(latest, MINUTE))
+        recent = timeline.read(dates).where(F.col("clock_minute").between(*minutes.first()))
+        nearby = lookup_join(recent, events.groupBy("audience_id").agg(*extent), "audience_id")
+        nearby = stage(nearby.where(at.between(earliest - HOUR, latest)))
+        to_match = nearby.where(~is_ad & (at >= earliest) & on_dates("event_date", affected))
+        uses = to_match.select("audience_id", at.alias("use_time"))
+        matched = last_touch(nearby.where(is_ad).select(*touch), uses, HOUR)
         found = matched.where(F.col("touches") > 0).withColumnRenamed("touches", "impressions")
         self._matches().upsert(found.drop("lag_seconds"))
 
