@@ -59,10 +59,9 @@ def test_removal_effects_match_solving_the_chain_per_seller(request, spark, tabl
     assert found == solved_without_each_seller(journeys)
 
 
-@pytest.mark.parametrize("max_dense_sellers", [0, 10])
-def test_matrix_and_joins_give_the_same_effects(spark, max_dense_sellers):
+def test_effects_of_loops_and_of_sellers_that_stand_alone(spark):
     journeys = [("abab", True), ("bbc", False), ("ca", True), ("d", True), ("e", False)]
-    effects = removal_effects(steps_of(spark, journeys), max_dense_sellers)
+    effects = removal_effects(steps_of(spark, journeys))
     assert rows_of(effects) == solved_without_each_seller(journeys)
 
 

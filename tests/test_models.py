@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, close_to, defined, rows_of, tables_of
+from tests.support import at, close_to, defined, frame, rows_of, tables_of
 from tvmeasure import Scope, Tables
+from tvmeasure.models import control_weights, logistic
+from tvmeasure.models.block_inverse import later_visits
 from tvmeasure.models.recommendations import recommend
-from tvmeasure.operators.sessions import SESSION_COLUMNS, AppUse
+from tvmeasure.operators.sessions import SESSION_COLUMNS
 from tvmeasure.plans.audiences import jobs as audiences
 from tvmeasure.plans.delivery import jobs as delivery
 
@@ -98,15 +100,40 @@ def test_recommendations_beat_the_most_popular_apps(spark, medium):
     assert hits > 1.15 * popular_hits
 
 
-def test_matrix_and_joins_score_every_eligible_product_alike(spark, awkward):
-    users = AppUse(Tables.open(spark, awkward)).sessions("product_name", "audience_id")
-    by_matrix, by_joins = (
-        rows_of(recommend(users, 99, limit).drop("pick_no")) for limit in (1000, 0)
-    )
-    assert by_joins == close_to(by_matrix)
-    used = set(rows_of(users, "audience_id", "product_name"))
-    eligible = {(tv, product) for tv, _ in used for _, product in used} - used
-    assert {row[:2] for row in by_matrix} == eligible
+@pytest.mark.parametrize(("products", "picks"), [(12, 99), (1500, 5)])
+def test_picks_are_the_best_of_all_products(spark, products, picks):
+    chance, uses = np.random.default_rng(1), np.zeros((600, products), bool)
+    uses[np.arange(products) % 600, np.arange(products)] = True
+    uses[np.arange(1800) % 600, (products * chance.random(1800) ** 4).astype(int)] = True
+    users, popularity = uses.sum(axis=0)[:, None], uses.mean(axis=0)
+    weights = np.maximum(uses.T.astype(float) @ uses - 0.5 * users * popularity, 0) / (users + 10)
+    scores = np.where(uses, -1, popularity + uses @ weights)
+
+    pairs = frame(spark, "audience_id int, product_name int", np.argwhere(uses).tolist())
+    picked = to_pandas(recommend(pairs, picks)).sort_values(["audience_id", "pick_no"])
+    best = -np.sort(-scores)[:, :picks]
+    assert picked.score.to_numpy() == pytest.approx(best[best >= 0])
+    assert picked.score.to_numpy() == pytest.approx(scores[picked.audience_id, picked.product_name])
+
+
+@pytest.mark.parametrize(("states", "tile_states"), [(7, 2), (2100, 1000)])
+def test_tiled_elimination_equals_the_inverse(spark, states, tile_states):
+    chance, steps = np.random.default_rng(2), np.zeros((states, states))
+    steps[np.arange(3 * states) % states, chance.integers(0, states, 3 * states)] = 0.3
+    moves = [(origin, target, 0.3) for origin, target in np.argwhere(steps).tolist()]
+    moves = frame(spark, "origin long, target long, value double", moves)
+    visits, found = to_pandas(later_visits(moves, spark.range(states), tile_states)), np.eye(states)
+    found[visits.origin, visits.target] += visits.value
+    assert np.allclose(found, np.linalg.inv(np.eye(states) - steps), atol=1e-12)
+
+
+def test_fits_report_that_they_have_not_converged(spark, monkeypatch):
+    monkeypatch.setattr(control_weights, "_MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        control_weights.ridge_logistic(np.ones((1, 1)), np.array([1.0]), np.array([99.0]))
+    monkeypatch.setattr(logistic, "_MAX_STEPS", 1)
+    with pytest.warns(UserWarning, match="not converged"):
+        logistic.LogisticModel.fit(spark.range(20), F.array(F.col("id") * 1.0), F.col("id") > 5)
 
 
 @pytest.mark.parametrize(

@@ -138,6 +138,12 @@ def test_client_report_does_not_resume_from_other_parameters(spark, awkward, out
     assert_as_defined(all_deals, awkward, "deal_report_run")
 
 
+def test_client_report_does_not_resume_from_another_source(spark, awkward, empty, out):
+    with stop_before_commit("deal_qualifiers"), pytest.raises(Stopped):
+        deal_report_run(spark, empty, output=out.folder)
+    assert_as_defined(deal_report_run(spark, awkward, output=out.folder), awkward, "deal_report_run")
+
+
 def test_client_report_writes_nothing_when_an_input_is_wrong(spark, awkward, out):
     tables = Tables.open(spark, awkward)
     broken = tables.using(app_open=tables["app_open"].drop("device_key"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
 from tvmeasure.functions.times import instant
-from tvmeasure.operators import skew
+from tvmeasure.operators import overlap, skew
 from tvmeasure.operators.audiences import top_share
 from tvmeasure.operators.overlap import shared_members
 from tvmeasure.operators.skew import HOT_KEY_ROWS, HotKeys, fan_out_join, skew_join
@@ -88,7 +88,20 @@ def test_fan_out_spreads_a_single_key(plain):
     left, right = (plain.range(200).select(F.lit(1), "id").toDF("key", name) for name in "ab")
     joined = fan_out_join(left, right, ["key"])
     assert joined.distinct().count() == joined.count() == 200 * 200
-    assert largest_task_share(joined) < 0.25
+    assert largest_task_share(joined) < 1 / 20
+
+
+def test_fan_out_copies_only_the_large_keys(plain):
+    left = plain.range(3000).selectExpr("if(id < 2, 0, id) AS key", "id AS a")
+    right = plain.range(6000).selectExpr("if(id < 3000, id, 0) AS key", "id AS b")
+    joined = fan_out_join(left, right, ["key"])
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    assert largest_task_share(joined.where("key = 0")) < 0.2
+
+
+def test_pieces_of_a_hot_key_do_not_grow_with_the_table(events, monkeypatch):
+    monkeypatch.setattr(skew, "_HOT_SHARE", 0.9)
+    assert list(HotKeys.find(events, "key").pieces_by_bucket.values()) == [3]
 
 
 @pytest.mark.parametrize("backwards", [False, True])
@@ -120,7 +133,9 @@ def test_burst_at_a_single_instant_is_spread_too(plain):
     assert largest_task_share(counted) < 0.2
 
 
-def test_shared_members_match_set_intersections(plain):
+@pytest.mark.parametrize("cells", [overlap._MAX_CELLS, 500])
+def test_shared_members_match_set_intersections(plain, monkeypatch, cells):
+    monkeypatch.setattr(overlap, "_MAX_CELLS", cells)
     audiences = {item: {m for m in range(12) if (item * m + item) % 29 < 2} for item in range(700)}
     rows = [(item, member) for item, members in audiences.items() for member in members]
     counts = ((a, b, len(audiences[a] & audiences[b])) for a, b in combinations(audiences, 2))

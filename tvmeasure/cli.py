@@ -14,6 +14,7 @@ from tvmeasure.scope import ORDER_VERSIONS, Scope
 from tvmeasure.session import build_session
 from tvmeasure.sources.scratch import temporary_stages
 from tvmeasure.sources.storage import Output
+from tvmeasure.sources.tables import Tables
 from tvmeasure.sources.webhook import Webhook
 
 
@@ -71,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--source", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder for the job's tables")
+        command.add_argument("--landed", help="read the feeds from feed_partition_load's output")
         parameters = inspect.signature(job).parameters
         options = {option: rules for option, rules in _JOB_OPTIONS.items() if option in parameters}
         if "scope" in parameters:
@@ -93,6 +95,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["output"] = folder
 
     spark = build_session(f"tvmeasure {name}")
+    if landed := options.pop("landed", None):
+        source = Tables.open(spark, source).with_landed_feeds(landed)
     result = Output(spark, folder).table(f"results/{name}")
     with temporary_stages(spark):
         result.write(job(spark, source, **options))

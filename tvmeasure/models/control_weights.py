@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvmeasure.operators.identity import audience_hardware
-from tvmeasure.operators.lift import LiftStudy, unexposed, unexposed_converters
+from tvmeasure.operators.lift import LiftStudy, exposed_totals, unexposed
 from tvmeasure.session import shuffle_partitions
 from tvmeasure.sources.scratch import stage
 
 RAKING_TRAITS = ("model_year", "screen_inches")
 RAKING_PASSES = 20
 
+_HABITS = ("earlier_sessions", "prior_user")
+
 _NEWTON_TOLERANCE = 1e-11
 _MAX_NEWTON_STEPS = 200
 
@@ -78,32 +80,51 @@ def ridge_logistic(features: np.ndarray, successes: np.ndarray, trials: np.ndarr
         largest_move = np.abs(features @ step).max()
         coefficients -= step / max(1.0, largest_move)
         if largest_move < _NEWTON_TOLERANCE:
-            break
-    return coefficients
+            return coefficients
+    raise ArithmeticError(f"the model had not converged after {_MAX_NEWTON_STEPS} steps")
+
 
+def _habit_numbers(cells: pa.Table) -> np.ndarray:
+    return 2 * cells["earlier_sessions"].to_numpy() + cells["prior_user"].to_numpy()
 
-def _reweight(cells: pa.Table) -> pa.Table:
-    cell = {name: cells[name].to_numpy().astype(float) for name in cells.column_names}
-    features = np.column_stack(
-        [np.ones(len(cells)), np.log1p(cell["earlier_sessions"]), cell["prior_user"]]
+
+def _reweight(exposed: pa.Table, population: pa.Table) -> pa.Table:
+    """One deal's rates from its exposed cells; no row if nobody is left as a control."""
+    cells = population.filter(pc.equal(population["qualifier"], exposed["qualifier"][0]))
+    places = np.searchsorted(_habit_numbers(cells), _habit_numbers(exposed))
+    reach, converted = (
+        np.bincount(places, exposed[name].to_numpy(), len(cells))
+        for name in ("reach", "exposed_converters")
     )
-    odds = np.exp(features @ ridge_logistic(features, cell["reach"], cell["universe"]))
-    return pa.table(
-        {
-            "deal_id": cells["deal_id"][:1],
-            "reach": [int(cell["reach"].sum())],
-            "exposed_rate": [cell["exposed_converters"].sum() / cell["reach"].sum()],
-            "control_rate": [(odds @ cell["unexposed_converters"]) / (odds @ cell["unexposed"])],
-        }
+    sessions, prior_user, universe, converters = (
+        cells[name].to_numpy().astype(float) for name in (*_HABITS, "universe", "converters")
     )
+    features = np.column_stack([np.ones(len(cells)), np.log1p(sessions), prior_user])
+    odds = np.exp(features @ ridge_logistic(features, reach, universe))
+    control = odds @ (universe - reach)
+    rates = {
+        "deal_id": exposed["deal_id"][:1],
+        "reach": [int(reach.sum())],
+        "exposed_rate": [converted.sum() / reach.sum()],
+        "control_rate": [odds @ (converters - converted) / (control or 1)],
+    }
+    return pa.table(rates).filter([bool(control)])
 
 
 def propensity_weighted_rates(study: LiftStudy) -> DataFrame:
     """Per deal, the exposed conversion rate against a control weighted by its odds of exposure."""
-    cells = study.cell_counts(study.prior_use(), ["earlier_sessions", "prior_user"])
-    rates = _fit_each_deal(
-        cells.withColumn("unexposed_converters", unexposed_converters()),
-        _reweight,
-        "deal_id bigint, reach bigint, exposed_rate double, control_rate double",
+    panel = study.prior_use()
+    # The universes' cells are the same for all deals and travel with the fit. They are few: n
+    # different session counts take n * (n - 1) / 2 sessions, and each has at most four cells.
+    population = study.population(panel, *_HABITS).toArrow()
+    population = population.sort_by([(name, "ascending") for name in _HABITS])
+    rates = (
+        exposed_totals(study.exposure(panel), "qualifier", *_HABITS)
+        .repartition(shuffle_partitions(panel.sparkSession), "deal_id")
+        .groupBy("deal_id")
+        .applyInArrow(
+            lambda exposed: _reweight(exposed, population),
+            "deal_id bigint, reach bigint, exposed_rate double, control_rate double",
+        )
     )
     return rates.withColumn("rate_ratio", F.try_divide("exposed_rate", "control_rate"))

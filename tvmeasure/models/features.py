@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvmeasure.functions.times import within
+from tvmeasure.operators.deals import DealBook
 from tvmeasure.operators.feeds import impressions, loaded_in, union_all
 from tvmeasure.operators.sessions import SESSION_COLUMNS, AppUse, product_genres
 from tvmeasure.operators.skew import lookup_join
@@ -24,11 +25,22 @@ APP, PEER_APP, OTHER_APP, IMPRESSION, SIGHTING = "app", "peer_app", "other_app",
 COUNTED_KINDS = (APP, PEER_APP, OTHER_APP, IMPRESSION)
 
 
-def activity(tables: Tables, scope: Scope) -> DataFrame:
+def _ads(tables: Tables, scope: Scope, period: Period) -> DataFrame:
+    delivery = loaded_in(tables["ad_delivery"], period)
+    if scope.deals is None:
+        delivery = delivery.withColumn("for_deal", F.lit(True))
+    else:
+        chosen = DealBook(tables, scope).campaigns.selectExpr("campaign_id", "true AS for_deal")
+        delivery = lookup_join(delivery, chosen.distinct(), "campaign_id", how="left")
+    return impressions(delivery, "audience_id", "partition_ts", "for_deal")
+
+
+def activity(tables: Tables, scope: Scope, ads_since: datetime) -> DataFrame:
     """``audience_id``, ``kind`` and ``partition_ts`` of what TVs did up to the window's end.
 
     Of a TV's sightings only the first and last are certain to be included, which is enough to
-    tell whether it was known by some moment and whether it is in the window's universe.
+    tell whether it was known by some moment and whether it is in the window's universe. Its
+    impressions are included from ``ads_since``, and those of the scope's deals ``for_deal``.
     """
     history = Period(end=scope.end)
     genres = product_genres(tables["app_catalog"])
@@ -39,17 +51,16 @@ def activity(tables: Tables, scope: Scope) -> DataFrame:
         .otherwise(OTHER_APP)
     )
     sessions = AppUse(tables).in_scope(scope, *SESSION_COLUMNS, "partition_ts", period=history)
-    ads = impressions(loaded_in(tables["ad_delivery"], history), "audience_id", "partition_ts")
-    in_country = signals(tables, scope, history).where(F.col("country") == scope.country)
+    in_country = signals(tables, scope, history, scope.country)
     seen = sightings(in_country, tables["identity_map"]).withColumn(
         "partition_ts", F.explode(F.array("first_seen", "last_seen"))
     )
     parts = [
         lookup_join(sessions, genres.select("product_name", kind.alias("kind")), "product_name"),
-        ads.withColumn("kind", F.lit(IMPRESSION)),
+        _ads(tables, scope, Period(ads_since, scope.end)).withColumn("kind", F.lit(IMPRESSION)),
         seen.withColumn("kind", F.lit(SIGHTING)),
     ]
-    rows = union_all(part.select("audience_id", "kind", "partition_ts") for part in parts)
+    rows = union_all(parts).select("audience_id", "kind", "partition_ts", "for_deal")
     return rows.where(F.isnotnull("audience_id"))
 
 
@@ -64,8 +75,12 @@ def features_at(moment: datetime, kinds: tuple[str, ...] = COUNTED_KINDS) -> Col
     return F.array(*[F.log1p(count_of(kind, period)) for kind in kinds for period in periods])
 
 
-def per_id(tables: Tables, scope: Scope, **aggregates: Column) -> DataFrame:
-    """Per id, the given aggregates of its activity and whether it is ``in_universe``."""
+def per_id(tables: Tables, scope: Scope, earliest: datetime, **aggregates: Column) -> DataFrame:
+    """Per id, the given aggregates of its activity and whether it is ``in_universe``.
+
+    ``earliest`` is the first moment for which the aggregates ask :func:`features_at`.
+    """
     aggregates["in_universe"] = count_of(SIGHTING, scope.window) > 0
     columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return stage(activity(tables, scope).groupBy("audience_id").agg(*columns))
+    rows = activity(tables, scope, ads_since=earliest - max(SPANS.values()))
+    return stage(rows.groupBy("audience_id").agg(*columns))

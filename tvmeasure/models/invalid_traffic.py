@@ -93,7 +93,7 @@ def _seller_scores(hourly: DataFrame, ids: DataFrame) -> DataFrame:
     ads, identified = F.col("impressions"), sum_where(F.isnotnull("audience_id"), "impressions")
 
     def mean(name: str) -> Column:
-        return F.coalesce(F.try_divide(F.sum(ads * F.col(name)), identified), F.lit(0.0))
+        return F.try_divide(F.sum(ads * F.col(name)), identified)
 
     return (
         hourly.where(F.isnotnull("seller_id"))
@@ -114,7 +114,8 @@ def traffic_scores(tables: Tables) -> DataFrame:
 
     A seller's signs and score are those of its viewers, averaged over its ``identified``
     impressions, and ``flagged_share`` is the part of these that went to flagged ids. A seller
-    that identifies few viewers is thus barely vouched for by a low score.
+    that identifies few viewers is thus barely vouched for by a low score, and one that identifies
+    none has no score or verdict.
     """
     when = (day_of("event_ts").alias("day"), F.hour("event_ts").alias("hour"))
     hourly = stage(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,6 +16,8 @@ from tvmeasure.sources.storage import Table
 # Scores are ranked on a grid this fine, which bounds the rows behind the area under the curve.
 _SCORE_STEPS = 100_000
 
+_MAX_STEPS = 200
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -36,7 +39,9 @@ class LogisticModel:
         vectors = examples.select(
             array_to_vector("features").alias("features"), F.col("label").cast("double")
         )
-        fitted = LogisticRegression(regParam=1 / size, maxIter=50, tol=1e-5).fit(vectors)
+        fitted = LogisticRegression(regParam=1 / size, maxIter=_MAX_STEPS, tol=1e-5).fit(vectors)
+        if fitted.summary.totalIterations >= _MAX_STEPS:
+            warnings.warn(f"the model had not converged after {_MAX_STEPS} steps", stacklevel=2)
         return cls(float(fitted.intercept), tuple(map(float, fitted.coefficients)))
 
     @classmethod
@@ -58,7 +63,10 @@ class LogisticModel:
 
 
 def quality(scored: DataFrame, score: str, outcome: str) -> DataFrame:
-    """One row with the area under the ROC curve and the squared error against a constant's."""
+    """One row with the area under the ROC curve and the squared error against a constant's.
+
+    The area is approximate: scores that agree to five decimal places count as tied.
+    """
     hit = F.col(outcome).cast("int")
     steps = scored.groupBy(F.floor(F.col(score) * _SCORE_STEPS).alias("step")).agg(
         F.sum(hit).alias("positives"),

@@ -7,57 +7,15 @@ from s, so a single N gives every seller's removal effect.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tvmeasure.functions.measures import sum_where
+from tvmeasure.models.block_inverse import later_visits
 from tvmeasure.sources.scratch import stage
 
-# Up to this many sellers one task inverts the transition matrix (32 MB of doubles).
-MAX_DENSE_SELLERS = 2000
-
-# Journeys still under way with less than this probability no longer change a double.
-_NEGLIGIBLE = 1e-16
-
-
-def _invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    if not parts:
-        return
-    moves = pd.concat(parts)
-    codes, sellers = pd.factorize(pd.concat([moves["origin"], moves["target"]]))
-    system = np.eye(len(sellers))
-    system[tuple(codes.reshape(2, -1))] -= moves["value"].to_numpy()
-    later = np.linalg.inv(system) - np.eye(len(sellers))
-    origin, target = np.nonzero(later)
-    yield pd.DataFrame(
-        {"origin": sellers[origin], "target": sellers[target], "value": later[origin, target]}
-    )
-
-
-def _summed(entries: DataFrame) -> DataFrame:
-    return stage(entries.groupBy("origin", "target").agg(F.sum("value").alias("value")))
-
-
-def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    terms = left.toDF("origin", "via", "a").join(right.toDF("via", "target", "b"), "via")
-    return terms.select("origin", "target", (F.col("a") * F.col("b")).alias("value"))
-
-
-def _later_visits_by_doubling(moves: DataFrame) -> DataFrame:
-    """Sum the powers of the transition matrix with joins, doubling the steps covered each time."""
-    visits = power = _summed(moves)
-    while not power.where(F.col("value") > _NEGLIGIBLE).isEmpty():
-        visits = _summed(visits.union(_product_terms(visits, power)))
-        power = _summed(_product_terms(power, power))
-    return visits
-
 
-def removal_effects(journeys: DataFrame, max_dense_sellers: int = MAX_DENSE_SELLERS) -> DataFrame:
+def removal_effects(journeys: DataFrame) -> DataFrame:
     """Per seller of ``journey_steps``, its ``paths`` and the share of conversions that need it."""
     journeys = stage(journeys)
     converted, steps = F.col("converted"), F.col("steps")
@@ -83,15 +41,12 @@ def removal_effects(journeys: DataFrame, max_dense_sellers: int = MAX_DENSE_SELL
         .join(sellers, F.col("origin") == F.col("seller"))
         .select("origin", "target", (steps / F.col("visits")).alias("value"))
     )
-    seller_count, conversions = sellers.agg(F.count("*"), F.sum("conversions")).first()
-    if seller_count <= max_dense_sellers:
-        later_visits = moves.repartition(1).mapInPandas(_invert, moves.schema)
-    else:
-        later_visits = _later_visits_by_doubling(moves)
+    (conversions,) = sellers.agg(F.sum("conversions")).first()
 
     converts_here = F.col("conversions") / F.col("visits")
     onward = (
-        later_visits.join(sellers, F.col("target") == F.col("seller"))
+        later_visits(moves, sellers.select("seller"))
+        .join(sellers, F.col("target") == F.col("seller"))
         .groupBy(F.col("origin").alias("seller"))
         .agg(
             F.sum(F.col("value") * converts_here).alias("converts_later"),

@@ -6,16 +6,12 @@ the share of that product's users who use it too, less part of what chance would
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvmeasure.operators.feeds import union_all
-from tvmeasure.operators.overlap import incidence_matrix, shared_members
-from tvmeasure.operators.skew import HotKeys, skew_join
+from tvmeasure.operators.overlap import shared_members
+from tvmeasure.operators.skew import lookup_join
 from tvmeasure.sources.scratch import stage
 
 # Imaginary users added to every product, so that one with few users says little about others.
@@ -24,11 +20,6 @@ SHRINKAGE_USERS = 10
 # How much of a product's general popularity is discounted when another product points to it.
 POPULARITY_DISCOUNT = 0.5
 
-# Up to this many products the weights go to every task as one matrix (8 MB of doubles).
-MAX_DENSE_PRODUCTS = 1000
-
-_PICKS_SCHEMA = "audience_id string, pick_no int, product_name string, score double"
-
 
 def _weights(users: DataFrame, products: DataFrame) -> DataFrame:
     """The ``weight`` that having ``used`` one product lends to another ``product_name``."""
@@ -44,69 +35,17 @@ def _weights(users: DataFrame, products: DataFrame) -> DataFrame:
         .join(products.select("product_name", "users").toDF("used", "its_users"), "used")
         .join(products, "product_name")
         .withColumn("weight", excess / (F.col("its_users") + SHRINKAGE_USERS))
-        .select("used", "product_name", "weight")
+        .where(F.col("weight") > 0)
+        .select("used", "product_name", "popularity", "weight")
     )
 
 
-def _pick_by_matrix(users: DataFrame, products: DataFrame, picks: int) -> DataFrame:
-    popularity = products.toArrow().to_pandas().set_index("product_name")["popularity"].sort_index()
-    names = popularity.index
-    entries = _weights(users, products).toArrow().to_pandas()
-    weights = np.zeros((len(names), len(names)))
-    cells = names.get_indexer(entries["used"]), names.get_indexer(entries["product_name"])
-    weights[cells] = entries["weight"]
-
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            items, incidence = incidence_matrix(batch["used"].to_numpy())
-            used = names.get_indexer(items)
-            scores = popularity.to_numpy() + incidence.T @ weights[used]
-            item, user = np.nonzero(incidence)
-            scores[user, used[item]] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :picks]
-            user, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            yield pd.DataFrame(
-                {
-                    "audience_id": batch["audience_id"].to_numpy()[user],
-                    "pick_no": place + 1,
-                    "product_name": names[best[user, place]],
-                    "score": scores[user, best[user, place]],
-                }
-            )
-
-    baskets = users.groupBy("audience_id").agg(F.collect_set("product_name").alias("used"))
-    return baskets.mapInPandas(pick, _PICKS_SCHEMA)
-
-
-def _pick_by_joins(users: DataFrame, products: DataFrame, picks: int) -> DataFrame:
-    # The empty cue applies to everybody, and a product's own cue rules it out by a null weight.
-    own_cue, no_cue = F.array("product_name"), F.array().cast("array<string>")
-    evidence = union_all(
-        [
-            _weights(users, products).withColumn("cue", F.array("used")),
-            products.withColumns({"cue": no_cue, "weight": F.col("popularity")}),
-            products.withColumn("cue", own_cue),
-        ]
-    )
-    cues = users.select("audience_id", F.explode(F.array(own_cue, no_cue)).alias("cue"))
-    best_first = Window.partitionBy("audience_id").orderBy(F.desc("score"), "product_name")
-    return (
-        skew_join(cues.distinct(), evidence, HotKeys.find(cues, "cue"))
-        .groupBy("audience_id", "product_name")
-        .agg(F.sum("weight").alias("score"), F.bool_or(F.isnull("weight")).alias("ruled_out"))
-        .where(~F.col("ruled_out"))
-        .withColumn("pick_no", F.row_number().over(best_first))
-        .where(F.col("pick_no") <= picks)
-        .select("audience_id", "pick_no", "product_name", "score")
-    )
-
-
-def recommend(
-    users: DataFrame, picks: int = 5, max_dense_products: int = MAX_DENSE_PRODUCTS
-) -> DataFrame:
+def recommend(users: DataFrame, picks: int = 5) -> DataFrame:
     """Each id's ``picks`` best products among those that only other ids use.
 
-    ``users`` holds the distinct ``product_name`` and ``audience_id`` pairs.
+    ``users`` holds the distinct ``product_name`` and ``audience_id`` pairs. Only the products that
+    an id's own point to are scored for it, and enough of the most popular to fill its picks. No
+    other product could score higher.
     """
     users = stage(users)
     everyone = users.agg(F.count_distinct("audience_id")).scalar()
@@ -115,5 +54,28 @@ def recommend(
         .agg(F.count("*").alias("users"))
         .withColumn("popularity", F.col("users") / everyone)
     )
-    pick = _pick_by_matrix if products.count() <= max_dense_products else _pick_by_joins
-    return pick(users, products, picks)
+    depths = users.groupBy("audience_id").agg((F.count("*") + picks).cast("int").alias("depth"))
+    by_popularity = (F.desc("users"), F.asc("product_name"))
+    leaders = (
+        products.orderBy(*by_popularity)
+        .limit(depths.agg(F.max("depth")).first()[0] or 0)
+        .withColumn("rank", F.row_number().over(Window.orderBy(*by_popularity)))
+    )
+    ranks = depths.select("audience_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+    # With an id's rows in one task, their weights are added up before they are shuffled.
+    used = users.repartition("audience_id").withColumnRenamed("product_name", "used")
+    evidence = [
+        lookup_join(used, stage(_weights(users, products)), "used"),
+        lookup_join(ranks, leaders, "rank").withColumn("weight", F.lit(0.0)),
+        users.withColumn("own", F.lit(True)),
+    ]
+    best_first = Window.partitionBy("audience_id").orderBy(F.desc("score"), "product_name")
+    return (
+        union_all(evidence)
+        .groupBy("audience_id", "product_name")
+        .agg((F.max("popularity") + F.sum("weight")).alias("score"), F.count("own").alias("own"))
+        .where(F.col("own") == 0)
+        .withColumn("pick_no", F.row_number().over(best_first))
+        .where(F.col("pick_no") <= picks)
+        .select("audience_id", "pick_no", "product_name", "score")
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +13,8 @@ from tvmeasure.operators.sessions import product_genres
 from tvmeasure.operators.skew import lookup_join
 from tvmeasure.sources.scratch import stage
 
+_MAX_STEPS = 300
+
 
 def genre_profiles(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per id, its ``top_genre``, ``total_minutes`` and a map of its ``shares`` by genre."""
@@ -40,8 +44,11 @@ def assign_segments(profiles: DataFrame, segments: int = 6, seed: int = 1) -> Da
         return profiles.withColumn("segment", F.lit(0))
     shares = [F.coalesce(F.col("shares")[name], F.lit(0.0)) for name in names]
     points = profiles.withColumn("features", array_to_vector(F.array(*shares)))
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=1e-3, predictionCol="segment")
+    fitted = k_means.fit(points)
+    if fitted.summary.numIter >= _MAX_STEPS:
+        warnings.warn(f"the segments had not converged after {_MAX_STEPS} steps", stacklevel=2)
+    return fitted.transform(points).drop("features")
 
 
 def describe_segments(members: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvmeasure.functions.measures import stable_draw
+from tvmeasure.functions.times import within
 from tvmeasure.models.features import (
     APP,
     IMPRESSION,
@@ -37,6 +38,7 @@ def propensity_examples(tables: Tables, scope: Scope, as_of: datetime) -> DataFr
     return per_id(
         tables,
         scope,
+        min(rehearsal, as_of),
         known=count_of(SIGHTING, Period.before(as_of)) > 0,
         training_features=features_at(rehearsal),
         training_label=count_of(APP, Period.before(as_of, rehearsal)) > 0,
@@ -59,6 +61,7 @@ def likeness_to_users(tables: Tables, scope: Scope, as_of: datetime) -> DataFram
     ids = per_id(
         tables,
         scope,
+        as_of,
         features=features_at(as_of, (PEER_APP, OTHER_APP, IMPRESSION)),
         is_seed=count_of(APP, Period.before(as_of)) > 0,
     ).where("in_universe")
@@ -71,18 +74,20 @@ def likeness_to_users(tables: Tables, scope: Scope, as_of: datetime) -> DataFram
 def uplift(tables: Tables, scope: Scope) -> DataFrame:
     """Per universe id, its chance of converting with and without ads, and the difference.
 
-    The window is halved: ads in the first half are the treatment and use of the app in the
-    second the outcome, with habits before the window as features. One model is fitted to the
-    exposed TVs and one to the others. Exposure was not randomised, so the difference is causal
-    only as far as those habits explain who was shown ads.
+    The window is halved: ads of the scope's deals, or any ads if it names none, in the first half
+    are the treatment and use of the app in the second the outcome, with habits before the window as
+    features. One model is fitted to the exposed TVs and one to the others. Exposure was not
+    randomised, so the difference is causal only as far as those habits explain who was shown ads.
     """
     halfway = scope.start + (scope.end - scope.start) / 2
+    first_half = within("partition_ts", Period.before(halfway, scope.start))
     ids = (
         per_id(
             tables,
             scope,
+            scope.start,
             features=features_at(scope.start),
-            exposed=count_of(IMPRESSION, Period.before(halfway, scope.start)) > 0,
+            exposed=F.count_if(F.col("for_deal") & first_half) > 0,
             converted=count_of(APP, Period(halfway, scope.end)) > 0,
         )
         .where("in_universe")

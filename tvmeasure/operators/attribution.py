@@ -34,10 +34,13 @@ def _events(
     A conversion has its time in ``event_ts`` and no ``event_id``.
     """
     conversions = conversions.withColumnRenamed("use_time", "event_ts")
+    extent = (F.min("event_ts") - horizon).alias("earliest"), F.max("event_ts").alias("latest")
+    # As literals, the bounds of all conversions together filter the scan of the touches.
+    overall = conversions.agg(*[bound.cast("string") for bound in extent]).first()
+    bounds = (F.lit(bound).cast("timestamp_ntz") for bound in overall)
+    touches = touches.where(F.col("event_ts").between(*bounds))
     hot = HotKeys.find(union_all([touches, conversions]), "audience_id")
-    spans = conversions.groupBy("audience_id").agg(
-        (F.min("event_ts") - horizon).alias("earliest"), F.max("event_ts").alias("latest")
-    )
+    spans = conversions.groupBy("audience_id").agg(*extent)
     in_span = F.col("event_ts").between(F.col("earliest"), F.col("latest"))
     relevant = skew_join(touches, spans, hot).where(in_span).select(*touches.columns)
     return union_all([relevant, conversions]), hot

@@ -11,7 +11,7 @@ from tvmeasure.functions.delivery import is_served
 from tvmeasure.functions.measures import fields_of, nulls_greatest
 from tvmeasure.functions.times import instant
 from tvmeasure.operators.feeds import loaded_in
-from tvmeasure.operators.skew import HotKeys, lookup_join, skew_join
+from tvmeasure.operators.skew import HotKeys, fits_broadcast, lookup_join, skew_join
 from tvmeasure.scope import Period, Scope
 from tvmeasure.sources.scratch import stage
 from tvmeasure.sources.tables import Tables
@@ -114,7 +114,12 @@ def counted_campaigns(deals: DataFrame, tables: Tables) -> DataFrame:
 
 
 def join_on_campaign(rows: DataFrame, lookup: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Join rows derived from ``delivery`` to a lookup, splitting the campaigns that dominate it."""
+    """Join rows derived from ``delivery`` to a lookup by campaign.
+
+    Only if the lookup is too large to broadcast is ``delivery`` read for the campaigns to split.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), "campaign_id")
     return skew_join(rows, lookup, HotKeys.find(delivery, "campaign_id"))
 
 
@@ -169,8 +174,8 @@ class DealBook:
 
     @cached_property
     def campaigns(self) -> DataFrame:
-        """See :func:`counted_campaigns`."""
-        return counted_campaigns(self.deals, self.tables)
+        """See :func:`counted_campaigns`. Staged, because joins measure them first."""
+        return stage(counted_campaigns(self.deals, self.tables))
 
     @cached_property
     def delivery(self) -> DataFrame:
@@ -202,18 +207,19 @@ class DealBook:
             "deal_id", "campaign_id", "flight_id", "flight_name", "flight_start", "flight_end"
         )
 
-    def qualifiers(self) -> DataFrame:
+    def served_in_window(self) -> DataFrame:
+        """The ads served in the scope's window and country, dropped ones and repeats included."""
+        return loaded_in(self.delivery, self.scope.window, self.scope.country).where(is_served())
+
+    def qualifiers(self, served: DataFrame | None = None) -> DataFrame:
         """Each deal's sellers, and the label and start of the universe that they call for.
 
         A deal that no listed seller served in the window, or nobody at all, looks further back.
+        ``served`` may give the distinct campaigns and sellers of :meth:`served_in_window`.
         """
         scope = self.scope
-        served = (
-            loaded_in(self.delivery, scope.window)
-            .where(is_served() & (F.col("device_country") == scope.country))
-            .select("campaign_id", "seller_id")
-            .distinct()
-        )
+        if served is None:
+            served = self.served_in_window().select("campaign_id", "seller_id").distinct()
         sellers = (
             served.join(self.campaigns, "campaign_id")
             .groupBy("deal_id")

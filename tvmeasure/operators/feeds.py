@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -19,14 +20,24 @@ HIGH_VOLUME = 1.5
 # An event loaded more than this long after it happened is very late.
 MAX_LATENESS = 2 * DAY
 
+# The country folders of a landed feed: one per code, one for other values, one for its quarantine.
+_COUNTRY_CODE = "[A-Z]{2}"
+UNKNOWN_COUNTRY, ALL_COUNTRIES = "unknown", "all"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames; a column that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def loaded_in(feed: DataFrame, period: Period) -> DataFrame:
-    """The rows loaded in a period. A feed kept in ``load_date`` folders skips the other dates."""
+def loaded_in(feed: DataFrame, period: Period, country: str | None = None) -> DataFrame:
+    """The rows loaded in a period, and under a country. A landed feed skips the other folders."""
+    if country is not None:
+        own = "device_country" if "device_country" in feed.columns else "partition_country"
+        feed = feed.where(F.col(own) == country)
+        if "load_country" in feed.columns:
+            folder = country if re.fullmatch(_COUNTRY_CODE, country) else UNKNOWN_COUNTRY
+            feed = feed.where(F.col("load_country").isin(folder, ALL_COUNTRIES))
     if "load_date" in feed.columns:
         if period.start is not None:
             feed = feed.where(F.col("load_date") >= period.start.date())
@@ -57,9 +68,10 @@ def impressions(delivery: DataFrame, *columns: str | Column) -> DataFrame:
 def landing_place(name: str) -> dict[str, Column]:
     """The ``load_date`` and ``load_country`` under which a row of the named feed is filed."""
     country = F.col("device_country" if name == "ad_delivery" else "partition_country")
+    is_code = country.rlike(rf"\A{_COUNTRY_CODE}\z")
     return {
         "load_date": day_of("partition_ts"),
-        "load_country": F.when(country.rlike(r"\A[A-Z]{2}\z"), country).otherwise("unknown"),
+        "load_country": F.when(is_code, country).otherwise(UNKNOWN_COUNTRY),
     }
 
 

@@ -13,13 +13,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tvmeasure.functions.delivery import is_kept, viewer
 from tvmeasure.functions.measures import relative_lift, sum_where
 from tvmeasure.functions.times import HOUR, SECOND, elapsed
 from tvmeasure.operators.deals import PLACEMENT_IDS, DealBook, join_on_campaign
-from tvmeasure.operators.feeds import impressions, loaded_in, union_all
+from tvmeasure.operators.feeds import union_all
 from tvmeasure.operators.reach import VIEWING, identified
 from tvmeasure.operators.sessions import AppUse
-from tvmeasure.operators.skew import fan_out_join
+from tvmeasure.operators.skew import HotKeys, fan_out_join, lookup_join, skew_join
 from tvmeasure.operators.universe import last_seen, per_qualifier, starts_in_use
 from tvmeasure.session import shuffle_partitions
 from tvmeasure.sources.scratch import stage
@@ -37,20 +38,44 @@ ACTIVITY_STEPS = (1, 3, 10)
 Z_95 = 1.96
 
 
+def _sellers_and_viewers(book: DealBook, detail: Sequence[str]) -> DataFrame:
+    """From one scan, a row per campaign and seller and one per campaign, detail and viewer."""
+    seller, viewing = ["campaign_id", "seller_id"], [*VIEWING, *detail]
+    return (
+        book.served_in_window()
+        .withColumn("audience_id", F.when(is_kept(), viewer()))
+        .select("event_id", "event_ts", "seller_id", *viewing)
+        .distinct()
+        .groupingSets([seller, viewing], "seller_id", *viewing)
+        .agg(
+            F.count("*").alias("impressions"),
+            F.min("event_ts").alias("first_exposure"),
+            F.max("event_ts").alias("last_exposure"),
+        )
+    )
+
+
 class LiftStudy:
     """The universes, exposure and conversions of a book's deals.
 
     ``qualifiers`` and ``seen`` take tables that an earlier step has stored, as given by
     :meth:`DealBook.qualifiers` and :func:`last_seen`; by default they are computed here.
+    ``detail`` names further delivery columns by which :meth:`viewings` are told apart.
     """
 
     def __init__(
-        self, book: DealBook, qualifiers: DataFrame | None = None, seen: DataFrame | None = None
+        self,
+        book: DealBook,
+        qualifiers: DataFrame | None = None,
+        seen: DataFrame | None = None,
+        detail: Sequence[str] = (),
     ) -> None:
         self.book = book
         self.scope = book.scope
+        self._served = stage(_sellers_and_viewers(book, detail))
         if qualifiers is None:
-            qualifiers = stage(book.qualifiers().drop("seller_list"))
+            sellers = self._served.where(F.isnotnull("seller_id"))
+            qualifiers = stage(book.qualifiers(sellers).drop("seller_list"))
         self.qualifiers = qualifiers.select("deal_id", "qualifier", "effective_start")
         if seen is None:
             earliest = min(starts_in_use(qualifiers, self.scope).values(), default=None)
@@ -81,26 +106,13 @@ class LiftStudy:
         joined = self.panel.join(habits, "audience_id", "left")
         return stage(joined.fillna({"earlier_sessions": 0, "prior_user": False}))
 
-    def viewings(self, panel: DataFrame, *by: str) -> DataFrame:
-        """Impressions per deal, campaign, ``by`` columns and viewer in the deal's universe."""
-        delivery = loaded_in(self.book.delivery, self.scope.window).where(
-            F.col("device_country") == self.scope.country
-        )
-        per_viewer = (
-            identified(impressions(delivery, *VIEWING, *by, "event_ts"))
-            .groupBy(*VIEWING, *by)
-            .agg(
-                F.count("*").alias("impressions"),
-                F.min("event_ts").alias("first_exposure"),
-                F.max("event_ts").alias("last_exposure"),
-            )
-        )
+    def viewings(self, panel: DataFrame) -> DataFrame:
+        """Impressions per deal, campaign, detail and viewer in the deal's universe."""
+        per_viewer = identified(self._served).drop("seller_id")
+        known = skew_join(per_viewer, panel, HotKeys.find(per_viewer, "audience_id"))
         deals = self.book.campaigns.join(self.qualifiers, "deal_id")
-        return (
-            join_on_campaign(per_viewer, deals, delivery)
-            .join(panel, "audience_id")
-            .where(F.col("last_seen") >= F.col("effective_start"))
-        )
+        in_universe = F.col("last_seen") >= F.col("effective_start")
+        return join_on_campaign(known, deals, per_viewer).where(in_universe)
 
     def exposed_audience(self) -> DataFrame:
         """Per deal and exposed id, its impressions, campaigns and first and last exposure."""
@@ -138,24 +150,25 @@ class LiftStudy:
         totals = F.broadcast(self.population(self.panel))
         return (
             self.qualifiers.join(totals, "qualifier", "left")
-            .join(_exposed_totals(exposure), "deal_id", "left")
+            .join(exposed_totals(exposure), "deal_id", "left")
             .select("deal_id", *COUNTS)
             .fillna(0)
         )
 
     def cell_counts(self, panel: DataFrame, traits: Sequence[str]) -> DataFrame:
         """The five :data:`COUNTS` per deal and combination of traits found in its universe."""
-        pieces = shuffle_partitions(panel.sparkSession)
-        cells = self.population(panel, *traits)
-        universes = fan_out_join(self.qualifiers, cells, ["qualifier"], "left", pieces)
+        cells = stage(self.population(panel, *traits))
+        deals = self.qualifiers.repartition(shuffle_partitions(panel.sparkSession), "deal_id")
+        universes = lookup_join(deals, cells, "qualifier", how="left")
         return (
-            union_all([universes, _exposed_totals(self.exposure(panel), *traits)])
+            union_all([universes, exposed_totals(self.exposure(panel), *traits)])
             .groupBy("deal_id", *traits)
             .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS])
         )
 
 
-def _exposed_totals(exposure: DataFrame, *by: str | Column) -> DataFrame:
+def exposed_totals(exposure: DataFrame, *by: str | Column) -> DataFrame:
+    """The ``impressions``, ``reach`` and ``exposed_converters`` per deal and ``by`` columns."""
     return exposure.groupBy("deal_id", *by).agg(
         F.sum("impressions").alias("impressions"),
         F.count("*").alias("reach"),
@@ -232,10 +245,11 @@ def _against_control(groups: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def by_placement(study: LiftStudy) -> DataFrame:
+def by_placement(book: DealBook) -> DataFrame:
     """The lift of each campaign, flight and creative of every deal."""
+    study = LiftStudy(book, detail=("flight_id", "creative_id"))
     viewings = stage(
-        study.viewings(study.panel, "flight_id", "creative_id").select(
+        study.viewings(study.panel).select(
             "deal_id", "audience_id", "converted", "impressions", *PLACEMENT_IDS
         )
     )
@@ -247,7 +261,7 @@ def by_placement(study: LiftStudy) -> DataFrame:
     levels = [F.col(name).alias(name.removesuffix("_id")) for name in PLACEMENT_IDS]
     line = ("report_level", "object_id")
     objects = viewings.unpivot(viewings.drop(*PLACEMENT_IDS).columns, levels, *line)
-    groups = _exposed_totals(per_viewer(objects.where(F.isnotnull("object_id")), *line), *line)
+    groups = exposed_totals(per_viewer(objects.where(F.isnotnull("object_id")), *line), *line)
     return _against_control(groups, study.counts(per_viewer(viewings)))
 
 
@@ -256,7 +270,7 @@ def by_frequency(study: LiftStudy) -> DataFrame:
     exposure = stage(study.exposure(study.panel).select("deal_id", "impressions", "converted"))
     bands = [F.when(F.col("impressions") <= top, band) for band, top in FREQUENCY_BANDS.items()]
     band = F.coalesce(*bands, F.lit(TOP_FREQUENCY_BAND)).alias("frequency_band")
-    groups = _exposed_totals(exposure, band).drop("impressions")
+    groups = exposed_totals(exposure, band).drop("impressions")
     return _against_control(groups, study.counts(exposure))
 
 
@@ -267,8 +281,9 @@ def by_app(study: LiftStudy) -> DataFrame:
     all_users = study.population(study.panel.join(users, "audience_id"), "product_name").select(
         "qualifier", "product_name", F.col("universe").alias("converters")
     )
+    # An id that many TVs share sees most deals and uses most products.
     counts = (
-        exposure.join(users, "audience_id")
+        fan_out_join(exposure.select("deal_id", "qualifier", "audience_id"), users, ["audience_id"])
         .groupBy("deal_id", "qualifier", "product_name")
         .agg(F.count("*").alias("exposed_converters"))
         .join(all_users, ["qualifier", "product_name"])

@@ -9,37 +9,46 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Items per strip of the matrix product, which bounds the memory that one product needs.
-_STRIP = 512
+# No matrix in a task has more cells than this, unless a single row of it does.
+_MAX_CELLS = 1 << 22
 
+_ROWS_AT_ONCE = 100_000
 
-def incidence_matrix(baskets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted items of a batch of baskets, and a 0/1 matrix of those items by the baskets."""
+
+def _shared_counts(baskets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The smaller item, the greater item and how many of some of the baskets hold both."""
     codes, items = pd.factorize(np.concatenate(baskets), sort=True)
+    # Fewer baskets hold fewer items, so halving them also keeps a sparse matrix from being dense.
+    if len(baskets) > 1 and len(items) * max(len(baskets), len(items)) > _MAX_CELLS:
+        for half in np.array_split(baskets, 2):
+            yield from _shared_counts(half)
+        return
     incidence = np.zeros((len(items), len(baskets)), dtype=np.float32)
     incidence[codes, np.repeat(np.arange(len(baskets)), [len(b) for b in baskets])] = 1
-    return items, incidence
-
-
-def _shared_counts(baskets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The smaller item, the greater item and the number of baskets holding both, if any does."""
-    items, incidence = incidence_matrix(baskets)
-    for first in range(0, len(items), _STRIP):
-        shared = np.triu(incidence[first : first + _STRIP] @ incidence[first:].T, k=1)
+    strip = max(_MAX_CELLS // len(items), 1)
+    for first in range(0, len(items), strip):
+        shared = np.triu(incidence[first : first + strip] @ incidence[first:].T, k=1)
         a, b = np.nonzero(shared)
         yield items[first + a], items[first + b], shared[a, b].astype(np.int64)
 
 
+def _as_frame(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(("group", "a", "b", "shared"), map(np.concatenate, zip(*parts)))))
+
+
 def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    parts, held = [], 0
     for batch in batches:
         baskets = batch["basket"].to_numpy()
-        parts = [
-            (np.full(len(shared), group), a, b, shared)
-            for group, positions in batch.groupby("group").indices.items()
-            for a, b, shared in _shared_counts(baskets[positions])
-        ]
-        columns = map(np.concatenate, zip(*parts))
-        yield pd.DataFrame(dict(zip(("group", "a", "b", "shared"), columns)))
+        for group, positions in batch.groupby("group").indices.items():
+            for a, b, shared in _shared_counts(baskets[positions]):
+                parts.append((np.full(len(shared), group), a, b, shared))
+                held += len(shared)
+                if held >= _ROWS_AT_ONCE:
+                    yield _as_frame(parts)
+                    parts, held = [], 0
+    if parts:
+        yield _as_frame(parts)
 
 
 def shared_members(rows: DataFrame, item: str, member: str, within: str | None = None) -> DataFrame:

@@ -73,7 +73,9 @@ def set_summaries(rows: DataFrame, by: str) -> DataFrame:
 def overlap_grid(sellers: DataFrame, products: DataFrame) -> DataFrame:
     """The estimated shared ids of every seller and product, from their :func:`set_summaries`."""
     shared = F.theta_sketch_estimate(F.theta_intersection("summary", "product_summary"))
-    grid = fan_out_join(sellers, products.withColumnRenamed("summary", "product_summary"), on=[])
+    products = products.withColumnRenamed("summary", "product_summary")
+    # An intersection takes about a millisecond, so a task gets far fewer rows than in other joins.
+    grid = fan_out_join(sellers, products, on=[], cell_rows=1024)
     return grid.select("seller_id", "product_name", shared.alias("approx_shared"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvmeasure.session import shuffle_partitions
+from tvmeasure.sources.scratch import stage
 
 # Session setting: a key with no more rows than this is never worth splitting.
 HOT_KEY_ROWS = "spark.tvmeasure.hotKeyRows"
@@ -18,13 +19,20 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 # Keys are counted in this many hash buckets, which bounds what is shuffled and collected.
 _BUCKETS = 1 << 16
 
-# A hot key is cut into pieces of about this share of all rows.
-_PIECE_SHARE = 1 / 4000
+# A bucket is hot if it also has more than this share of the rows, four times an even one.
+_HOT_SHARE = 4 / _BUCKETS
+
+# However large the table, a piece of a hot key has at most this many times the setting's rows.
+_PIECE_LIMIT = 20
 
 # The largest lookup that is broadcast, measured by the length of its rows as text.
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))), 1)
+
+
 def key_bucket(*keys: Column | str) -> Column:
     """The hash bucket in which a key is counted."""
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
@@ -45,10 +53,11 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
         """Measure the keys in one pass that shuffles only bucket counts."""
-        floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        floor = _hot_key_rows(rows)
         sizes = rows.groupBy(key_bucket(*keys)).count().where(F.col("count") > floor).collect()
-        piece = max(floor, _PIECE_SHARE * sum(size for _, size in sizes), 1)
-        pieces = {bucket: math.ceil(size / piece) for bucket, size in sizes if size > piece}
+        limit = max(floor, _HOT_SHARE * sum(size for _, size in sizes))
+        piece = min(limit, _PIECE_LIMIT * floor)
+        pieces = {bucket: math.ceil(size / piece) for bucket, size in sizes if size > limit}
         return cls(keys, [kind for _, kind in rows.select(*keys).dtypes], pieces)
 
     def __bool__(self) -> bool:
@@ -60,6 +69,8 @@ class HotKeys:
 
     def pieces(self) -> Column:
         """Into how many pieces a row's key is cut."""
+        if not self:
+            return F.lit(1)
         sizes = F.create_map(*[F.lit(n) for entry in self.pieces_by_bucket.items() for n in entry])
         return F.when(self.matches(), sizes[self._bucket()]).otherwise(1)
 
@@ -69,14 +80,15 @@ class HotKeys:
         return key_bucket(*typed)
 
 
-def _salted(rows: DataFrame, other: DataFrame, pieces: Column) -> tuple[DataFrame, DataFrame]:
+def _own_piece(rows: DataFrame, pieces: Column) -> Column:
     # The partition number parts exact copies of a row. Unlike a random number or a position, it
     # is the same when a lost task runs again.
-    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return (
-        rows.withColumn("_salt", F.pmod(draw, pieces).cast("int")),
-        other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))),
-    )
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), pieces).cast("int")
+
+
+def _every_piece(pieces: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), pieces - 1))
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
@@ -87,7 +99,8 @@ def skew_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inne
     """
     if not hot:
         return rows.join(lookup, list(hot.keys), how)
-    rows, copies = _salted(rows, lookup, hot.pieces())
+    rows = rows.withColumn("_salt", _own_piece(rows, hot.pieces()))
+    copies = lookup.withColumn("_salt", _every_piece(hot.pieces()))
     return rows.join(copies, [*hot.keys, "_salt"], how).drop("_salt")
 
 
@@ -108,15 +121,40 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *on: str, how: str = "inner"
 
 
 def fan_out_join(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner", pieces: int = 16
+    left: DataFrame, right: DataFrame, on: Sequence[str], cell_rows: int | None = None
 ) -> DataFrame:
-    """A join for reports whose output is by definition far larger than either input.
+    """An inner join for reports whose output is by definition far larger than either input.
 
-    Spark sizes tasks by their input and would leave such a key to a single task, so every key
-    is cut into ``pieces`` and the number of tasks is fixed.
+    Spark sizes tasks by their input and would leave such a key to a single task. Here each key's
+    output is counted first. A key with more than ``cell_rows``, by default those of a hot key, is
+    cut on both sides into a grid of cells of about that size. The other keys are not copied.
     """
-    keys = [*on, "_salt"]
-    tasks = shuffle_partitions(rows.sparkSession)
-    rows, copies = _salted(rows, partners, F.lit(pieces))
-    spread = rows.repartition(tasks, *keys).hint("merge")
-    return spread.join(copies.repartition(tasks, *keys), keys, how).drop("_salt")
+    cell_rows = cell_rows or _hot_key_rows(left)
+    left, right = (stage(side.withColumn("_all", F.lit(0))) for side in (left, right))
+    keys = [*on, "_all"]
+    counts = [side.groupBy(*keys).count().toDF(*keys, n) for side, n in ((left, "a"), (right, "b"))]
+    large = (
+        counts[0]
+        .join(counts[1], keys)
+        .withColumn("rows", F.col("a") * F.col("b"))
+        .where(F.col("rows") > cell_rows)
+        .groupBy(key_bucket(*keys))
+        .agg(F.max(F.struct("rows", "a", "b")))
+        .collect()
+    )
+    down, across = {}, {}
+    for bucket, (rows, a, b) in large:
+        cells = math.ceil(rows / cell_rows)
+        down[bucket] = min(math.ceil(math.sqrt(cells * a / b)), cells)
+        across[bucket] = math.ceil(cells / down[bucket])
+    tasks = shuffle_partitions(left.sparkSession) + sum(down[at] * across[at] for at in down)
+    types = [kind for _, kind in left.select(*keys).dtypes]
+    pieces = {"_down": HotKeys(keys, types, down), "_across": HotKeys(keys, types, across)}
+
+    def dealt(side: DataFrame, cut: str, copied: str) -> DataFrame:
+        side = side.withColumn(cut, _own_piece(side, pieces[cut].pieces()))
+        side = side.withColumn(copied, _every_piece(pieces[copied].pieces()))
+        return side.withColumn("_cell", F.struct(*pieces)).repartition(tasks, *keys, "_cell")
+
+    joined = dealt(left, "_down", "_across").join(dealt(right, "_across", "_down"), [*keys, "_cell"])
+    return joined.drop("_all", "_cell", *pieces)

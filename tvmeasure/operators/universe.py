@@ -24,15 +24,17 @@ SOURCES = ("hardware", "delivery", "app_open")
 SOURCE_FEEDS = ("hardware_event", "ad_delivery", "app_open")
 
 
-def signals(tables: Tables, scope: Scope, period: Period = ALL_TIME) -> DataFrame:
-    """Every feed row, of any country, that shows a TV to be measurable. Also works on streams.
+def signals(
+    tables: Tables, scope: Scope, period: Period = ALL_TIME, country: str | None = None
+) -> DataFrame:
+    """Every feed row, of one country or all, that shows a TV to be measurable. Works on streams.
 
     Rows have ``source``, ``country`` and ``partition_ts``. Delivery names the TV by
     ``audience_id`` and ``ad_id``, the other two sources by ``device_key``.
     """
     by_device = (F.col("partition_country").alias("country"), "partition_ts", "device_key")
     by_viewer = (F.col("device_country").alias("country"), "partition_ts", "audience_id", "ad_id")
-    hardware, delivery, launches = (loaded_in(tables[name], period) for name in SOURCE_FEEDS)
+    hardware, delivery, launches = (loaded_in(tables[n], period, country) for n in SOURCE_FEEDS)
     parts = (
         hardware.select(*by_device),
         impression_rows(delivery).where(is_owned(scope)).select(*by_viewer),
@@ -43,8 +45,7 @@ def signals(tables: Tables, scope: Scope, period: Period = ALL_TIME) -> DataFram
 
 def scoped_signals(tables: Tables, scope: Scope, start: datetime | None = None) -> DataFrame:
     """The :func:`signals` of the scope's country, from ``start`` to the end of its window."""
-    period = Period(start or scope.start, scope.end)
-    return signals(tables, scope, period).where(F.col("country") == scope.country)
+    return signals(tables, scope, Period(start or scope.start, scope.end), scope.country)
 
 
 def sightings(signal_rows: DataFrame, identity: DataFrame, *by: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tvmeasure.operators.feeds import landing_place, unusable_reason
+from tvmeasure.operators.feeds import ALL_COUNTRIES, landing_place, unusable_reason
 from tvmeasure.session import shuffle_partitions
 from tvmeasure.sources.storage import Output
 
@@ -31,7 +31,7 @@ class LandedFeed:
             .withColumn("state", F.when(usable, "usable").otherwise("quarantined"))
             .withColumns(place)
             # Quarantined rows are too few to be worth a file per country.
-            .withColumn("load_country", F.when(usable, F.col("load_country")).otherwise("all"))
+            .withColumn("load_country", F.coalesce(F.when(~usable, ALL_COUNTRIES), "load_country"))
         )
         # Rebalancing gives a small folder one file and splits a large one over many tasks.
         spread = rows.hint("rebalance", shuffle_partitions(feed.sparkSession), *_FOLDERS)

@@ -33,7 +33,7 @@ INPUTS = (
 def run(tables: Tables, scope: Scope, output: Output, webhook: Webhook | None) -> DataFrame:
     """Write the report's tables, logging the outcome and raising an alert on failure."""
     tables.validate(INPUTS)
-    attempt = Run(output, TASK_NAME, repr(scope))
+    attempt = Run(output, TASK_NAME, f"{scope!r} of {tables.origin()}")
     try:
         summary = _write_tables(attempt, DealBook(tables, scope))
     except Exception as error:

@@ -57,7 +57,7 @@ def lift_breakdown(
     spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Report each campaign's, flight's and creative's lift over TVs that saw none of the deal."""
-    return lift.by_placement(_study(spark, source, scope))
+    return lift.by_placement(DealBook(Tables.open(spark, source), scope))
 
 
 def lift_by_frequency(

@@ -10,6 +10,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tvmeasure.sources import files
 
 _staged_in_block: ContextVar[list[str] | None] = ContextVar("staged_in_block", default=None)
+_choosing_folder = Lock()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, and is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="tvmeasure-", ignore_cleanup_errors=True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,8 +36,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tvmeasure-"))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        return Path(_local_folder().name).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

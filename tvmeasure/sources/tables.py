@@ -1,4 +1,4 @@
-"""The twelve input tables, wherever they are kept."""
+"""The input tables, wherever they are kept."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tvmeasure.sources.schemas import SCHEMAS
+from tvmeasure.sources.schemas import FEEDS, SCHEMAS
+from tvmeasure.sources.storage import Output
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,7 @@ class Tables:
     spark: SparkSession
     read: Callable[[str], DataFrame]
     stored_schema: Callable[[str], StructType]
+    location: str = ""
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
@@ -34,6 +36,7 @@ class Tables:
             spark,
             read=lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet"),
             stored_schema=lambda name: spark.read.parquet(f"{source}/{name}.parquet").schema,
+            location=str(source),
         )
 
     @classmethod
@@ -43,7 +46,8 @@ class Tables:
         def read(name: str) -> DataFrame:
             return spark.table(f"{database}.{name}" if database else name)
 
-        return cls(spark, read, stored_schema=lambda name: read(name).schema)
+        location = f"catalog {database or spark.catalog.currentDatabase()}"
+        return cls(spark, read, lambda name: read(name).schema, location)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
@@ -63,6 +67,19 @@ class Tables:
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         return replace(self, overrides={**self.overrides, **frames})
 
+    def with_landed_feeds(self, folder: str) -> Tables:
+        """The same tables, with the four feeds as ``feed_partition_load`` stored them in a folder.
+
+        Quarantined rows are included, since some reports count what others cannot use.
+        """
+        landed = Output(self.spark, folder)
+        return self.using(**{n: landed.table(n).read().drop("state", "reason") for n in FEEDS})
+
+    def origin(self) -> str:
+        """A text that differs between tables that come from different places."""
+        replaced = (f"{name}={rows.semanticHash()}" for name, rows in self.overrides.items())
+        return " ".join([self.location, *sorted(replaced)])
+
     def validate(self, names: Iterable[str]) -> None:
         """Raise ``ValueError`` listing every declared column that is missing or of another type."""
         problems = []
