@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import json
-import urllib.error
-import urllib.request
+from http import client
 from pathlib import Path
 from unittest.mock import MagicMock
 from uuid import uuid4
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import at, rows_of, tables_of
+from tvmeasure.functions.json_text import is_json
 from tvmeasure.plans.alerts import jobs as alerts
-from tvmeasure.sources.webhook import REHEARSAL, Post, Webhook, http_transport
+from tvmeasure.sources.webhook import REHEARSAL, Webhook
 
 # This address, like the log messages and broken JSON below, is made up for the tests.
 ADDRESS = "https://hooks.example.invalid/made-up-secret"
@@ -77,7 +80,8 @@ def test_restart_posts_only_what_the_webhook_never_answered(spark, out, tmp_path
         return rows_of(posts, "run_id", "status_code")
 
     assert run(REHEARSAL) == [(1, "200"), (2, "200"), (3, "200")]
-    assert run(recording(inbox, unreachable=["3"])) == [(1, "200"), (2, "500"), (3, None)]
+    with pytest.warns(UserWarning, match="'TimeoutError': 1"):
+        assert run(recording(inbox, unreachable=["3"])) == [(1, "200"), (2, "500"), (3, None)]
     assert run(recording(inbox)) == run(recording(inbox)) == [(1, "200"), (2, "500"), (3, "200")]
 
     posts = received(inbox)
@@ -94,6 +98,7 @@ def test_custom_requests_are_held_to_strict_json(spark, out, tmp_path):
     bad_headers += ['{"a": 1}', '{"a": null}', '{"a": {}}']
     bad_bodies = [None, "", " ", "NaN", "-Infinity", "01", "[1,]", "1 2", '"\t"', "\ufeff1", "٣"]
     good_bodies = ["null", " 1e400 ", '"text"', '{"a": 1, "a": 2}', "9" * 5000, "[2.50]"]
+    good_bodies.append('[{"a":' * 20_000 + "1" + "}]" * 20_000)
     cases = [(headers, "1", "bad_headers") for headers in bad_headers]
     cases += [("{}", body, "bad_body") for body in bad_bodies]
     cases += [('{"a": "1", "a": "2", "A": ""}', body, "sent") for body in good_bodies]
@@ -114,16 +119,54 @@ def test_custom_requests_are_held_to_strict_json(spark, out, tmp_path):
     assert out.table("custom_alert_quarantine").read().count() == len(bad_headers + bad_bodies)
 
 
-@pytest.mark.parametrize("status", [200, 500])
-def test_http_transport_reports_any_status(monkeypatch, status):
-    opener = MagicMock()
-    opener.return_value.__enter__.return_value.status = status
-    if status >= 400:
-        opener.side_effect = urllib.error.HTTPError(ADDRESS, status, "refused", {}, None)
-    monkeypatch.setattr(urllib.request, "urlopen", opener)
-
-    assert http_transport(Post(ADDRESS, {"Content-type": "application/json"}, '"é"', "7")) == status
-    (request,), options = opener.call_args
-    assert (request.method, request.full_url, request.data) == ("POST", ADDRESS, '"é"'.encode())
-    assert request.headers == {"Content-type": "application/json", "Idempotency-key": "7"}
-    assert options["timeout"] > 0
+@settings(max_examples=3000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*'[]{},: 1-.e"', '"a"', '{"a":', "[1", "null"]), max_size=7))
+def test_json_check_agrees_with_the_standard_parser(parts):
+    try:
+        json.loads("".join(parts))
+    except ValueError:
+        assert not is_json("".join(parts))
+    else:
+        assert is_json("".join(parts))
+
+
+def test_http_posts_share_a_connection_and_report_any_answer(monkeypatch):
+    def answer(status):
+        return io.BytesIO(b"HTTP/1.1 %d x\r\nLocation: /\r\nContent-Length: 0\r\n\r\n" % status)
+
+    def connect(connection):
+        connection.sock = wire
+        opened.append(connection.timeout)
+
+    wire, opened, webhook = MagicMock(), [], Webhook(ADDRESS)
+    wire.makefile.side_effect = [answer(200), answer(500), answer(302), io.BytesIO(), answer(201)]
+    monkeypatch.setattr(client.HTTPSConnection, "connect", connect)
+    with webhook.transport:
+        answers = [webhook.attempt('{"A": "b"}', '"é"', key)["status_code"] for key in "123"]
+        assert (answers, opened) == (["200", "500", "302"], [30])
+        assert (webhook.attempt("{}", "1", "4"), len(opened)) == ({"status_code": "201"}, 2)
+        assert webhook.attempt('{"A": "b\\nc"}', "1", "5") == {"failure": "Unsendable"}
+    sent = b"".join(call.args[0] for call in wire.sendall.call_args_list).decode()
+    assert sent.count("POST /made-up-secret HTTP/1.1") == 5 and "GET" not in sent
+    assert 'A: b\r\nIdempotency-Key: 3\r\n\r\n"é"' in sent
+
+
+def test_a_webhook_needs_a_lasting_log_and_unanswered_posts_show(spark, out, tmp_path):
+    tables = tables_of(spark, run_event=[step(1, 1, alert_headers="{}", alert_body="1")])
+    webhook = recording(tmp_path / "received", unreachable=["1:1"])
+    with pytest.raises(ValueError, match="needs an output"):
+        alerts.custom_alert_delivery(spark, tables, webhook=webhook)
+    with pytest.warns(UserWarning, match="TimeoutError"):
+        outcomes = alerts.custom_alert_delivery(spark, tables, webhook=webhook, output=out.folder)
+    assert rows_of(outcomes, "outcome", "status_code") == [("unanswered", None)]
+
+
+def test_a_series_of_failures_is_one_incident(spark):
+    codes = {10: 1, 11: 2, 12: None, 13: 3}
+    log = [step(run, 1, error_code=codes[run], logged_at=at(f"2024-01-{run}")) for run in codes]
+    posts = alerts.incident_alert_delivery(spark, tables_of(spark, run_event=log), monitor="Mine")
+    assert rows_of(posts, "run_id", "failed_runs", "recovered_at", "process_name", "status_code") == [
+        (10, 2, at("2024-01-12"), "Mine", "500"),
+        (13, 1, None, "Mine", "200"),
+    ]
+    assert all(row.message.startswith("Procedure load failed.") for row in posts.collect())

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
+from tvmeasure.operators.alerts import MESSAGE_FORMS
 from tvmeasure.plans import catalog
 from tvmeasure.scope import ORDER_VERSIONS, Scope
 from tvmeasure.session import build_session
@@ -42,7 +43,7 @@ _SCOPE_OPTIONS: dict[str, dict[str, Any]] = {
 # Offered for the jobs that have a parameter of the same name.
 _JOB_OPTIONS: dict[str, dict[str, Any]] = {
     "cuts": {**_TIME, "nargs": "+", "help": "times at which one batch ends and the next begins"},
-    "as_of": {**_TIME, "help": "models learn only from rows loaded before this time"},
+    "as_of": {**_TIME, "help": "use only the rows loaded before this time"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "drop_null": {"action": "store_true", "help": "leave out the row that stands for unknown TVs"},
     "min_seconds": {"type": int, "help": "sessions must be longer than this"},
@@ -50,6 +51,8 @@ _JOB_OPTIONS: dict[str, dict[str, Any]] = {
     "salt": {"help": "text that fixes the random draw"},
     "cap": {"type": int, "help": "impressions allowed per TV"},
     "picks": {"type": int, "help": "how many to choose"},
+    "monitor": {"help": "name under which alerts are posted"},
+    "message_form": {"choices": MESSAGE_FORMS, "help": "whether alerts hold the log trail"},
     "webhook": {
         "type": _webhook_from,
         "metavar": "VARIABLE",
@@ -70,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=about,
             argument_default=argparse.SUPPRESS,
         )
-        command.add_argument("--source", required=True, help="folder of the input tables")
+        command.add_argument("--source", required=True, help="folder of the job's input")
         command.add_argument("--output", required=True, help="folder for the job's tables")
         command.add_argument("--landed", help="read the feeds from feed_partition_load's output")
         parameters = inspect.signature(job).parameters

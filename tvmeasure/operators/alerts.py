@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from typing import Any, NoReturn
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tvmeasure.functions.json_text import is_json, is_object_of_strings
 from tvmeasure.functions.measures import sum_where
 from tvmeasure.functions.times import day_of
 from tvmeasure.operators.skew import HotKeys, skew_join
+from tvmeasure.operators.timeline import Running, along_timelines, lowest
+from tvmeasure.sources.scratch import stage
 
 PROCESS_NAME = "Task Monitor"
+MESSAGE_FORMS = {"long": "message", "short": "short_message"}
 SUCCESS = "SUCCESS"
 TRAIL_SEPARATOR = " => "
 JSON_HEADERS = '{"Content-type": "application/json"}'
@@ -72,14 +75,22 @@ def alert_message() -> Column:
     return F.format_string(LONG_MESSAGE, "task_name", "error_code", "error", "trail")
 
 
-def run_statuses(log: DataFrame) -> DataFrame:
-    """Per run, its status and, if it failed, both alert texts and the JSON payload to post."""
+def run_statuses(
+    log: DataFrame, monitor: str = PROCESS_NAME, message_form: str = "long"
+) -> DataFrame:
+    """Per run, its status and, if it failed, both alert texts and the JSON payload to post.
+
+    The payload names the ``monitor`` and holds the ``long`` text, with the trail, or the ``short``.
+    """
+    if message_form not in MESSAGE_FORMS:
+        raise ValueError(f"message_form must be one of {tuple(MESSAGE_FORMS)}")
     failed = F.isnotnull("error_code")
     status = F.when(~failed, SUCCESS).otherwise(
         F.format_string(FAILED_STATUS, "error_code", "error")
     )
     short_message = F.format_string(SHORT_MESSAGE, "task_name", "error_code", "error")
-    payload = F.struct(F.col("run_date").cast("string").alias("date"), "message", "process_name")
+    chosen = F.col(MESSAGE_FORMS[message_form]).alias("message")
+    payload = F.struct(F.col("run_date").cast("string").alias("date"), chosen, "process_name")
     return (
         run_outcomes(log)
         .select(
@@ -87,7 +98,7 @@ def run_statuses(log: DataFrame) -> DataFrame:
             "task_name",
             "run_date",
             status.alias("status"),
-            F.lit(PROCESS_NAME).alias("process_name"),
+            F.lit(monitor).alias("process_name"),
             F.when(failed, short_message).alias("short_message"),
             F.when(failed, alert_message()).alias("message"),
         )
@@ -115,6 +126,30 @@ def task_reliability(log: DataFrame) -> DataFrame:
     )
 
 
+def incidents(log: DataFrame) -> DataFrame:
+    """Each unbroken series of a task's failed runs, under its first run's id."""
+    order = ("logged_at", "run_id")
+    next_success = lowest(F.when(~F.col("failed"), F.struct(*order)))
+
+    def with_recovery(rows: DataFrame, running: Running) -> DataFrame:
+        return running(rows, ["task_name"], order, backwards=True, recovery=next_success)
+
+    runs = stage(_runs(log).select("run_id", "opening.*", F.isnotnull("failure").alias("failed")))
+    return (
+        along_timelines(runs, HotKeys.find(runs, "task_name"), with_recovery)
+        .where("failed")
+        .groupBy("task_name", "recovery")
+        .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("failed_runs"))
+        .select(
+            "first.run_id",
+            "task_name",
+            F.col("first.logged_at").alias("opened_at"),
+            "failed_runs",
+            F.col("recovery.logged_at").alias("recovered_at"),
+        )
+    )
+
+
 def failure_requests(statuses: DataFrame) -> DataFrame:
     """One webhook request per failed run of :func:`run_statuses`."""
     return statuses.where(F.isnotnull("payload")).select(
@@ -122,26 +157,10 @@ def failure_requests(statuses: DataFrame) -> DataFrame:
     )
 
 
-def _refuse(constant: str) -> NoReturn:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _strict_json(text: str | None) -> tuple[bool, Any]:
-    """Whether a text is RFC 8259 JSON, and its value with objects as tuples of their members."""
-    try:
-        return True, json.loads(
-            text or "", parse_constant=_refuse, parse_int=float, object_pairs_hook=tuple
-        )
-    except (ValueError, RecursionError):
-        return False, None
-
-
 def _verdict(headers: str | None, body: str | None) -> tuple[str, int | None]:
-    _, members = _strict_json(headers)
-    if not isinstance(members, tuple) or not all(isinstance(value, str) for _, value in members):
+    if not is_object_of_strings(headers or ""):
         return "bad_headers", None
-    valid_body, _ = _strict_json(body)
-    return ("sent", len(dict(members))) if valid_body else ("bad_body", None)
+    return ("sent", len(json.loads(headers))) if is_json(body or "") else ("bad_body", None)
 
 
 def _with_verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +175,7 @@ def custom_requests(log: DataFrame) -> DataFrame:
     """The webhook requests that steps ask for, with the ``outcome`` of checking their JSON.
 
     Spark's JSON functions accept trailing text, single quotes or numbers as strings, so these
-    few rows go through Python's strict parser instead.
+    few rows are checked in Python instead.
     """
     return (
         log.where(F.isnotnull("alert_headers") | F.isnotnull("alert_body"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tvmeasure.operators import alerts
@@ -12,13 +12,33 @@ from tvmeasure.sources.tables import Source, Tables
 from tvmeasure.sources.webhook import REHEARSAL, Webhook, deliver
 
 
-def failure_alerts(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def _logging_output(spark: SparkSession, output: str | None, webhook: Webhook) -> Output:
+    if output is None and webhook.name != REHEARSAL.name:
+        raise ValueError("a webhook needs an output for its log, or each run would post everything")
+    return Output(spark, output)
+
+
+def _posted_alert() -> list[Column]:
+    body = F.from_json("body", "map<string, string>")
+    texts = [body[name].alias(name) for name in ("process_name", "message")]
+    return [body["date"].alias("alert_date"), *texts, F.col("status_code")]
+
+
+def failure_alerts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    monitor: str = alerts.PROCESS_NAME,
+    message_form: str = "long",
+    output: str | None = None,
+) -> DataFrame:
     """Give every scheduled run its status and, if it failed, an alert with the error and log trail.
 
     A run fails at its first step with an error code. The failed runs are stored in
     ``failure_alerts``.
     """
-    statuses = stage(alerts.run_statuses(Tables.open(spark, source)["run_event"]))
+    log = Tables.open(spark, source)["run_event"]
+    statuses = stage(alerts.run_statuses(log, monitor, message_form))
     Output(spark, output).table("failure_alerts").write(statuses.where(F.isnotnull("payload")))
     return statuses
 
@@ -32,25 +52,45 @@ def task_reliability(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def alert_delivery(
-    spark: SparkSession, source: Source, *, webhook: Webhook = REHEARSAL, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    webhook: Webhook = REHEARSAL,
+    monitor: str = alerts.PROCESS_NAME,
+    message_form: str = "long",
+    output: str | None = None,
 ) -> DataFrame:
     """Post each failed run's alert to a webhook, and report what was sent and the answer.
 
-    Without a ``webhook`` this is a rehearsal that sends nothing. Posts are logged in
-    ``alert_deliveries``, and a later run with the same ``output`` skips those that were answered.
+    Without a ``webhook`` this is a rehearsal that sends nothing. With one, ``output`` is required:
+    posts are logged there in ``alert_deliveries``, and a later run skips those that were answered.
     """
-    statuses = alerts.run_statuses(Tables.open(spark, source)["run_event"])
-    log_path = Output(spark, output).path("alert_deliveries")
+    log_path = _logging_output(spark, output, webhook).path("alert_deliveries")
+    statuses = alerts.run_statuses(Tables.open(spark, source)["run_event"], monitor, message_form)
     posts = deliver(alerts.failure_requests(statuses), ["run_id"], webhook, log_path)
-    headers, body = (F.from_json(name, "map<string, string>") for name in ("headers", "body"))
-    return posts.select(
-        "run_id",
-        headers["Content-type"].alias("content_type"),
-        body["date"].alias("alert_date"),
-        body["process_name"].alias("process_name"),
-        body["message"].alias("message"),
-        "status_code",
-    )
+    content_type = F.from_json("headers", "map<string, string>")["Content-type"]
+    return posts.select("run_id", content_type.alias("content_type"), *_posted_alert())
+
+
+def incident_alert_delivery(
+    spark: SparkSession,
+    source: Source,
+    *,
+    webhook: Webhook = REHEARSAL,
+    monitor: str = "Report Watch",
+    message_form: str = "short",
+    output: str | None = None,
+) -> DataFrame:
+    """Post one alert per unbroken series of a task's failed runs, and say when the task recovered.
+
+    Posts are rehearsed, logged in ``incident_deliveries`` and resumed as in :func:`alert_delivery`.
+    """
+    log_path = _logging_output(spark, output, webhook).path("incident_deliveries")
+    log = Tables.open(spark, source)["run_event"]
+    incidents = stage(alerts.incidents(log))
+    opening = alerts.run_statuses(log, monitor, message_form).join(incidents, "run_id", "left_semi")
+    posts = deliver(alerts.failure_requests(opening), ["run_id"], webhook, log_path)
+    return incidents.join(posts, "run_id").select(*incidents.columns, *_posted_alert())
 
 
 def custom_alert_delivery(
@@ -59,9 +99,10 @@ def custom_alert_delivery(
     """Check the JSON headers and bodies that steps ask to send, and post the valid ones.
 
     Invalid requests go to ``custom_alert_quarantine``. Posts are rehearsed, logged in
-    ``custom_alert_deliveries`` and resumed as in :func:`alert_delivery`.
+    ``custom_alert_deliveries`` and resumed as in :func:`alert_delivery`. A valid request that got
+    no answer has the outcome ``unanswered``.
     """
-    out, keys = Output(spark, output), ["run_id", "step"]
+    out, keys = _logging_output(spark, output, webhook), ["run_id", "step"]
     requests = stage(alerts.custom_requests(Tables.open(spark, source)["run_event"]))
     valid = F.col("outcome") == "sent"
     out.table("custom_alert_quarantine").write(requests.where(~valid).drop("header_count"))
@@ -69,5 +110,6 @@ def custom_alert_delivery(
     return (
         requests.drop("headers", "body")
         .join(posts, keys, "left")
+        .withColumn("outcome", F.nvl2("failure", F.lit("unanswered"), "outcome"))
         .select(*keys, "outcome", "status_code", "header_count", F.col("body").alias("sent_body"))
     )

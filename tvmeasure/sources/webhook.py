@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
-import urllib.error
-import urllib.request
+import warnings
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
-from http.client import HTTPException
+from http import client
+from typing import NamedTuple
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,24 +31,67 @@ class Post:
     idempotency_key: str
 
 
-Transport = Callable[[Post], int]
+class Receipt(NamedTuple):
+    """A status with the transport's own record of the post, which is then logged in its place."""
 
+    status: int
+    headers: Mapping[str, str]
+    body: str
+
+
+Transport = Callable[[Post], int | Receipt]
+
+
+class Unsendable(ValueError):
+    """A post that HTTP cannot carry, so that trying again is pointless."""
 
-def http_transport(post: Post, timeout_seconds: float = 30) -> int:
-    """Send a post over HTTP and return the status, whatever it is."""
-    headers = {**post.headers, IDEMPOTENCY_HEADER: post.idempotency_key}
-    request = urllib.request.Request(post.url, post.body.encode(), headers, method="POST")
-    try:
-        with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
+
+class HttpTransport(AbstractContextManager):
+    """Posts over one connection and returns any status; a redirect is not followed."""
+
+    def __init__(self, timeout_seconds: float = 30) -> None:
+        self._timeout = timeout_seconds
+        self._connection: client.HTTPConnection | None = None
+
+    def __call__(self, post: Post) -> int:
+        was_open = self._connection is not None
+        try:
+            return self._send(post)
+        except ConnectionError:
+            # The server may have closed an idle connection.
+            if was_open:
+                return self._send(post)
+            raise
+
+    def __exit__(self, *error: object) -> None:
+        if self._connection is not None:
+            self._connection.close()
+            self._connection = None
+
+    def _send(self, post: Post) -> int:
+        address = urlsplit(post.url)
+        if self._connection is None:
+            kind = client.HTTPConnection if address.scheme == "http" else client.HTTPSConnection
+            self._connection = kind(address.netloc, timeout=self._timeout)
+        target = address._replace(scheme="", netloc="", path=address.path or "/", fragment="")
+        headers = {**post.headers, IDEMPOTENCY_HEADER: post.idempotency_key}
+        try:
+            self._connection.request("POST", target.geturl(), post.body.encode(), headers)
+            response = self._connection.getresponse()
+            response.read()
             return response.status
-    except urllib.error.HTTPError as refusal:
-        return refusal.code
+        except (OSError, client.HTTPException):
+            self.__exit__()
+            raise
+        except ValueError:
+            self.__exit__()
+            raise Unsendable from None
 
 
-def rehearsal_transport(post: Post) -> int:
-    """Send nothing, and refuse every tenth run so that a rehearsal shows both kinds of answer."""
+def rehearsal_transport(post: Post) -> Receipt:
+    """Record a post as it would go out, and refuse every tenth run to show both kinds of answer."""
     run_id = int(post.idempotency_key.partition(":")[0])
-    return 500 if run_id % 10 == 0 else 200
+    return Receipt(500 if run_id % 10 == 0 else 200, dict(post.headers), post.body)
 
 
 @dataclass(frozen=True)
@@ -55,20 +100,25 @@ class Webhook:
 
     Each ``name`` has its own delivery log, so what was posted to one webhook is still due at
     another. ``senders`` is the number of tasks that post, by default that of any other shuffle.
+    Every task has its own copy of the transport, and enters it if it is a context manager.
     """
 
     url: str = field(repr=False)
-    transport: Transport = http_transport
+    transport: Transport = field(default_factory=HttpTransport)
     name: str = "default"
     senders: int | None = None
 
-    def answer(self, headers: str, body: str, idempotency_key: str) -> str | None:
-        """The status of one post as text, or ``None`` if it could not be made."""
+    def attempt(self, headers: str, body: str, idempotency_key: str) -> dict[str, str]:
+        """Make one post, and return what the log has to say about it."""
         try:
-            return str(self.transport(Post(self.url, json.loads(headers), body, idempotency_key)))
-        except (OSError, HTTPException, ValueError):
-            # The error may quote the address, and raising it would repeat the task's other posts.
-            return None
+            answer = self.transport(Post(self.url, json.loads(headers), body, idempotency_key))
+        except (OSError, client.HTTPException, ValueError) as error:
+            # Its text may quote the address, and raising it would repeat the task's other posts.
+            return {"failure": type(error).__name__}
+        if not isinstance(answer, tuple):
+            return {"status_code": str(answer)}
+        status, headers, body = answer
+        return {"status_code": str(status), "headers": json.dumps(headers), "body": body}
 
 
 REHEARSAL = Webhook("https://webhook.invalid/rehearsal", rehearsal_transport, name="rehearsal")
@@ -77,36 +127,42 @@ REHEARSAL = Webhook("https://webhook.invalid/rehearsal", rehearsal_transport, na
 def deliver(requests: DataFrame, keys: Sequence[str], webhook: Webhook, log_path: str) -> DataFrame:
     """Post the ``headers`` and ``body`` of each request that the log holds no answer for.
 
-    Returns all logged posts with their ``status_code``. Any answer, also a
-    refusal, is final. A post that got none has a null status and is tried again by the next
-    call. A task that is lost before its part of the log is committed posts again, under the
-    same idempotency keys.
+    Returns all logged posts with their ``status_code``. Any answer, also a refusal or a redirect,
+    is final. A post that got none has the class of its error as ``failure`` and raises a warning.
+    The next call tries it again unless it is :class:`Unsendable`. A task that is lost before its
+    part of the log is committed posts again, under the same idempotency keys.
     """
     spark, keys = requests.sparkSession, list(keys)
     own_log = f"{log_path}/webhook={webhook.name}"
-    requests = requests.select(*keys, "headers", "body")
-    log_schema = requests.withColumn("status_code", F.lit(None).cast("string")).schema
+    outcome = dict.fromkeys(["status_code", "failure"], F.lit(None).cast("string"))
+    requests = requests.select(*keys, "headers", "body").withColumns(outcome)
+    is_final = F.isnotnull("status_code") | (F.col("failure") == Unsendable.__name__)
 
     def logged() -> DataFrame:
-        return spark.read.schema(log_schema).parquet(own_log)
+        return spark.read.schema(requests.schema).parquet(own_log)
+
+    def post(row: dict) -> dict:
+        return row | webhook.attempt(row["headers"], row["body"], ":".join(str(row[k]) for k in keys))
 
     def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answers = [
-                webhook.answer(row["headers"], row["body"], ":".join(str(row[k]) for k in keys))
-                for row in batch.to_pylist()
-            ]
-            yield batch.append_column("status_code", pa.array(answers, pa.string()))
+        transport = webhook.transport
+        with transport if isinstance(transport, AbstractContextManager) else nullcontext():
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(list(map(post, batch.to_pylist())), batch.schema)
 
     if files.glob(spark, own_log):
-        requests = requests.join(logged().where(F.isnotnull("status_code")), keys, "left_anti")
+        requests = requests.join(logged().where(is_final), keys, "left_anti")
     (
         requests.repartition(webhook.senders or shuffle_partitions(spark), *keys)
-        .mapInArrow(post_all, log_schema)
+        .mapInArrow(post_all, requests.schema)
         .write.mode("append")
         # Each task's answers enter the log as it finishes, even if the job as a whole does not.
         .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .parquet(own_log)
     )
-    attempt = F.max(F.struct("status_code", "headers", "body")).alias("attempt")
-    return logged().groupBy(*keys).agg(attempt).select(*keys, "attempt.*")
+    reported = ("status_code", "failure", "headers", "body")
+    attempt = F.max(F.struct(is_final, *reported)).alias("attempt")
+    posts = logged().groupBy(*keys).agg(attempt).select(*keys, *[f"attempt.{n}" for n in reported])
+    if unanswered := posts.where(F.isnotnull("failure")).groupBy("failure").count().collect():
+        warnings.warn(f"posts without an answer, by cause: {dict(unanswered)}", stacklevel=2)
+    return posts
