@@ -215,6 +215,16 @@ class _Maker:
             "alert_body": self.pick(bodies, 0.5),
         }
 
+    def line_item_goal(self, number: int) -> dict[str, Any]:
+        dates = [date(2023, 12, 1), date(2024, 1, 1), date(2024, 1, 16), date(2024, 1, 17)]
+        return {
+            "line_item_id": number % 9,
+            "revision": number // 9 + 1,
+            "booked_impressions": self.pick([-1, 0, 10, 1000, 7]),
+            "start_date": self.pick(dates),
+            "end_date": self.pick([*dates[1:], date(2024, 3, 1)]),
+        }
+
 
 ROW_COUNTS = {
     "ad_delivery": 1500,
@@ -229,6 +239,7 @@ ROW_COUNTS = {
     "ad_object": 60,
     "placement_upload": 361,
     "run_event": 400,
+    "line_item_goal": 22,
 }
 
 

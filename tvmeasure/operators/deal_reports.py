@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tvmeasure.functions.measures import fields_of, nulls_greatest
+from tvmeasure.functions.measures import fields_of, nulls_greatest, sum_where
+from tvmeasure.functions.times import day_of, instant
 from tvmeasure.operators.deals import DEAL_VALUES, PLACEMENT_IDS, DealBook, ad_objects
-from tvmeasure.operators.feeds import impressions, union_all
+from tvmeasure.operators.feeds import impressions, loaded_in, union_all
 from tvmeasure.operators.reach import impressions_and_reach
 from tvmeasure.operators.skew import fan_out_join
+from tvmeasure.scope import Period
 
 _PRICED_CAMPAIGN = (
     "campaign_id",
@@ -108,8 +111,11 @@ def link_audit(book: DealBook) -> DataFrame:
     )
 
 
-def spend(book: DealBook) -> DataFrame:
-    """Each deal's campaigns priced at the rate of their first line item."""
+def spend(book: DealBook, billed: DataFrame | None = None) -> DataFrame:
+    """Each deal's campaigns priced at the rate of their first line item.
+
+    ``billed`` is the part of the delivery feed to price, by default all of it.
+    """
     first_line = F.min(nulls_greatest("line_item_id", "net_unit_cost", "rate_type"))
     rates = (
         book.bookings.where("own_order")
@@ -117,7 +123,7 @@ def spend(book: DealBook) -> DataFrame:
         .groupBy("deal_id", "campaign_id")
         .agg(first_line.alias("line"))
     )
-    served = impressions(book.delivery, "campaign_id", "audience_id")
+    served = impressions(book.delivery if billed is None else billed, "campaign_id", "audience_id")
     rate, cost = F.lower("rate_type"), F.col("net_unit_cost")
     # In this order and with these widths the product fits decimal(38,7), so nothing is rounded.
     per_thousand = cost * F.lit(Decimal("0.001")) * F.col("impressions").cast("decimal(15,0)")
@@ -135,3 +141,68 @@ def spend(book: DealBook) -> DataFrame:
         .withColumn("spend", amount.cast("decimal(38,7)"))
         .withColumn("cost_per_viewer", F.try_divide(F.col("spend").cast("double"), "reach"))
     )
+
+
+def pacing(book: DealBook, as_of: datetime) -> DataFrame:
+    """Per deal and line item, its delivery before ``as_of`` against its goal and its schedule."""
+    booked = ("booked_impressions", "start_date", "end_date")
+    goals = (
+        book.tables["line_item_goal"]
+        .groupBy("line_item_id")
+        .agg(F.max(F.struct("revision", *booked)).alias("goal"))
+        .select("line_item_id", *fields_of("goal", *booked))
+    )
+    lines = (
+        book.bookings.where(F.col("own_order") & F.isnotnull("line_item_id"))
+        .join(book.campaigns, ["deal_id", "campaign_id"], "left_semi")
+        .select("deal_id", "line_item_id", "campaign_id")
+        .distinct()
+    )
+    so_far = loaded_in(book.delivery, Period.before(as_of))
+    served = impressions(so_far, "campaign_id", day_of("event_ts").alias("day"))
+    start, end, delivered = F.col("start_date"), F.col("end_date"), F.col("delivered")
+    in_schedule = F.coalesce(F.col("day").between(start, end), F.lit(True))
+    goal, days = F.col("booked_impressions"), F.datediff(end, start) + 1
+    passed = F.least(F.greatest(F.datediff(day_of(instant(as_of)), start), F.lit(0)), days)
+    return (
+        lines.join(goals, "line_item_id", "left")
+        .join(served.groupBy("campaign_id", "day").count(), "campaign_id", "left")
+        .groupBy("deal_id", "line_item_id", *booked)
+        .agg(sum_where(in_schedule, "count").alias("delivered"))
+        .withColumn("delivered_share", F.when(goal > 0, delivered / goal))
+        .withColumn("elapsed_share", F.when(days > 0, passed / days))
+        .withColumn("pace", F.try_divide("delivered_share", "elapsed_share"))
+        .withColumn("projected_impressions", F.try_divide(delivered, "elapsed_share"))
+    )
+
+
+def acquisition_costs(book: DealBook, credited: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per deal and campaign, the new users that it brought and what each cost in the window.
+
+    ``sessions`` are the new users' sessions, and ``credited`` their conversions with the
+    ``campaign_id`` of the last touch. A user belongs to the campaign of its first conversion.
+    """
+    habits = sessions.groupBy("audience_id").agg(
+        F.min("use_time").alias("use_time"),
+        (day_of(F.max("use_time")) > day_of(F.min("use_time"))).alias("came_back"),
+        F.sum("session_minutes").alias("minutes"),
+    )
+    measures = {
+        "new_users": F.count("*"),
+        "repeat_users": F.count_if("came_back"),
+        "total_minutes": F.sum("minutes"),
+    }
+    acquired = (
+        habits.join(credited, ["audience_id", "use_time"])
+        .groupBy("campaign_id")
+        .agg(*[value.alias(name) for name, value in measures.items()])
+    )
+    cost = F.col("spend").cast("double")
+    return (
+        spend(book, book.served_in_window())
+        .join(acquired, "campaign_id", "left")
+        .select("deal_id", "campaign_id", *measures, "spend")
+        .fillna(0, list(measures))
+        .withColumn("cost_per_new_user", F.try_divide(cost, "new_users"))
+        .withColumn("cost_per_repeat_user", F.try_divide(cost, "repeat_users"))
+    )

@@ -18,6 +18,7 @@ from tvmeasure.functions.times import day_of
 from tvmeasure.operators.feeds import impression_rows, impressions, union_all
 from tvmeasure.operators.graph import connected_components
 from tvmeasure.operators.skew import HotKeys, skew_join
+from tvmeasure.operators.timeline import Running, along_timelines, highest
 
 # Of the links of one advertising id, the greatest in this order is the canonical one.
 _LINK = ("device_id", "device_key", "audience_id")
@@ -166,6 +167,34 @@ def clusters(identity: DataFrame) -> DataFrame:
     )
 
 
+def households(identity: DataFrame) -> DataFrame:
+    """Each ``audience_id`` that did not opt out, with the smallest of its TVs' :func:`clusters`."""
+    linking = identity.where(~F.col("ad_id").isin("", OPTED_OUT_AD_ID))
+    tvs = linking.select("audience_id", F.lower("device_id").alias("tv_id")).dropna().distinct()
+    clustered = tvs.join(clusters(identity), "tv_id")
+    return clustered.groupBy("audience_id").agg(F.min("cluster_id").alias("household"))
+
+
+def sessions_with_links(sessions: DataFrame, identity: DataFrame) -> DataFrame:
+    """Each session once, with its device's last link up to its start and its last link of all."""
+    session, link = ["device_key", "app_id", "start_ts"], F.struct("linked_at", "audience_id")
+    starts = sessions.dropna(subset=["device_key", "start_ts"]).select(*session, "end_ts")
+    links = identity.dropna(subset=["device_key", "audience_id"]).select(
+        "device_key", F.col("linked_at").alias("start_ts"), link.alias("link")
+    )
+    events = union_all([starts, links]).withColumn("is_session", F.isnull("link"))
+    timeline, latest = (["device_key"], ["start_ts", "is_session"]), highest(F.col("link"))
+
+    def resolve(rows: DataFrame, running: Running) -> DataFrame:
+        greatest = [F.max(name).alias(name) for name in ("end_ts", "link")]
+        rows = running(rows.groupBy(*session, "is_session").agg(*greatest), *timeline, held=latest)
+        return running(rows, *timeline, backwards=True, later=latest).where("is_session")
+
+    current = F.coalesce("later", "held")["audience_id"].alias("current_audience_id")
+    resolved = along_timelines(events, HotKeys.find(events, "device_key"), resolve)
+    return resolved.select(*session, "end_ts", "held.audience_id", "held.linked_at", current)
+
+
 def tv_profiles(hardware: DataFrame) -> DataFrame:
     """Per device key, the latest known value of each hardware attribute."""
     attributes = ("country", "model_year", "screen_inches", "firmware")

@@ -17,7 +17,7 @@ from tvmeasure.functions.times import DAY, day_of, zone_or_utc
 from tvmeasure.operators.deals import PLACEMENT_IDS, DealBook, join_on_campaign
 from tvmeasure.operators.feeds import impression_rows, impressions
 from tvmeasure.operators.overlap import shared_members
-from tvmeasure.operators.skew import HotKeys, fan_out_join
+from tvmeasure.operators.skew import HotKeys, fan_out_join, lookup_join
 from tvmeasure.operators.timeline import Running, along_timelines, total
 from tvmeasure.sources.scratch import stage
 
@@ -219,3 +219,26 @@ def greedy_seller_plan(delivery: DataFrame, picks: int = 10) -> DataFrame:
         plan,
         "pick_no int, seller_id string, own_reach bigint, added_reach bigint, total_reach bigint",
     )
+
+
+def household_reach(book: DealBook, households: DataFrame) -> DataFrame:
+    """Per deal, its impressions and reach by audience id and by the ids' ``household``."""
+    per_viewer = stage(impressions(book.delivery, *VIEWING).groupBy(*VIEWING).count())
+    housed = lookup_join(per_viewer, households, "audience_id", how="left")
+    matched, everything = F.isnotnull("household"), F.lit(True)
+    measures = {
+        "impressions": sum_where(everything, "impressions"),
+        "id_reach": sum_where(everything, "ids"),
+        "matched_impressions": sum_where(matched, "impressions"),
+        "matched_ids": sum_where(matched, "ids"),
+        "household_reach": F.count("household"),
+    }
+    return (
+        book.per_deal(housed)
+        .groupBy("deal_id", "household")
+        .agg(F.sum("count").alias("impressions"), F.count_distinct("audience_id").alias("ids"))
+        .unionByName(book.campaigns.select("deal_id"), allowMissingColumns=True)
+        .groupBy("deal_id")
+        .agg(*[value.alias(name) for name, value in measures.items()])
+        .withColumn("household_frequency", F.try_divide("matched_impressions", "household_reach"))
+    )

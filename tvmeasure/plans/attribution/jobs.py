@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 
 from tvmeasure.models.markov import removal_effects
 from tvmeasure.operators import attribution
+from tvmeasure.operators.deal_reports import acquisition_costs
+from tvmeasure.operators.deals import DealBook
 from tvmeasure.operators.feeds import impression_rows
 from tvmeasure.operators.identity import canonical_links
 from tvmeasure.operators.sessions import AppUse
+from tvmeasure.operators.skew import lookup_join
 from tvmeasure.operators.universe import window_universe
-from tvmeasure.scope import DEFAULT_SCOPE, Scope
+from tvmeasure.scope import DEFAULT_SCOPE, Period, Scope
 from tvmeasure.sources.scratch import stage
 from tvmeasure.sources.tables import Source, Tables
 
 
-def _conversions(tables: Tables, scope: Scope) -> DataFrame:
+def _measurable_links(tables: Tables, scope: Scope) -> DataFrame:
     links = canonical_links(tables["identity_map"])
-    measurable = links.join(window_universe(tables, scope), "audience_id")
-    return stage(AppUse(tables, measurable).conversions(scope, "use_time"))
+    return links.join(window_universe(tables, scope), "audience_id")
+
+
+def _conversions(tables: Tables, scope: Scope) -> DataFrame:
+    return stage(AppUse(tables, _measurable_links(tables, scope)).conversions(scope, "use_time"))
 
 
 def _touches(tables: Tables, credited: str, *more: str) -> DataFrame:
@@ -67,3 +73,22 @@ def markov_attribution(
     )
     outcomes = stage(window_universe(tables, scope).join(first_conversions, "audience_id", "left"))
     return removal_effects(attribution.journey_steps(_touches(tables, "seller_id"), outcomes))
+
+
+def campaign_acquisition_cost(
+    spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Show what each campaign paid per new user of the app, and whether those users came back.
+
+    A new user is a measurable TV that first used the app in the window. It goes to the campaign
+    of the last ad before that use.
+    """
+    tables = Tables.open(spark, source)
+    app_use = AppUse(tables, stage(_measurable_links(tables, scope)))
+    before = Period.before(scope.start)
+    earlier = app_use.sessions("audience_id", period=before, country=scope.country, app=scope.app)
+    sessions = app_use.conversions(scope, "use_time", "session_minutes")
+    sessions = stage(lookup_join(sessions, stage(earlier), "audience_id", how="left_anti"))
+    first_uses = sessions.groupBy("audience_id").agg(F.min("use_time").alias("use_time"))
+    credited = attribution.last_touch(_touches(tables, "campaign_id"), first_uses)
+    return acquisition_costs(DealBook(tables, scope), credited, sessions)

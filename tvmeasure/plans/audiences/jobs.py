@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tvmeasure.models import segments, targeting
 from tvmeasure.models.logistic import LogisticModel, quality
 from tvmeasure.models.recommendations import recommend
+from tvmeasure.models.supply import forecast_supply
 from tvmeasure.operators import audiences
 from tvmeasure.operators.deals import DealBook
 from tvmeasure.operators.feeds import impressions, loaded_in
@@ -18,14 +19,11 @@ from tvmeasure.operators.lift import LiftStudy
 from tvmeasure.operators.reach import VIEWING, identified
 from tvmeasure.operators.sessions import AppUse
 from tvmeasure.operators.universe import window_universe
-from tvmeasure.scope import DEFAULT_SCOPE, Period, Scope
+from tvmeasure.scope import AS_OF, DEFAULT_SCOPE, Period, Scope
 from tvmeasure.sources.scratch import stage
 from tvmeasure.sources.storage import Output, Table
 from tvmeasure.sources.tables import Source, Tables
 
-# Models learn only from rows that were loaded before this moment.
-AS_OF = datetime(2024, 1, 17)
-
 HOLDOUT_SHARE = 0.1
 HOLDOUT_SALT = "holdout"
 
@@ -188,3 +186,14 @@ def app_recommendations(
     app_use = AppUse(Tables.open(spark, source))
     users = app_use.sessions("product_name", "audience_id", period=Period.before(as_of))
     return recommend(users, picks)
+
+
+def audience_supply_forecast(
+    spark: SparkSession, source: Source, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Forecast each country's active TVs for every hour of the two weeks from ``as_of``.
+
+    The forecast uses only launches loaded before then. It stands next to what really happened, as
+    far as that has been loaded, and to a plain repeat of the last known week.
+    """
+    return forecast_supply(Tables.open(spark, source)["app_open"], as_of)

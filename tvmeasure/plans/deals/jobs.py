@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tvmeasure.operators import deal_history, deal_reports, deals
 from tvmeasure.operators.deals import DealBook
-from tvmeasure.scope import DEFAULT_SCOPE, Scope
+from tvmeasure.scope import AS_OF, DEFAULT_SCOPE, Scope
 from tvmeasure.sources.batches import pending_batches
 from tvmeasure.sources.scratch import stage
 from tvmeasure.sources.storage import Output
@@ -128,6 +128,16 @@ def deal_spend(spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SC
     return deal_reports.spend(DealBook(Tables.open(spark, source), scope))
 
 
+def deal_pacing(
+    spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Compare each line item's delivery so far with its goal and the share of its schedule gone.
+
+    A ``pace`` of 1 is on track. Impressions count in any country, on the dates of the schedule.
+    """
+    return deal_reports.pacing(DealBook(Tables.open(spark, source), scope), as_of)
+
+
 def deal_history_merge(
     spark: SparkSession,
     source: Source,

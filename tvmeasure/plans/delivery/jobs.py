@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tvmeasure.functions.times import on_dates
 from tvmeasure.models.invalid_traffic import traffic_scores
 from tvmeasure.models.reach_curve import forecast_reach
-from tvmeasure.operators import delivery_audit, reach
+from tvmeasure.operators import delivery_audit, identity, reach
 from tvmeasure.operators.deals import DealBook
 from tvmeasure.scope import DEFAULT_SCOPE, Scope
 from tvmeasure.session import shuffle_partitions
@@ -29,6 +29,18 @@ def reach_frequency_rollup(
     return reach.rollup(DealBook(Tables.open(spark, source), scope))
 
 
+def household_reach(
+    spark: SparkSession, source: Source, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Report each deal's reach and frequency per identity cluster instead of per audience id.
+
+    A TV whose advertising id was reset, or TVs that share one, then count once.
+    """
+    tables = Tables.open(spark, source)
+    households = stage(identity.households(tables["identity_map"]))
+    return reach.household_reach(DealBook(tables, scope), households)
+
+
 def frequency_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many TVs saw each campaign once, twice or more often."""
     return reach.frequency_distribution(Tables.open(spark, source)["ad_delivery"])

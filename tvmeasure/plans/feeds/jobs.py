@@ -6,7 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tvmeasure.operators import erasure
 from tvmeasure.operators.feeds import load_health, union_all
 from tvmeasure.plans.feeds.landing import LandedFeed
 from tvmeasure.sources.schemas import FEEDS
@@ -37,3 +39,22 @@ def feed_health(spark: SparkSession, source: Source) -> DataFrame:
     """Find missing, thin, swollen and late daily loads before reports are built on them."""
     tables = Tables.open(spark, source)
     return load_health({name: tables[name] for name in FEEDS})
+
+
+def opt_out_erasure(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Write copies of the feeds and the identity map without the TVs that opted out of tracking.
+
+    Their ad events stay, without ids. The copies, below ``erased``, replace earlier ones and are
+    checked once written. ``erasure_audit`` accounts for every row and holds no ids. The inputs and
+    superseded copies are not deleted.
+    """
+    tables, out = Tables.open(spark, source), Output(spark, output)
+    barred, audits = erasure.BarredIds(tables["identity_map"]), []
+    for name in ("identity_map", *FEEDS):
+        erased = barred.erase(tables.declared(name))
+        copy = out.publish(f"erased/{name}", erased.drop("masked"))
+        if barred.occur_in(copy):
+            raise RuntimeError(f"the copy of {name} still holds ids that opted out")
+        counts = erasure.audit(tables[name], erased, copy)
+        audits.append(counts.select(F.lit(name).alias("table_name"), "*"))
+    return out.publish("erasure_audit", union_all(audits))

@@ -75,3 +75,12 @@ def tv_profile_snapshot(
     """Store one current hardware profile per TV, for audience breakdowns and matching."""
     profiles = identity.tv_profiles(Tables.open(spark, source)["hardware_event"])
     return Output(spark, output).publish("tv_profiles", profiles)
+
+
+def session_identity_at_time(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every app session the one audience id that its TV had when the session began.
+
+    A reset of the advertising id thus counts no session twice. Sessions without a link stay.
+    """
+    tables = Tables.open(spark, source)
+    return identity.sessions_with_links(tables["app_session"], tables["identity_map"])

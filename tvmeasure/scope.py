@@ -8,6 +8,9 @@ from datetime import datetime, time, timedelta
 # Sellers whose delivery makes the report window alone sufficient for a deal's universe.
 LISTED_SELLERS = ("86", "88", "1", "256027", "237147", "escg8-6k2bc", "amgyk-mxvjr")
 
+# By default, models and progress reports know only the rows loaded before this moment.
+AS_OF = datetime(2024, 1, 17)
+
 ORDER_VERSIONS = ("earliest", "latest")
 
 

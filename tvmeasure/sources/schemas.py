@@ -47,6 +47,9 @@ SCHEMAS = {
         run_id bigint, step bigint, task_name string, logged_at timestamp_ntz, message string,
         error_code int, error_message string, alert_headers string, alert_body string
     """,
+    "line_item_goal": """
+        line_item_id bigint, revision int, booked_impressions bigint, start_date date, end_date date
+    """,
 }
 
 # The four event feeds, which are loaded every half hour.
