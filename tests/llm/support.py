@@ -19,7 +19,7 @@ CLASHING = (
     "length start piece host path rule verdict digest score quality redacted _salt a.b"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï\u00a0cödé \U0001f600 İK\u2003x\x00y", "\n\na\vb\fc\r\n"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï\u00a0cödé \U0001f600 İ\u2003x\0y", "\n\na\vb\fc\r\n"]
 
 
 def words_of(text: str | None) -> list[str]:

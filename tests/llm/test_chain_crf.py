@@ -50,7 +50,8 @@ def test_the_fit_is_a_minimum_of_the_penalised_loss():
 
     fitted = ChainCrf.fit(features, labels, LENGTHS)
     point = np.concatenate([fitted.weights, [fitted.bias], fitted.transitions.ravel()])
-    assert all(loss(point + step) > loss(point) for step in 0.05 * np.vstack([np.eye(7), -np.eye(7)]))
+    steps = 0.05 * np.vstack([np.eye(7), -np.eye(7)])
+    assert all(loss(point + step) > loss(point) for step in steps)
     with pytest.warns(UserWarning, match="not converged"):
         ChainCrf.fit(features, labels, LENGTHS, max_steps=1)
 

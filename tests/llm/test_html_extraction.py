@@ -16,6 +16,7 @@ from tvmeasure.llm.html_extraction import extract_main_text, fit_extractor
 
 LABELLED = "html string, main_text string"
 PAGES = "page_id long, url string, html string"
+FRAGMENTS = "<p> </p> <li> <a <![ <!-- &# ; > x <main> <td> <tr> <p/>".split()
 
 
 def labelled_page(seed: int, paragraphs: int | None = None) -> tuple[str, str]:
@@ -53,7 +54,7 @@ def model(spark):
         ("<div>a<p>b</p>c<hr>d</div></span>e < f", ["a", "b", "c", "d", "e < f"]),
         ('<p hidden>a<p>b<i style="display: none">c</i><li hidden>d<li>e', ["b", "e"]),
         ("<p>a<noscript><p>b</p></noscript>c<![if x]><svg><text>d</text></svg>", ["ac"]),
-        ("﻿<!DOCTYPE html><p title='>'> </p>", []),
+        ("\ufeff<!DOCTYPE html><p title='>'> </p>", []),
         pytest.param("<div><b>" * 20_000 + "deep", ["deep"], id="deep"),
     ],
 )
@@ -62,7 +63,7 @@ def test_leaf_blocks(html, texts):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <a <![ <!-- &# ; > x <main> <td> <tr> <p/>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_can_be_described(parts):
     blocks = leaf_blocks("".join(parts))
     assert block_features(blocks).shape == (len(blocks), FEATURE_COUNT)
@@ -71,7 +72,8 @@ def test_any_markup_can_be_described(parts):
 def test_held_out_pages(spark, model):
     held_out = {seed: labelled_page(seed) for seed in range(1000, 1100)}
     pages = frame(spark, PAGES, [(seed, None, html) for seed, (html, _) in held_out.items()])
-    right = [row.text == held_out[row.page_id][1] for row in extract_main_text(pages, model).collect()]
+    extracted = extract_main_text(pages, model).collect()
+    right = [row.text == held_out[row.page_id][1] for row in extracted]
     assert len(right) == 100 and sum(right) >= 98
 
 

@@ -19,7 +19,7 @@ from tvmeasure.llm.packing import assemble_sequences, cut_into_pieces, place_pie
 from tvmeasure.llm.packing_plan import best_configuration, lower_bound, plan_packing
 from tvmeasure.llm.tokens import Encoder, read_tokenizer
 
-FRAGMENTS = [*" \n\t\r\x1c\x85  　'.,é7\U0001f600", "s", "the", "ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.,é7\U0001f600", "s", "the", "ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +93,7 @@ def test_the_knapsack_is_exact(capacity):
 def test_plans_place_every_piece_and_beat_best_fit_decreasing(least, most, gain):
     lengths = np.random.default_rng(1).integers(least, most + 1, 20_000).tolist()
     plan = plan_packing(np.bincount(lengths, minlength=257))
-    assert sorted(n for lengths_in, times in plan.items() for n in lengths_in * times) == sorted(lengths)
+    assert sorted(n for held, times in plan.items() for n in held * times) == sorted(lengths)
     assert max(map(sum, plan)) <= 256
     assert sum(plan.values()) <= (1 - gain) * best_fit_decreasing(lengths, 256) + 1
 
@@ -113,8 +113,10 @@ def test_sample_corpus(spark, small, tokenizer):
 
 def test_odd_rows_make_a_round_trip(spark, tokenizer, no_broadcasts):
     exact_fits = [" a" * count for count in (63, 64, 127)]
-    rows = [*enumerate([*ODD_TEXTS, *exact_fits, prose(1, 30_000)]), (None, "x"), *[(3, "one")] * 99]
-    placed = place_pieces(cut_into_pieces(with_clashing_columns(documents(spark, rows)), capacity=64), 64)
+    rows = [*enumerate([*ODD_TEXTS, *exact_fits, prose(1, 30_000)]), (None, "x")]
+    rows += [(3, "one")] * 99
+    docs = with_clashing_columns(documents(spark, rows))
+    placed = place_pieces(cut_into_pieces(docs, capacity=64), capacity=64)
     pieces = placed.collect()
     assert Counter(row[:5] for row in pieces) == Counter(plain_pieces(tokenizer, rows, 64))
     sequences = {row.sequence_id: row for row in assemble_sequences(placed).collect()}

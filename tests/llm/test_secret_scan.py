@@ -101,7 +101,9 @@ def test_a_stored_index_serves_new_rules_and_narrows_the_scan(spark, tmp_path):
     assert found.collect() == [(1, [("pin", 7, 11)])]
 
 
-@pytest.mark.parametrize("pattern", [r"[0-9a-f]{24,}", "ab|cde", "(abc)?d", r"\p{L}abc", "[a[b]]cd"])
+@pytest.mark.parametrize(
+    "pattern", [r"[0-9a-f]{24,}", "ab|cde", "(abc)?d", r"\p{L}abc", "[a[b]]cd"]
+)
 def test_patterns_without_certain_trigrams_scan_everything(pattern):
     assert query_for(pattern) == EVERY_DOCUMENT
 

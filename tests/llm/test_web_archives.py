@@ -94,8 +94,8 @@ def test_directories_with_and_without_zip64(monkeypatch, zip64_from):
 def test_only_wanted_records_are_read_and_damage_is_reported(spark, tmp_path):
     good = b"WARC/1.0\r\nwarc-type: resource\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     # Deliberately corrupted for the test.
-    wrong_digest = good.replace(b"Content", b"WARC-Payload-Digest: sha1:%b\r\nContent" % (b"A" * 32))
-    records = {"good": good, "cut": gzip.compress(good)[:-12], "changed": wrong_digest}
+    changed = good.replace(b"Content", b"WARC-Payload-Digest: sha1:%b\r\nContent" % (b"A" * 32))
+    records = {"good": good, "cut": gzip.compress(good)[:-12], "changed": changed}
     with zipfile.ZipFile(tmp_path / "other.wacz", "w") as package:
         for name, record in records.items():
             entry = {"url": name, "filename": name, "offset": "3", "length": str(len(record))}

@@ -72,7 +72,7 @@ def _locations(path: str) -> Iterator[dict]:
     try:
         with _open(path) as file:
             members = list(list_members(file))
-            stored = {basename(member.name): member for member in members if member.method == STORED}
+            stored = {basename(each.name): each for each in members if each.method == STORED}
             indexes = [member for member in members if _INDEX_NAME.fullmatch(member.name)]
             if not indexes:
                 raise ValueError("it has no index")
@@ -90,10 +90,10 @@ def _locations(path: str) -> Iterator[dict]:
 
 
 def locate_records(archives: DataFrame) -> DataFrame:
-    """Each indexed record's ``path``, ``url`` and ``mime``, and its ``offset`` and ``length`` there.
+    """Each indexed record's ``path``, ``url`` and ``mime``, its ``offset`` and ``length``.
 
-    ``archives`` has as ``path`` a URI that Arrow's file systems can open; null and repeated ones are
-    skipped. An archive whose directory or index cannot be read fails the job.
+    ``archives`` has as ``path`` a URI that Arrow's file systems can open; null and repeated ones
+    are skipped. An archive whose directory or index cannot be read fails the job.
     """
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +134,8 @@ def _described(data: bytes) -> dict:
     algorithm, _, declared = fields.get("warc-payload-digest", "").upper().partition(":")
     declared = declared if algorithm == "SHA1" and len(declared) == 32 else None
     if record["record_type"] == "revisit":
-        return record | {"refers_to_record": fields.get("warc-refers-to"), "payload_digest": declared}
+        original = fields.get("warc-refers-to")
+        return record | {"refers_to_record": original, "payload_digest": declared}
     digest = payload_digest(payload)
     if declared not in (None, digest):
         raise ValueError("the payload does not have its declared digest")
@@ -189,10 +190,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     carried = [name for name in ("payload", "payload_bytes") if name in records.columns]
     is_revisit = F.col("refers_to_record").isNotNull()
     revisits, others = records.where(is_revisit), records.where(~is_revisit)
-    responses = (
+    responses = stage(
         others.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *carried)
         .join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
         .dropDuplicates(["refers_to_record"])
     )
-    resolved = lookup_join(revisits.drop(*carried), stage(responses), "refers_to_record", how="left")
+    resolved = lookup_join(revisits.drop(*carried), responses, "refers_to_record", how="left")
     return others.unionByName(resolved, allowMissingColumns=True)

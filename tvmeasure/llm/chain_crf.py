@@ -100,7 +100,7 @@ def _minimise(
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """Label 1 scores ``bias`` plus the weighted features; ``transitions[a, b]`` scores b after a."""
+    """Label 1 scores ``bias`` plus weighted features; ``transitions[a, b]`` scores b after a."""
 
     weights: np.ndarray
     bias: float

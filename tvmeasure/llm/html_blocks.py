@@ -25,7 +25,7 @@ _UNSEEN_TAGS = set(
 )
 
 # The open element that a start tag ends if it is the innermost block.
-_ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDED_BY = dict(li="li", dd="dd dt", dt="dd dt", td="td th", th="td th", tr="td th tr")
 
 # The parts of a page, each with the tags and the words of a class, id or role that announce it.
 _PARTS = {
@@ -48,7 +48,9 @@ _BIT_OF_TAG = {
     for bit, tags in enumerate([*(tags for tags, _ in _PARTS.values()), *_SHAPES])
     for tag in tags.split()
 }
-_BIT_OF_WORD = {w: 1 << bit for bit, (_, words) in enumerate(_PARTS.values()) for w in words.split()}
+_BIT_OF_WORD = {
+    word: 1 << bit for bit, (_, words) in enumerate(_PARTS.values()) for word in words.split()
+}
 _MARKS = len(_PARTS) + len(_SHAPES)
 _CONTENT = _BIT_OF_TAG["article"] | _BIT_OF_TAG["main"]
 _FURNITURE = (1 << len(_PARTS)) - 1 - _CONTENT
@@ -74,7 +76,7 @@ FEATURE_COUNT = _MARKS + 15
 class _Element:
     """An open element. ``marks`` has the bits of its own and all its ancestors' parts and shapes.
 
-    ``container`` numbers the nearest element that holds paragraphs, and ``outer`` the one around it.
+    ``container`` numbers the nearest element that holds paragraphs, ``outer`` the one around it.
     """
 
     tag: str
@@ -144,7 +146,8 @@ class _BlockCutter(HTMLParser):
                 for word in _NAME_WORD.findall(_NOT_A_PART.sub("", value or "")):
                     marks |= _BIT_OF_WORD.get(word.lower(), 0)
             linked |= name == "href"
-            unseen |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value or ""))
+            unseen |= name == "hidden"
+            unseen |= name == "style" and bool(_HIDING_STYLE.search(value or ""))
         # Whatever wraps the main element, such as a form around the whole page, says nothing of it.
         marks |= parent.marks & ~_FURNITURE if tag == "main" else parent.marks
         container, outer = parent.container, parent.outer

@@ -76,8 +76,8 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
         for batch in small_batches(batches, "html"):
             texts, features, lengths = _describe(batch)
             kept = np.split(model.viterbi(features, lengths), np.cumsum(lengths)[:-1])
-            main_texts = ["\n".join(compress(*page)) for page in zip(texts, kept)]
-            yield batch.drop_columns("html").append_column("text", pa.array(main_texts, pa.string()))
+            main_texts = pa.array("\n".join(compress(*page)) for page in zip(texts, kept))
+            yield batch.drop_columns("html").append_column("text", main_texts)
 
     html = F.make_valid_utf8(whole_text("html")).alias("html")
     own = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html)

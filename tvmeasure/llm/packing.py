@@ -104,7 +104,7 @@ def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"))
     rows = rows.withColumn("lane", F.pmod(F.xxhash64("row"), lanes))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    offsets = rows.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
+    offsets = rows.groupBy("length", "lane").count().withColumn("before", before)
     place = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row")) - 1
     placed = rows.withColumn("place", place).join(offsets, ["length", "lane"])
     return placed.select("row", "length", (F.col("before") + F.col("place")).alias("rank"))

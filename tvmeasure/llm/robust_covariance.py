@@ -188,6 +188,6 @@ def fit_mcd(
         if moving.isEmpty():
             break
     else:
-        warnings.warn(f"some covariances were still shrinking after {max_steps} steps", stacklevel=2)
+        warnings.warn(f"a covariance was still shrinking after {max_steps} steps", stacklevel=2)
     best = F.min(F.struct("log_det", "rows", "centre", "precision")).alias("best")
     return reduce(DataFrame.union, steps).groupBy("cohort").agg(best).select("cohort", "best.*")

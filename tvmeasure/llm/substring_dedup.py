@@ -83,7 +83,7 @@ def _opens_group(digests: np.ndarray) -> np.ndarray:
 
 
 def count_min_estimates(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Add counts to a count-min table and read back each address's total, which is never too low."""
+    """Add counts to a count-min table and read back each address's total, never too low."""
     width = _COUNTERS_PER_WINDOW * len(addresses)
     estimates = np.full(len(addresses), np.iinfo(np.uint32).max, np.uint32)
     for row in range(_SKETCH_DEPTH):

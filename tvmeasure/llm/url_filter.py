@@ -73,8 +73,8 @@ def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Per row: ``page_id``, the URL's ``host`` and ``path``, the deciding ``rule`` and ``verdict``.
 
-    ``rules`` has ``verdict``, ``host`` and ``path`` and may be of any size. A rule fits its host and
-    all subdomains if the URL's path starts with the rule's. The longest fitting rule decides; at
+    ``rules`` has ``verdict``, ``host`` and ``path`` and may be of any size. A rule fits its host
+    and subdomains if the URL's path starts with the rule's. The longest fitting rule decides; at
     equal length the longer host, and then a block. Without one, ``rule`` is null and the verdict
     is ``default``. The host is all between ``://`` and the path, with A-Z lower-cased.
 
