@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return documents with the columns that they were given.
+
+Every stage takes a null text as empty, reads long texts whole, accepts null and repeated ids, and
+gives an empty result for an empty table. Ties between duplicates go to the smallest id.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
