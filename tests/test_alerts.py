@@ -165,7 +165,8 @@ def test_a_series_of_failures_is_one_incident(spark):
     codes = {10: 1, 11: 2, 12: None, 13: 3}
     log = [step(run, 1, error_code=codes[run], logged_at=at(f"2024-01-{run}")) for run in codes]
     posts = alerts.incident_alert_delivery(spark, tables_of(spark, run_event=log), monitor="Mine")
-    assert rows_of(posts, "run_id", "failed_runs", "recovered_at", "process_name", "status_code") == [
+    reported = ("run_id", "failed_runs", "recovered_at", "process_name", "status_code")
+    assert rows_of(posts, *reported) == [
         (10, 2, at("2024-01-12"), "Mine", "500"),
         (13, 1, None, "Mine", "200"),
     ]

@@ -15,6 +15,7 @@ from tvmeasure import Scope, Tables
 from tvmeasure.models import control_weights, logistic
 from tvmeasure.models.block_inverse import later_visits
 from tvmeasure.models.recommendations import recommend
+from tvmeasure.models.targeting import uplift
 from tvmeasure.operators.sessions import SESSION_COLUMNS
 from tvmeasure.plans.audiences import jobs as audiences
 from tvmeasure.plans.delivery import jobs as delivery
@@ -152,6 +153,29 @@ def test_scores_ignore_what_was_loaded_later(spark, small, job):
     assert found == close_to(expected, rel=1e-6)
 
 
+def test_supply_forecast_beats_repeating_last_week_without_looking_ahead(spark, medium):
+    launches, key = Tables.open(spark, medium)["app_open"], ["country", "hour_start"]
+    hours = to_pandas(audiences.audience_supply_forecast(spark, medium)).set_index(key).sort_index()
+    errors = hours[["forecast_tvs", "naive_tvs"]].sub(hours.actual_tvs, axis=0).abs().sum()
+    assert errors.forecast_tvs < 0.95 * errors.naive_tvs and (hours.forecast_tvs >= 0).all()
+
+    rows = to_pandas(launches)
+    assert len(hours) == 336 * rows.partition_country.nunique()
+    active = rows.groupby(["partition_country", rows.event_ts.dt.floor("h")]).device_key.nunique()
+    assert list(hours.actual_tvs) == list(active.reindex(hours.index, fill_value=0))
+
+    known = launches.where(F.col("partition_ts") < str(audiences.AS_OF))
+    blind = Tables.open(spark, medium).using(app_open=known.union(known))
+    again = to_pandas(audiences.audience_supply_forecast(spark, blind)).set_index(key).sort_index()
+    assert np.allclose(again[["forecast_tvs", "naive_tvs"]], hours[["forecast_tvs", "naive_tvs"]])
+
+
+def test_uplift_counts_only_the_chosen_deals_as_treatment(spark, awkward):
+    tables, scopes = Tables.open(spark, awkward), (Scope(), Scope(deals=(1, 2, 3)))
+    any_ad, chosen = (uplift(tables, scope).where("exposed").count() for scope in scopes)
+    assert 0 < chosen < any_ad
+
+
 def checked_segments(spark, folder, out):
     genres = to_pandas(Tables.open(spark, folder)["app_catalog"]).dropna(subset="genre")
     rows = sessions_in(folder).drop_duplicates(SESSION_COLUMNS)

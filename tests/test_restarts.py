@@ -141,7 +141,8 @@ def test_client_report_does_not_resume_from_other_parameters(spark, awkward, out
 def test_client_report_does_not_resume_from_another_source(spark, awkward, empty, out):
     with stop_before_commit("deal_qualifiers"), pytest.raises(Stopped):
         deal_report_run(spark, empty, output=out.folder)
-    assert_as_defined(deal_report_run(spark, awkward, output=out.folder), awkward, "deal_report_run")
+    report = deal_report_run(spark, awkward, output=out.folder)
+    assert_as_defined(report, awkward, "deal_report_run")
 
 
 def test_client_report_writes_nothing_when_an_input_is_wrong(spark, awkward, out):

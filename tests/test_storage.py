@@ -75,7 +75,7 @@ def test_small_updates_neither_read_nor_rewrite_a_large_history(spark, out):
 
 def test_each_feed_resumes_at_its_last_merged_load(spark):
     def batches(notes, **days):
-        loads = {name: [{"partition_ts": datetime(2024, 1, d)} for d in days[name]] for name in days}
+        loads = {n: [{"partition_ts": datetime(2024, 1, day)} for day in days[n]] for n in days}
         tables, cuts = tables_of(spark, **loads), [at("2024-01-10"), at("2024-01-20")]
         return list(pending_batches({name: tables[name] for name in days}, notes, cuts))
 

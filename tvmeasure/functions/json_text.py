@@ -10,8 +10,8 @@ _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _SCALAR = rf"{_STRING}|true|false|null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 _NAME = rf"{_SPACE}{_STRING}{_SPACE}:"
-_TEXT_MEMBER = rf"{_NAME}{_SPACE}{_STRING}{_SPACE}"
-_TEXT_OBJECT = re.compile(rf"{_SPACE}\{{(?:{_TEXT_MEMBER}(?:,{_TEXT_MEMBER})*+|{_SPACE})\}}{_SPACE}")
+_PAIR = rf"{_NAME}{_SPACE}{_STRING}{_SPACE}"
+_TEXT_OBJECT = re.compile(rf"{_SPACE}\{{(?:{_PAIR}(?:,{_PAIR})*+|{_SPACE})\}}{_SPACE}")
 
 _VALUE = re.compile(rf"{_SPACE}(?:{_SCALAR}|\[{_SPACE}\]|\{{{_SPACE}\}}|(\[)|(\{{){_NAME}){_SPACE}")
 _AFTER_VALUE = re.compile(rf"(,)|\]{_SPACE}"), re.compile(rf"(,){_NAME}|\}}{_SPACE}")

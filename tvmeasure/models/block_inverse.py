@@ -33,7 +33,8 @@ def _eliminate(tiles: DataFrame, pivot: int, blocks: int, size: int) -> DataFram
     def update(key: tuple, inputs: pa.Table) -> pa.Table:
         row, column = (part.as_py() for part in key)
         places = zip(inputs["row"].to_pylist(), inputs["column"].to_pylist())
-        given = {at: c.values.to_numpy().reshape(size, size) for at, c in zip(places, inputs["cells"])}
+        matrices = (cells.values.to_numpy().reshape(size, size) for cells in inputs["cells"])
+        given = dict(zip(places, matrices))
         wanted = ((row, column), (row, pivot), (pivot, pivot), (pivot, column))
         own, into, around, out = (given.get(at, np.zeros((size, size))) for at in wanted)
         return _tile(row, column, own + into @ np.linalg.solve(np.eye(size) - around, out))
@@ -49,7 +50,7 @@ def later_visits(moves: DataFrame, states: DataFrame, tile_states: int = 1000) -
     """How often a walk from ``origin`` is expected to enter ``target``, as ``value``, if ever.
 
     ``moves`` has the same columns for a single step, and ``states`` lists the states in its only
-    column. Every walk must end at some point. A task holds four tiles of about ``tile_states`` a side.
+    column. Every walk must end. A task holds four tiles of about ``tile_states`` a side.
     """
     blocks = max(math.ceil(states.count() / tile_states), 1)
     places = stage(

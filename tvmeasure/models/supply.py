@@ -21,7 +21,7 @@ HALF_TRUST_TVS = 10.0
 
 
 def forecast_supply(launches: DataFrame, as_of: datetime, hours: int = 2 * _WEEK) -> DataFrame:
-    """Per country and hour from ``as_of``: the TVs active then, a week's repeat, and the forecast."""
+    """Per country and hour from ``as_of``: the active TVs, a week's repeat and the forecast."""
     first_hour, hour = tick(instant(as_of), HOUR), F.col("hour")
     rows = launches.dropna(subset=["device_key", "event_ts"]).select(
         F.col("partition_country").alias("country"),

@@ -38,7 +38,7 @@ def _with_periods(versions: DataFrame, running: Running) -> DataFrame:
 
 
 def unmerged(opportunity: DataFrame, history: KeyedTable) -> DataFrame:
-    """The usable rows for whose deal and time the history has no version, or a less preferred one."""
+    """The usable rows for whose deal and time the history has no version, or a lesser one."""
     content = nulls_greatest(*DEAL_VALUES)
     stored = history.read().select(*VERSION_KEY, content.alias("stored"))
     return (

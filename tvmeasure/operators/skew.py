@@ -156,5 +156,5 @@ def fan_out_join(
         side = side.withColumn(copied, _every_piece(pieces[copied].pieces()))
         return side.withColumn("_cell", F.struct(*pieces)).repartition(tasks, *keys, "_cell")
 
-    joined = dealt(left, "_down", "_across").join(dealt(right, "_across", "_down"), [*keys, "_cell"])
-    return joined.drop("_all", "_cell", *pieces)
+    left, right = dealt(left, "_down", "_across"), dealt(right, "_across", "_down")
+    return left.join(right, [*keys, "_cell"]).drop("_all", "_cell", *pieces)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from posixpath import basename, dirname
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,11 +48,11 @@ class Table:
         return [f"{self.path}/{part}" for part in self._last_commit().get("parts", [])]
 
     def superseded(self) -> list[str]:
-        """The older version folders that the table no longer needs, for a storage rule to expire."""
+        """The older version folders that are no longer needed, for a storage rule to expire."""
         needed = {part.partition("/")[0] for part in self._last_commit().get("parts", [])}
         current = self._last_version() or ""
         versions = files.glob(self.spark, f"{self.path}/version=*")
-        return [folder for folder in versions if folder < current and basename(folder) not in needed]
+        return [path for path in versions if path < current and basename(path) not in needed]
 
     def notes(self) -> Notes:
         """What the last write recorded about its progress; empty before the first."""

@@ -142,7 +142,8 @@ def deliver(requests: DataFrame, keys: Sequence[str], webhook: Webhook, log_path
         return spark.read.schema(requests.schema).parquet(own_log)
 
     def post(row: dict) -> dict:
-        return row | webhook.attempt(row["headers"], row["body"], ":".join(str(row[k]) for k in keys))
+        key = ":".join(str(row[name]) for name in keys)
+        return row | webhook.attempt(row["headers"], row["body"], key)
 
     def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transport = webhook.transport

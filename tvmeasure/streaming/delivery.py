@@ -84,8 +84,8 @@ class CampaignHourly(LiveTable):
         viewers = self._first_arrivals("viewers", viewers, batch_id, viewers.columns, "hour_start")
         kept = F.col("kept").cast("int")
         added = [
-            events.select(*self._HOUR, kept.alias("impressions"), (1 - kept).alias("dropped_events")),
-            viewers.select(*self._HOUR, F.lit(1).alias("reach")),
+            events.withColumns({"impressions": kept, "dropped_events": 1 - kept}),
+            viewers.withColumn("reach", F.lit(1)),
         ]
         self._hours().upsert(self._add_up(union_all(added)), {"batch_id": batch_id})
 
