@@ -46,6 +46,18 @@ def tables_of(spark: SparkSession, **rows: list[dict]) -> Tables:
     return Tables(spark, read, lambda name: read(name).schema)
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Give some settings that the session leaves unset a value for a block."""
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 class Stopped(Exception):
     """Stands for whatever ends a job early."""
 

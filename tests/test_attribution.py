@@ -10,13 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, close_to, defined, frame, rows_of
+from tests.support import at, close_to, defined, frame, rows_of, using_settings
 from tvmeasure.functions.times import instant
 from tvmeasure.models.markov import removal_effects
 from tvmeasure.operators.attribution import shared_credit
 from tvmeasure.operators.skew import HOT_KEY_ROWS
 from tvmeasure.plans.attribution import jobs as attribution
-from tvmeasure.session import using_settings
 
 STEPS = "audience_id int, converted boolean, origin string, seller_id string, steps bigint"
 

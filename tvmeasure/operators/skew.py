@@ -154,7 +154,7 @@ def fan_out_join(
     def dealt(side: DataFrame, cut: str, copied: str) -> DataFrame:
         side = side.withColumn(cut, _own_piece(side, pieces[cut].pieces()))
         side = side.withColumn(copied, _every_piece(pieces[copied].pieces()))
-        return side.withColumn("_cell", F.struct(*pieces)).repartition(tasks, *keys, "_cell")
+        return side.repartition(tasks, *keys, *pieces)
 
     left, right = dealt(left, "_down", "_across"), dealt(right, "_across", "_down")
-    return left.join(right, [*keys, "_cell"]).drop("_all", "_cell", *pieces)
+    return left.join(right, [*keys, *pieces]).drop("_all", *pieces)
