@@ -6,8 +6,8 @@ from collections.abc import Iterator
 
 import pytest
 
+from tests.support import using_settings
 from tvmeasure.operators import skew
-from tvmeasure.session import using_settings
 
 
 @pytest.fixture

@@ -183,7 +183,7 @@ def chain_batch(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray) -
 
 
 def fit_chains(chains: DataFrame, width: int, max_positions: int) -> ChainCrf:
-    """Fit a model on the driver to a sample of rows of ``CHAIN_SCHEMA``.
+    """Fit a model to a collected sample of rows of ``CHAIN_SCHEMA``.
 
     Of the distinct chains, as many are taken whole, in the order of a hash, as have
     ``max_positions`` together. That bounds what is collected even if some chains are huge.

@@ -21,7 +21,7 @@ from tvmeasure.sources.scratch import stage
 # Words are made of ASCII letters and digits and of all characters beyond ASCII.
 _ALPHABET = alphabet(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=True)
 
-# What an item costs the driver besides its text.
+# The memory that a fetched item takes besides its text.
 _ITEM_BYTES = 64
 
 _HITS = (

@@ -69,21 +69,32 @@ _FURNITURE_WORDING = re.compile(
 )
 _SHORT_BLOCK_CHARS = 200
 
-FEATURE_COUNT = _MARKS + 15
+# Headings under which readers' comments begin.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user |leave a )?"
+    r"(?:comments?|responses|reply|replies|kommentare|commentaires|comentarios)[ :(\d)]*",
+    re.IGNORECASE,
+)
+
+# How many of the containers around a block are remembered.
+_CONTAINER_DEPTH = 6
+
+FEATURE_COUNT = _MARKS + 16
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
     """An open element. ``marks`` has the bits of its own and all its ancestors' parts and shapes.
 
-    ``container`` numbers the nearest element that holds paragraphs, ``outer`` the one around it.
+    ``containers`` numbers the nearest elements that can hold paragraphs, innermost first, and
+    ``article`` the nearest article element.
     """
 
     tag: str
     block_tag: str = ""
     marks: int = 0
-    container: int = 0
-    outer: int = 0
+    containers: tuple[int, ...] = (0,)
+    article: int = 0
     unseen: bool = False
     linked: bool = False
 
@@ -137,6 +148,10 @@ class _BlockCutter(HTMLParser):
     def end_block(self) -> None:
         if self._first and (text := " ".join("".join(self._texts).split())):
             self.blocks.append(Block(text, self._link_chars, self._first))
+            if self._stack[-1].marks & _BIT_OF_TAG["h2"] and _COMMENTS_HEADING.fullmatch(text):
+                # The heading announces the rest of its parent, as a class name would.
+                for element in (self._first, self._stack[-2]):
+                    element.marks |= _BIT_OF_WORD["comments"]
         self._texts, self._link_chars, self._first = [], 0, None
 
     def _child(self, parent: _Element, tag: str, attrs: list[tuple[str, str | None]]) -> _Element:
@@ -150,12 +165,13 @@ class _BlockCutter(HTMLParser):
             unseen |= name == "style" and bool(_HIDING_STYLE.search(value or ""))
         # Whatever wraps the main element, such as a form around the whole page, says nothing of it.
         marks |= parent.marks & ~_FURNITURE if tag == "main" else parent.marks
-        container, outer = parent.container, parent.outer
+        containers = parent.containers
         if tag in _BLOCK_TAGS and tag not in _TEXT_TAGS:
             self._containers += 1
-            container, outer = self._containers, parent.container
+            containers = (self._containers, *containers)[:_CONTAINER_DEPTH]
+        article = containers[0] if tag == "article" else parent.article
         block_tag = tag if tag in _BLOCK_TAGS or tag in _UNSEEN_TAGS else parent.block_tag
-        return _Element(tag, block_tag, marks, container, outer, unseen or parent.unseen, linked)
+        return _Element(tag, block_tag, marks, containers, article, unseen or parent.unseen, linked)
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -168,32 +184,42 @@ def leaf_blocks(html: str) -> list[Block]:
     return cutter.blocks
 
 
+def _without_frames(marks: np.ndarray) -> np.ndarray:
+    """Drop the marks of furniture that wraps a whole page, or all content and its headline."""
+    content, headline = marks & _CONTENT > 0, marks & _HEADLINE > 0
+    if (content | headline).any():
+        marks = marks & ~(np.bitwise_and.reduce(marks) & _FURNITURE)
+    if (content & headline).any():
+        frame = np.bitwise_and.reduce(marks[content]) & _FURNITURE & ~_BIT_OF_TAG["header"]
+        marks = marks & ~(frame * content)
+    return marks
+
+
 def block_features(blocks: list[Block]) -> np.ndarray:
     """A row per block: its ancestors' marks, its own text, and its place in the page."""
     if not blocks:
         return np.empty((0, FEATURE_COUNT))
-    chars, link_chars, marks, container, outer, sentence, wording = np.array(
+    chars, link_chars, marks, container, own_article, sentence, wording = np.array(
         [
             (
                 len(text),
                 link_chars,
                 element.marks,
-                element.container,
-                element.outer,
+                element.containers[0],
+                element.article,
                 text[-1] in ".!?。",
                 len(text) < _SHORT_BLOCK_CHARS and bool(_FURNITURE_WORDING.search(text.lower())),
             )
             for text, link_chars, element in blocks
         ]
     ).T
-    if (marks & (_CONTENT | _HEADLINE)).any():
-        # A part that wraps an entire page with a headline or content is only its frame.
-        marks = marks & ~(np.bitwise_and.reduce(marks) & _FURNITURE)
+    marks = _without_frames(marks)
     furniture, content, headline = (marks & bits > 0 for bits in (_FURNITURE, _CONTENT, _HEADLINE))
     article = marks & _BIT_OF_TAG["article"] > 0
     running = np.maximum(chars - link_chars, 0) * ~furniture
-    by_container = np.bincount(container, running * (1 + 3 * content))
-    largest = by_container.argmax()
+    has_headline = np.bincount(container, headline & ~furniture) > 0
+    by_container = np.bincount(container, running * (1 + 3 * content)) * (1 + has_headline)
+    largest = int(by_container.argmax())
     columns = [
         np.log(chars) / math.log(100),
         chars < 30,
@@ -207,8 +233,9 @@ def block_features(blocks: list[Block]) -> np.ndarray:
         content & headline,
         ~content & running[content].any(),
         ~article & running[article].any(),
-        (container == largest) | (outer == largest),
+        own_article != own_article[(container == largest).argmax()],
+        [largest in block.element.containers for block in blocks],
         by_container[container] / (by_container.sum() + 1),
-        np.bincount(container, headline & ~furniture)[container] > 0,
+        has_headline[container],
     ]
     return np.vstack([marks >> np.arange(_MARKS)[:, None] & 1, columns]).T

@@ -114,7 +114,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add to rows that have a ``length`` their ``sequence_id`` and their ``offset`` there.
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Only the
-    histogram of lengths reaches the driver. Equal rows each get a place of their own; other pieces
+    histogram of lengths is collected. Equal rows each get a place of their own; other pieces
     of equal length are told apart by their columns, so a retried task places them as before.
     Columns of those two names are replaced. A null or impossible length raises ``ValueError``.
     """
