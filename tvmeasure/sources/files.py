@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+import string
+from urllib.parse import quote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,6 +19,18 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def folder_for_tasks(spark: SparkSession, path: str) -> str:
+    """Create a folder and return its full URI, which means the same on every machine."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def locate_in_task(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a Hadoop URI, since Python tasks cannot use Hadoop's."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=string.punctuation))
+
+
 def glob(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """The paths that match a pattern in order of name, or only the ``last`` few of them."""
     file_system, location = locate(spark, pattern)

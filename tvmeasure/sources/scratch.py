@@ -57,7 +57,7 @@ def stage_folder(spark: SparkSession) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as read from the shared folder."""
     folder = stage_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
