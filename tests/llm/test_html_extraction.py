@@ -56,6 +56,7 @@ def model(spark):
         ("<p>a<noscript><p>b</p></noscript>c<![if x]><svg><text>d</text></svg>", ["ac"]),
         ("\ufeff<!DOCTYPE html><p title='>'> </p>", []),
         pytest.param("<div><b>" * 20_000 + "deep", ["deep"], id="deep"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long numbers"),
     ],
 )
 def test_leaf_blocks(html, texts):

@@ -140,9 +140,15 @@ def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark):
     assert bag(redacted, "doc_id", "text", "n_chars") == Counter([(1, masked, 31), *rows[1:]])
 
 
-def test_nothing_is_found_after_redaction(spark):
-    texts = [row.text for row in redact_secrets(documents(spark, ROWS)).collect()]
-    assert len(texts) == len(ROWS) and not any(map(plain_spans, texts))
+def test_redaction_takes_out_exactly_the_secrets(spark):
+    def remainder(text: str) -> str:
+        secret = {at for _, start, end in plain_spans(text) for at in range(start, end)}
+        return "".join(character for at, character in enumerate(text) if at not in secret)
+
+    texts = [row.text or "" for row in redact_secrets(documents(spark, ROWS)).collect()]
+    assert not any(map(plain_spans, texts))
+    unmasked = [text.replace("[REDACTED]", "") for text in texts]
+    assert sorted(unmasked) == sorted(remainder(text or "") for _, text in ROWS)
 
 
 def test_empty_table(spark):

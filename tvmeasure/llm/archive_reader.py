@@ -8,14 +8,11 @@ from __future__ import annotations
 
 import json
 import re
-import string
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from posixpath import basename
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,6 +21,7 @@ from tvmeasure.llm.warc_records import parse_record, payload_digest
 from tvmeasure.llm.zip_directory import STORED, list_members, member_lines
 from tvmeasure.operators.skew import lookup_join
 from tvmeasure.session import shuffle_partitions
+from tvmeasure.sources.files import locate_in_task
 from tvmeasure.sources.scratch import stage
 
 _INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
@@ -58,7 +56,7 @@ _RECORDS = pa.schema(
 
 
 def _open(path: str) -> pa.NativeFile:
-    file_system, location = FileSystem.from_uri(quote(path, safe=string.punctuation))
+    file_system, location = locate_in_task(path)
     return file_system.open_input_file(location)
 
 

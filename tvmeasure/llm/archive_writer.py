@@ -13,7 +13,6 @@ from urllib.parse import quote
 from uuid import UUID, uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from tvmeasure.llm.corpus import whole_text
 from tvmeasure.llm.warc_records import REVISIT_PROFILE, format_record, payload_digest
 from tvmeasure.llm.words import small_batches
 from tvmeasure.operators.skew import lookup_join
-from tvmeasure.sources import files
+from tvmeasure.sources.files import folder_for_tasks, locate_in_task
 from tvmeasure.sources.scratch import stage
 
 _RECORDS = "data.warc.gz"
@@ -95,7 +94,7 @@ def _write_archive(path: str, rows: Iterator[dict], captured: datetime, max_byte
         described = {"hash": f"sha256:{digest.hexdigest()}", "bytes": member.file_size}
         resources.append({"name": name.rpartition("/")[2], "path": name, **described})
 
-    file_system, location = FileSystem.from_uri(path)
+    file_system, location = locate_in_task(path)
     with (
         file_system.open_output_stream(location, compression=None, buffer_size=1 << 20) as file,
         zipfile.ZipFile(file, "w") as package,
@@ -142,11 +141,10 @@ def write_archives(
     paths, not the whole folder.
 
     A null html is an empty payload, a null or empty URL is written as ``about:blank``, and a null
-    id is the smallest. Rows that are equal in all three give equal records.
+    id is the smallest. Rows that are equal in all three give equal records. Pages of any size are
+    stored whole, other columns are ignored, and an empty table gives no archives.
     """
-    file_system, location = files.locate(pages.sparkSession, folder)
-    file_system.mkdirs(location)
-    root = file_system.makeQualified(location).toUri().toASCIIString()
+    root = folder_for_tasks(pages.sparkSession, folder)
     captured = captured or datetime.now(UTC)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -114,6 +114,7 @@ def find_contamination(
     Null texts have no words. Repeated documents get equal results, and repeated items count once.
     An item with a null id marks words but is not listed. The search tables are broadcast for
     ``share_bytes`` of benchmark text at a time; each further share costs a pass over the documents.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     hits = _hits(docs, benchmark, window, share_bytes).select(
         "key.doc_id",

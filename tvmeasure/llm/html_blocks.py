@@ -178,7 +178,9 @@ def leaf_blocks(html: str) -> list[Block]:
     """A page's visible blocks in order, with references decoded and white space collapsed."""
     cutter = _BlockCutter()
     # Browsers read a marked section as a comment, while some versions of the parser raise on it.
-    cutter.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
+    html = html.removeprefix("\ufeff").replace("<![", "<! [")
+    # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+    cutter.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     cutter.close()
     cutter.end_block()
     return cutter.blocks

@@ -69,7 +69,8 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     Character references are decoded, white space and ``<br>`` within a block become one space, and
     blocks are joined in page order by a line feed. Scripts, styles and hidden elements are never
     text. Broken markup is read as far as it goes; a null or empty page gives an empty text. Every
-    row is handled on its own, whatever its id or URL.
+    row is handled on its own, whatever its id or URL. Long pages are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -136,7 +136,8 @@ def score_quality(docs: DataFrame, model: ChainCrf) -> DataFrame:
 
     A line's score is its marginal probability of being good, and the document's is their mean
     weighted by length. Only the text matters, so copies score alike whatever their ids. A null or
-    wordless text scores 0.
+    wordless text scores 0. Long texts are scored whole, other columns are ignored, and an empty
+    table gives no rows.
     """
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,8 @@ def cut_into_pieces(
 
     Only a document's first piece may be short. Returns ``doc_id``, the ``piece`` number, its
     ``start`` and ``length`` in tokens, and its ``ids`` as little-endian unsigned 32-bit numbers. A
-    null or empty text is one piece holding ``end_id``. Every row is cut, whatever its id.
+    null or empty text is one piece holding ``end_id``. Every row is cut, whatever its id. Other
+    columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": read_tokenizer(tokenizer_path)})
 

@@ -160,7 +160,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     language. If that is too small as well, ``distance`` is null and the base rules alone decide.
 
     Null and wordless texts have zero counts and fail. Repeated rows all count and get the same
-    verdict. A cohort of identical documents keeps them all.
+    verdict. A cohort of identical documents keeps them all. Long texts are counted whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(docs, rules).select("key.doc_id", "*").drop("key")
 

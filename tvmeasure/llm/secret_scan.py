@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tvmeasure.llm.expressions import let, merged_spans, running_totals
 from tvmeasure.operators.skew import lookup_join
 from tvmeasure.sources.scratch import stage
 
+_STRETCH_CHARS = 256
 _NO_SPANS = "CAST(array() AS array<struct<start: int, rank: int, end: int, kind: string>>)"
 
 
@@ -123,21 +125,26 @@ def find_secrets(
     may be a stored :func:`trigram_index.build_index` that covers these documents.
 
     Null and empty texts have no spans. Rows with null or repeated ids are scanned like any other.
+    Long texts are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     scanned = _scanned(docs, rules, index)
     return scanned.select(F.col("row.doc_id").cast("long").alias("doc_id"), "spans")
 
 
 def _redacted(text: Column, spans: Column, mask: str) -> Column:
-    def kept_parts(characters: Column, merged: Column) -> Column:
+    # A substring is counted from the start of its text, so each is taken from a few stretches.
+    def between(stretches: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(place / _STRETCH_CHARS).cast("int") for place in (start, end))
+        around = F.array_join(F.slice(stretches, first + 1, last - first + 1), "")
+        return F.substring(around, start % _STRETCH_CHARS + 1, end - start)
+
+    def kept_parts(stretches: Column, merged: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), merged["end"])
-        ends = F.concat(merged["start"], F.array(F.size(characters)))
-        return F.zip_with(
-            starts, ends, lambda a, b: F.array_join(F.slice(characters, a + 1, b - a), "")
-        )
+        ends = F.concat(merged["start"], F.array(F.length(text)))
+        return F.zip_with(starts, ends, lambda start, end: between(stretches, start, end))
 
-    # Slicing an array costs only the slice, while a substring is counted from the text's start.
-    parts = let(F.split(text, ""), lambda c: let(merged_spans(spans), lambda m: kept_parts(c, m)))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRETCH_CHARS}}}"), 0)
+    parts = let(cut, lambda stretches: let(merged_spans(spans), partial(kept_parts, stretches)))
     return F.array_join(parts, mask)
 
 

@@ -176,6 +176,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     Fingerprints link if at most ``radius`` bits differ, and links chain. Null and wordless texts
     have fingerprint zero and link like any other. Rows that share an id are each placed by their
     own text; ``component_id`` is null only if the whole component has null ids.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     members = _members(docs, shingle_words, radius)
     return members.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -80,7 +80,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A null URL, or one without ``://``, has an empty host and path and fits no rule. Rows with null
     or repeated ids are judged like any other. Rules without a host or verdict are ignored, and a
-    rule's null path fits every path.
+    rule's null path fits every path. Other columns are ignored, and an empty table gives no rows.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default must be {ALLOW} or {BLOCK}")
