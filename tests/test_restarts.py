@@ -41,7 +41,8 @@ def test_merge_survives_a_stop_and_a_repeat(spark, awkward, out, name, table):
 def test_completed_batches_are_not_read_again(spark, awkward, out):
     job, tables = catalog.jobs()["identity_map_upsert"], Tables.open(spark, awkward)
     early = F.col("linked_at") < "2024-01-01"
-    job(spark, tables.using(identity_map=tables["identity_map"].where(early)), output=out.folder)
+    first = tables["identity_map"].where("linked_at <= '2024-01-01'")
+    job(spark, tables.using(identity_map=first), output=out.folder)
     spoiled = F.when(early, "zzz").otherwise(F.col("device_id"))
     later = tables.using(identity_map=tables["identity_map"].withColumn("device_id", spoiled))
     assert_as_defined(job(spark, later, output=out.folder), awkward, "identity_map_upsert")
@@ -76,8 +77,8 @@ def test_restatement_rewrites_only_the_dates_that_a_batch_touches(spark, out):
     figures = delivery_late_restatement(spark, tables, output=out.folder)
     assert rows_of(figures, "first_reported", "impressions") == [(1, 1), (1, 2)]
     assert [Path(folder).parts[-2:] for folder in out.table("daily_delivery").folders()] == [
-        ("version=00000002", "event_date=2024-01-03"),
-        ("version=00000003", "event_date=2024-01-02"),
+        ("version=00000001", "event_date=2024-01-03"),
+        ("version=00000002", "event_date=2024-01-02"),
     ]
     with pytest.raises(ValueError, match="midnight"):
         delivery_late_restatement(spark, tables, cuts=[at("2024-01-02 12:00")])

@@ -24,7 +24,8 @@ RAKING_PASSES = 20
 
 _HABITS = ("earlier_sessions", "prior_user")
 
-_NEWTON_TOLERANCE = 1e-11
+# The error after a step is about the square of the step, so this one reaches full precision.
+_NEWTON_TOLERANCE = 1e-8
 _MAX_NEWTON_STEPS = 200
 
 
@@ -72,9 +73,10 @@ def ridge_logistic(features: np.ndarray, successes: np.ndarray, trials: np.ndarr
     """The coefficients that minimise the summed log loss plus half their sum of squares."""
     coefficients = np.zeros(features.shape[1])
     for _ in range(_MAX_NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(-features @ coefficients))
-        gradient = features.T @ (trials * chance - successes) + coefficients
-        curvature = (features.T * (trials * chance * (1 - chance))) @ features
+        # Taking the chance against as 1 less the chance would lose its digits when it is tiny.
+        chance, against = (1 / (1 + np.exp(sign * features @ coefficients)) for sign in (-1, 1))
+        gradient = features.T @ ((trials - successes) * chance - successes * against) + coefficients
+        curvature = (features.T * (trials * chance * against)) @ features
         step = np.linalg.solve(curvature + np.eye(len(coefficients)), gradient)
         # Newton's method cannot overshoot while no cell's log odds move by more than 1.
         largest_move = np.abs(features @ step).max()
