@@ -39,8 +39,8 @@ _ROW_BYTES = 64
 _HALF = np.uint64(32)
 _LAST_ID = np.iinfo(np.int64).max
 
-_SKETCHES = "shard long, block long, addresses binary, twice binary"
-_ESTIMATES = "block long, shard long, windows long, repeated binary"
+_SKETCHES = "shard long, block long, addresses binary, counts binary"
+_ESTIMATES = "block long, shard long, repeated binary"
 _CANDIDATES = "shard long, block long, digests binary, doc_ids binary, firsts binary, later binary"
 _REPEATS = "block long, later binary"
 _RESULT = (
@@ -49,25 +49,22 @@ _RESULT = (
 )
 
 
-def _unpack(messages: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(messages.to_pylist()), dtype)
-
-
 def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One message of the values between each two offsets."""
-    places = offsets * (values.itemsize * math.prod(values.shape[1:]))
-    return pa.array(slices(values.tobytes(), places[:-1], places[1:]), pa.binary())
+    places = (offsets * values.itemsize * math.prod(values.shape[1:])).astype(np.int32)
+    buffers = [None, pa.py_buffer(places), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def _unpack_flags(messages: pa.ChunkedArray, counts: np.ndarray) -> np.ndarray:
-    packed = (np.frombuffer(message, np.uint8) for message in messages.to_pylist())
-    flags = [np.unpackbits(bits, count=count) for bits, count in zip(packed, counts)]
-    return np.concatenate([np.empty(0, np.uint8), *flags]).view(bool)
+def _unpack(messages: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values of all messages, run together."""
+    as_one_list = pa.ListArray.from_arrays([0, len(messages)], messages.combine_chunks())
+    return np.frombuffer(pc.binary_join(as_one_list, b"")[0].as_py(), dtype)
 
 
-def _pack_flags(flags: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    parts = (flags[first:end] for first, end in zip(offsets, offsets[1:]))
-    return pa.array([np.packbits(part).tobytes() for part in parts], pa.binary())
+def _offsets(messages: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """Where each message's values start among those of all."""
+    return offsets_of(pc.binary_length(messages).to_numpy() // np.dtype(dtype).itemsize)
 
 
 def _scaled(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -96,17 +93,10 @@ def count_min_estimates(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray
 
 def _merge_sketches(sketches: pa.Table) -> pa.Table:
     """Merge one shard of every block's sketch, and answer each block with its estimates."""
-    sizes = pc.binary_length(sketches["addresses"]).to_numpy().astype(np.int64) // 4
-    counts = _unpack_flags(sketches["twice"], sizes) + np.uint32(1)
+    counts = _unpack(sketches["counts"], np.uint8).astype(np.uint32)
     estimates = count_min_estimates(_unpack(sketches["addresses"], np.uint32), counts)
-    return pa.table(
-        {
-            "block": sketches["block"],
-            "shard": sketches["shard"],
-            "windows": sizes,
-            "repeated": _pack_flags(estimates > 1, offsets_of(sizes)),
-        }
-    )
+    repeated = _pack(estimates > 1, _offsets(sketches["counts"], np.uint8))
+    return sketches.select(["block", "shard"]).append_column("repeated", repeated)
 
 
 def _group_exactly(candidates: pa.Table) -> pa.Table:
@@ -115,10 +105,10 @@ def _group_exactly(candidates: pa.Table) -> pa.Table:
     digests = _unpack(candidates["digests"], np.uint64).reshape(-1, 2)
     order = np.lexsort((_unpack(candidates["doc_ids"], np.int64), digests[:, 1], digests[:, 0]))
     beaten = np.sort(order[~_opens_group(digests[order])])
-    offsets = offsets_of(pc.binary_length(candidates["firsts"]).to_numpy() // 4)
+    offsets = _offsets(candidates["firsts"], np.uint32)
     lost = _pack(_unpack(candidates["firsts"], np.uint32)[beaten], np.searchsorted(beaten, offsets))
-    later = map(bytes.__add__, lost.to_pylist(), candidates["later"].to_pylist())
-    return pa.table({"block": candidates["block"], "later": pa.array(later, pa.binary())})
+    later = pc.binary_join_element_wise(lost, candidates["later"], b"")
+    return pa.table({"block": candidates["block"], "later": later})
 
 
 def _read_block(rows: pa.Table) -> tuple[pa.Table, Words]:
@@ -152,15 +142,14 @@ class _BlockPasses:
             {
                 **self._envelopes(rows, shards),
                 "addresses": _pack(addresses.astype(np.uint32), offsets_of(sizes)),
-                "twice": _pack_flags(counts > 1, offsets_of(sizes)),
+                "counts": _pack(np.minimum(counts, 2).astype(np.uint8), offsets_of(sizes)),
             }
         )
 
     def candidates(self, rows: pa.Table, estimates: pa.Table) -> pa.Table:
         """The windows estimated to be repeated: the block's first of each kind, and the others."""
         rows, words = _read_block(rows)
-        estimates = estimates.sort_by("shard")
-        repeated = _unpack_flags(estimates["repeated"], estimates["windows"].to_numpy())
+        repeated = _unpack(estimates.sort_by("shard")["repeated"], bool)
         repeated = repeated[np.unique(self._addresses(words), return_inverse=True)[1]]
         starts = words.windows(self.window)[repeated]
         digests = map(xxhash.xxh3_128_digest, words.joined(starts, starts + self.window))
@@ -237,7 +226,9 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     texts = docs.select(doc_id(), text_bytes())
     (size,) = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()
-    blocks = max(math.ceil((size or 0) / block_bytes), shuffle_partitions(docs.sparkSession))
+    usual_tasks = shuffle_partitions(docs.sparkSession)
+    blocks = max(math.ceil((size or 0) / block_bytes), usual_tasks)
+    tasks = min(blocks, 4 * usual_tasks)
     passes = _BlockPasses(window, shards=blocks)
 
     # Blocks are ranges of the draw, so rows with one id have the same order for any block count.
@@ -245,7 +236,7 @@ def remove_repeated_passages(
     dealt = dealt.withColumn("block", F.shiftright(F.col("draw") * blocks, 31))
 
     def by(key: str, rows: DataFrame) -> GroupedData:
-        return rows.repartition(blocks, key).toDF(*rows.columns).groupBy(key)
+        return rows.repartition(tasks, key).toDF(*rows.columns).groupBy(key)
 
     # The three passes read the same shuffle of the documents, which Spark writes only once.
     sketches = by("block", dealt).applyInArrow(lambda rows: passes.sketch(rows), _SKETCHES)
