@@ -117,6 +117,13 @@ def _read_block(rows: pa.Table) -> tuple[pa.Table, Words]:
     return rows, Words(rows["text"].to_pylist())
 
 
+def _thinned(starts: np.ndarray, window: int) -> np.ndarray:
+    """Fewer of some ordered windows, which still cover the same words."""
+    needed = np.ones(len(starts), bool)
+    needed[1:-1] = (starts[2:] - starts[:-2] > 2) | (starts[1:-1] % max(window - 1, 1) == 0)
+    return starts[needed]
+
+
 def _cut_out(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     """A text without some runs of words, each taking the white space after it along."""
     rest = slices(text, ends, np.append(starts[1:], len(text)))
@@ -156,18 +163,21 @@ class _BlockPasses:
         digests = np.fromiter(digests, "S16", len(starts)).view(np.uint64).reshape(-1, 2)
 
         order = np.lexsort((digests[:, 1], digests[:, 0]))
-        digests, starts = digests[order], starts[order].astype(np.uint32)
-        is_first = _opens_group(digests)
-        shards, sizes = np.unique(_scaled(digests[:, 0], self.shards), return_counts=True)
-        first_offsets = offsets_of(is_first)[offsets_of(sizes)]
-        doc_ids = rows["doc_id"].fill_null(_LAST_ID).to_numpy()
+        firsts = order[_opens_group(digests[order])]
+        shard = _scaled(digests[firsts, 0], self.shards)
+        # In text order, a message's ids come in runs and compress well.
+        firsts = firsts[np.lexsort((firsts, shard))]
+        shards, sizes = np.unique(shard, return_counts=True)
+        doc_ids = rows["doc_id"].fill_null(_LAST_ID).to_numpy()[words.text_of(starts[firsts])]
+        # The block's own repeats need no answer. They ride back in equal shares with all messages.
+        later = _thinned(np.delete(starts, firsts), self.window).astype(np.uint32)
         return pa.table(
             {
                 **self._envelopes(rows, shards),
-                "digests": _pack(digests[is_first], first_offsets),
-                "doc_ids": _pack(doc_ids[words.text_of(starts[is_first])], first_offsets),
-                "firsts": _pack(starts[is_first], first_offsets),
-                "later": _pack(starts[~is_first], offsets_of(sizes) - first_offsets),
+                "digests": _pack(digests[firsts], offsets_of(sizes)),
+                "doc_ids": _pack(doc_ids, offsets_of(sizes)),
+                "firsts": _pack(starts[firsts].astype(np.uint32), offsets_of(sizes)),
+                "later": _pack(later, np.linspace(0, len(later), len(shards) + 1, dtype=np.int64)),
             }
         )
 
