@@ -126,3 +126,8 @@ def test_validation_names_every_wrong_column(spark, awkward, tmp_path):
     wrong.write.parquet(f"{tmp_path}/app_catalog.parquet")
     with pytest.raises(ValueError, match="app_id should be string but is int.*genre .* is missing"):
         Tables.open(spark, str(tmp_path)).validate(["app_catalog"])
+
+
+def test_columns_with_dots_and_backticks_are_read_back(spark, out):
+    rows = spark.range(1).select("id", "id").toDF("a.b", "c`d")
+    assert out.publish("odd_names", rows).first().asDict() == {"a.b": 0, "c`d": 0}

@@ -124,7 +124,7 @@ class Table:
     def _load(self, parts: list[str], schema: StructType) -> DataFrame:
         folders = [f"{self.path}/{part}" for part in parts]
         rows = files.read_folders(self.spark, self.path, folders, schema, **self._options)
-        return rows.select(*schema.names)
+        return rows.select(*[f"`{name.replace('`', '``')}`" for name in schema.names])
 
 
 class MergedTable:
