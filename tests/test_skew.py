@@ -86,7 +86,7 @@ def test_lookup_is_broadcast_only_while_it_is_small(plain, events, monkeypatch,
 
 def test_fan_out_spreads_a_single_key(plain):
     left, right = (plain.range(200).select(F.lit(1), "id").toDF("key", name) for name in "ab")
-    joined = fan_out_join(left, right, ["key"])
+    joined = fan_out_join([left, right], ["key"])
     assert joined.distinct().count() == joined.count() == 200 * 200
     assert largest_task_share(joined) < 1 / 20
 
@@ -94,11 +94,21 @@ def test_fan_out_spreads_a_single_key(plain):
 def test_fan_out_copies_only_the_large_keys(plain):
     left = plain.range(3000).selectExpr("if(id < 2, 0, id) AS key", "id AS a")
     right = plain.range(6000).selectExpr("if(id < 3000, id, 0) AS key", "id AS b")
-    joined = fan_out_join(left, right, ["key"])
+    joined = fan_out_join([left, right], ["key"])
     assert rows_of(joined) == rows_of(left.join(right, "key"))
     assert largest_task_share(joined.where("key = 0")) < 0.2
 
 
+def test_fan_out_of_three_sides_shuffles_only_its_inputs(plain):
+    key = "CASE WHEN id < 30 THEN 0 WHEN id < 60 THEN id END AS key"
+    sizes = {"a": 70, "b": 65, "c": 45}
+    a, b, c = (plain.range(size).selectExpr(key, f"id AS {name}") for name, size in sizes.items())
+    joined = fan_out_join([a, b, c], ["key"], cell_rows=1000)
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 3
+    assert rows_of(joined) == rows_of(a.join(b, "key").join(c, "key"))
+    assert largest_task_share(joined) < 0.25
+
+
 def test_pieces_of_a_hot_key_do_not_grow_with_the_table(events, monkeypatch):
     monkeypatch.setattr(skew, "_HOT_SHARE", 0.9)
     assert list(HotKeys.find(events, "key").pieces_by_bucket.values()) == [3]

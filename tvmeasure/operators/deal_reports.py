@@ -51,9 +51,8 @@ def order_metadata(book: DealBook) -> DataFrame:
     The rows multiply by design, so never count delivery through them; see
     :func:`delivered_metadata` for the combinations that really ran.
     """
-    flights = book.flights().drop("campaign_id")
-    scheduled = fan_out_join(_priced_campaigns(book), flights, ["deal_id"])
-    return fan_out_join(scheduled, book.creatives(), ["deal_id"]).select(*METADATA_COLUMNS)
+    sides = [_priced_campaigns(book), book.flights().drop("campaign_id"), book.creatives()]
+    return fan_out_join(sides, ["deal_id"]).select(*METADATA_COLUMNS)
 
 
 def delivered_metadata(book: DealBook) -> DataFrame:

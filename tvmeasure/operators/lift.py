@@ -281,9 +281,10 @@ def by_app(study: LiftStudy) -> DataFrame:
     all_users = study.population(study.panel.join(users, "audience_id"), "product_name").select(
         "qualifier", "product_name", F.col("universe").alias("converters")
     )
+    exposed = exposure.select("deal_id", "qualifier", "audience_id")
     # An id that many TVs share sees most deals and uses most products.
     counts = (
-        fan_out_join(exposure.select("deal_id", "qualifier", "audience_id"), users, ["audience_id"])
+        fan_out_join([exposed, users], ["audience_id"])
         .groupBy("deal_id", "qualifier", "product_name")
         .agg(F.count("*").alias("exposed_converters"))
         .join(all_users, ["qualifier", "product_name"])

@@ -136,11 +136,8 @@ def campaign_overlap(book: DealBook) -> DataFrame:
         "deal_id", "campaign_id", F.coalesce("reach", F.lit(0))
     )
     pair = ["deal_id", "campaign_a", "campaign_b"]
-    report_lines = fan_out_join(
-        campaigns.toDF("deal_id", "campaign_a", "reach_a"),
-        campaigns.toDF("deal_id", "campaign_b", "reach_b"),
-        ["deal_id"],
-    ).where(F.col("campaign_a") < F.col("campaign_b"))
+    sides = [campaigns.toDF("deal_id", f"campaign_{side}", f"reach_{side}") for side in "ab"]
+    report_lines = fan_out_join(sides, ["deal_id"]).where(F.col("campaign_a") < F.col("campaign_b"))
     shared = shared_members(book.per_deal(audiences), *VIEWING, within="deal_id")
     either = F.col("reach_a") + F.col("reach_b") - F.col("shared_reach")
     return (

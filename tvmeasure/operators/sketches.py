@@ -75,7 +75,7 @@ def overlap_grid(sellers: DataFrame, products: DataFrame) -> DataFrame:
     shared = F.theta_sketch_estimate(F.theta_intersection("summary", "product_summary"))
     products = products.withColumnRenamed("summary", "product_summary")
     # An intersection takes about a millisecond, so a task gets far fewer rows than in other joins.
-    grid = fan_out_join(sellers, products, on=[], cell_rows=1024)
+    grid = fan_out_join([sellers, products], on=[], cell_rows=1024)
     return grid.select("seller_id", "product_name", shared.alias("approx_shared"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,41 +121,60 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *on: str, how: str = "inner"
     return skew_join(rows, lookup, HotKeys.find(rows, *on), how)
 
 
+def _large_keys(sides: Sequence[DataFrame], keys: Sequence[str], cell_rows: int) -> dict[int, list]:
+    """Per bucket with a key whose product exceeds a cell, the largest one's rows on each side."""
+    tagged = (side.select(*keys, F.lit(n).alias("_side")) for n, side in enumerate(sides))
+    sizes = F.array(*[F.count_if(F.col("_side") == n) for n in range(len(sides))])
+    large = (
+        reduce(DataFrame.union, tagged)
+        .dropna()
+        .groupBy(*keys)
+        .agg(sizes.alias("_sizes"))
+        .withColumn("_rows", F.aggregate("_sizes", F.lit(1.0), lambda rows, size: rows * size))
+        .where(F.col("_rows") > cell_rows)
+        .groupBy(key_bucket(*[F.col(key).cast(sides[0].schema[key].dataType) for key in keys]))
+        .agg(F.max(F.struct("_rows", "_sizes"))["_sizes"])
+    )
+    return dict(large.collect())
+
+
+def _grid(sizes: Sequence[int], cell_rows: int) -> list[int]:
+    """Into how many pieces to cut each side. Cells with even edges need the fewest copies."""
+    pieces = [1] * len(sizes)
+    while math.prod(sizes) > cell_rows * math.prod(pieces):
+        longest = max(range(len(sizes)), key=lambda side: sizes[side] / pieces[side])
+        pieces[longest] = math.ceil(1.25 * pieces[longest])
+    return pieces
+
+
 def fan_out_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], cell_rows: int | None = None
+    sides: Sequence[DataFrame], on: Sequence[str], cell_rows: int | None = None
 ) -> DataFrame:
-    """An inner join for reports whose output is by definition far larger than either input.
+    """An inner join for reports whose output is by definition far larger than any input.
 
     Spark sizes tasks by their input and would leave such a key to a single task. Here each key's
     output is counted first. A key with more than ``cell_rows``, by default those of a hot key, is
-    cut on both sides into a grid of cells of about that size. The other keys are not copied.
+    cut on all sides into a grid of cells of about that size. The other keys are not copied.
+    Only the inputs are stored and shuffled, never a product of some of them.
     """
-    cell_rows = cell_rows or _hot_key_rows(left)
-    left, right = (stage(side.withColumn("_all", F.lit(0))) for side in (left, right))
+    cell_rows = cell_rows or _hot_key_rows(sides[0])
+    sides = [stage(side.withColumn("_all", F.lit(0))) for side in sides]
     keys = [*on, "_all"]
-    counts = [side.groupBy(*keys).count().toDF(*keys, n) for side, n in ((left, "a"), (right, "b"))]
-    large = (
-        counts[0]
-        .join(counts[1], keys)
-        .withColumn("rows", F.col("a") * F.col("b"))
-        .where(F.col("rows") > cell_rows)
-        .groupBy(key_bucket(*keys))
-        .agg(F.max(F.struct("rows", "a", "b")))
-        .collect()
-    )
-    down, across = {}, {}
-    for bucket, (rows, a, b) in large:
-        cells = math.ceil(rows / cell_rows)
-        down[bucket] = min(math.ceil(math.sqrt(cells * a / b)), cells)
-        across[bucket] = math.ceil(cells / down[bucket])
-    tasks = shuffle_partitions(left.sparkSession) + sum(down[at] * across[at] for at in down)
-    types = [kind for _, kind in left.select(*keys).dtypes]
-    pieces = {"_down": HotKeys(keys, types, down), "_across": HotKeys(keys, types, across)}
-
-    def dealt(side: DataFrame, cut: str, copied: str) -> DataFrame:
-        side = side.withColumn(cut, _own_piece(side, pieces[cut].pieces()))
-        side = side.withColumn(copied, _every_piece(pieces[copied].pieces()))
-        return side.repartition(tasks, *keys, *pieces)
-
-    left, right = dealt(left, "_down", "_across"), dealt(right, "_across", "_down")
-    return left.join(right, [*keys, *pieces]).drop("_all", *pieces)
+    large = _large_keys(sides, keys, cell_rows)
+    grids = {bucket: _grid(sizes, cell_rows) for bucket, sizes in large.items()}
+    tasks = shuffle_partitions(sides[0].sparkSession) + sum(map(math.prod, grids.values()))
+    types = [kind for _, kind in sides[0].select(*keys).dtypes]
+    axes = {
+        f"_piece{n}": HotKeys(keys, types, {at: grid[n] for at, grid in grids.items()}).pieces()
+        for n in range(len(sides))
+    }
+
+    def dealt(side: DataFrame, own_axis: str) -> DataFrame:
+        side = side.withColumn(own_axis, _own_piece(side, axes[own_axis]))
+        for axis in axes:
+            if axis != own_axis:
+                side = side.withColumn(axis, _every_piece(axes[axis]))
+        return side.repartition(tasks, *keys, *axes)
+
+    joined = reduce(lambda a, b: a.join(b, [*keys, *axes]), map(dealt, sides, axes))
+    return joined.drop("_all", *axes)
