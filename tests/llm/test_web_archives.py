@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import zipfile
 from collections import Counter
 
@@ -15,15 +16,18 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, bag, prose, stored, with_clashing_columns
 from tests.support import frame
-from tvmeasure.llm import queries
+from tvmeasure.llm import archive_writer, queries
 from tvmeasure.llm.archive_reader import (
+    decode_pages,
     find_archives,
     locate_records,
     read_records,
     resolve_revisits,
 )
 from tvmeasure.llm.archive_writer import write_archives
+from tvmeasure.llm.warc_records import walk_records
 from tvmeasure.llm.zip_directory import list_members, member_lines
+from tvmeasure.sources.scratch import stage
 
 PAGES = "page_id long, url string, html string"
 
@@ -111,4 +115,71 @@ def test_only_wanted_records_are_read_and_damage_is_reported(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     archives = write_archives(frame(spark, PAGES, []), str(tmp_path))
-    assert resolve_revisits(read_records(locate_records(archives))).collect() == []
+    records = resolve_revisits(read_records(locate_records(archives)))
+    assert records.collect() == decode_pages(records).collect() == []
+
+
+def crawled(url: str, http: str, body: bytes, kind: str = "response") -> bytes:
+    """A record as another crawler might write it, made up for the test."""
+    block = f"HTTP/1.1 {http}\r\n\r\n".encode() + body
+    return (
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{url}>\r\nWARC-Target-URI: {url}\r\n"
+        f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+    ).encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_walk_finds_every_record(pack):
+    bodies = [b"", random.Random(1).randbytes(200_000), bytes(1 << 20), crawled("in", "200", b"")]
+    records = [pack(crawled(str(n), "200 OK", body)) for n, body in enumerate(bodies)]
+    data = b"".join([b"before", *records, b"after"])
+    walked = walk_records(pa.BufferReader(data), len("before"), len(data) - len("after"))
+    assert [data[offset : offset + length] for _, offset, length in walked] == records
+
+
+def test_a_walk_refuses_what_range_reads_would_lose():
+    record = crawled("a", "200 OK", b"text")
+    damaged = {"one by one": gzip.compress(record * 2), "cut short": gzip.compress(record)[:-3]}
+    for problem, data in damaged.items():
+        with pytest.raises(ValueError, match=problem):
+            list(walk_records(pa.BufferReader(data), 0, len(data)))
+
+
+def test_pages_of_a_foreign_crawl_without_an_index(spark, tmp_path):
+    html = "200 OK\r\nContent-Type: text/html; charset=ISO-8859-1\r\nContent-Encoding: gzip"
+    body = gzip.compress("<p>déjà</p>".encode("latin-1"))
+    records = [
+        crawled("page", html, body),
+        crawled("again", html, b"", "revisit\r\nWARC-Refers-To: <page>"),
+        crawled("orphan", html, b"", "revisit\r\nWARC-Refers-To: <elsewhere>"),
+        crawled("cut", html, body[:-9]),
+        crawled("gone", "404 Not Found\r\nContent-Type: text/html", b"gone"),
+        crawled("logo", "200 OK\r\nContent-Type: image/png\r\nLink: a.html", b"..."),
+    ]
+    with zipfile.ZipFile(tmp_path / "crawl.wacz", "w") as package:
+        package.writestr("a.warc.gz", b"".join(map(gzip.compress, records[:3])))
+        package.writestr("b.warc", b"".join(records[3:]))
+    # Deliberately corrupted for the test.
+    (tmp_path / "broken.wacz").write_bytes((tmp_path / "crawl.wacz").read_bytes()[:-30])
+
+    archives = find_archives(spark, str(tmp_path))
+    pages = decode_pages(resolve_revisits(read_records(locate_records(archives, strict=False))))
+    found = {row.url: row for row in pages.collect()}
+    assert found.keys() == {"page", "again", "orphan", "cut", None}
+    assert found["page"].html == found["again"].html == "<p>déjà</p>"
+    assert len({row.page_id for row in found.values()}) == len(found)
+    for url, cause in {"orphan": "not read", "cut": "cut short", None: "broken.wacz"}.items():
+        assert found[url].html is None and cause in found[url].error
+    with pytest.raises(Exception, match="broken.wacz"):
+        locate_records(archives).collect()
+
+
+def test_tasks_that_run_twice_publish_each_record_once(spark, tmp_path, monkeypatch):
+    def stage_after_a_lost_attempt(rows):
+        rows.collect()
+        return stage(rows)
+
+    monkeypatch.setattr(archive_writer, "stage", stage_after_a_lost_attempt)
+    write_archives(frame(spark, PAGES, ROWS[:6]).coalesce(2), str(tmp_path))
+    assert list(tmp_path.glob("*.draft"))
+    assert locate_records(find_archives(spark, str(tmp_path))).count() == 6

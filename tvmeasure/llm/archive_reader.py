@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import re
+import struct
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from posixpath import basename
@@ -17,19 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tvmeasure.llm.warc_records import parse_record, payload_digest
-from tvmeasure.llm.zip_directory import STORED, list_members, member_lines
+from tvmeasure.llm.http_responses import page_text
+from tvmeasure.llm.warc_records import parse_record, payload_digest, walk_records
+from tvmeasure.llm.zip_directory import STORED, Member, list_members, member_lines
 from tvmeasure.operators.skew import lookup_join
 from tvmeasure.session import shuffle_partitions
 from tvmeasure.sources.files import locate_in_task
 from tvmeasure.sources.scratch import stage
 
 _INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
+_RECORDS_NAME = re.compile(r".*\.warc(\.gz)?")
 _LONG = re.compile(r"-?[0-9]{1,19}")
+_HTML_RESPONSE = r"(?is)\AHTTP/\S+ 200\b.*\ncontent-type:[^\n]*html"
 
 # Wanted records with no more than this between them are fetched in one read.
 _GAP_BYTES = 64 << 10
 
+# Decoded pages are handed on once they hold this much.
+_BATCH_BYTES = 4 << 20
+
 _LOCATIONS = pa.schema(
     {
         "path": pa.string(),
@@ -37,6 +45,7 @@ _LOCATIONS = pa.schema(
         "mime": pa.string(),
         "offset": pa.int64(),
         "length": pa.int64(),
+        "error": pa.string(),
     }
 )
 _RECORDS = pa.schema(
@@ -47,12 +56,16 @@ _RECORDS = pa.schema(
         "url": pa.string(),
         "date": pa.string(),
         "refers_to_record": pa.string(),
+        "http_head": pa.string(),
         "payload": pa.binary(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "error": pa.string(),
     }
 )
+_PAGES = pa.schema(
+    {"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "error": pa.string()}
+)
 
 
 def _open(path: str) -> pa.NativeFile:
@@ -66,37 +79,57 @@ def find_archives(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("_metadata.file_path").alias("path"))
 
 
-def _locations(path: str) -> Iterator[dict]:
+def _indexed(file: pa.NativeFile, members: list[Member], index: Member) -> Iterator[dict]:
+    stored = {basename(each.name): each for each in members if each.method == STORED}
+    for line in member_lines(file, index):
+        if line.strip() and not line.startswith(b"!"):
+            entry = json.loads(line.split(b" ", 2)[-1])
+            member = stored.get(basename(entry["filename"]))
+            offset, length = int(entry["offset"]), int(entry["length"])
+            if member is None or not 0 <= offset <= offset + length <= member.size:
+                raise ValueError(f"{entry['filename']} is missing, compressed or too short")
+            about = {"url": entry.get("url"), "mime": entry.get("mime")}
+            yield about | {"offset": member.start + offset, "length": length}
+
+
+def _walked(file: pa.NativeFile, members: list[Member]) -> Iterator[dict]:
+    members = [member for member in members if _RECORDS_NAME.fullmatch(member.name)]
+    if not members or any(member.method != STORED for member in members):
+        raise ValueError("its record files are missing or compressed")
+    for member in members:
+        for fields, offset, length in walk_records(file, member.start, member.start + member.size):
+            yield {"url": fields.get("warc-target-uri"), "offset": offset, "length": length}
+
+
+def _locations(path: str, strict: bool) -> Iterator[dict]:
     try:
         with _open(path) as file:
             members = list(list_members(file))
-            stored = {basename(each.name): each for each in members if each.method == STORED}
             indexes = [member for member in members if _INDEX_NAME.fullmatch(member.name)]
+            for index in indexes:
+                yield from _indexed(file, members, index)
             if not indexes:
-                raise ValueError("it has no index")
-            lines = (line for index in indexes for line in member_lines(file, index))
-            for line in lines:
-                if line.strip() and not line.startswith(b"!"):
-                    entry = json.loads(line.split(b" ", 2)[-1])
-                    member = stored.get(basename(entry["filename"]))
-                    offset, length = int(entry["offset"]), int(entry["length"])
-                    if member is None or not 0 <= offset <= offset + length <= member.size:
-                        raise ValueError(f"{entry['filename']} is missing, compressed or too short")
-                    yield entry | {"path": path, "offset": member.start + offset, "length": length}
-    except (ValueError, KeyError) as error:
-        raise ValueError(f"cannot read the archive {path}: {error}") from error
-
-
-def locate_records(archives: DataFrame) -> DataFrame:
+                yield from _walked(file, members)
+    except (ValueError, KeyError, TypeError, struct.error, zlib.error) as error:
+        problem = f"cannot read the archive {path}: {error}"
+        if strict:
+            raise ValueError(problem) from error
+        yield {"error": problem}
+
+
+def locate_records(archives: DataFrame, strict: bool = True) -> DataFrame:
     """Each indexed record's ``path``, ``url`` and ``mime``, its ``offset`` and ``length``.
 
     ``archives`` has as ``path`` a URI that Arrow's file systems can open; null and repeated ones
-    are skipped. An archive whose directory or index cannot be read fails the job.
+    are skipped. An archive without an index is walked from record to record, and all its records
+    are listed with a null ``mime``. A damaged directory or index fails the job, or without
+    ``strict`` ends that archive's rows with one that holds the ``error``. Failures of the storage
+    always fail the task, so that Spark tries it again.
     """
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = (path for batch in batches for path in batch["path"].to_pylist())
-        locations = (location for path in paths for location in _locations(path))
+        locations = (found | {"path": path} for path in paths for found in _locations(path, strict))
         while rows := list(islice(locations, 10_000)):
             yield pa.RecordBatch.from_pylist(rows, _LOCATIONS)
 
@@ -120,7 +153,7 @@ def _fetch(path: str, spans: list[dict]) -> Iterator[bytes]:
 
 
 def _described(data: bytes) -> dict:
-    fields, payload = parse_record(data)
+    fields, http_head, payload = parse_record(data)
     page_id = fields.get("warc-page-id", "")
     record = {
         "record_id": fields.get("warc-record-id"),
@@ -137,7 +170,8 @@ def _described(data: bytes) -> dict:
     digest = payload_digest(payload)
     if declared not in (None, digest):
         raise ValueError("the payload does not have its declared digest")
-    return record | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
+    record |= {"http_head": http_head, "payload": payload}
+    return record | {"payload_bytes": len(payload), "payload_digest": digest}
 
 
 def read_records(
@@ -146,9 +180,10 @@ def read_records(
     """Fetch and parse the records at some of the locations of :func:`locate_records`.
 
     Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``date``, ``refers_to_record``,
-    ``payload``, ``payload_bytes`` and the base-32 SHA-1 ``payload_digest``. A revisit has only the
-    digest. A damaged record fails the job, or without ``strict`` gives a row that holds only its
-    ``error``. Tasks take an archive in stretches of ``range_bytes``.
+    ``http_head``, ``payload``, ``payload_bytes`` and the base-32 SHA-1 ``payload_digest``. Of the
+    last four, a revisit has only the digest. A damaged record fails the job, or without ``strict``
+    gives a row that holds only its ``error``, as a location with an error always does. Tasks take
+    an archive in stretches of ``range_bytes``.
     """
 
     def parse(path: str, span: dict, data: bytes) -> dict:
@@ -164,10 +199,13 @@ def read_records(
         for batch in batches:
             for row in range(batch.num_rows):
                 path, spans = batch["path"][row].as_py(), batch["spans"][row].as_py()
-                records = [parse(path, *found) for found in zip(spans, _fetch(path, spans))]
+                if spans[0]["error"]:
+                    records = spans
+                else:
+                    records = [parse(path, *found) for found in zip(spans, _fetch(path, spans))]
                 yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
-    span = F.struct(F.col("offset").alias("start"), F.expr("offset + length").alias("end"))
+    span = F.struct(F.col("offset").alias("start"), F.expr("offset + length").alias("end"), "error")
     stretch = F.floor(F.col("offset") / range_bytes).alias("stretch")
     return (
         locations.select("path", stretch, span.alias("span"))
@@ -181,11 +219,11 @@ def read_records(
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit its response's payload, and that response's page id as ``refers_to``.
 
-    Drop ``payload`` first if sizes and digests are enough. A revisit whose response is not among
-    the records keeps its nulls.
+    Drop ``http_head`` and ``payload`` first if sizes and digests are enough. A revisit whose
+    response is not among the records keeps its nulls.
     """
     records = stage(records)
-    carried = [name for name in ("payload", "payload_bytes") if name in records.columns]
+    carried = sorted({"http_head", "payload", "payload_bytes"}.intersection(records.columns))
     is_revisit = F.col("refers_to_record").isNotNull()
     revisits, others = records.where(is_revisit), records.where(~is_revisit)
     responses = stage(
@@ -195,3 +233,39 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     resolved = lookup_join(revisits.drop(*carried), responses, "refers_to_record", how="left")
     return others.unionByName(resolved, allowMissingColumns=True)
+
+
+def decode_pages(records: DataFrame, max_bytes: int = 256 << 20) -> DataFrame:
+    """The HTML responses with status 200, and their revisits, as ``page_id``, ``url`` and ``html``.
+
+    ``records`` come from :func:`resolve_revisits`. A record without a page id gets a hash of its
+    record id. Chunks, compression and character sets are undone as in :func:`page_text`. A body
+    that is damaged or expands beyond ``max_bytes``, a revisit without its response, and a record
+    that had an error each give a null ``html`` and the cause as ``error``.
+    """
+
+    def decoded(row: dict) -> dict:
+        http_head, payload = row.pop("http_head"), row.pop("payload")
+        if payload is None:
+            return row | {"error": row["error"] or "the response that it revisits was not read"}
+        try:
+            return row | {"html": page_text(http_head, payload, max_bytes).encode(errors="replace")}
+        except ValueError as error:
+            return row | {"error": str(error)}
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages, size = [], 0
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            pages.append(decoded(row.as_py()))
+            size += sum(len(pages[-1].get(name) or "") for name in ("url", "html", "error")) + 1
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pages, _PAGES)
+                pages, size = [], 0
+        yield pa.RecordBatch.from_pylist(pages, _PAGES)
+
+    page_id = F.coalesce("page_id", F.when(F.col("record_id").isNotNull(), F.xxhash64("record_id")))
+    return (
+        records.where(F.col("http_head").rlike(_HTML_RESPONSE) | F.col("payload").isNull())
+        .select(page_id.alias("page_id"), "url", "http_head", "payload", "error")
+        .mapInArrow(decode, from_arrow_schema(_PAGES))
+    )

@@ -13,6 +13,7 @@ from urllib.parse import quote
 from uuid import UUID, uuid4
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from tvmeasure.sources.files import folder_for_tasks, locate_in_task
 from tvmeasure.sources.scratch import stage
 
 _RECORDS = "data.warc.gz"
+_DRAFT = ".draft"
+_ARCHIVES = "path string, records long"
 
 # An archive's index is sorted in memory, which limits its records.
 _MAX_RECORDS = 100_000
@@ -107,6 +110,15 @@ def _write_archive(path: str, rows: Iterator[dict], captured: datetime, max_byte
     return len(index)
 
 
+def _publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give drafts their final names. A second attempt skips those that have them already."""
+    for batch in batches:
+        for file_system, location in map(locate_in_task, batch["path"].to_pylist()):
+            if file_system.get_file_info(location).type == FileType.NotFound:
+                file_system.move(location + _DRAFT, location)
+        yield batch
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each ``page`` and its ``payload``, with the ``original`` page if it is to revisit one."""
     rows = pages.select(
@@ -137,8 +149,9 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest
     ``page_id``, and then ``url``, is the response and the others revisit it. ``captured`` is the
     records' time in UTC. Tasks write to ``folder`` through Arrow's file systems and start a new
-    archive after ``archive_bytes``. A failed task may leave a file behind, so read the returned
-    paths, not the whole folder.
+    archive after ``archive_bytes``. Archives are drafts until all are written, and only those of
+    the attempt that Spark accepted for each task are then named ``.wacz``. A lost or repeated task
+    thus leaves neither a broken archive nor a second copy for readers of the folder.
 
     A null html is an empty payload, a null or empty URL is written as ``about:blank``, and a null
     id is the smallest. Rows that are equal in all three give equal records. Pages of any size are
@@ -151,8 +164,8 @@ def write_archives(
         rows = chain.from_iterable(batch.to_pylist() for batch in small_batches(batches, "payload"))
         for first in rows:
             path = f"{root}/{uuid4().hex}.wacz"
-            count = _write_archive(path, chain([first], rows), captured, archive_bytes)
+            count = _write_archive(path + _DRAFT, chain([first], rows), captured, archive_bytes)
             yield pa.record_batch({"path": [path], "records": [count]})
 
-    rows = _with_originals(pages, min_revisit_bytes)
-    return stage(rows.mapInArrow(write, "path string, records long"))
+    drafts = stage(_with_originals(pages, min_revisit_bytes).mapInArrow(write, _ARCHIVES))
+    return stage(drafts.mapInArrow(_publish, _ARCHIVES))

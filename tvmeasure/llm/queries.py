@@ -80,7 +80,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages in the shared folder, and report each record as it is read back."""
     archives = write_archives(read_table(spark, folder, "pages"), stage_folder(spark))
-    records = resolve_revisits(read_records(locate_records(archives)).drop("payload"))
+    records = resolve_revisits(read_records(locate_records(archives)).drop("http_head", "payload"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -5,12 +5,17 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
 
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = b"\r\n\r\n"
 
+# A walk reads and decompresses this much at a time, which must hold the fields of a record.
+_STEP_BYTES = 64 << 10
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -32,22 +37,64 @@ def format_record(fields: Mapping[str, object], payload: bytes, with_payload: bo
     return zlib.compress(_BLANK_LINE.join([head, block, b""]), zlib.Z_BEST_SPEED, _GZIP)
 
 
-def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
-    """The fields, by lower-case name, and the payload of a plain or gzipped record.
+def _parse_head(data: bytes) -> tuple[dict[str, str], int, int]:
+    """The fields at the start of a plain record, and where its block starts and ends."""
+    head_size = data.find(_BLANK_LINE)
+    head = data[:head_size].decode(errors="replace")
+    version, *lines = head.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    pairs = (line.partition(":") for line in lines)
+    fields = {name.lower(): value.strip() for name, _, value in pairs}
+    start, size = head_size + len(_BLANK_LINE), int(fields.get("content-length", -1))
+    if not version.startswith("WARC/") or min(head_size, size) < 0:
+        raise ValueError("not a complete WARC record")
+    return fields, start, start + size
+
+
+def parse_record(data: bytes) -> tuple[dict[str, str], str | None, bytes]:
+    """The fields, by lower-case name, the HTTP head if any, and the payload of a record.
 
-    An HTTP payload is returned as it was sent. Raises ``ValueError`` if the record is damaged.
+    The record may be plain or gzipped. An HTTP payload is returned as it was sent. Raises
+    ``ValueError`` if the record is damaged.
     """
     try:
         data = zlib.decompress(data, _GZIP) if data.startswith(_GZIP_MAGIC) else data
     except zlib.error as error:
         raise ValueError(f"the record cannot be decompressed: {error}") from error
-    head, _, rest = data.partition(_BLANK_LINE)
-    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    version, *lines = unfolded.split("\r\n")
-    pairs = (line.partition(":") for line in lines)
-    fields = {name.lower(): value.strip() for name, _, value in pairs}
-    size = int(fields.get("content-length", -1))
-    if not version.startswith("WARC/") or not 0 <= size <= len(rest):
+    fields, start, end = _parse_head(data)
+    if end > len(data):
         raise ValueError("not a complete WARC record")
-    is_http = fields.get("content-type", "").startswith("application/http")
-    return fields, rest[:size].partition(_BLANK_LINE)[2] if is_http else rest[:size]
+    if not fields.get("content-type", "").startswith("application/http"):
+        return fields, None, data[start:end]
+    http_head, _, payload = data[start:end].partition(_BLANK_LINE)
+    return fields, http_head.decode("latin-1"), payload
+
+
+def _gzip_member(file: pa.NativeFile, at: int, end: int) -> tuple[bytes, int, int]:
+    """The first bytes and the size of what a gzip member holds, and where the member ends."""
+    inflater, opening, size = zlib.decompressobj(_GZIP), b"", 0
+    while not inflater.eof:
+        chunk = inflater.unconsumed_tail
+        if not chunk:
+            chunk = file.read_at(min(_STEP_BYTES, end - at), at)
+            at += len(chunk)
+        if not chunk:
+            raise ValueError("the last record is cut short")
+        part = inflater.decompress(chunk, _STEP_BYTES)
+        opening += part[: _STEP_BYTES - len(opening)]
+        size += len(part)
+    return opening, size, at - len(inflater.unused_data)
+
+
+def walk_records(file: pa.NativeFile, at: int, end: int) -> Iterator[tuple[dict, int, int]]:
+    """The fields, offset and length of each record in a range of a file, in bounded memory."""
+    while at < end:
+        if file.read_at(len(_GZIP_MAGIC), at) == _GZIP_MAGIC:
+            opening, size, following = _gzip_member(file, at, end)
+            fields, _, block_end = _parse_head(opening)
+            if size > block_end + len(_BLANK_LINE):
+                raise ValueError("its records are not compressed one by one")
+        else:
+            fields, _, block_end = _parse_head(file.read_at(min(_STEP_BYTES, end - at), at))
+            following = min(at + block_end + len(_BLANK_LINE), end)
+        yield fields, at, following - at
+        at = following
