@@ -14,6 +14,7 @@ from tests.llm.support import ODD_TEXTS, bag, documents, prose, stored, with_cla
 from tests.support import frame
 from tvmeasure.llm import queries, wu_manber
 from tvmeasure.llm.decontamination import drop_contaminated, find_contamination
+from tvmeasure.llm.words import Words, offsets_of
 
 PASSAGE = prose(1, 40)
 
@@ -72,7 +73,9 @@ def benchmark(spark, items):
 def test_the_search_finds_exactly_the_occurrences(patterns, filler):
     text = (filler + filler.join(patterns)).encode()
     patterns = [pattern.encode() for pattern in patterns]
-    found = wu_manber.search(wu_manber.build_tables(patterns), text + bytes(8))
+    places = offsets_of(list(map(len, patterns)))
+    tables = wu_manber.build_tables(b"".join(patterns) + bytes(8), places[:-1], places[1:])
+    found = wu_manber.search(tables, text + bytes(8))
     assert sorted(map(tuple, found.T)) == [
         (number, at, at + len(pattern))
         for number, pattern in enumerate(patterns)
@@ -81,6 +84,16 @@ def test_the_search_finds_exactly_the_occurrences(patterns, filler):
     ]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab ", max_size=30).map(str.encode)), st.integers(1, 4))
+def test_windows_share_a_number_only_if_they_are_equal(texts, width):
+    words = Words(texts)
+    _, firsts, ends = words.shingles(width)
+    seen = {}
+    expected = [seen.setdefault(window, len(seen)) for window in words.joined(firsts, ends)]
+    assert words.run_numbers(firsts, ends).tolist() == expected
+
+
 def test_sample_corpus(spark, small):
     rows = stored(small, "documents", "doc_id", "text")
     expected = plain_overlap(rows, stored(small, "benchmark", "item_id", "text"))

@@ -24,6 +24,9 @@ _ALPHABET = alphabet(bytes(b for b in range(128) if not chr(b).isalnum()), fold_
 # The memory that a fetched item takes besides its text.
 _ITEM_BYTES = 64
 
+# The tables for this much benchmark prose take about 150 MB in each worker.
+_SHARE_BYTES = 16 << 20
+
 _HITS = (
     f"{KEY_SCHEMA}, n_words long, "
     "spans array<struct<start: long, end: long>>, item_ids array<string>"
@@ -43,19 +46,24 @@ def _shares(benchmark: DataFrame, share_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == share).toArrow()
 
 
+def _search_tables(items: pa.Table, window: int) -> tuple:
+    """The tables for the items' distinct windows, and the items that each window belongs to."""
+    words = Words(items["text"].to_pylist(), _ALPHABET)
+    item, firsts, ends = words.shingles(window)
+    pattern = words.run_numbers(firsts, ends)
+    _, examples = np.unique(pattern, return_index=True)
+    # A pattern includes the spaces around it, so that it matches whole words only.
+    starts, ends = words.starts[firsts[examples]] - 1, words.starts[ends[examples]]
+    tables = wu_manber.build_tables(words.data, starts, ends)
+    pattern, item = _distinct_pairs(pattern, item)
+    offsets = np.searchsorted(pattern, np.arange(len(examples) + 1)).astype(np.int32)
+    item_ids = items["item_id"].combine_chunks()
+    return list(map(tuple, tables)), offsets, item.astype(np.int32), item_ids
+
+
 def _search(texts: DataFrame, items: pa.Table, window: int) -> DataFrame:
     """Per text, the word ranges that windows of these items cover, and the items' ids."""
-    item_words = Words(items["text"].to_pylist(), _ALPHABET)
-    item, firsts, ends = item_words.shingles(window)
-    # A pattern includes the spaces around it, so that it matches whole words only.
-    windows = slices(item_words.data, item_words.starts[firsts] - 1, item_words.starts[ends])
-    patterns = pa.array(windows, pa.large_binary()).dictionary_encode()
-    tables = wu_manber.build_tables(patterns.dictionary.to_pylist())
-    pattern, item = _distinct_pairs(patterns.indices.to_numpy(), item)
-    item_offsets = np.searchsorted(pattern, np.arange(len(patterns.dictionary) + 1))
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (list(map(tuple, tables)), item_offsets, item, items["item_id"].combine_chunks())
-    )
+    shared = texts.sparkSession.sparkContext.broadcast(_search_tables(items, window))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields, offsets, items_by_pattern, item_ids = shared.value
@@ -102,7 +110,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, share_bytes: int)
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, share_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, share_bytes: int = _SHARE_BYTES
 ) -> DataFrame:
     """Find where documents repeat ``window`` consecutive words of a benchmark item.
 
@@ -127,7 +135,7 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, share_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, share_bytes: int = _SHARE_BYTES
 ) -> DataFrame:
     """The documents in which :func:`find_contamination` finds nothing, unchanged."""
     hits = _hits(docs, benchmark, window, share_bytes)

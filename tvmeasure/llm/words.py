@@ -76,6 +76,10 @@ def slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]
     return map(data.__getitem__, map(slice, memoryview(starts), memoryview(ends)))
 
 
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 class Words:
     """The words of some texts, numbered through, in one buffer with a space around each word.
 
@@ -113,6 +117,18 @@ class Words:
         """Each run of words, joined by single spaces."""
         return slices(self.data, self.starts[firsts], self.starts[ends] - 1)
 
+    def run_numbers(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Number the distinct runs of words from 0, exactly and without spelling them out."""
+        buffers = [None, pa.py_buffer(self.starts), pa.py_buffer(self.data)]
+        spellings = pa.Array.from_buffers(pa.large_binary(), len(self.starts) - 1, buffers)
+        # The last entry stands for the places beyond the end of a run.
+        vocabulary = np.append(_numbered(spellings) + 1, 0)
+        numbers = np.zeros(len(firsts), np.int64)
+        for place in range((ends - firsts).max(initial=0)):
+            word = vocabulary[np.where(firsts + place < ends, firsts + place, -1)]
+            numbers = _numbered(pa.array(numbers << 32 | word))
+        return numbers
+
     def byte_spans(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of words starts and ends in the bytes of its original text."""
         origin = self._text_starts[self.text_of(firsts)]

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tvmeasure.llm.words import MIXER, load, offsets_of, ranges
+from tvmeasure.llm.words import MIXER, load, ranges
 
 # The shortest pattern limits every shift, so short patterns get tables of their own. Each class is
 # given by the least length of its patterns and the size of its blocks.
@@ -30,7 +30,7 @@ class PatternTables(NamedTuple):
 
     ``shifts`` says how far the cursor may move past a block. ``buckets`` holds, in order, each
     pattern's suffix hash followed by its prefix hash; ``numbers``, ``starts`` and ``lengths``
-    describe the patterns in that order.
+    describe the patterns in that order, as ranges of ``data``.
     """
 
     reach: int
@@ -43,24 +43,23 @@ class PatternTables(NamedTuple):
     data: bytes
 
     @classmethod
-    def of(cls, patterns: Sequence[bytes], numbers: np.ndarray, block: int) -> PatternTables:
+    def of(
+        cls, data: bytes, starts: np.ndarray, ends: np.ndarray, numbers: np.ndarray, block: int
+    ) -> PatternTables:
         """Tables for the patterns with the given numbers."""
-        chosen = [patterns[number] for number in numbers]
-        data = b"".join(chosen) + bytes(8)
-        lengths = np.fromiter(map(len, chosen), np.int64)
-        starts = offsets_of(lengths)[:-1]
+        starts, lengths = starts[numbers], (ends - starts)[numbers]
         reach = min(int(lengths.min()), _MAX_REACH)
         block = min(block, reach)
         longest_shift = reach - block + 1
-        bits = min(max((8 * len(chosen) * longest_shift).bit_length(), 12), 26)
+        bits = min(max((8 * len(numbers) * longest_shift).bit_length(), 12), 26)
         shifts = np.full(1 << bits, longest_shift, np.uint8)
         for place in range(longest_shift):
             suffixes = _hashed(data, starts + place, block, bits)
             shifts[suffixes] = reach - block - place
         buckets = suffixes << 32 | _hashed(data, starts, block, 32)
         order = np.argsort(buckets)
-        described = (column[order] for column in (buckets, numbers, starts, lengths))
-        return cls(reach, block, shifts, *described, data)
+        described = (column[order].astype(np.int32) for column in (numbers, starts, lengths))
+        return cls(reach, block, shifts, buckets[order], *described, data)
 
     def search(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Pattern numbers, starts and ends of all occurrences in a text with 8 spare last bytes."""
@@ -106,12 +105,14 @@ class PatternTables(NamedTuple):
         return self.numbers[entries[equal]], places[equal], (places + lengths)[equal]
 
 
-def build_tables(patterns: Sequence[bytes]) -> list[PatternTables]:
-    """Tables that together find all of some non-empty patterns."""
-    lengths = np.fromiter(map(len, patterns), np.int64)
-    classes = np.searchsorted([least for least, _ in _CLASSES], lengths, "right") - 1
+def build_tables(data: bytes, starts: np.ndarray, ends: np.ndarray) -> list[PatternTables]:
+    """Tables that together find all of some patterns, which are non-empty ranges of ``data``.
+
+    Patterns may overlap there and are never copied out. ``data`` ends in 8 spare bytes.
+    """
+    classes = np.searchsorted([least for least, _ in _CLASSES], ends - starts, "right") - 1
     return [
-        PatternTables.of(patterns, np.flatnonzero(classes == used), _CLASSES[used][1])
+        PatternTables.of(data, starts, ends, np.flatnonzero(classes == used), _CLASSES[used][1])
         for used in np.unique(classes)
     ]
 
