@@ -9,15 +9,21 @@ gives an empty result for an empty table. Ties between duplicates go to the smal
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tvmeasure.llm.corpus import read_table
+from tvmeasure.llm.corpus_build import build_corpus
 from tvmeasure.llm.decontamination import drop_contaminated
 from tvmeasure.llm.quality_rules import drop_low_quality
 from tvmeasure.llm.queries import packing_layout
 from tvmeasure.llm.secret_scan import redact_secrets
 from tvmeasure.llm.simhash import drop_near_duplicates
+from tvmeasure.session import build_session
 from tvmeasure.sources.scratch import stage
+from tvmeasure.sources.storage import Output
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +66,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store each stage's documents and the packed token sequences; a rerun resumes."""
+    parser = argparse.ArgumentParser(description=main.__doc__, argument_default=argparse.SUPPRESS)
+    parser.add_argument("--source", required=True, help="folder of the documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the tables")
+    parser.add_argument("--tokenizer-path", help="tokenizer file; by default one in TOKENIZER_DIR")
+    parser.add_argument("--capacity", type=int, help="tokens per sequence")
+    parser.add_argument("--end-id", type=int, help="token that ends each document")
+    options = vars(parser.parse_args(arguments))
+    output = Output(build_session("corpus pipeline"), options.pop("output"))
+    funnel = build_corpus(output=output, filters=STAGES[:-1], **options)
+    for _, name, documents in sorted(funnel.groupBy("step", "stage").sum("documents").collect()):
+        print(f"{name}: {documents} documents")
+    print(*output.table("sequences").folders())
+
+
+if __name__ == "__main__":
+    main()
