@@ -45,3 +45,14 @@ def test_empty_tables(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
     assert packed.columns == "doc_id piece start length ids_crc32 sequence_id offset".split()
     assert packed.collect() == []
+
+
+def test_the_command_stores_sequences_of_the_kept_documents(spark, small, out, capsys):
+    corpus_pipeline.main(["--source", small, "--output", out.folder, "--capacity", "256"])
+    *steps, folder = capsys.readouterr().out.splitlines()
+    counts = [int(step.split()[1]) for step in steps]
+    assert counts[0] > counts[1] > counts[2] > counts[3] == counts[4]
+    sequences = spark.read.parquet(folder)
+    assert sequences.where("length(ids) > 4 * 256").isEmpty()
+    packed = sequences.selectExpr("explode(doc_ids)").distinct()
+    assert bag(packed) == bag(out.table("secret_scans").read(), "doc_id")
