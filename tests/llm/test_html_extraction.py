@@ -54,6 +54,7 @@ def model(spark):
         ("<div>a<p>b</p>c<hr>d</div></span>e < f", ["a", "b", "c", "d", "e < f"]),
         ('<p hidden>a<p>b<i style="display: none">c</i><li hidden>d<li>e', ["b", "e"]),
         ("<p>a<noscript><p>b</p></noscript>c<![if x]><svg><text>d</text></svg>", ["ac"]),
+        ("<p>a <span class=adbox>b</span> c <span class=ad-free>d</span>", ["a c d"]),
         ("\ufeff<!DOCTYPE html><p title='>'> </p>", []),
         pytest.param("<div><b>" * 20_000 + "deep", ["deep"], id="deep"),
         pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long numbers"),
@@ -97,3 +98,15 @@ def test_empty_tables(spark, model):
     assert extract_main_text(frame(spark, PAGES, []), model).collect() == []
     with pytest.raises(ValueError, match="no labelled blocks"):
         fit_extractor(frame(spark, LABELLED, []))
+
+
+def test_a_wrapper_named_like_furniture_does_not_hide_the_article(spark, model):
+    title, text = "The title", prose(1, 20)
+    article = f"<article><h1>{title}</h1><p>{text}</p></article>"
+    layouts = [
+        f"<div class=sidebar-right>{article}<aside>{text}</aside></div><footer>end</footer>",
+        article.replace("<article>", "<article class=comments-open>") + "<footer>end</footer>",
+        f"{article}<aside><h1>A longer title beside it</h1><p>{text} {text}</aside>",
+    ]
+    pages = frame(spark, PAGES, [(0, None, layout) for layout in layouts])
+    assert bag(extract_main_text(pages, model), "text") == Counter({(f"{title}\n{text}",): 3})

@@ -36,9 +36,20 @@ _PARTS = {
     "footer": ("footer address", "footer foot contentinfo copyright colophon legal"),
     "sidebar": ("aside", "sidebar side aside rail widget complementary related recommended teaser"),
     "form": ("form fieldset", "form search login signup newsletter subscribe"),
-    "notice": ("dialog", "notice cookie cookies consent alert dialog modal popup disclaimer"),
-    "advert": ("", "ad ads advert advertisement sponsor sponsored promo"),
-    "comments": ("", "comment comments reply replies responses discussion"),
+    "notice": (
+        "dialog",
+        "notice cookie cookies consent gdpr alert dialog modal popup overlay disclaimer paywall",
+    ),
+    "advert": (
+        "",
+        "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo "
+        "werbung anzeige publicite publicidad",
+    ),
+    "comments": (
+        "",
+        "comment comments reply replies responses discussion disqus reviews feedback "
+        "kommentare commentaires comentarios",
+    ),
     "extras": ("", "share sharing social tags byline meta author"),
 }
 _SHAPES = ("p", "h1", "h2 h3 h4 h5 h6", "li dd dt", "td th caption", "blockquote pre figure")
@@ -54,12 +65,18 @@ _BIT_OF_WORD = {
 _MARKS = len(_PARTS) + len(_SHAPES)
 _CONTENT = _BIT_OF_TAG["article"] | _BIT_OF_TAG["main"]
 _FURNITURE = (1 << len(_PARTS)) - 1 - _CONTENT
+_SIDE_PARTS = _FURNITURE & ~_BIT_OF_TAG["header"]
 _HEADLINE = _BIT_OF_TAG["h1"]
 _TEXT_TAGS = set(" ".join([*_SHAPES, "ul ol dl figcaption"]).split()) - {"td"}
 
 # Class names such as "has-sidebar" and "tag-social" describe a state or a topic, not a part.
-_NOT_A_PART = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)-\S*")
+_NOT_A_PART = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|is|tag|category)-\S*|\S*-(?:enabled|disabled|layout|free)(?!\S))"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+# What is run together with the telling word in names such as "topnav" and "commentlist".
+_AFFIXES = re.compile(r"^(?:top|sub|site|page|user)|(?:box|bar|list|slot|area|block|wrap|wrapper)$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Wording that is typical of the furniture of a page.
@@ -69,17 +86,20 @@ _FURNITURE_WORDING = re.compile(
 )
 _SHORT_BLOCK_CHARS = 200
 
-# Headings under which readers' comments begin.
-_COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |readers?'? |user |leave a )?"
-    r"(?:comments?|responses|reply|replies|kommentare|commentaires|comentarios)[ :(\d)]*",
+# Headings under which readers' comments or pointers to other pages begin.
+_HEADINGS = re.compile(
+    r"(?:(?P<comments>(?:\d+ |readers?'? |user |leave a )?"
+    r"(?:comments?|responses|reply|replies|kommentare|commentaires|comentarios)"
+    r"|what (?:our )?readers (?:say|think)|join the (?:discussion|conversation))"
+    r"|(?P<related>(?:related|more|similar|popular|recommended) (?:stories|articles|posts|news)"
+    r"|related|you (?:may|might) also like|read (?:next|more)|most (?:read|popular)))[ :(\d)]*",
     re.IGNORECASE,
 )
 
 # How many of the containers around a block are remembered.
 _CONTAINER_DEPTH = 6
 
-FEATURE_COUNT = _MARKS + 16
+FEATURE_COUNT = _MARKS + 19
 
 
 @dataclass(eq=False, slots=True)
@@ -148,21 +168,23 @@ class _BlockCutter(HTMLParser):
     def end_block(self) -> None:
         if self._first and (text := " ".join("".join(self._texts).split())):
             self.blocks.append(Block(text, self._link_chars, self._first))
-            if self._stack[-1].marks & _BIT_OF_TAG["h2"] and _COMMENTS_HEADING.fullmatch(text):
+            if self._stack[-1].marks & _BIT_OF_TAG["h2"] and (part := _HEADINGS.fullmatch(text)):
                 # The heading announces the rest of its parent, as a class name would.
                 for element in (self._first, self._stack[-2]):
-                    element.marks |= _BIT_OF_WORD["comments"]
+                    element.marks |= _BIT_OF_WORD[part.lastgroup]
         self._texts, self._link_chars, self._first = [], 0, None
 
     def _child(self, parent: _Element, tag: str, attrs: list[tuple[str, str | None]]) -> _Element:
         marks, unseen, linked = _BIT_OF_TAG.get(tag, 0), tag in _UNSEEN_TAGS, parent.linked
         for name, value in attrs:
-            if name in ("class", "id", "role") and tag not in ("html", "body"):
-                for word in _NAME_WORD.findall(_NOT_A_PART.sub("", value or "")):
-                    marks |= _BIT_OF_WORD.get(word.lower(), 0)
+            if name in ("class", "id", "role", "itemprop") and tag not in ("html", "body"):
+                for word in map(str.lower, _NAME_WORD.findall(_NOT_A_PART.sub("", value or ""))):
+                    marks |= _BIT_OF_WORD.get(word) or _BIT_OF_WORD.get(_AFFIXES.sub("", word), 0)
             linked |= name == "href"
             unseen |= name == "hidden"
             unseen |= name == "style" and bool(_HIDING_STYLE.search(value or ""))
+        # An advert in the middle of a block cannot be labelled apart from it.
+        unseen |= bool(self._first and tag in ("span", "ins") and marks & _BIT_OF_WORD["advert"])
         # Whatever wraps the main element, such as a form around the whole page, says nothing of it.
         marks |= parent.marks & ~_FURNITURE if tag == "main" else parent.marks
         containers = parent.containers
@@ -192,11 +214,37 @@ def _without_frames(marks: np.ndarray) -> np.ndarray:
     if (content | headline).any():
         marks = marks & ~(np.bitwise_and.reduce(marks) & _FURNITURE)
     if (content & headline).any():
-        frame = np.bitwise_and.reduce(marks[content]) & _FURNITURE & ~_BIT_OF_TAG["header"]
+        frame = np.bitwise_and.reduce(marks[content]) & _SIDE_PARTS
         marks = marks & ~(frame * content)
     return marks
 
 
+def _under_headline(
+    blocks: list[Block], marks: np.ndarray, unlinked: np.ndarray
+) -> tuple[np.ndarray, int]:
+    """The blocks in the nearest container of the headline and its text, and its misleading marks.
+
+    A wrapper named like a side part is none if it holds the only headline and more text than all
+    that is not furniture.
+    """
+    plain = marks & _FURNITURE == 0
+    in_page_header = (marks & _BIT_OF_TAG["header"] > 0) & (marks & _CONTENT == 0)
+    headlines = np.flatnonzero((marks & _HEADLINE > 0) & ~in_page_header)
+    if len(headlines):
+        merit = 2 * (marks[headlines] & _SIDE_PARTS == 0) + (marks[headlines] & _CONTENT > 0)
+        headline = max(zip(merit, unlinked[headlines], headlines))[-1]
+        misleading = marks[headline] & _SIDE_PARTS
+        text = unlinked * (marks & _FURNITURE & ~misleading == 0)
+        text[: headline + 1] = 0
+        for container in blocks[headline].element.containers:
+            inside = np.array([container in block.element.containers for block in blocks])
+            if (size := text[inside].sum()) > unlinked[headline]:
+                if misleading and size <= unlinked[plain].sum():
+                    break
+                return inside, misleading
+    return np.zeros(len(blocks), bool), 0
+
+
 def block_features(blocks: list[Block]) -> np.ndarray:
     """A row per block: its ancestors' marks, its own text, and its place in the page."""
     if not blocks:
@@ -215,10 +263,12 @@ def block_features(blocks: list[Block]) -> np.ndarray:
             for text, link_chars, element in blocks
         ]
     ).T
-    marks = _without_frames(marks)
+    marks, unlinked = _without_frames(marks), np.maximum(chars - link_chars, 0)
+    under_headline, misleading = _under_headline(blocks, marks, unlinked)
+    marks = marks & ~(misleading * under_headline)
     furniture, content, headline = (marks & bits > 0 for bits in (_FURNITURE, _CONTENT, _HEADLINE))
     article = marks & _BIT_OF_TAG["article"] > 0
-    running = np.maximum(chars - link_chars, 0) * ~furniture
+    running = unlinked * ~furniture
     has_headline = np.bincount(container, headline & ~furniture) > 0
     by_container = np.bincount(container, running * (1 + 3 * content)) * (1 + has_headline)
     largest = int(by_container.argmax())
@@ -230,7 +280,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
         sentence,
         wording,
         furniture,
-        marks & _FURNITURE & ~_BIT_OF_TAG["header"] > 0,
+        marks & _SIDE_PARTS > 0,
         content & ~furniture,
         content & headline,
         ~content & running[content].any(),
@@ -239,5 +289,8 @@ def block_features(blocks: list[Block]) -> np.ndarray:
         [largest in block.element.containers for block in blocks],
         by_container[container] / (by_container.sum() + 1),
         has_headline[container],
+        under_headline & ~furniture,
+        ~under_headline & under_headline.any(),
+        furniture & ~headline,
     ]
     return np.vstack([marks >> np.arange(_MARKS)[:, None] & 1, columns]).T
