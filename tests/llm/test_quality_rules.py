@@ -23,6 +23,7 @@ from tvmeasure.llm.quality_rules import drop_low_quality, judge_quality
 from tvmeasure.llm.robust_covariance import chi_square_cdf, chi_square_quantile, fit_mcd
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+WITH_COHORT = "doc_id long, text string, lang string, source string"
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -93,6 +94,24 @@ def test_documents_are_held_against_their_own_cohort(spark):
     assert bag(kept, "doc_id", "text", "lang", "source") == Counter(rows)
 
 
+@pytest.mark.parametrize(("n_clean", "n_junk", "n_copies"), [(200, 20, 110), (22, 0, 11)])
+def test_junk_copied_to_a_third_of_the_rows_is_rejected(spark, n_clean, n_junk, n_copies):
+    # The junk is made up for the test: prose with a bar between all words.
+    junk = [prose(seed, 90).replace(" ", " | ") for seed in range(n_junk + 1)]
+    texts = [*(prose(i, 60 + i) for i in range(n_clean)), *junk[1:], *[junk[0]] * n_copies]
+    rows = [(i, text, "en", "web") for i, text in enumerate(texts)]
+    verdicts = judge_quality(frame(spark, WITH_COHORT, rows))
+    assert bag(verdicts, "doc_id", "base_failed", "kept") == Counter(
+        (i, False, i < n_clean) for i in range(len(texts))
+    )
+
+
+def test_a_corpus_of_identical_documents_keeps_them_all(spark):
+    rows = [(i, prose(1, 50), "en", "web") for i in range(40)]
+    verdicts = judge_quality(frame(spark, WITH_COHORT, rows))
+    assert bag(verdicts, "kept", "distance") == {(True, 0.0): 40}
+
+
 def test_the_fit_ignores_a_fifth_of_clustered_outliers(spark):
     rng = np.random.default_rng(3)
     covariance = np.array([[4.0, 1.5, 0.0], [1.5, 1.0, 0.2], [0.0, 0.2, 2.0]])

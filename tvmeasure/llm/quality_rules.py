@@ -39,7 +39,8 @@ class QualityRules:
     It fails the base rules with fewer than ``min_words`` words or with more than
     ``max_repeat_percent`` of them in repeated windows. It is an outlier if it lies farther from
     its cohort than all but ``outlier_share`` of normally distributed documents would. A cohort is
-    described by its most concentrated ``support``, and needs ``min_cohort`` documents.
+    described by its most concentrated ``support``, and needs ``min_cohort`` documents. For both,
+    documents with equal statistics count as one.
     """
 
     min_words: int = 20
@@ -114,16 +115,25 @@ def _cohort(*columns: str) -> Column:
 
 
 def _estimates(passing: DataFrame, rules: QualityRules) -> DataFrame:
-    """The estimate for each cohort: its own or, if it is too small, that of its whole language."""
-    points = passing.select(F.explode(F.array("cohort", "language")).alias("cohort"), "point")
-    fitted = fit_mcd(points, list(_COORDINATES.values()), rules.support, rules.min_cohort)
-    fitted = stage(fitted.select("cohort", F.struct("centre", "precision").alias("own")))
-    cohorts = passing.select("cohort", "language").distinct().join(fitted, "cohort", "left")
-    return (
-        lookup_join(cohorts, fitted.toDF("language", "pooled"), "language")
-        .select("cohort", F.coalesce("own", "pooled").alias("chosen"))
-        .select("cohort", "chosen.*")
-    )
+    """The estimate for each cohort: that of the narrowest pool around it that is large enough.
+
+    A pool is fitted on its distinct points, since the copies of one text may outnumber the share
+    that the fit trims, and would then pull the estimate towards themselves.
+    """
+    levels = ["cohort", "language"]
+    pools = F.posexplode(F.array(*levels)).alias("level", "pool")
+    points = stage(passing.select(pools, "point").groupBy("level", "pool", "point").count())
+    # The widest pool has no other to fall back on, so there the copies count towards the size.
+    size = F.sum(F.when(F.col("level") == len(levels) - 1, F.col("count")).otherwise(1))
+    large = points.groupBy("pool").agg(size.alias("size")).where(F.col("size") >= rules.min_cohort)
+    around = passing.select("cohort", "language").distinct().select("cohort", pools)
+    narrowest = F.min_by("pool", "level").alias("pool")
+    chosen = stage(lookup_join(around, large, "pool").groupBy("cohort").agg(narrowest))
+    needed = lookup_join(points, chosen.select("pool").distinct(), "pool")
+    needed = stage(needed.select(F.col("pool").alias("cohort"), "point"))
+    fitted = fit_mcd(needed, list(_COORDINATES.values()), rules.support, min_rows=1)
+    fitted = stage(fitted.select(F.col("cohort").alias("pool"), "centre", "precision"))
+    return lookup_join(chosen, fitted, "pool").drop("pool")
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -156,12 +166,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     The documents that pass the base rules form a cohort per ``lang`` and ``source``, null being a
     value like any other. ``distance`` is the Mahalanobis distance from the cohort's
-    minimum-covariance-determinant estimate. A cohort that is too small is held against its whole
-    language. If that is too small as well, ``distance`` is null and the base rules alone decide.
+    minimum-covariance-determinant estimate. A cohort with too few distinct documents is held
+    against its whole language. If that is too small even with its copies, ``distance`` is null and
+    the base rules alone decide.
 
-    Null and wordless texts have zero counts and fail. Repeated rows all count and get the same
-    verdict. A cohort of identical documents keeps them all. Long texts are counted whole, other
-    columns are ignored, and an empty table gives no rows.
+    Null and wordless texts have zero counts and fail. Repeated rows count once in an estimate, and
+    all get the same verdict. Identical documents alone in a corpus are no outliers. Long texts are
+    counted whole, other columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(docs, rules).select("key.doc_id", "*").drop("key")
 
