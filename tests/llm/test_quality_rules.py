@@ -112,6 +112,17 @@ def test_a_corpus_of_identical_documents_keeps_them_all(spark):
     assert bag(verdicts, "kept", "distance") == {(True, 0.0): 40}
 
 
+def test_rare_languages_are_held_against_the_whole_corpus(spark):
+    clean = [(i, prose(i, 60 + i), "en", "web") for i in range(60)]
+    clean += [(100 + i, prose(100 + i, 80), lang, "web") for i, lang in enumerate(["de", None])]
+    # The junk is made up for the test: prose with a bar between all words.
+    bars = prose(0, 90).replace(" ", " | ")
+    junk = [(200 + i, bars, lang, "web") for i, lang in enumerate(["de", None, *["fr"] * 35])]
+    verdicts = judge_quality(frame(spark, WITH_COHORT, clean + junk)).collect()
+    assert sorted(row.doc_id for row in verdicts if row.kept) == [row[0] for row in clean]
+    assert sum(row.distance is not None for row in verdicts) == len(clean + junk)
+
+
 def test_the_fit_ignores_a_fifth_of_clustered_outliers(spark):
     rng = np.random.default_rng(3)
     covariance = np.array([[4.0, 1.5, 0.0], [1.5, 1.0, 0.2], [0.0, 0.2, 2.0]])

@@ -120,7 +120,7 @@ def _estimates(passing: DataFrame, rules: QualityRules) -> DataFrame:
     A pool is fitted on its distinct points, since the copies of one text may outnumber the share
     that the fit trims, and would then pull the estimate towards themselves.
     """
-    levels = ["cohort", "language"]
+    levels = ["cohort", "language", F.lit("corpus")]
     pools = F.posexplode(F.array(*levels)).alias("level", "pool")
     points = stage(passing.select(pools, "point").groupBy("level", "pool", "point").count())
     # The widest pool has no other to fall back on, so there the copies count towards the size.
@@ -167,8 +167,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     The documents that pass the base rules form a cohort per ``lang`` and ``source``, null being a
     value like any other. ``distance`` is the Mahalanobis distance from the cohort's
     minimum-covariance-determinant estimate. A cohort with too few distinct documents is held
-    against its whole language. If that is too small even with its copies, ``distance`` is null and
-    the base rules alone decide.
+    against its whole language or, if that has too few as well, against the whole corpus. Only if
+    fewer than ``min_cohort`` rows pass in all is ``distance`` null, and the base rules decide.
 
     Null and wordless texts have zero counts and fail. Repeated rows count once in an estimate, and
     all get the same verdict. Identical documents alone in a corpus are no outliers. Long texts are
