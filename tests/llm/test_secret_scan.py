@@ -54,9 +54,9 @@ ROWS = [
 ]
 
 
-def plain_spans(text: str | None, rules=DEFAULT_RULES) -> tuple:
+def plain_spans(text: str | None, rules=DEFAULT_RULES, whole=()) -> tuple:
     found = sorted(
-        (match.start(rule.group), rank, rule.kind, match.end(rule.group))
+        (match.start(0 if rule in whole else rule.group), rank, rule.kind, match.end(rule.group))
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -76,15 +76,32 @@ def test_sample_corpus(spark, small):
 
     expected = Counter()
     for doc_id, text in stored(small, "documents", "doc_id", "text"):
-        base = plain_spans(text, BASE_RULES)
+        base = plain_spans(text, BASE_RULES, whole=BASE_RULES)
         counts = [sum(span[0] == rule.kind for span in base) for rule in BASE_RULES]
         digest = hashlib.sha256(listed(base).encode()).hexdigest()
-        expected[doc_id, *counts, digest, listed(plain_spans(text))] += 1
+        expected[doc_id, *counts, digest, listed(plain_spans(text, whole=BASE_RULES))] += 1
     result = queries.secret_spans(spark, small)
     assert bag(result) == expected
     assert not runs_python(result)
 
 
+def test_an_assignment_is_reported_with_its_name_and_judged_by_its_value(spark, tmp_path):
+    # Made up for the test; none is a real credential.
+    cases = [
+        ("password=abcdef", (1, 0, 0), "assign:0:15"),
+        ("password=abcde Secret: abcdef", (1, 0, 0), "assign:15:29"),
+        (f'\U0001f600 token = "{HEX}"', (1, 0, 1), "assign:2:43,hex:11:43"),
+        (f"{HEX[:23]}api_key={ACCESS}", (1, 1, 1), "hex:0:24,assign:23:51,access:31:51"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(queries.secret_spans(spark, str(tmp_path))) == Counter(
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    )
+
+
 def test_odd_rows_and_every_rule(spark, no_broadcasts):
     found = bag(find_secrets(with_clashing_columns(documents(spark, ROWS))))
     assert found == Counter((doc_id, plain_spans(text)) for doc_id, text in ROWS)

@@ -5,6 +5,8 @@ Texts, spans and token ids are reduced to counts and digests here; the operators
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tvmeasure.llm.decontamination import find_contamination
 from tvmeasure.llm.line_quality import fit_line_quality, score_quality
 from tvmeasure.llm.packing import cut_into_pieces, place_pieces
 from tvmeasure.llm.quality_rules import judge_quality
-from tvmeasure.llm.secret_scan import BASE_RULES, find_secrets
+from tvmeasure.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from tvmeasure.llm.simhash import near_duplicate_groups
 from tvmeasure.llm.substring_dedup import remove_repeated_passages
 from tvmeasure.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -103,13 +105,17 @@ def _listed(spans: Column) -> Column:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """List each document's secrets, with counts and a digest of those that the base rules find."""
+    """List each document's secrets, with counts and a digest of those that the base rules find.
+
+    The span of a base rule is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(read_table(spark, folder, "documents"), rules).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(_listed(of_kinds(*kinds)), 256).alias("base_sha256"),

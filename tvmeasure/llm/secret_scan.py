@@ -24,13 +24,15 @@ class SecretRule:
     """A kind of secret, found as the leftmost non-overlapping matches of a Java ``pattern``.
 
     The pattern must not match the empty string. The secret is its ``group``, which must end where
-    the match ends. Secrets shorter than ``min_length`` are dropped after matching.
+    the match ends. Secrets shorter than ``min_length`` are dropped after matching. A span covers
+    the secret alone, or with ``whole_match`` also what leads up to it, such as its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Generic shapes: a value assigned to a telling name, an access key id, a long hexadecimal string.
@@ -70,9 +72,9 @@ def _spans_of(rule: SecretRule, rank: int, text: Column) -> Column:
     def extract(group: int) -> Column:
         return F.regexp_extract_all(text, F.lit(rule.pattern), group)
 
-    def span(secret: Column, end: Column) -> Column:
+    def span(covered: Column, end: Column) -> Column:
         return F.struct(
-            (end - F.length(secret)).alias("start"),
+            (end - F.length(covered)).alias("start"),
             F.lit(rank).alias("rank"),
             end.alias("end"),
             F.lit(rule.kind).alias("kind"),
@@ -82,8 +84,8 @@ def _spans_of(rule: SecretRule, rank: int, text: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(secrets))
         matches = extract(0) if rule.group else secrets
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(secrets, running_totals(steps), span)
-        long_enough = F.filter(spans, lambda s: s["end"] - s["start"] >= rule.min_length)
+        spans = F.zip_with(matches if rule.whole_match else secrets, running_totals(steps), span)
+        long_enough = F.filter(spans, lambda _, i: F.length(F.get(secrets, i)) >= rule.min_length)
         return F.when(F.size(secrets) > 0, long_enough).otherwise(F.expr(_NO_SPANS))
 
     return let(extract(rule.group), locate)
