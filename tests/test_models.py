@@ -10,12 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, close_to, defined, frame, rows_of, tables_of
+from tests.support import at, close_to, defined, frame, rows_of, tables_of, using_settings
 from tvmeasure import Scope, Tables
-from tvmeasure.models import control_weights, logistic
+from tvmeasure.models import control_weights, logistic, recommendations
 from tvmeasure.models.block_inverse import later_visits
 from tvmeasure.models.recommendations import recommend
 from tvmeasure.models.targeting import uplift
+from tvmeasure.operators import skew
 from tvmeasure.operators.sessions import SESSION_COLUMNS
 from tvmeasure.plans.audiences import jobs as audiences
 from tvmeasure.plans.delivery import jobs as delivery
@@ -117,6 +118,31 @@ def test_picks_are_the_best_of_all_products(spark, products, picks):
     assert picked.score.to_numpy() == pytest.approx(scores[picked.audience_id, picked.product_name])
 
 
+def app_users(spark, ids):
+    """Made-up ids that each use three of twenty products."""
+    chance = random.Random(3)
+    pairs = [(tv, product) for tv in range(ids) for product in chance.sample(range(20), 3)]
+    return frame(spark, "audience_id int, product_name int", pairs)
+
+
+@pytest.mark.parametrize("ids", [400, 4000])
+def test_more_ids_are_scored_in_more_tasks_of_the_same_size(spark, monkeypatch, ids):
+    monkeypatch.setattr(recommendations, "_SCORES_PER_TASK", 100 * 20)
+    picked = recommend(app_users(spark, ids))
+    placed = to_pandas(picked.withColumn("task", F.spark_partition_id()))
+    assert len(placed) == 5 * ids
+    assert placed.groupby("task").audience_id.nunique().max() < 150
+    assert picked._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+
+
+def test_picks_score_the_same_when_the_weights_are_too_large_to_broadcast(spark, monkeypatch):
+    users, columns = app_users(spark, 400), ("audience_id", "pick_no", "score")
+    expected = rows_of(recommend(users), *columns)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    with using_settings(spark, {skew.HOT_KEY_ROWS: 50, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_of(recommend(users), *columns) == close_to(expected)
+
+
 @pytest.mark.parametrize(("states", "tile_states"), [(7, 2), (2100, 1000)])
 def test_tiled_elimination_equals_the_inverse(spark, states, tile_states):
     chance, steps = np.random.default_rng(2), np.zeros((states, states))

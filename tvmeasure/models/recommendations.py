@@ -6,7 +6,9 @@ the share of that product's users who use it too, less part of what chance would
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvmeasure.operators.feeds import union_all
@@ -20,6 +22,9 @@ SHRINKAGE_USERS = 10
 # How much of a product's general popularity is discounted when another product points to it.
 POPULARITY_DISCOUNT = 0.5
 
+# A task adds up and sorts about this many scores, each of one id for one product.
+_SCORES_PER_TASK = 250_000
+
 
 def _weights(users: DataFrame, products: DataFrame) -> DataFrame:
     """The ``weight`` that having ``used`` one product lends to another ``product_name``."""
@@ -36,8 +41,24 @@ def _weights(users: DataFrame, products: DataFrame) -> DataFrame:
         .join(products, "product_name")
         .withColumn("weight", excess / (F.col("its_users") + SHRINKAGE_USERS))
         .where(F.col("weight") > 0)
-        .select("used", "product_name", "popularity", "weight")
+        .select("used", "its_users", "product_name", "popularity", "weight")
+    )
+
+
+def _cue(used: Column, rank: Column) -> Column:
+    """What brings products up for an id: one that it has ``used``, or a ``rank`` in popularity."""
+    return F.struct(used.alias("used"), rank.alias("rank"))
+
+
+def _cues(users: DataFrame, picks: int) -> DataFrame:
+    """A ``cue`` for each of an id's products, and for enough ranks to fill its picks."""
+    baskets = users.groupBy("audience_id").agg(F.collect_list("product_name").alias("basket"))
+    ranks = F.sequence(F.lit(1), F.size("basket") + picks)
+    cues = F.concat(
+        F.transform("basket", lambda used: _cue(used, F.lit(None))),
+        F.transform(ranks, lambda rank: _cue(F.lit(None), rank)),
     )
+    return baskets.select("audience_id", F.explode(cues).alias("cue"))
 
 
 def recommend(users: DataFrame, picks: int = 5) -> DataFrame:
@@ -45,7 +66,7 @@ def recommend(users: DataFrame, picks: int = 5) -> DataFrame:
 
     ``users`` holds the distinct ``product_name`` and ``audience_id`` pairs. Only the products that
     an id's own point to are scored for it, and enough of the most popular to fill its picks. No
-    other product could score higher.
+    other product could score higher. More ids make more tasks, not larger ones.
     """
     users = stage(users)
     everyone = users.agg(F.count_distinct("audience_id")).scalar()
@@ -55,23 +76,34 @@ def recommend(users: DataFrame, picks: int = 5) -> DataFrame:
         .withColumn("popularity", F.col("users") / everyone)
     )
     depths = users.groupBy("audience_id").agg((F.count("*") + picks).cast("int").alias("depth"))
+    ids, deepest, all_ranks = depths.agg(F.count("*"), F.max("depth"), F.sum("depth")).first()
     by_popularity = (F.desc("users"), F.asc("product_name"))
     leaders = (
         products.orderBy(*by_popularity)
-        .limit(depths.agg(F.max("depth")).first()[0] or 0)
+        .limit(deepest or 0)
         .withColumn("rank", F.row_number().over(Window.orderBy(*by_popularity)))
     )
-    ranks = depths.select("audience_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    # With an id's rows in one task, their weights are added up before they are shuffled.
-    used = users.repartition("audience_id").withColumnRenamed("product_name", "used")
-    evidence = [
-        lookup_join(used, stage(_weights(users, products)), "used"),
-        lookup_join(ranks, leaders, "rank").withColumn("weight", F.lit(0.0)),
-        users.withColumn("own", F.lit(True)),
+    sources = [
+        _weights(users, products),
+        leaders.select("rank", "product_name", "popularity", F.lit(0.0).alias("weight")),
+        products.select("product_name").withColumns(
+            {"used": F.col("product_name"), "own": F.lit(True)}
+        ),
     ]
+    evidence = stage(union_all(sources).withColumn("cue", _cue(F.col("used"), F.col("rank"))))
+
+    # Spark sizes tasks by what they read, which the join multiplies, so the scores are counted
+    # first. An id has one per weight, rank and own product at most, and no more than all products.
+    pointed_to, catalog = evidence.agg(F.sum("its_users"), F.count("own")).first()
+    scores = min((pointed_to or 0) + 2 * (all_ranks or 0), ids * catalog)
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(scores / _SCORES_PER_TASK), cores)
+    cues = _cues(users.repartition(tasks, "audience_id"), picks)
     best_first = Window.partitionBy("audience_id").orderBy(F.desc("score"), "product_name")
     return (
-        union_all(evidence)
+        lookup_join(cues, evidence.drop("used", "rank", "its_users"), "cue")
+        # This moves rows only if the evidence was too large to broadcast.
+        .repartition(tasks, "audience_id")
         .groupBy("audience_id", "product_name")
         .agg((F.max("popularity") + F.sum("weight")).alias("score"), F.count("own").alias("own"))
         .where(F.col("own") == 0)
