feed_partition_load: shuffle each feed once instead of twice

Symptom: Landing 0.11 GB of feeds shuffled over five times that much and ran past its 0.75 GB of disk.
Evidence: Every row crossed the network twice at full width, once to drop repeats and once to reach its folder's writer (ad_delivery: 228 MB, then 236 MB).
Fix: The folder counts that the report needs anyway are taken first and cut the folders into equal tasks, whose number grows with the feed. One shuffle takes rows there, and the sort for writing also drops the repeats. Rows with very many copies are still thinned before the shuffle.
Effect: at 1 GB of input CPU 792 -> 866 s, shuffle 6.56 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.96 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2591 -> 2961 s, shuffle 39.43 -> 17.51 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 11.28 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 705 -> 917 s, shuffle 6.45 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.93 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -71,7 +71,8 @@ def landing_place(name: str) -> dict[str, Column]:
     is_code = country.rlike(rf"\A{_COUNTRY_CODE}\z")
     return {
         "load_date": day_of("partition_ts"),
-        "load_country": F.when(is_code, country).otherwise(UNKNOWN_COUNTRY),
+        # Unless Spark can tell that this is never null, it sorts sorted rows again to write them.
+        "load_country": F.coalesce(F.when(is_code, country), F.lit(UNKNOWN_COUNTRY)),
     }
 
 

@@ -34,6 +34,16 @@ def _hot_key_rows(rows: DataFrame) -> int:
     return max(int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))), 1)
 
 
+def rows_per_task(rows: DataFrame, count: int) -> int:
+    """Half a shuffle partition's share of ``count`` rows, within the bounds of a hot key's pieces.
+
+    The upper bound makes the number of tasks grow with the rows, whatever the session's setting.
+    """
+    floor = _hot_key_rows(rows)
+    share = count // (2 * shuffle_partitions(rows.sparkSession))
+    return min(max(share, floor), _PIECE_LIMIT * floor)
+
+
 def key_bucket(*keys: Column | str) -> Column:
     """The hash bucket in which a key is counted."""
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvmeasure.operators.feeds import ALL_COUNTRIES, landing_place, unusable_reason
-from tvmeasure.session import shuffle_partitions
+from tvmeasure.operators.skew import HotKeys, rows_per_task
+from tvmeasure.sources.scratch import stage
 from tvmeasure.sources.storage import Output
 
 _FOLDERS = ("state", "load_date", "load_country")
@@ -25,17 +28,19 @@ class LandedFeed:
     def load(self, feed: DataFrame) -> DataFrame:
         """Store raw rows and return, per date and country, what became of them."""
         place, usable = landing_place(self._name), F.isnull("reason")
+        sizes = stage(self._filed(feed).groupBy(*_FOLDERS).agg(F.count("*").alias("rows_read")))
+        # Writing needs a task's rows sorted by folder, and the same sort brings copies together.
+        in_load_order = ("partition_ts", *feed.drop("partition_ts").columns)
+        copies = Window.partitionBy(*_FOLDERS, *in_load_order, "task").orderBy("task")
         rows = (
-            feed.distinct()
-            .withColumn("reason", unusable_reason(self._name))
-            .withColumn("state", F.when(usable, "usable").otherwise("quarantined"))
-            .withColumns(place)
+            self._filed(self._dealt(feed, sizes))
             # Quarantined rows are too few to be worth a file per country.
             .withColumn("load_country", F.coalesce(F.when(~usable, ALL_COUNTRIES), "load_country"))
+            .withColumn("copy", F.row_number().over(copies))
+            .where(F.col("copy") == 1)
+            .drop("copy", "task")
         )
-        # Rebalancing gives a small folder one file and splits a large one over many tasks.
-        spread = rows.hint("rebalance", shuffle_partitions(feed.sparkSession), *_FOLDERS)
-        landed = self._table.replace_partitions(spread, _FOLDERS, by="load_date")
+        landed = self._table.replace_partitions(rows, _FOLDERS, by="load_date")
 
         keys = [column.alias(name) for name, column in place.items()]
         written = F.col("state") == "usable"
@@ -44,8 +49,8 @@ class LandedFeed:
         )
         repeats = F.col("rows_read") - F.col("quarantined") - F.col("written")
         return (
-            feed.groupBy(*keys)
-            .agg(F.count("*").alias("rows_read"))
+            sizes.groupBy(*place)
+            .agg(F.sum("rows_read").alias("rows_read"))
             .join(stored, list(place))
             .select(
                 F.lit(self._name).alias("feed"),
@@ -68,3 +73,38 @@ class LandedFeed:
 
     def _in_state(self, state: str) -> DataFrame:
         return self._table.read().where(F.col("state") == state).drop("state")
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("reason", unusable_reason(self._name))
+            .withColumn("state", F.when(F.isnull("reason"), "usable").otherwise("quarantined"))
+            .withColumns(landing_place(self._name))
+        )
+
+    def _dealt(self, feed: DataFrame, sizes: DataFrame) -> DataFrame:
+        """The rows, shuffled to the ``task`` that both drops their repeats and writes them.
+
+        The folders are laid end to end and cut into tasks of equal size, so a small folder gets
+        one or two files and a large one many. A row's hash is its place in its folder, which
+        brings all its copies to the same task.
+        """
+        total, largest = sizes.agg(F.sum("rows_read"), F.max("rows_read")).first()
+        if not total:
+            return feed.withColumn("task", F.lit(0))
+        task_rows = rows_per_task(feed, total)
+        alike = ["event_id"] if "event_id" in feed.columns else feed.columns
+        if largest > task_rows and (hot := HotKeys.find(feed, *alike)):
+            # The copies of a single row could swamp their task, so they are dropped beforehand.
+            feed = feed.where(~hot.matches()).unionByName(feed.where(hot.matches()).distinct())
+
+        # There is one size per state, date and country, however many rows the feed has.
+        size = F.col("rows_read")
+        starts = sizes.withColumn("start", F.sum(size).over(Window.orderBy(*_FOLDERS)) - size)
+        filed = self._filed(feed)
+        same_folder = [filed[name].eqNullSafe(starts[name]) for name in _FOLDERS]
+        position = F.coalesce(F.col("start") + F.pmod(F.xxhash64(*feed.columns), size), F.lit(0))
+        return (
+            filed.join(F.broadcast(starts), same_folder, "left")
+            .select(*feed.columns, (position / task_rows).cast("int").alias("task"))
+            .repartitionById(math.ceil(total / task_rows), "task")
+        )
