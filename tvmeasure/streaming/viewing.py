stream_exposed_conversions: read a batch once and match only nearby ads

Symptom: The job read 36.0 million rows for 3.0 million rows of feeds.
Evidence: Each batch's files were scanned three times, its events five more times, and a copy of nearly all its ads six times, although under a fifth of those ads lie near a conversion. Replaying the feeds into the inbox takes 9.0 million of the rows and is left as it is.
Fix: The batch is read once. Ads and conversions get files of their own in the same timeline folders, so the conversions to match are found without reading ads, and only the ads within their reach go on to be matched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 953 -> 918 s, shuffle 3.16 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 4.82 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 170 -> 134 MB; at 6 GB of input CPU 3282 -> 3300 s, shuffle 19.14 -> 16.83 GB, spill 0.00 -> 0.00 GB, read 51.88 -> 31.94 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 503 -> 671 MB; with hot keys, at 1 GB of input CPU 921 -> 878 s, shuffle 3.14 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 4.84 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 170 -> 134 MB.

@@ -185,35 +185,47 @@ class ExposedConversions(LiveTable):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        # Each use of the batch as it comes would read the new files of both feeds in full.
+        batch = stage(batch)
         is_ad = F.isnotnull("event_id")
         touch = ("audience_id", "event_ts", "event_id", "campaign_id")
         app_use = AppUse(self.tables.using(app_session=batch.where(~is_ad)))
         uses = app_use.sessions("audience_id", "use_time", app=self.scope.app)
-        conversions = uses.withColumnRenamed("use_time", "event_ts")
-        events = union_all([batch.where(is_ad).select(*touch), conversions])
-        events = stage(events.withColumn("event_date", day_of("event_ts")))
+        conversions = stage(uses.withColumnRenamed("use_time", "event_ts"))
+        no_ad = dict.fromkeys(("event_id", "campaign_id"), F.lit(None).cast("bigint"))
+        ads, conversions = (
+            rows.select(*touch, day_of("event_ts").alias("event_date"))
+            for rows in (batch.where(is_ad), conversions.withColumns(no_ad))
+        )
         timeline = Ledger(
             self.tables.spark,
             self.output.path("timeline"),
-            events.schema.toDDL(),
+            ads.schema.toDDL(),
             keys=["audience_id", "event_ts", "event_id"],
             clock="event_ts",
             folders=["event_date"],
         )
+        # Added apart, the two get files of their own, and a scan for one skips those of the other.
+        arrived = timeline.add(ads, batch_id) | timeline.add(conversions, batch_id)
 
         # An ad can count for a conversion after midnight, which then needs both days' ads.
-        arrived = timeline.add(events, batch_id)
         affected = arrived | {day + DAY for day in arrived if day < date.max}
         dates = affected | {day - DAY for day in affected if day > date.min}
         at, earliest, latest = F.col("event_ts"), F.col("earliest"), F.col("latest")
         extent = (F.min(at).alias("earliest"), (F.max(at) + HOUR).alias("latest"))
-        minutes = events.agg(*extent).select(tick(earliest - HOUR, MINUTE), tick(latest, MINUTE))
+        extents = stage(ads.union(conversions).groupBy("audience_id").agg(*extent))
+        minutes = extents.agg(tick(F.min(earliest) - HOUR, MINUTE), tick(F.max(latest), MINUTE))
         recent = timeline.read(dates).where(F.col("clock_minute").between(*minutes.first()))
-        nearby = lookup_join(recent, events.groupBy("audience_id").agg(*extent), "audience_id")
-        nearby = stage(nearby.where(at.between(earliest - HOUR, latest)))
-        to_match = nearby.where(~is_ad & (at >= earliest) & on_dates("event_date", affected))
-        uses = to_match.select("audience_id", at.alias("use_time"))
-        matched = last_touch(nearby.where(is_ad).select(*touch), uses, HOUR)
+
+        # First the conversions that the batch may change, then only the ads that those can use.
+        to_match = recent.where(~is_ad & on_dates("event_date", affected))
+        to_match = to_match.join(extents, "audience_id").where(at.between(earliest, latest))
+        uses = stage(to_match.select("audience_id", at.alias("use_time")))
+        span = ((F.min("use_time") - HOUR).alias("earliest"), F.max("use_time").alias("latest"))
+        spans = uses.groupBy("audience_id").agg(*span)
+        nearby = lookup_join(recent.where(is_ad), spans, "audience_id")
+        nearby = stage(nearby.where(at.between(earliest, latest)).select(*touch))
+        matched = last_touch(nearby, uses, HOUR)
         found = matched.where(F.col("touches") > 0).withColumnRenamed("touches", "impressions")
         self._matches().upsert(found.drop("lag_seconds"))
 
