@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 from tests.support import at, rows_of, tables_of
 from tvmeasure.streaming import viewing
+from tvmeasure.streaming.delivery import FrequencySuppression
 from tvmeasure.streaming.viewing import ExposedConversions
 
 MIDNIGHT = at("2024-01-10")
@@ -80,3 +81,37 @@ def test_conversions_with_nulls_repeats_and_one_sided_or_empty_batches(spark, ou
     for batch_id, rows in enumerate(batches):
         live.store(batch_of(live, **rows), batch_id)
     assert rows_of(live.read()) == [("A", minute(10), 2, 6, None), ("B", minute(59), 1, 5, 1)]
+
+
+def test_suppression_reads_new_impressions_once_and_tallies_a_busy_viewer_in_parts(spark, out):
+    live, reads = FrequencySuppression(tables_of(spark), out), []
+    first_arrivals = live._first_arrivals
+
+    def watched(*arguments):
+        fresh, count = counted(first_arrivals(*arguments).repartition(4))
+        reads.append(count)
+        return fresh
+
+    ads = [ad(number, "A", 100 - number) for number in range(100)]
+    with patch.object(live, "_first_arrivals", watched):
+        live.store(batch_of(live, ad_delivery=ads), 0)
+    assert [count.value for count in reads] == [100]
+    assert len(rows_of(live.output.table("viewer_tallies").read(), "impressions")) == 4
+    assert rows_of(live.read()) == [(1, "A", 100, minute(1), minute(5))]
+
+
+def test_suppression_with_nulls_repeats_equal_times_and_empty_batches(spark, out):
+    live = FrequencySuppression(tables_of(spark), out)
+    unknown = [ad(n, None, 0) for n in range(30, 35)] + [ad(n, "A", 0, None) for n in range(40, 45)]
+    batches = [
+        [],
+        [*[ad(1, "A", 7)] * 2, ad(2, "A", 7), ad(3, "A", 9), *unknown],
+        [ad(1, "A", 7), ad(4, "A", 8), ad(5, "A", 9), ad(6, "A", -5)],
+        [ad(10, "B", None), *[ad(n, "B", n) for n in range(11, 16)], *[ad(20, "C", 0)] * 5],
+    ]
+    for batch_id, ads in enumerate(batches):
+        live.store(batch_of(live, ad_delivery=ads), batch_id)
+    assert rows_of(live.read()) == [
+        (1, "A", 6, minute(-5), minute(9)),
+        (1, "B", 6, None, minute(14)),
+    ]

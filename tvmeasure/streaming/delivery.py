@@ -116,15 +116,23 @@ class FrequencySuppression(LiveTable):
         if self._tallies().notes().get("batch_id") == batch_id:
             return
         fresh = self._first_arrivals("impressions", batch, batch_id, ["event_id"], "partition_ts")
-        # Spark applies a limit on the rank in each task before it shuffles a viewer's rows.
-        rank = F.row_number().over(Window.partitionBy(*VIEWING).orderBy("event_ts"))
-        earliest = (
-            fresh.withColumn("rank", rank)
-            .where(F.col("rank") <= self.cap)
-            .select(*VIEWING, F.array("event_ts").alias("earliest"))
+        # Each partition of the scan is tallied on its own, so no task gets more of a busy viewer's
+        # rows than one scan task reads. Reading combines the parts, as it does those of batches.
+        parts = fresh.select(*VIEWING, "event_ts", F.spark_partition_id().alias("part"))
+        in_order = Window.partitionBy(*VIEWING, "part").orderBy("event_ts")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        later = [F.lead("event_ts", step).over(in_order) for step in range(1, self.cap)]
+        filled = F.least("impressions", F.lit(self.cap)).cast("int")
+        tallies = (
+            parts.select(
+                *VIEWING,
+                F.row_number().over(in_order).alias("rank"),
+                F.count("*").over(whole).alias("impressions"),
+                F.array("event_ts", *later).alias("times"),
+            )
+            .where(F.col("rank") == 1)
+            .select(*VIEWING, "impressions", F.slice("times", 1, filled).alias("earliest"))
         )
-        counts = fresh.groupBy(*VIEWING).agg(F.count("*").alias("impressions"))
-        tallies = self._combine(union_all([counts, earliest]))
         self._tallies().upsert(tallies, {"batch_id": batch_id})
 
     def _combine(self, tallies: DataFrame) -> DataFrame:
